@@ -19,7 +19,9 @@ from journey_attribution.config import AttributionConfig
 from journey_attribution.functions.paths import (path_exposure, path_first, path_frequency,
                                                   path_remove_if_last_and_not_all, path_remove_if_not_all,
                                                   path_render, path_trim, path_unique, apply_chain)
-from journey_attribution.operators import attribution, channels, events, identity, paths
+from journey_attribution.functions.paths import register_sql_functions
+from journey_attribution.operators import (attribution, channels, events, identity, markov, models, paths, reports,
+                                           shapley)
 from journey_attribution.plans.pipeline import Tables, build_tables
 from journey_attribution.session import shared_dir
 from journey_attribution.sources import tables as src
@@ -82,3 +84,349 @@ def channel_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 def channel_spend(spark: SparkSession, base_dir: str) -> DataFrame:
     """Placeholder spend of 10000 for every observed channel."""
     return shop_tables(spark, base_dir).channel_spend()
+
+
+# --- identity -----------------------------------------------------------
+
+def resolve_customer_id(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every raw event with its customer key."""
+    return events.resolve_customer_id(src.read_web_events(spark, base_dir))
+
+
+def build_user_mapping(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each cookie's latest non-empty login, stored as a table."""
+    mapping = identity.build_user_mapping(src.read_web_events(spark, base_dir))
+    store = table_store(spark)
+    store.write("user_mapping", mapping)
+    return store.read("user_mapping")
+
+
+def sessions_with_user_mapping(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Touches with anonymous cookies resolved to logins through the mapping table."""
+    return shop_tables(spark, base_dir, mapping=True).sessions
+
+
+def conversions_with_user_mapping(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Conversions with anonymous cookies resolved through the mapping table."""
+    return shop_tables(spark, base_dir, mapping=True).conversions
+
+
+def attribution_with_stitching(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Path summary from identity-stitched touches and conversions; all five tables stored."""
+    t = shop_tables(spark, base_dir, mapping=True)
+    store = table_store(spark, "stitched")
+    store.write("sessions_by_customer_id", t.sessions)
+    store.write("conversions_by_customer_id", t.conversions)
+    stored = Tables(store.read("sessions_by_customer_id"), store.read("conversions_by_customer_id"), t.cfg)
+    store.write("paths_to_conversion", stored.paths_to_conversion())
+    store.write("paths_to_non_conversion", stored.paths_to_non_conversion())
+    store.write("path_summary", paths.path_summary(store.read("paths_to_conversion"),
+                                                   store.read("paths_to_non_conversion")))
+    return store.read("path_summary")
+
+
+def identity_components(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cookies grouped into people through shared logins in events and the mapping."""
+    edges = identity.identity_edges(src.read_web_events(spark, base_dir), src.read_user_mapping(spark, base_dir))
+    return identity.identity_components(spark, edges)
+
+
+# --- touches and conversions under other settings ------------------------
+
+def intrasession_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every campaign-tagged view becomes a touch, not only each session's first."""
+    return shop_tables(spark, base_dir, SHOP.with_(intrasession_channels=True)).sessions
+
+
+def conversions_custom_rule(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every transaction event in the window is a conversion, whatever its total."""
+    return shop_tables(spark, base_dir, predicate="event = 'transaction'").conversions
+
+
+def conversions_cart_value(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Conversions valued by the first checkout context's cart value."""
+    return shop_tables(spark, base_dir, value=events.first_cart_value()).conversions
+
+
+def trimmed_tag_rules(medium, source, campaign):
+    """A short rule list on trimmed, lower-cased medium and source."""
+    m, s = F.lower(F.trim(medium)), F.lower(F.trim(source))
+    return [
+        (m.isin("cpc", "ppc"), "Search_Paid"),
+        (m.isin("social", "paid_social"), "Social"),
+        (m.isin("email", "e-mail"), "Email"),
+        ((s == "(direct)") | (m == "(none)"), "Direct"),
+    ]
+
+
+def custom_channel_rules(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Touch counts per channel under a user rule list instead of the default one."""
+    sessions = shop_tables(spark, base_dir, rules=trimmed_tag_rules, fallback="Other").sessions
+    return sessions.groupBy("channel").agg(F.count(F.lit(1)).alias("number_of_events"))
+
+
+def classify_channels(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Channel of every distinct medium, source and campaign, with its event count."""
+    return channels.classify_tag_combinations(src.read_web_events(spark, base_dir))
+
+
+def first_page_view(spark: SparkSession, base_dir: str) -> DataFrame:
+    """First page view time of every tracker session and how many views share it."""
+    return events.first_view_summary(src.read_web_events(spark, base_dir))
+
+
+# --- paths under other settings ------------------------------------------
+
+def paths_to_conversion_elapsed_days(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Conversion paths with the lookback counted in whole 24-hour periods."""
+    return shop_tables(spark, base_dir, SHOP.with_(day_mode="elapsed")).paths_to_conversion()
+
+
+def paths_to_conversion_past_touches_only(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Conversion paths without touches later than the conversion."""
+    return shop_tables(spark, base_dir, SHOP.with_(exclude_future_touches=True)).paths_to_conversion()
+
+
+def paths_to_conversion_trimmed_steps(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Conversion paths limited to their last four touches; the summary path stays whole."""
+    return shop_tables(spark, base_dir, SHOP.with_(lookback_steps=4)).paths_to_conversion()
+
+
+def path_summary_custom_chain(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Summary after dropping unmatched channels (unless alone), then collapsing repeats."""
+    cfg = SHOP.with_(path_transforms=(("remove_if_not_all", "Unmatched_Channel"), ("exposure", None)))
+    return shop_tables(spark, base_dir, cfg).path_summary()
+
+
+def lookback_touch_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every conversion paired with each touch inside its lookback."""
+    t = shop_tables(spark, base_dir)
+    return reports.lookback_touch_pairs(t.conversions, t.sessions, SHOP)
+
+
+def _transformed(spark: SparkSession, base_dir: str, transform) -> DataFrame:
+    """Each conversion path's key with one transform of its untrimmed list."""
+    p = shop_tables(spark, base_dir).conversion_paths()
+    return p.select(*paths.CONVERSION_KEY, path_render(transform(F.col("channels"))).alias("transformedPath"))
+
+
+def path_trim_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The last three channels of every conversion path."""
+    return _transformed(spark, base_dir, lambda p: path_trim(p, 3))
+
+
+def path_unique_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The identity transform: every conversion path unchanged."""
+    return _transformed(spark, base_dir, path_unique)
+
+
+def path_first_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each channel's first occurrence in every conversion path."""
+    return _transformed(spark, base_dir, path_first)
+
+
+def path_frequency_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct channels of every conversion path with their counts."""
+    return _transformed(spark, base_dir, path_frequency)
+
+
+def path_remove_if_not_all_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Direct removed from every conversion path unless it is all there is."""
+    return _transformed(spark, base_dir, lambda p: path_remove_if_not_all(p, "Direct"))
+
+
+def path_remove_if_last_and_not_all_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The trailing run of Direct removed from every conversion path unless it is the whole path."""
+    return _transformed(spark, base_dir, lambda p: path_remove_if_last_and_not_all(p, "Direct"))
+
+
+def path_chain_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Collapse repeats, then keep the last four steps, of every conversion path."""
+    p = shop_tables(spark, base_dir).conversion_paths()
+    out = apply_chain(p, "channels", "chained", (("exposure", None), ("trim", 4)))
+    return out.select(*paths.CONVERSION_KEY, path_render("chained").alias("transformedPath"))
+
+
+def path_functions_in_sql(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The seven path functions registered in SQL and applied to every conversion path."""
+    register_sql_functions(spark)
+    shop_tables(spark, base_dir).conversion_paths().createOrReplaceTempView("conversion_channel_lists")
+    return spark.sql("""
+        SELECT customerId, conversionTimestamp, revenue,
+               array_join(path_trim(channels, 3), ' > ') AS p_trim,
+               array_join(path_unique(channels), ' > ') AS p_unique,
+               array_join(path_exposure(channels), ' > ') AS p_exposure,
+               array_join(path_first(channels), ' > ') AS p_first,
+               array_join(path_frequency(channels), ' > ') AS p_frequency,
+               array_join(path_remove_if_not_all(channels, 'Direct'), ' > ') AS p_remove_if_not_all,
+               array_join(path_remove_if_last_and_not_all(channels, 'Direct'), ' > ') AS p_remove_if_last_and_not_all
+        FROM conversion_channel_lists""")
+
+
+# --- attribution ----------------------------------------------------------
+
+def path_attribution_fractions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Leave-one-out credit fractions of every converting path."""
+    return shop_tables(spark, base_dir).fractions()
+
+
+def attributed_path_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The path summary widened with one credit column per channel, stored as a new table."""
+    t = shop_tables(spark, base_dir)
+    summary = t.path_summary()
+    wide = attribution.attributed_path_summary(summary, t.fractions(summary))
+    store = table_store(spark)
+    store.write("attributed_path_summary", wide)
+    return store.read("attributed_path_summary")
+
+
+def channel_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Attributed conversions and revenue per channel."""
+    return shop_tables(spark, base_dir).channel_report()
+
+
+def roas_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Channel report with planned spend and return on ad spend, stored."""
+    report = attribution.roas_report(shop_tables(spark, base_dir).channel_report(),
+                                     src.read_planned_spend(spark, base_dir))
+    store = table_store(spark)
+    store.write("roas_report", report)
+    return store.read("roas_report")
+
+
+def channel_spend_from_costs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Window spend per channel from classified daily cost lines, stored as channel_spend."""
+    spend = channels.channel_spend_from_costs(src.read_channel_costs(spark, base_dir), SHOP)
+    store = table_store(spark, "costs")
+    store.write("channel_spend", spend)
+    return store.read("channel_spend")
+
+
+def roas_from_costs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """ROAS report whose spend comes from the classified cost lines."""
+    spend = channels.channel_spend_from_costs(src.read_channel_costs(spark, base_dir), SHOP)
+    return attribution.roas_report(shop_tables(spark, base_dir).channel_report(), spend)
+
+
+SUGGESTED_LOOKBACKS = (7, 14, 30)
+
+
+def lookback_sensitivity_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Channel reports under lookbacks of 7, 14 and 30 days, side by side."""
+    ev = src.read_web_events(spark, base_dir)
+    reports = []
+    for days in SUGGESTED_LOOKBACKS:
+        t = build_tables(ev, SHOP.with_(lookback_days=days))
+        reports.append(t.channel_report().select(F.lit(days).cast("int").alias("lookback_days"), "*"))
+    out = reports[0]
+    for r in reports[1:]:
+        out = out.unionByName(r)
+    return out
+
+
+def first_touch_attribution(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All credit to the first channel of each conversion path."""
+    return attribution.first_touch(shop_tables(spark, base_dir).conversion_paths())
+
+
+def last_touch_attribution(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All credit to the last channel of each conversion path."""
+    return attribution.last_touch(shop_tables(spark, base_dir).conversion_paths())
+
+
+def linear_attribution(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Equal credit to every touch of each conversion path."""
+    return attribution.linear(shop_tables(spark, base_dir).conversion_paths())
+
+
+def channel_transition_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Moves between consecutive path states, with start and end states."""
+    t = shop_tables(spark, base_dir)
+    return reports.transition_counts(t.paths_to_conversion(), t.paths_to_non_conversion())
+
+
+def markov_removal_attribution(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Channel credit from removal effects in a first-order chain of the paths."""
+    return markov.markov_removal_attribution(channel_transition_counts(spark, base_dir))
+
+
+def shapley_attribution_exact(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Channel credit by exact Shapley values over channel coalitions."""
+    return shapley.exact_shapley(shop_tables(spark, base_dir).path_summary())
+
+
+def sampled_shapley_attribution(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Channel credit by Shapley values estimated from sampled channel orderings."""
+    return shapley.sampled_shapley(shop_tables(spark, base_dir).path_summary())
+
+
+def conversion_propensity_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Logistic model of conversion on per-channel touch counts; weights stored."""
+    t = shop_tables(spark, base_dir)
+    weights = models.fit_propensity(models.training_rows(t.conversion_paths(), t.non_conversion_paths()))
+    store = table_store(spark)
+    store.write("conversion_propensity_weights", weights)
+    return store.read("conversion_propensity_weights")
+
+
+def learned_channel_attribution(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Channel credit shared by the weights of the conversion propensity model."""
+    t = shop_tables(spark, base_dir)
+    conv = t.conversion_paths()
+    weights = models.fit_propensity(models.training_rows(conv, t.non_conversion_paths()))
+    return models.learned_attribution(conv, weights)
+
+
+# --- reports ----------------------------------------------------------------
+
+def path_length_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many converting and non-converting paths have each length."""
+    t = shop_tables(spark, base_dir)
+    return reports.path_length_distribution(t.conversion_paths(), t.non_conversion_paths())
+
+
+def top_paths_by_conversions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The twenty transformed paths with the most conversions."""
+    return reports.top_paths_by_conversions(shop_tables(spark, base_dir).path_summary())
+
+
+def time_to_conversion(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Seconds from each conversion's earliest matching touch to the conversion."""
+    t = shop_tables(spark, base_dir)
+    return reports.time_to_conversion(t.conversions, t.sessions, SHOP)
+
+
+def unmatched_channel_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Marketing tags no channel rule recognises, with their touch counts."""
+    return channels.unmatched_tags(shop_tables(spark, base_dir).sessions)
+
+
+def heavy_customers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The hundred customers with the most touches."""
+    return reports.heavy_customers(shop_tables(spark, base_dir).sessions)
+
+
+def customer_journey_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Touches, conversions, revenue and time span per customer."""
+    t = shop_tables(spark, base_dir)
+    return reports.customer_journey_summary(t.sessions, t.conversions)
+
+
+def channel_conversion_rates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How often the paths containing each channel converted."""
+    return reports.channel_conversion_rates(shop_tables(spark, base_dir).path_summary())
+
+
+def daily_channel_touches(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Touches and distinct customers per day and channel."""
+    return channels.daily_channel_touches(shop_tables(spark, base_dir).sessions)
+
+
+def approx_customers_per_channel(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Estimated distinct customers per channel from mergeable sketches."""
+    return channels.approx_customers_per_channel(shop_tables(spark, base_dir).sessions)
+
+
+def approx_path_length_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of conversion path length."""
+    return reports.approx_path_length_quantiles(shop_tables(spark, base_dir).conversion_paths())
