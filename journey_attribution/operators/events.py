@@ -149,14 +149,16 @@ def first_view_summary(events: DataFrame) -> DataFrame:
 def dedupe_events(events: DataFrame) -> DataFrame:
     """One full row per event_id: a copy with the earliest collector time.
 
-    ``min_by`` aggregates partially on each map task, so copies meet only
-    after being reduced locally.  Adds ``copies``, the number of rows seen.
+    The minimum of a struct led by ``collector_tstamp`` picks the earliest
+    copy, breaking ties on the remaining columns, so a rerun keeps the same
+    row.  It aggregates partially on each map task, so copies meet only
+    after local reduction.  Adds ``copies``, the number of rows seen.
     """
-    cols = [c for c in events.columns if c != "event_id"]
+    cols = [c for c in events.columns if c not in ("event_id", "collector_tstamp")]
     agg = events.groupBy("event_id").agg(
-        F.min_by(F.struct(*cols), F.col("collector_tstamp")).alias("row"),
+        F.min(F.struct("collector_tstamp", *cols)).alias("row"),
         F.count(F.lit(1)).alias("copies"))
-    return agg.select("event_id", *[F.col(f"row.{c}").alias(c) for c in cols], "copies")
+    return agg.select("event_id", *[F.col(f"row.{c}").alias(c) for c in ["collector_tstamp", *cols]], "copies")
 
 
 def event_status(events: DataFrame) -> Column:

@@ -22,10 +22,11 @@ from journey_attribution.functions.paths import (path_exposure, path_first, path
 from journey_attribution.functions.paths import register_sql_functions
 from journey_attribution.operators import (attribution, channels, events, identity, markov, models, paths, reports,
                                            shapley)
+from journey_attribution.plans import pipeline
 from journey_attribution.plans.pipeline import Tables, build_tables
 from journey_attribution.session import shared_dir
 from journey_attribution.sources import tables as src
-from journey_attribution.sources.store import TableStore
+from journey_attribution.sources.store import TableStore, read_dated, write_dated
 
 # The shop's run: a 30-day conversion window, both shop hosts, a 30-day
 # calendar lookback and the exposure transform.
@@ -430,3 +431,46 @@ def approx_customers_per_channel(spark: SparkSession, base_dir: str) -> DataFram
 def approx_path_length_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile of conversion path length."""
     return reports.approx_path_length_quantiles(shop_tables(spark, base_dir).conversion_paths())
+
+
+# --- stored tables ------------------------------------------------------------
+
+def validate_events(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Check raw events; store usable rows and a quarantine with reasons; count each status."""
+    ev = src.read_web_events(spark, base_dir)
+    labelled = ev.withColumn("status", events.event_status(ev))
+    store = table_store(spark, "validated")
+    store.write("web_events_quarantine", labelled.where(F.col("status") != "valid"))
+    store.write("web_events_valid", labelled.where(F.col("status") == "valid").drop("status"))
+    valid = store.read("web_events_valid").select(F.lit("valid").alias("status"))
+    quarantined = store.read("web_events_quarantine").select("status")
+    return valid.unionByName(quarantined).groupBy("status").agg(F.count(F.lit(1)).alias("rows"))
+
+
+def dedupe_events(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Tracker re-sends removed: one stored row per event_id, its first arrival."""
+    store = table_store(spark, "deduped")
+    store.write("web_events", events.dedupe_events(src.read_web_events(spark, base_dir)))
+    return store.read("web_events").select("event_id", "collector_tstamp", "copies")
+
+
+def path_summary_deduped_events(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Path summary built from events with re-sends removed (deduplicated events stored first)."""
+    store = table_store(spark, "deduped")
+    store.write("web_events", events.dedupe_events(src.read_web_events(spark, base_dir)))
+    return build_tables(store.read("web_events"), SHOP).path_summary()
+
+
+def full_rebuild(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rebuild and store the seven derived tables and the ROAS report; row count per table."""
+    return pipeline.full_rebuild(spark, src.read_web_events(spark, base_dir), src.read_planned_spend(spark, base_dir), SHOP,
+                   table_store(spark))
+
+
+def dated_report_write(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Store the ROAS report under the window end date and return that date's stored rows."""
+    report = attribution.roas_report(shop_tables(spark, base_dir).channel_report(),
+                                     src.read_planned_spend(spark, base_dir))
+    store = table_store(spark)
+    write_dated(store, "roas_report_by_date", SHOP.window_end, report)
+    return read_dated(store, "roas_report_by_date", SHOP.window_end)

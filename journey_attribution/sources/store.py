@@ -51,8 +51,9 @@ class TableStore:
                 runs.append(entry[len(MARKER_PREFIX):])
         return sorted(runs)
 
-    def current_path(self, name: str) -> str | None:
-        runs = self.committed_runs(name)
+    def current_path(self, name: str, before: str | None = None) -> str | None:
+        """Newest committed version, or the newest older than run ``before``."""
+        runs = [r for r in self.committed_runs(name) if before is None or r < before]
         return self.version_path(name, runs[-1]) if runs else None
 
     def write(self, name: str, df: DataFrame, run_id: str | None = None,
@@ -73,8 +74,11 @@ class TableStore:
         out.write(bytearray(run_id.encode()))
         out.close()
 
-    def read(self, name: str) -> DataFrame:
-        path = self.current_path(name)
+    def exists(self, name: str, before: str | None = None) -> bool:
+        return self.current_path(name, before) is not None
+
+    def read(self, name: str, before: str | None = None) -> DataFrame:
+        path = self.current_path(name, before)
         if path is None:
             raise FileNotFoundError(f"no committed version of table {name!r} under {self.root}")
         return self.spark.read.parquet(path)
@@ -91,3 +95,76 @@ class TableStore:
                 if self.committed_runs(name):
                     found.append(name)
         return sorted(found)
+
+
+def write_dated(store: TableStore, table: str, report_date, df: DataFrame) -> str:
+    """Replace one date's rows of a date-partitioned table, leaving other dates alone.
+
+    Each date is its own versioned folder (``report_date=YYYY-MM-DD``), so a
+    rewrite swaps that date's version in one step and a stopped write leaves
+    the previous version current.
+    """
+    from pyspark.sql import functions as F
+    out = df.select(F.lit(report_date).cast("date").alias("report_date"), *df.columns)
+    return store.write(f"{table}/report_date={report_date.isoformat()}", out)
+
+
+def read_dated(store: TableStore, table: str, report_date=None) -> DataFrame:
+    """Current rows of one date, or of every stored date."""
+    if report_date is not None:
+        return store.read(f"{table}/report_date={report_date.isoformat()}")
+    paths = [store.current_path(name) for name in store.names(table)]
+    if not paths:
+        raise FileNotFoundError(f"no dates stored in {table!r}")
+    return store.spark.read.parquet(*paths)
+
+
+class BucketedTable:
+    """A table split into hash buckets, each replaced on its own.
+
+    Incremental jobs rewrite only the buckets their new rows fall in.  One
+    Spark job writes every affected bucket of a run into a new version
+    folder; a marker per bucket then makes that bucket's new version
+    current.  A run names its version, and reads the state *before* that
+    version, so replaying a run after a stop gives the same result instead
+    of applying its rows twice.
+    """
+
+    def __init__(self, store: TableStore, name: str, schema, buckets: int = 64):
+        self.store, self.name, self.schema, self.buckets = store, name, schema, buckets
+
+    def bucket_of(self, *cols):
+        from pyspark.sql import functions as F
+        return F.pmod(F.xxhash64(*cols), F.lit(self.buckets)).cast("int")
+
+    def _bucket_name(self, b: int) -> str:
+        return f"{self.name}/bucket-{b:05d}"
+
+    def _current_run(self, b: int, before: str | None) -> str | None:
+        runs = [r for r in self.store.committed_runs(self._bucket_name(b)) if before is None or r < before]
+        return runs[-1] if runs else None
+
+    def _data_path(self, run_id: str, b: int) -> str:
+        return f"{self.store.root}/{self.name}/v-{run_id}/__bucket={b}"
+
+    def read(self, buckets=None, before: str | None = None) -> DataFrame:
+        """Current rows of some (default all) buckets, as of just before run ``before``."""
+        paths = []
+        for b in (range(self.buckets) if buckets is None else buckets):
+            run = self._current_run(b, before)
+            if run is None:
+                continue
+            path = self._data_path(run, b)
+            if self.store._fs.exists(self.store._Path(path)):
+                paths.append(path)
+        if not paths:
+            return self.store.spark.createDataFrame([], self.schema)
+        return self.store.spark.read.schema(self.schema).parquet(*paths)
+
+    def write(self, run_id: str, df: DataFrame, bucket_col: str, buckets) -> None:
+        """Replace ``buckets`` with the rows of ``df`` (bucket id in ``bucket_col``)."""
+        path = f"{self.store.root}/{self.name}/v-{run_id}"
+        (df.withColumnRenamed(bucket_col, "__bucket").write.mode("overwrite")
+         .partitionBy("__bucket").parquet(path))
+        for b in buckets:
+            self.store._commit(self._bucket_name(b), run_id)
