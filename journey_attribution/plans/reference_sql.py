@@ -85,14 +85,15 @@ def _day_gap(touch: str, anchor: str) -> str:
 
 # Conversion paths: each distinct conversion with its matching touches,
 # repeated once per identical conversion, ordered by time then channel.
-CONVERSION_PATHS_CTE = f"""conv_keys AS (
+def _conversion_paths_cte(match: str | None = None) -> str:
+    match = match or f"{_day_gap('s.visitStartTimestamp', 'k.conversionTimestamp')} BETWEEN 0 AND 30"
+    return f"""conv_keys AS (
     SELECT customerId, conversionTimestamp, revenue, count(*) AS n FROM conversions GROUP BY ALL
 ),
 conv_touches AS (
     SELECT k.customerId, k.conversionTimestamp, k.revenue, s.visitStartTimestamp, s.channel
     FROM conv_keys k
-    JOIN sessions s ON s.customerId = k.customerId
-     AND {_day_gap('s.visitStartTimestamp', 'k.conversionTimestamp')} BETWEEN 0 AND 30
+    JOIN sessions s ON s.customerId = k.customerId AND {match}
     CROSS JOIN LATERAL (SELECT unnest(range(k.n))) AS copies(j)
 ),
 conv_ordered AS (
@@ -111,6 +112,9 @@ conv_paths AS (
     GROUP BY k.customerId, k.conversionTimestamp, k.revenue
 )"""
 
+
+CONVERSION_PATHS_CTE = _conversion_paths_cte()
+
 NON_CONVERSION_PATHS_CTE = f"""nc_anchor AS (
     SELECT customerId, max(visitStartTimestamp) AS anchor FROM sessions s
     WHERE NOT EXISTS (SELECT 1 FROM conversions c WHERE c.customerId = s.customerId)
@@ -160,3 +164,223 @@ FROM sessions GROUP BY ALL ORDER BY channel, number_of_events DESC"""
 
 CHANNEL_SPEND_SQL = f"""WITH {SESSIONS_CTE}
 SELECT DISTINCT channel, CAST(10000.0 AS DOUBLE) AS spend FROM sessions"""
+
+_BASE = f"{SESSIONS_CTE},\n{CONVERSIONS_CTE}"
+_ELAPSED_MATCH = ("epoch_us(k.conversionTimestamp) - epoch_us(s.visitStartTimestamp) > -86400000000 "
+                  "AND epoch_us(k.conversionTimestamp) - epoch_us(s.visitStartTimestamp) < 31 * 86400000000")
+
+PATHS_TO_CONVERSION_ELAPSED_DAYS_SQL = (f"WITH {_BASE},\n{_conversion_paths_cte(_ELAPSED_MATCH)}\n"
+                                        "SELECT * FROM conv_paths")
+
+PATHS_TO_CONVERSION_PAST_TOUCHES_ONLY_SQL = (
+    f"WITH {_BASE},\n"
+    f"{_conversion_paths_cte(_day_gap('s.visitStartTimestamp', 'k.conversionTimestamp') + ' BETWEEN 0 AND 30 AND s.visitStartTimestamp <= k.conversionTimestamp')}\n"
+    "SELECT * FROM conv_paths")
+
+# Every untrimmed conversion path as a list with its entries numbered.
+_NUMBERED_TOUCHES = f"""{_BASE},
+{CONVERSION_PATHS_CTE},
+numbered AS (
+    SELECT customerId, conversionTimestamp, revenue, channel, visitStartTimestamp,
+           row_number() OVER (PARTITION BY customerId, conversionTimestamp, revenue
+                              ORDER BY visitStartTimestamp, channel) AS pos,
+           count(*) OVER (PARTITION BY customerId, conversionTimestamp, revenue) AS len
+    FROM conv_touches
+)"""
+
+
+def _keyed(select_path: str, extra_cte: str = "") -> str:
+    """Per conversion key, a path made from ``numbered`` rows (or '' for none)."""
+    return f"""WITH {_NUMBERED_TOUCHES}{extra_cte}
+SELECT k.customerId, k.conversionTimestamp, k.revenue, coalesce(t.p, '') AS transformedPath
+FROM conv_keys k LEFT JOIN ({select_path}) t
+  ON t.customerId = k.customerId AND t.conversionTimestamp = k.conversionTimestamp AND t.revenue = k.revenue"""
+
+
+_KEY = "customerId, conversionTimestamp, revenue"
+
+PATHS_TO_CONVERSION_TRIMMED_STEPS_SQL = f"""WITH {_BASE},
+{CONVERSION_PATHS_CTE},
+numbered AS (
+    SELECT *, row_number() OVER (PARTITION BY {_KEY} ORDER BY visitStartTimestamp DESC, channel DESC) AS from_end
+    FROM conv_touches
+),
+trimmed AS (
+    SELECT {_KEY}, string_agg(channel, ' > ' ORDER BY visitStartTimestamp, channel) AS p
+    FROM numbered WHERE from_end <= 4 GROUP BY ALL
+)
+SELECT c.customerId, c.conversionTimestamp, c.revenue, coalesce(t.p, '') AS path, c.transformedPath
+FROM conv_paths c LEFT JOIN trimmed t
+  ON t.customerId = c.customerId AND t.conversionTimestamp = c.conversionTimestamp AND t.revenue = c.revenue"""
+
+PATH_TRIM_SQL = _keyed(f"SELECT {_KEY}, string_agg(channel, ' > ' ORDER BY pos) AS p FROM numbered "
+                       "WHERE len <= 3 OR pos > len - 3 GROUP BY ALL")
+
+PATH_UNIQUE_SQL = _keyed(f"SELECT {_KEY}, string_agg(channel, ' > ' ORDER BY pos) AS p FROM numbered GROUP BY ALL")
+
+_FIRSTS = f"""SELECT {_KEY}, channel, min(pos) AS first_pos, count(*) AS n FROM numbered GROUP BY ALL"""
+
+PATH_FIRST_SQL = _keyed(f"SELECT {_KEY}, string_agg(channel, ' > ' ORDER BY first_pos) AS p FROM ({_FIRSTS}) GROUP BY ALL")
+
+PATH_FREQUENCY_SQL = _keyed(f"SELECT {_KEY}, string_agg(channel || '(' || n || ')', ' > ' ORDER BY first_pos) AS p "
+                            f"FROM ({_FIRSTS}) GROUP BY ALL")
+
+PATH_REMOVE_IF_NOT_ALL_SQL = _keyed(f"""SELECT {_KEY},
+    CASE WHEN bool_and(channel = 'Direct') THEN string_agg(channel, ' > ' ORDER BY pos)
+         ELSE string_agg(channel, ' > ' ORDER BY pos) FILTER (WHERE channel <> 'Direct') END AS p
+    FROM numbered GROUP BY ALL""")
+
+PATH_REMOVE_IF_LAST_AND_NOT_ALL_SQL = _keyed(f"""SELECT n.customerId, n.conversionTimestamp, n.revenue,
+    string_agg(n.channel, ' > ' ORDER BY n.pos) FILTER (WHERE m.last_other IS NULL OR n.pos <= m.last_other) AS p
+    FROM numbered n JOIN (SELECT {_KEY}, max(pos) FILTER (WHERE channel <> 'Direct') AS last_other
+                          FROM numbered GROUP BY ALL) m
+      ON m.customerId = n.customerId AND m.conversionTimestamp = n.conversionTimestamp AND m.revenue = n.revenue
+    GROUP BY ALL""")
+
+PATH_CHAIN_SQL = _keyed(f"""SELECT {_KEY}, string_agg(channel, ' > ' ORDER BY pos) AS p FROM (
+        SELECT *, row_number() OVER (PARTITION BY {_KEY} ORDER BY pos DESC) AS from_end FROM (
+            SELECT *, lag(channel) OVER (PARTITION BY {_KEY} ORDER BY pos) AS prev FROM numbered)
+        WHERE prev IS DISTINCT FROM channel)
+    WHERE from_end <= 4 GROUP BY ALL""")
+
+RESOLVE_CUSTOMER_ID_SQL = f"SELECT event_id, {_customer()} AS customerId FROM web_events"
+
+CLASSIFY_CHANNELS_SQL = f"""SELECT mkt_medium AS medium, mkt_source AS source, mkt_campaign AS campaign,
+       {_channel()} AS channel, CAST(count(*) AS BIGINT) AS events
+FROM web_events GROUP BY mkt_medium, mkt_source, mkt_campaign"""
+
+FIRST_PAGE_VIEW_SQL = """SELECT domain_userid, domain_sessionid, min(derived_tstamp) AS first_view_tstamp,
+       CAST(count(*) FILTER (WHERE rk = 1) AS BIGINT) AS first_views
+FROM (SELECT *, rank() OVER (PARTITION BY domain_userid, domain_sessionid ORDER BY derived_tstamp) AS rk
+      FROM web_events WHERE event = 'page_view' AND derived_tstamp IS NOT NULL)
+GROUP BY domain_userid, domain_sessionid"""
+
+BUILD_USER_MAPPING_SQL = """SELECT domain_userid, arg_max(user_id, (derived_tstamp, user_id)) AS user_id
+FROM web_events
+WHERE domain_userid IS NOT NULL AND derived_tstamp IS NOT NULL AND user_id IS NOT NULL AND user_id <> ''
+GROUP BY domain_userid"""
+
+_MAPPED_CUSTOMER = ("CASE WHEN v.user_id IS NOT NULL AND v.user_id <> '' THEN 'u' || v.user_id "
+                    "WHEN m.domain_userid IS NOT NULL THEN 'u' || m.user_id ELSE 'f' || v.domain_userid END")
+
+SESSIONS_WITH_USER_MAPPING_SQL = f"""WITH {_views_cte()}
+SELECT {_MAPPED_CUSTOMER} AS customerId, v.derived_tstamp AS visitStartTimestamp,
+       {_channel('v.mkt_medium', 'v.mkt_source', 'v.mkt_campaign')} AS channel,
+       v.refr_urlpath AS referralPath, v.mkt_campaign AS campaign, v.mkt_source AS source, v.mkt_medium AS medium
+FROM touch_views v LEFT JOIN user_mapping m ON m.domain_userid = v.domain_userid"""
+
+CONVERSIONS_WITH_USER_MAPPING_SQL = f"""SELECT {_MAPPED_CUSTOMER} AS customerId, v.derived_tstamp AS conversionTimestamp,
+       v.tr_total AS revenue
+FROM web_events v LEFT JOIN user_mapping m ON m.domain_userid = v.domain_userid
+WHERE v.tr_total > 0 AND {_utc_date('v.derived_tstamp')} BETWEEN DATE '2017-07-03' AND DATE '2017-08-01'"""
+
+INTRASESSION_SESSIONS_SQL = f"WITH {_views_cte(first_view_only=False)},\n{_sessions_cte()}\nSELECT * FROM sessions"
+
+_TRANSACTION = "event = 'transaction'"
+CONVERSIONS_CUSTOM_RULE_SQL = f"WITH {_conversions_cte(condition=_TRANSACTION)}\nSELECT * FROM conversions"
+
+CONVERSIONS_CART_VALUE_SQL = f"WITH {_conversions_cte(value='checkout_ctx[1].cart_value')}\nSELECT * FROM conversions"
+
+CUSTOM_CHANNEL_RULES_SQL = f"""WITH {_views_cte()}
+SELECT CASE WHEN lower(trim(mkt_medium)) IN ('cpc', 'ppc') THEN 'Search_Paid'
+            WHEN lower(trim(mkt_medium)) IN ('social', 'paid_social') THEN 'Social'
+            WHEN lower(trim(mkt_medium)) IN ('email', 'e-mail') THEN 'Email'
+            WHEN lower(trim(mkt_source)) = '(direct)' OR lower(trim(mkt_medium)) = '(none)' THEN 'Direct'
+            ELSE 'Other' END AS channel,
+       CAST(count(*) AS BIGINT) AS number_of_events
+FROM touch_views GROUP BY 1"""
+
+LOOKBACK_TOUCH_PAIRS_SQL = f"""WITH {_BASE}
+SELECT c.customerId, c.conversionTimestamp, c.revenue, s.visitStartTimestamp, s.channel
+FROM conversions c JOIN sessions s ON s.customerId = c.customerId
+ AND {_day_gap('s.visitStartTimestamp', 'c.conversionTimestamp')} BETWEEN 0 AND 30"""
+
+TIME_TO_CONVERSION_SQL = f"""WITH {_BASE}
+SELECT c.customerId, c.conversionTimestamp, c.revenue, min(s.visitStartTimestamp) AS first_touch_tstamp,
+       CAST(trunc((epoch_us(c.conversionTimestamp) - epoch_us(min(s.visitStartTimestamp))) / 1000000) AS BIGINT)
+           AS seconds_to_conversion
+FROM (SELECT DISTINCT * FROM conversions) c JOIN sessions s ON s.customerId = c.customerId
+ AND {_day_gap('s.visitStartTimestamp', 'c.conversionTimestamp')} BETWEEN 0 AND 30
+GROUP BY c.customerId, c.conversionTimestamp, c.revenue"""
+
+UNMATCHED_CHANNEL_AUDIT_SQL = f"""WITH {SESSIONS_CTE}
+SELECT medium, source, campaign, CAST(count(*) AS BIGINT) AS sessions
+FROM sessions WHERE channel = 'Unmatched_Channel' GROUP BY ALL"""
+
+HEAVY_CUSTOMERS_SQL = f"""WITH {SESSIONS_CTE}
+SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, customerId) AS INT) AS rank, customerId,
+       CAST(count(*) AS BIGINT) AS touches, min(visitStartTimestamp) AS first_touch,
+       max(visitStartTimestamp) AS last_touch
+FROM sessions WHERE customerId IS NOT NULL GROUP BY customerId
+ORDER BY rank LIMIT 100"""
+
+CUSTOMER_JOURNEY_SUMMARY_SQL = f"""WITH {_BASE},
+t AS (SELECT customerId, count(*) AS n, min(visitStartTimestamp) AS lo, max(visitStartTimestamp) AS hi
+      FROM sessions WHERE customerId IS NOT NULL GROUP BY 1),
+c AS (SELECT customerId, count(*) AS n, sum(revenue) AS revenue, min(conversionTimestamp) AS lo,
+             max(conversionTimestamp) AS hi FROM conversions WHERE customerId IS NOT NULL GROUP BY 1)
+SELECT coalesce(t.customerId, c.customerId) AS customerId, CAST(coalesce(t.n, 0) AS BIGINT) AS touches,
+       CAST(coalesce(c.n, 0) AS BIGINT) AS conversions, c.revenue,
+       least(t.lo, c.lo) AS first_seen, greatest(t.hi, c.hi) AS last_seen
+FROM t FULL OUTER JOIN c ON t.customerId = c.customerId"""
+
+DAILY_CHANNEL_TOUCHES_SQL = f"""WITH {SESSIONS_CTE}
+SELECT {_utc_date('visitStartTimestamp')} AS day, channel, CAST(count(*) AS BIGINT) AS touches,
+       CAST(count(DISTINCT customerId) AS BIGINT) AS customers
+FROM sessions GROUP BY ALL"""
+
+CHANNEL_SPEND_FROM_COSTS_SQL = f"""SELECT {_channel()} AS channel, sum(spend) AS spend
+FROM (SELECT DISTINCT ON (cost_id) * FROM channel_costs
+      WHERE cost_date BETWEEN DATE '2017-07-03' AND DATE '2017-08-01')
+GROUP BY 1"""
+
+PATH_LENGTH_DISTRIBUTION_SQL = f"""WITH {ALL_TABLES_CTE}
+SELECT outcome, CAST(path_length AS INT) AS path_length, CAST(count(*) AS BIGINT) AS paths FROM (
+    SELECT 'conversion' AS outcome, CASE WHEN path = '' THEN 0 ELSE len(string_split(path, ' > ')) END AS path_length
+    FROM conv_paths
+    UNION ALL
+    SELECT 'non_conversion', CASE WHEN path = '' THEN 0 ELSE len(string_split(path, ' > ')) END FROM nc_paths)
+GROUP BY ALL"""
+
+TOP_PATHS_BY_CONVERSIONS_SQL = f"""WITH {ALL_TABLES_CTE}
+SELECT CAST(row_number() OVER (ORDER BY conversions DESC, transformedPath) AS INT) AS rank, *
+FROM summary ORDER BY rank LIMIT 20"""
+
+_FIRST_LAST = f"""WITH {_NUMBERED_TOUCHES}
+SELECT channel, CAST(count(*) AS BIGINT) AS conversions, sum(revenue) AS revenue
+FROM (SELECT DISTINCT {_KEY}, channel FROM numbered WHERE pos = {{pos}}) GROUP BY channel"""
+
+FIRST_TOUCH_ATTRIBUTION_SQL = _FIRST_LAST.format(pos="1")
+
+LAST_TOUCH_ATTRIBUTION_SQL = _FIRST_LAST.format(pos="len")
+
+LINEAR_ATTRIBUTION_SQL = f"""WITH {_NUMBERED_TOUCHES}
+SELECT channel, sum(1.0 / len) AS conversions, sum(revenue / len) AS revenue FROM numbered GROUP BY channel"""
+
+CHANNEL_TRANSITION_COUNTS_SQL = f"""WITH {ALL_TABLES_CTE},
+seqs AS (
+    SELECT list_concat(['(start)'], CASE WHEN transformedPath = '' THEN [] ELSE string_split(transformedPath, ' > ') END,
+                       ['(conversion)']) AS s FROM conv_paths
+    UNION ALL
+    SELECT list_concat(['(start)'], CASE WHEN transformedPath = '' THEN [] ELSE string_split(transformedPath, ' > ') END,
+                       ['(null)']) FROM nc_paths
+)
+SELECT s[i] AS from_state, s[i + 1] AS to_state, CAST(count(*) AS BIGINT) AS transitions
+FROM seqs, range(1, len(s)) AS r(i) GROUP BY ALL"""
+
+CHANNEL_CONVERSION_RATES_SQL = f"""WITH {ALL_TABLES_CTE},
+members AS (SELECT DISTINCT transformedPath, unnest(string_split(transformedPath, ' > ')) AS channel
+            FROM summary WHERE transformedPath <> '')
+SELECT m.channel, CAST(sum(s.conversions) AS BIGINT) AS conversions,
+       CAST(sum(s.nonConversions) AS BIGINT) AS nonConversions,
+       sum(s.conversions) / (sum(s.conversions) + sum(s.nonConversions)) AS rate
+FROM members m JOIN summary s ON s.transformedPath = m.transformedPath GROUP BY m.channel"""
+
+DEDUPE_EVENTS_SQL = """SELECT event_id, min(collector_tstamp) AS collector_tstamp, CAST(count(*) AS BIGINT) AS copies
+FROM web_events GROUP BY event_id"""
+
+VALIDATE_EVENTS_SQL = """SELECT CASE WHEN derived_tstamp IS NULL THEN 'missing_time'
+            WHEN domain_userid IS NULL AND (user_id IS NULL OR user_id = '') THEN 'missing_identity'
+            ELSE 'valid' END AS status,
+       CAST(count(*) AS BIGINT) AS rows
+FROM web_events GROUP BY 1"""
