@@ -129,3 +129,25 @@ def linear(paths: DataFrame) -> DataFrame:
     share = F.col("c.k") / F.col("n")
     return per_path.groupBy(F.col("c.channel").alias("channel")).agg(
         F.sum(share).alias("conversions"), F.sum(share * F.col("revenue")).alias("revenue"))
+
+
+def position_based(paths: DataFrame, first_share: float = 0.4, last_share: float = 0.4) -> DataFrame:
+    """40% to the first touch, 40% to the last, the rest split over the touches between.
+
+    A one-touch path gives all credit to it and a two-touch path splits it
+    equally.  Each entry's weight is computed from its position alone, so
+    the explode stays inside one task per path.
+    """
+    n = F.size("channels")
+    middle = (1.0 - first_share - last_share)
+
+    def weight(i):
+        return (F.when(n == 1, F.lit(1.0))
+                .when(n == 2, F.lit(0.5))
+                .when(i == 0, F.lit(first_share))
+                .when(i == n - 1, F.lit(last_share))
+                .otherwise(F.lit(middle) / (n - 2)))
+    rows = paths.where(n > 0).select("revenue", "channels", F.posexplode("channels").alias("i", "channel"))
+    credited = rows.select("channel", "revenue", weight(F.col("i")).alias("w"))
+    return credited.groupBy("channel").agg(F.sum("w").alias("conversions"),
+                                           F.sum(F.col("w") * F.col("revenue")).alias("revenue"))

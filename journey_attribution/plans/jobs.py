@@ -340,6 +340,11 @@ def linear_attribution(spark: SparkSession, base_dir: str) -> DataFrame:
     return attribution.linear(shop_tables(spark, base_dir).conversion_paths())
 
 
+def position_based_attribution(spark: SparkSession, base_dir: str) -> DataFrame:
+    """40% of each conversion to its first touch, 40% to its last, 20% over the rest."""
+    return attribution.position_based(shop_tables(spark, base_dir).conversion_paths())
+
+
 def channel_transition_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Moves between consecutive path states, with start and end states."""
     t = shop_tables(spark, base_dir)

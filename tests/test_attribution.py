@@ -67,6 +67,15 @@ def test_heuristic_models(spark):
     assert lin["A"][1] == pytest.approx(20.0) and lin["B"][1] == pytest.approx(20.0)
 
 
+def test_position_based(spark):
+    paths_df = spark.createDataFrame([(["A", "B", "C", "B"], 100.0), (["A"], 10.0), (["B", "A"], 20.0), ([], 5.0)],
+                                     "channels array<string>, revenue double")
+    got = {r["channel"]: (r["conversions"], r["revenue"]) for r in attribution.position_based(paths_df).collect()}
+    assert got["A"][0] == pytest.approx(0.4 + 1 + 0.5) and got["A"][1] == pytest.approx(40 + 10 + 10)
+    assert got["B"][0] == pytest.approx(0.1 + 0.4 + 0.5) and got["C"][0] == pytest.approx(0.1)
+    assert sum(v[0] for v in got.values()) == pytest.approx(3)
+
+
 def _coalition_values(rows):
     v = {}
     for path, conv, non, rev in rows:
