@@ -17,8 +17,9 @@ MICROS_PER_DAY = 86_400_000_000
 
 
 def utc_day(ts: Column | str) -> Column:
-    """Days since 1970-01-01 of the UTC date of a timestamp, as an int."""
-    return F.floor(F.unix_micros(F.col(ts) if isinstance(ts, str) else ts) / MICROS_PER_DAY).cast("int")
+    """Days since 1970-01-01 of the UTC date of a timestamp, as an int (exact integer floor)."""
+    micros = F.unix_micros(F.col(ts) if isinstance(ts, str) else ts)
+    return ((micros - F.pmod(micros, F.lit(MICROS_PER_DAY))) / F.lit(MICROS_PER_DAY)).cast("int")
 
 
 def utc_date(ts: Column | str) -> Column:

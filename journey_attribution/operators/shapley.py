@@ -51,32 +51,34 @@ def _split_credit(phi: DataFrame, values: DataFrame) -> DataFrame:
 
 
 def exact_shapley(summary: DataFrame) -> DataFrame:
-    """Exact Shapley credit per channel: conversions and revenue (doubles)."""
+    """Exact Shapley credit per channel: conversions and revenue (doubles).
+
+    With s = |S| and n = |T|, channel i of T gets
+    sum over S containing i of (s-1)!(n-s)!/n! v(S), minus
+    sum over S without i of s!(n-s-1)!/n! v(S).
+    Only observed channel sets have a non-zero value, so each target's
+    subsets are generated inside its task and inner-joined with the
+    observed sets; only matching subsets go on to the aggregation.
+    """
     values = coalition_values(summary)
-    v = values.select(F.col("set_key").alias("sub_key"), F.col("v").alias("v_sub"))
+    observed = values.where(F.col("v") != 0).select(F.col("set_key").alias("sub_key"), F.col("v").alias("v_sub"))
     targets = values.where(F.col("conversions") > 0).select(
         "set_key", "members", F.size("members").alias("n"))
     guard = F.when(F.col("n") <= MAX_SET_SIZE, F.col("n")).otherwise(
         F.raise_error(F.lit(f"a path holds more than {MAX_SET_SIZE} distinct channels")))
     subsets = targets.select("set_key", "members", guard.alias("n"),
-                             F.explode(F.sequence(F.lit(0), F.pow(F.lit(2), guard).cast("int") - 1)).alias("mask"))
-    subsets = subsets.withColumn("sub_key", F.array_join(_subset(F.col("members"), F.col("mask")), ","))
-    valued = subsets.join(v, "sub_key", "left").select(
-        "set_key", "members", "n", "mask", F.coalesce("v_sub", F.lit(0.0)).alias("v_sub"))
-    # For each subset S and each member i outside it, the marginal of i is
-    # v(S + i) - v(S), weighted by |S|! (n - |S| - 1)! / n!.
-    size_s = F.size(_subset(F.col("members"), F.col("mask")))
-    outside = valued.select(
-        "set_key", "members", "n", "mask", "v_sub", size_s.alias("s"),
-        F.explode(F.filter(F.sequence(F.lit(0), F.col("n") - 1),
-                           lambda j: _bit(F.col("mask"), j) == 0)).alias("j"))
-    outside = outside.withColumn("mask_with", F.col("mask") + F.pow(F.lit(2), F.col("j")).cast("int"))
-    with_i = valued.select("set_key", F.col("mask").alias("mask_with"), F.col("v_sub").alias("v_with"))
-    weight = (F.factorial("s") * F.factorial(F.col("n") - F.col("s") - 1)) / F.factorial("n")
-    marg = outside.join(with_i, ["set_key", "mask_with"]).select(
-        "set_key", F.element_at("members", F.col("j") + 1).alias("channel"),
-        (weight * (F.col("v_with") - F.col("v_sub"))).alias("w"))
-    phi = marg.groupBy("set_key", "channel").agg(F.sum("w").alias("phi"))
+                             F.explode(F.sequence(F.lit(1), F.pow(F.lit(2), guard).cast("int") - 1)).alias("mask"))
+    subsets = subsets.withColumn("sub", _subset(F.col("members"), F.col("mask")))
+    valued = subsets.join(observed, F.array_join("sub", ",") == F.col("sub_key")).select(
+        "set_key", "members", "n", "mask", "v_sub", F.size("sub").alias("s"))
+    n, s_ = F.col("n"), F.col("s")
+    inside = F.factorial(s_ - 1) * F.factorial(n - s_) / F.factorial(n)
+    outside = F.when(s_ < n, F.factorial(s_) * F.factorial(n - s_ - 1) / F.factorial(n)).otherwise(F.lit(0.0))
+    contrib = valued.select(
+        "set_key", "v_sub", inside.alias("w_in"), outside.alias("w_out"), "mask",
+        F.posexplode("members").alias("j", "channel"))
+    signed = F.when(_bit(F.col("mask"), F.col("j")) == 1, F.col("w_in")).otherwise(-F.col("w_out")) * F.col("v_sub")
+    phi = contrib.groupBy("set_key", "channel").agg(F.sum(signed).alias("phi"))
     return _split_credit(phi, values)
 
 

@@ -52,6 +52,16 @@ def shop_tables(spark: SparkSession, base_dir: str, cfg: AttributionConfig = SHO
     return build_tables(ev, cfg, um, **hooks)
 
 
+def reused_summary(t: Tables) -> DataFrame:
+    """The path summary of a run, computed once for jobs that read it several times.
+
+    A reliable checkpoint in the shared folder cuts its lineage, so later
+    joins read the small stored summary instead of rebuilding every path.
+    """
+    shared_dir(t.sessions.sparkSession)
+    return t.path_summary().checkpoint(eager=True)
+
+
 def sessions_by_customer_id(spark: SparkSession, base_dir: str) -> DataFrame:
     """Channel-labelled touches: first page view of each session on the shop hosts."""
     return shop_tables(spark, base_dir).sessions
@@ -268,13 +278,14 @@ def path_functions_in_sql(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def path_attribution_fractions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Leave-one-out credit fractions of every converting path."""
-    return shop_tables(spark, base_dir).fractions()
+    t = shop_tables(spark, base_dir)
+    return t.fractions(reused_summary(t))
 
 
 def attributed_path_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """The path summary widened with one credit column per channel, stored as a new table."""
     t = shop_tables(spark, base_dir)
-    summary = t.path_summary()
+    summary = reused_summary(t)
     wide = attribution.attributed_path_summary(summary, t.fractions(summary))
     store = table_store(spark)
     store.write("attributed_path_summary", wide)
@@ -283,13 +294,14 @@ def attributed_path_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def channel_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Attributed conversions and revenue per channel."""
-    return shop_tables(spark, base_dir).channel_report()
+    t = shop_tables(spark, base_dir)
+    return t.channel_report(reused_summary(t))
 
 
 def roas_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Channel report with planned spend and return on ad spend, stored."""
-    report = attribution.roas_report(shop_tables(spark, base_dir).channel_report(),
-                                     src.read_planned_spend(spark, base_dir))
+    t = shop_tables(spark, base_dir)
+    report = attribution.roas_report(t.channel_report(reused_summary(t)), src.read_planned_spend(spark, base_dir))
     store = table_store(spark)
     store.write("roas_report", report)
     return store.read("roas_report")
@@ -306,7 +318,8 @@ def channel_spend_from_costs(spark: SparkSession, base_dir: str) -> DataFrame:
 def roas_from_costs(spark: SparkSession, base_dir: str) -> DataFrame:
     """ROAS report whose spend comes from the classified cost lines."""
     spend = channels.channel_spend_from_costs(src.read_channel_costs(spark, base_dir), SHOP)
-    return attribution.roas_report(shop_tables(spark, base_dir).channel_report(), spend)
+    t = shop_tables(spark, base_dir)
+    return attribution.roas_report(t.channel_report(reused_summary(t)), spend)
 
 
 SUGGESTED_LOOKBACKS = (7, 14, 30)
@@ -318,7 +331,7 @@ def lookback_sensitivity_report(spark: SparkSession, base_dir: str) -> DataFrame
     reports = []
     for days in SUGGESTED_LOOKBACKS:
         t = build_tables(ev, SHOP.with_(lookback_days=days))
-        reports.append(t.channel_report().select(F.lit(days).cast("int").alias("lookback_days"), "*"))
+        reports.append(t.channel_report(reused_summary(t)).select(F.lit(days).cast("int").alias("lookback_days"), "*"))
     out = reports[0]
     for r in reports[1:]:
         out = out.unionByName(r)
@@ -358,12 +371,12 @@ def markov_removal_attribution(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def shapley_attribution_exact(spark: SparkSession, base_dir: str) -> DataFrame:
     """Channel credit by exact Shapley values over channel coalitions."""
-    return shapley.exact_shapley(shop_tables(spark, base_dir).path_summary())
+    return shapley.exact_shapley(reused_summary(shop_tables(spark, base_dir)))
 
 
 def sampled_shapley_attribution(spark: SparkSession, base_dir: str) -> DataFrame:
     """Channel credit by Shapley values estimated from sampled channel orderings."""
-    return shapley.sampled_shapley(shop_tables(spark, base_dir).path_summary())
+    return shapley.sampled_shapley(reused_summary(shop_tables(spark, base_dir)))
 
 
 def conversion_propensity_model(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -474,8 +487,8 @@ def full_rebuild(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def dated_report_write(spark: SparkSession, base_dir: str) -> DataFrame:
     """Store the ROAS report under the window end date and return that date's stored rows."""
-    report = attribution.roas_report(shop_tables(spark, base_dir).channel_report(),
-                                     src.read_planned_spend(spark, base_dir))
+    t = shop_tables(spark, base_dir)
+    report = attribution.roas_report(t.channel_report(reused_summary(t)), src.read_planned_spend(spark, base_dir))
     store = table_store(spark)
     write_dated(store, "roas_report_by_date", SHOP.window_end, report)
     return read_dated(store, "roas_report_by_date", SHOP.window_end)
