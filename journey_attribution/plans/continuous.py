@@ -8,11 +8,12 @@ running it again resumes where the last run stopped.
 from __future__ import annotations
 
 import hashlib
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from journey_attribution.functions.timeparts import utc_date
+from journey_attribution.functions.timeparts import utc_date, within_dates
 from journey_attribution.plans.jobs import SHOP
 from journey_attribution.session import shared_dir
 from journey_attribution.sources import tables as src
@@ -89,8 +90,15 @@ def arrival_dates(events: DataFrame) -> list:
 
 
 def run_arrival_date(state: AttributionState, events: DataFrame, day) -> None:
-    """Merge the events that arrived on ``day`` into the stored tables."""
-    chunk = events.where(utc_date("collector_tstamp") == F.lit(day))
+    """Merge the events that arrived on ``day`` into the stored tables.
+
+    Rows whose event time lies outside the scanned range can change no
+    table, so they are filtered out before the run.
+    """
+    cfg = state.cfg
+    first = cfg.window_start - timedelta(days=cfg.lookback_days + 1)
+    chunk = events.where((utc_date("collector_tstamp") == F.lit(day))
+                         & within_dates("derived_tstamp", first, cfg.window_end))
     state.apply(chunk, day.isoformat(), new_run_id())
 
 

@@ -1,11 +1,13 @@
 """A folder of tables that are replaced atomically.
 
-Each write of a table goes to a new version folder; only after Spark has
-committed all its files does a small marker file declare the version
-current.  Readers take the newest committed version, so they never see a
-half-written table or a mix of two runs, and a job that stops part-way can
-simply be run again.  Files go through the Hadoop file system API so the
-store works on any file system the cluster uses.
+Each write of a table goes to a new, uniquely named version folder; only
+after Spark has committed all its files does a small marker file declare
+the version current.  Readers take the newest committed version, so they
+never see a half-written table or a mix of two runs, and a job that stops
+part-way can simply be run again: its new attempt writes a new folder and
+nothing already written is removed or overwritten.  Files go through the
+Hadoop file system API so the store works on any file system the cluster
+uses.
 
 Old versions are kept; removing them is left to the store's owner.
 """
@@ -18,6 +20,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 MARKER_PREFIX = "_committed_"
+ATTEMPT_SEPARATOR = "~"
 
 
 def new_run_id() -> str:
@@ -25,6 +28,11 @@ def new_run_id() -> str:
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
+def _attempt(run_id: str) -> str:
+    """A version folder name: the run id plus a tag unique to this attempt."""
+    return f"{run_id}{ATTEMPT_SEPARATOR}{uuid.uuid4().hex[:12]}"
+
+
 class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -37,41 +45,50 @@ class TableStore:
     def _table_dir(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def version_path(self, name: str, run_id: str) -> str:
-        return f"{self._table_dir(name)}/v-{run_id}"
-
-    def committed_runs(self, name: str) -> list[str]:
-        folder = self._Path(self._table_dir(name))
-        if not self._fs.exists(folder):
+    def committed_versions(self, folder: str) -> list[str]:
+        """Committed version names (run id ~ attempt) in a folder, oldest first."""
+        path = self._Path(folder)
+        if not self._fs.exists(path):
             return []
-        runs = []
-        for status in self._fs.listStatus(folder):
+        found = []
+        for status in self._fs.listStatus(path):
             entry = status.getPath().getName()
             if entry.startswith(MARKER_PREFIX):
-                runs.append(entry[len(MARKER_PREFIX):])
-        return sorted(runs)
+                found.append(entry[len(MARKER_PREFIX):])
+        return sorted(found)
+
+    @staticmethod
+    def _run_of(version: str) -> str:
+        return version.split(ATTEMPT_SEPARATOR, 1)[0]
+
+    def current_version(self, folder: str, before: str | None = None) -> str | None:
+        """Newest committed version, or the newest from a run older than ``before``."""
+        versions = [v for v in self.committed_versions(folder) if before is None or self._run_of(v) < before]
+        return versions[-1] if versions else None
+
+    def committed_runs(self, name: str) -> list[str]:
+        return sorted({self._run_of(v) for v in self.committed_versions(self._table_dir(name))})
 
     def current_path(self, name: str, before: str | None = None) -> str | None:
-        """Newest committed version, or the newest older than run ``before``."""
-        runs = [r for r in self.committed_runs(name) if before is None or r < before]
-        return self.version_path(name, runs[-1]) if runs else None
+        version = self.current_version(self._table_dir(name), before)
+        return f"{self._table_dir(name)}/v-{version}" if version else None
 
     def write(self, name: str, df: DataFrame, run_id: str | None = None,
               partition_by: list[str] | None = None) -> str:
         """Write ``df`` as a new version of ``name`` and make it current."""
-        run_id = run_id or new_run_id()
-        path = self.version_path(name, run_id)
-        writer = df.write.mode("overwrite")
+        version = _attempt(run_id or new_run_id())
+        path = f"{self._table_dir(name)}/v-{version}"
+        writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
-        self._commit(name, run_id)
+        self.commit(self._table_dir(name), version)
         return path
 
-    def _commit(self, name: str, run_id: str) -> None:
-        marker = self._Path(f"{self._table_dir(name)}/{MARKER_PREFIX}{run_id}")
-        out = self._fs.create(marker, True)
-        out.write(bytearray(run_id.encode()))
+    def commit(self, folder: str, version: str) -> None:
+        """Declare ``version`` committed in ``folder`` with a new marker file."""
+        out = self._fs.create(self._Path(f"{folder}/{MARKER_PREFIX}{version}"), False)
+        out.write(bytearray(version.encode()))
         out.close()
 
     def exists(self, name: str, before: str | None = None) -> bool:
@@ -126,8 +143,8 @@ class BucketedTable:
     Spark job writes every affected bucket of a run into a new version
     folder; a marker per bucket then makes that bucket's new version
     current.  A run names its version, and reads the state *before* that
-    version, so replaying a run after a stop gives the same result instead
-    of applying its rows twice.
+    run, so replaying a run after a stop gives the same result instead of
+    applying its rows twice.
     """
 
     def __init__(self, store: TableStore, name: str, schema, buckets: int = 64):
@@ -137,24 +154,20 @@ class BucketedTable:
         from pyspark.sql import functions as F
         return F.pmod(F.xxhash64(*cols), F.lit(self.buckets)).cast("int")
 
-    def _bucket_name(self, b: int) -> str:
-        return f"{self.name}/bucket-{b:05d}"
-
-    def _current_run(self, b: int, before: str | None) -> str | None:
-        runs = [r for r in self.store.committed_runs(self._bucket_name(b)) if before is None or r < before]
-        return runs[-1] if runs else None
+    def _bucket_folder(self, b: int) -> str:
+        return f"{self.store.root}/{self.name}/bucket-{b:05d}"
 
-    def _data_path(self, run_id: str, b: int) -> str:
-        return f"{self.store.root}/{self.name}/v-{run_id}/__bucket={b}"
+    def _data_path(self, version: str, b: int) -> str:
+        return f"{self.store.root}/{self.name}/v-{version}/__bucket={b}"
 
     def read(self, buckets=None, before: str | None = None) -> DataFrame:
         """Current rows of some (default all) buckets, as of just before run ``before``."""
         paths = []
         for b in (range(self.buckets) if buckets is None else buckets):
-            run = self._current_run(b, before)
-            if run is None:
+            version = self.store.current_version(self._bucket_folder(b), before)
+            if version is None:
                 continue
-            path = self._data_path(run, b)
+            path = self._data_path(version, b)
             if self.store._fs.exists(self.store._Path(path)):
                 paths.append(path)
         if not paths:
@@ -163,8 +176,10 @@ class BucketedTable:
 
     def write(self, run_id: str, df: DataFrame, bucket_col: str, buckets) -> None:
         """Replace ``buckets`` with the rows of ``df`` (bucket id in ``bucket_col``)."""
-        path = f"{self.store.root}/{self.name}/v-{run_id}"
-        (df.withColumnRenamed(bucket_col, "__bucket").write.mode("overwrite")
+        version = _attempt(run_id)
+        path = f"{self.store.root}/{self.name}/v-{version}"
+        # One file per bucket: a bucket is read and replaced as a unit.
+        (df.withColumnRenamed(bucket_col, "__bucket").repartition("__bucket").write.mode("errorifexists")
          .partitionBy("__bucket").parquet(path))
         for b in buckets:
-            self.store._commit(self._bucket_name(b), run_id)
+            self.store.commit(self._bucket_folder(b), version)

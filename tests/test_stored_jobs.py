@@ -59,7 +59,8 @@ def test_full_rebuild_counts_and_rerun(spark, small):
 def test_store_ignores_uncommitted_versions(spark, tmp_path):
     store = TableStore(spark, str(tmp_path))
     store.write("t", spark.range(3))
-    spark.range(10).write.parquet(store.version_path("t", "99999999999999999999-zzzz"))
+    # A newer version folder without a commit marker, as a stopped write leaves it.
+    spark.range(10).write.parquet(f"{tmp_path}/t/v-99999999999999999999-zzzz~stopped")
     assert store.read("t").count() == 3
 
 
