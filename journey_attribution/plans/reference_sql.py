@@ -384,3 +384,69 @@ VALIDATE_EVENTS_SQL = """SELECT CASE WHEN derived_tstamp IS NULL THEN 'missing_t
             ELSE 'valid' END AS status,
        CAST(count(*) AS BIGINT) AS rows
 FROM web_events GROUP BY 1"""
+
+# Leave-one-out fractions.  Paths in the summary have no equal neighbours,
+# so removing step i can only make steps i-1 and i+1 equal; the shortened
+# path then skips step i+1 as well.
+FRACTIONS_CTE = """conv_steps AS (
+    SELECT transformedPath, string_split(transformedPath, ' > ') AS steps,
+           conversions / (conversions + nonConversions) AS rate
+    FROM summary WHERE conversions > 0 AND transformedPath <> ''
+),
+step_rows AS (
+    SELECT c.transformedPath, c.steps, c.rate, r.i, c.steps[r.i] AS step, len(c.steps) AS n
+    FROM conv_steps c, range(1, len(c.steps) + 1) AS r(i)
+),
+shortened AS (
+    SELECT *, array_to_string(list_concat(steps[1:i - 1],
+               CASE WHEN i > 1 AND i < n AND steps[i - 1] = steps[i + 1] THEN steps[i + 2:] ELSE steps[i + 1:] END),
+               ' > ') AS short_path
+    FROM step_rows
+),
+marginals AS (
+    SELECT s.transformedPath, s.step, s.steps[s.n] AS last_step,
+           greatest(s.rate - coalesce(x.conversions / (x.conversions + x.nonConversions), 0), 0) AS m
+    FROM shortened s LEFT JOIN summary x ON x.transformedPath = s.short_path
+),
+per_channel AS (
+    SELECT transformedPath, step AS channel, any_value(last_step) AS last_step, sum(m) AS m
+    FROM marginals GROUP BY transformedPath, step
+),
+fractions AS (
+    SELECT transformedPath, channel,
+           CASE WHEN sum(m) OVER (PARTITION BY transformedPath) > 0 THEN m / sum(m) OVER (PARTITION BY transformedPath)
+                WHEN channel = last_step THEN 1.0 ELSE 0.0 END AS fraction
+    FROM per_channel
+)"""
+
+_WITH_FRACTIONS = f"WITH {ALL_TABLES_CTE},\n{FRACTIONS_CTE}"
+
+PATH_ATTRIBUTION_FRACTIONS_SQL = f"{_WITH_FRACTIONS}\nSELECT * FROM fractions WHERE fraction > 0"
+
+_REPORT_CTE = """report AS (
+    SELECT f.channel, sum(f.fraction * s.conversions) AS conversions,
+           sum(f.fraction * coalesce(s.revenue, 0)) AS revenue
+    FROM fractions f JOIN summary s ON s.transformedPath = f.transformedPath
+    WHERE f.fraction > 0 GROUP BY f.channel
+)"""
+
+CHANNEL_REPORT_SQL = f"{_WITH_FRACTIONS},\n{_REPORT_CTE}\nSELECT * FROM report"
+
+_ROAS_SELECT = """SELECT r.channel, r.conversions, r.revenue, p.spend,
+       CASE WHEN p.spend IS NULL OR p.spend = 0 THEN NULL ELSE r.revenue / p.spend END AS roas
+FROM report r LEFT JOIN {spend} p ON p.channel = r.channel"""
+
+ROAS_REPORT_SQL = f"{_WITH_FRACTIONS},\n{_REPORT_CTE}\n" + _ROAS_SELECT.format(spend="planned_spend")
+
+ROAS_FROM_COSTS_SQL = (f"{_WITH_FRACTIONS},\n{_REPORT_CTE},\ncost_spend AS ({CHANNEL_SPEND_FROM_COSTS_SQL})\n"
+                       + _ROAS_SELECT.format(spend="cost_spend"))
+
+_LABELS = ("Paid_Search_Brand", "Paid_Search_Generic", "Paid_Search_Other", "Organic_Search", "Display_Prospecting",
+           "Display_Retargeting", "Display_Other", "Video", "Paid_Social_Prospecting", "Paid_Social_Retargeting",
+           "Paid_Social_Other", "Direct", "Referral", "Email", "Other_Advertising", "Unmatched_Channel")
+
+ATTRIBUTED_PATH_SUMMARY_SQL = f"""{_WITH_FRACTIONS}
+SELECT s.transformedPath, s.conversions, s.nonConversions, s.revenue,
+       {", ".join(f"CAST(coalesce(sum(f.fraction) FILTER (WHERE f.channel = '{c}'), 0) AS DOUBLE) AS {c}" for c in _LABELS)}
+FROM summary s LEFT JOIN fractions f ON f.transformedPath = s.transformedPath AND f.fraction > 0
+GROUP BY s.transformedPath, s.conversions, s.nonConversions, s.revenue"""

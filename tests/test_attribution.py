@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from journey_attribution.functions.channels import DEFAULT_CHANNELS
 from journey_attribution.operators import attribution, markov, models, reports, shapley
 
+# Summary rows made up for the tests.
 SUMMARY = [("A", 1, 9, 10.0), ("B", 2, 8, 40.0), ("A > B", 7, 7, 140.0), ("B > A", 1, 19, 30.0),
            ("C", 0, 4, None), ("", 1, 0, 7.0)]
 SCHEMA = "transformedPath string, conversions bigint, nonConversions bigint, revenue double"
