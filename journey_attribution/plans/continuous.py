@@ -81,7 +81,7 @@ def streaming_paths_to_conversion(spark: SparkSession, base_dir: str) -> DataFra
     root = job_folder(spark, "streaming_paths_to_conversion", base_dir)
     state = _state(spark, root, with_paths=True)
     feeds.start_touch_upkeep(_feed(spark, base_dir), state, f"{root}/checkpoint")
-    return state.conv_paths.read()
+    return state.conversion_paths()
 
 
 def arrival_dates(events: DataFrame) -> list:

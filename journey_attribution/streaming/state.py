@@ -47,18 +47,17 @@ CONVERSION_SCHEMA = T.StructType([
     T.StructField("revenue", T.DoubleType()),
     T.StructField("chunk", T.StringType()),
 ])
-CONVERSION_PATH_SCHEMA = T.StructType([
+# Both path tables in one: ``kind`` is 'conversion' or 'non_conversion';
+# the conversion columns are NULL on non-conversion rows.
+PATH_SCHEMA = T.StructType([
+    T.StructField("kind", T.StringType()),
     T.StructField("customerId", T.StringType()),
     T.StructField("conversionTimestamp", T.TimestampType()),
     T.StructField("revenue", T.DoubleType()),
     T.StructField("path", T.StringType()),
     T.StructField("transformedPath", T.StringType()),
 ])
-NON_CONVERSION_PATH_SCHEMA = T.StructType([
-    T.StructField("customerId", T.StringType()),
-    T.StructField("path", T.StringType()),
-    T.StructField("transformedPath", T.StringType()),
-])
+CONVERSION, NON_CONVERSION = "conversion", "non_conversion"
 SESSION_KEY = ["domain_userid", "domain_sessionid"]
 
 
@@ -77,8 +76,7 @@ class AttributionState:
         self.store, self.cfg, self.with_paths = store, cfg, with_paths
         self.touches = BucketedTable(store, "touches", VIEW_SCHEMA, buckets)
         self.conversions = BucketedTable(store, "conversions", CONVERSION_SCHEMA, buckets)
-        self.conv_paths = BucketedTable(store, "paths_to_conversion", CONVERSION_PATH_SCHEMA, buckets)
-        self.non_conv_paths = BucketedTable(store, "paths_to_non_conversion", NON_CONVERSION_PATH_SCHEMA, buckets)
+        self.paths = BucketedTable(store, "paths", PATH_SCHEMA, buckets)
 
     # -- reading -------------------------------------------------------------
 
@@ -86,8 +84,18 @@ class AttributionState:
         """The touches table in the shape of sessions_by_customer_id."""
         return ev.label_touches(self.touches.read(before=before), customer_id())
 
+    def conversion_paths(self) -> DataFrame:
+        """The stored paths_to_conversion table."""
+        return (self.paths.read().where(F.col("kind") == CONVERSION)
+                .select("customerId", "conversionTimestamp", "revenue", "path", "transformedPath"))
+
+    def non_conversion_paths(self) -> DataFrame:
+        """The stored paths_to_non_conversion table."""
+        return (self.paths.read().where(F.col("kind") == NON_CONVERSION)
+                .select("customerId", "path", "transformedPath"))
+
     def summary(self) -> DataFrame:
-        return paths.path_summary(self.conv_paths.read(), self.non_conv_paths.read())
+        return paths.path_summary(self.conversion_paths(), self.non_conversion_paths())
 
     # -- applying a chunk ----------------------------------------------------
 
@@ -98,6 +106,8 @@ class AttributionState:
         rebuilt from stored files if an executor is lost.
         """
         self._held: list[DataFrame] = []
+        if chunk.isEmpty():
+            return
         try:
             changed_touch_customers = self._merge_touches(chunk, tag, run_id)
             if self.with_paths:
@@ -151,7 +161,7 @@ class AttributionState:
         return conv.select("customerId").unionByName(prior_tagged.select("customerId"))
 
     def _refresh_paths(self, changed: DataFrame, run_id: str) -> None:
-        changed = self._hold(changed.distinct().withColumn("__b", self.conv_paths.bucket_of(F.col("customerId"))))
+        changed = self._hold(changed.distinct().withColumn("__b", self.paths.bucket_of(F.col("customerId"))))
         affected = _buckets(changed)
         if not affected:
             return
@@ -159,9 +169,12 @@ class AttributionState:
         conversions = self._hold(_null_safe_semi(self.conversions.read().drop("chunk"), changed))
         new_conv = paths.paths_to_conversion(conversions, sessions, self.cfg)
         new_non = paths.paths_to_non_conversion(conversions, sessions, self.cfg)
-        for table, fresh in ((self.conv_paths, new_conv), (self.non_conv_paths, new_non)):
-            base = table.read(affected, before=run_id)
-            kept = base.join(changed.select(F.col("customerId").alias("__k")),
-                             base["customerId"].eqNullSafe(F.col("__k")), "left_anti")
-            rows = kept.unionByName(fresh).withColumn("__b", table.bucket_of(F.col("customerId")))
-            table.write(run_id, rows, "__b", affected)
+        fresh = (new_conv.select(F.lit(CONVERSION).alias("kind"), *new_conv.columns)
+                 .unionByName(new_non.select(F.lit(NON_CONVERSION).alias("kind"), "customerId",
+                                             F.lit(None).cast("timestamp").alias("conversionTimestamp"),
+                                             F.lit(None).cast("double").alias("revenue"), "path", "transformedPath")))
+        base = self.paths.read(affected, before=run_id)
+        kept = base.join(changed.select(F.col("customerId").alias("__k")),
+                         base["customerId"].eqNullSafe(F.col("__k")), "left_anti")
+        rows = kept.unionByName(fresh).withColumn("__b", self.paths.bucket_of(F.col("customerId")))
+        self.paths.write(run_id, rows, "__b", affected)

@@ -177,5 +177,5 @@ def test_incremental_rerun_and_any_order(spark, small, tmp_path):
         continuous.run_arrival_date(state, ev, d)
     continuous.run_arrival_date(state, ev, days[len(days) // 2])
     assert rows(state.sessions()) == rows(jobs.sessions_by_customer_id(spark, small))
-    assert rows(state.conv_paths.read()) == rows(jobs.paths_to_conversion(spark, small))
+    assert rows(state.conversion_paths()) == rows(jobs.paths_to_conversion(spark, small))
     assert rows(state.summary()) == rows(jobs.path_summary(spark, small))
