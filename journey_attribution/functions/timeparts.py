@@ -22,6 +22,12 @@ def utc_day(ts: Column | str) -> Column:
     return ((micros - F.pmod(micros, F.lit(MICROS_PER_DAY))) / F.lit(MICROS_PER_DAY)).cast("int")
 
 
+def utc_hour(ts: Column | str) -> Column:
+    """A timestamp truncated to its UTC hour."""
+    micros = F.unix_micros(F.col(ts) if isinstance(ts, str) else ts)
+    return F.timestamp_micros(micros - F.pmod(micros, F.lit(3_600_000_000)))
+
+
 def utc_date(ts: Column | str) -> Column:
     """The UTC date of a timestamp."""
     return F.date_from_unix_date(utc_day(ts))

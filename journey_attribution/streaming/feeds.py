@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from journey_attribution.config import AttributionConfig
 from journey_attribution.functions.channels import channel
+from journey_attribution.functions.timeparts import utc_hour
 from journey_attribution.operators import events as ev
 from journey_attribution.sources.store import TableStore
 from journey_attribution.sources.tables import WEB_EVENTS_SCHEMA
@@ -121,7 +122,7 @@ def timed_views(events: DataFrame) -> DataFrame:
     delay = F.unix_micros("collector_tstamp") - F.unix_micros("derived_tstamp")
     views = events.where((F.col("event") == "page_view") & F.col("derived_tstamp").isNotNull())
     return views.select("*",
-                        F.date_trunc("hour", "derived_tstamp").alias("hour"),
+                        utc_hour("derived_tstamp").alias("hour"),
                         channel().alias("channel"),
                         (delay > LATE_AFTER_SECONDS * 1_000_000).alias("is_late"))
 
