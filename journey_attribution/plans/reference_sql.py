@@ -85,8 +85,8 @@ def _day_gap(touch: str, anchor: str) -> str:
 
 # Conversion paths: each distinct conversion with its matching touches,
 # repeated once per identical conversion, ordered by time then channel.
-def _conversion_paths_cte(match: str | None = None) -> str:
-    match = match or f"{_day_gap('s.visitStartTimestamp', 'k.conversionTimestamp')} BETWEEN 0 AND 30"
+def _conversion_paths_cte(match: str | None = None, days: int = 30) -> str:
+    match = match or f"{_day_gap('s.visitStartTimestamp', 'k.conversionTimestamp')} BETWEEN 0 AND {days}"
     return f"""conv_keys AS (
     SELECT customerId, conversionTimestamp, revenue, count(*) AS n FROM conversions GROUP BY ALL
 ),
@@ -115,7 +115,8 @@ conv_paths AS (
 
 CONVERSION_PATHS_CTE = _conversion_paths_cte()
 
-NON_CONVERSION_PATHS_CTE = f"""nc_anchor AS (
+def _non_conversion_paths_cte(days: int = 30) -> str:
+    return f"""nc_anchor AS (
     SELECT customerId, max(visitStartTimestamp) AS anchor FROM sessions s
     WHERE NOT EXISTS (SELECT 1 FROM conversions c WHERE c.customerId = s.customerId)
     GROUP BY customerId
@@ -124,7 +125,7 @@ nc_ordered AS (
     SELECT a.customerId, s.visitStartTimestamp, s.channel,
            lag(s.channel) OVER (PARTITION BY a.customerId ORDER BY s.visitStartTimestamp, s.channel) AS prev
     FROM nc_anchor a JOIN sessions s ON s.customerId = a.customerId
-     AND {_day_gap('s.visitStartTimestamp', 'a.anchor')} BETWEEN 0 AND 30
+     AND {_day_gap('s.visitStartTimestamp', 'a.anchor')} BETWEEN 0 AND {days}
 ),
 nc_paths AS (
     SELECT a.customerId,
@@ -135,6 +136,9 @@ nc_paths AS (
     GROUP BY a.customerId
 )"""
 
+
+NON_CONVERSION_PATHS_CTE = _non_conversion_paths_cte()
+
 SUMMARY_CTE = """summary AS (
     SELECT coalesce(c.transformedPath, n.transformedPath) AS transformedPath,
            CAST(coalesce(c.conversions, 0) AS BIGINT) AS conversions,
@@ -450,3 +454,126 @@ SELECT s.transformedPath, s.conversions, s.nonConversions, s.revenue,
        {", ".join(f"CAST(coalesce(sum(f.fraction) FILTER (WHERE f.channel = '{c}'), 0) AS DOUBLE) AS {c}" for c in _LABELS)}
 FROM summary s LEFT JOIN fractions f ON f.transformedPath = s.transformedPath AND f.fraction > 0
 GROUP BY s.transformedPath, s.conversions, s.nonConversions, s.revenue"""
+
+# --- variants of the whole pipeline -------------------------------------------
+
+_MAPPED_SESSIONS_CTE = f"""{_views_cte()},
+sessions AS (
+    SELECT {_MAPPED_CUSTOMER} AS customerId, v.derived_tstamp AS visitStartTimestamp,
+           {_channel('v.mkt_medium', 'v.mkt_source', 'v.mkt_campaign')} AS channel,
+           v.refr_urlpath AS referralPath, v.mkt_campaign AS campaign, v.mkt_source AS source, v.mkt_medium AS medium
+    FROM touch_views v LEFT JOIN user_mapping m ON m.domain_userid = v.domain_userid
+)"""
+
+ATTRIBUTION_WITH_STITCHING_SQL = f"""WITH {_MAPPED_SESSIONS_CTE},
+conversions AS ({CONVERSIONS_WITH_USER_MAPPING_SQL}),
+{CONVERSION_PATHS_CTE},
+{NON_CONVERSION_PATHS_CTE},
+{SUMMARY_CTE}
+SELECT * FROM summary"""
+
+_DEDUPED_CTE = """deduped AS (
+    SELECT * FROM web_events
+    QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY collector_tstamp) = 1
+)"""
+
+PATH_SUMMARY_DEDUPED_EVENTS_SQL = f"""WITH {_DEDUPED_CTE},
+{_views_cte(source='deduped')},
+{_sessions_cte()},
+{_conversions_cte(source='deduped')},
+{CONVERSION_PATHS_CTE},
+{NON_CONVERSION_PATHS_CTE},
+{SUMMARY_CTE}
+SELECT * FROM summary"""
+
+# Custom chain: drop Unmatched_Channel unless it is all there is, then
+# collapse repeats; the untrimmed touch rows come from the usual CTEs.
+PATH_SUMMARY_CUSTOM_CHAIN_SQL = f"""WITH {ALL_TABLES_CTE},
+conv_kept AS (
+    SELECT *, lag(channel) OVER (PARTITION BY customerId, conversionTimestamp, revenue
+                                 ORDER BY visitStartTimestamp, channel) AS prev2
+    FROM (SELECT *, bool_and(channel = 'Unmatched_Channel')
+                        OVER (PARTITION BY customerId, conversionTimestamp, revenue) AS all_unmatched
+          FROM conv_touches)
+    WHERE all_unmatched OR channel <> 'Unmatched_Channel'
+),
+conv_custom AS (
+    SELECT k.customerId, k.revenue,
+           coalesce(string_agg(o.channel, ' > ' ORDER BY o.visitStartTimestamp, o.channel)
+                    FILTER (WHERE o.prev2 IS DISTINCT FROM o.channel), '') AS transformedPath
+    FROM conv_keys k LEFT JOIN conv_kept o ON o.customerId = k.customerId
+     AND o.conversionTimestamp = k.conversionTimestamp AND o.revenue = k.revenue
+    GROUP BY k.customerId, k.conversionTimestamp, k.revenue
+),
+nc_kept AS (
+    SELECT *, lag(channel) OVER (PARTITION BY customerId ORDER BY visitStartTimestamp, channel) AS prev2
+    FROM (SELECT *, bool_and(channel = 'Unmatched_Channel') OVER (PARTITION BY customerId) AS all_unmatched
+          FROM nc_ordered)
+    WHERE all_unmatched OR channel <> 'Unmatched_Channel'
+),
+nc_custom AS (
+    SELECT a.customerId,
+           coalesce(string_agg(o.channel, ' > ' ORDER BY o.visitStartTimestamp, o.channel)
+                    FILTER (WHERE o.prev2 IS DISTINCT FROM o.channel), '') AS transformedPath
+    FROM nc_anchor a LEFT JOIN nc_kept o ON o.customerId = a.customerId
+    GROUP BY a.customerId
+)
+SELECT coalesce(c.transformedPath, n.transformedPath) AS transformedPath,
+       CAST(coalesce(c.conversions, 0) AS BIGINT) AS conversions,
+       CAST(coalesce(n.nonConversions, 0) AS BIGINT) AS nonConversions, c.revenue
+FROM (SELECT transformedPath, count(*) AS conversions, sum(revenue) AS revenue FROM conv_custom GROUP BY 1) c
+FULL OUTER JOIN (SELECT transformedPath, count(*) AS nonConversions FROM nc_custom GROUP BY 1) n
+  ON c.transformedPath = n.transformedPath"""
+
+
+def _lookback_report(days: int) -> str:
+    first_day = f"DATE '2017-07-03' - INTERVAL {days + 1} DAY"
+    views = _views_cte().replace("DATE '2017-06-02'", f"CAST({first_day} AS DATE)")
+    return f"""(WITH {views},
+{_sessions_cte()},
+{CONVERSIONS_CTE},
+{_conversion_paths_cte(days=days)},
+{_non_conversion_paths_cte(days)},
+{SUMMARY_CTE},
+{FRACTIONS_CTE},
+{_REPORT_CTE}
+SELECT CAST({days} AS INT) AS lookback_days, channel, conversions, revenue FROM report)"""
+
+
+LOOKBACK_SENSITIVITY_REPORT_SQL = "\nUNION ALL\n".join(_lookback_report(d) for d in (7, 14, 30))
+
+_ROAS_CTE = "roas AS (" + _ROAS_SELECT.format(spend="planned_spend") + ")"
+
+DATED_REPORT_WRITE_SQL = (f"{_WITH_FRACTIONS},\n{_REPORT_CTE},\n{_ROAS_CTE}\n"
+                          "SELECT DATE '2017-08-01' AS report_date, * FROM roas")
+
+FULL_REBUILD_SQL = f"""{_WITH_FRACTIONS},
+{_REPORT_CTE},
+{_ROAS_CTE}
+SELECT 'sessions_by_customer_id' AS table_name, CAST(count(*) AS BIGINT) AS rows FROM sessions
+UNION ALL SELECT 'conversions_by_customer_id', count(*) FROM conversions
+UNION ALL SELECT 'paths_to_conversion', count(*) FROM conv_paths
+UNION ALL SELECT 'paths_to_non_conversion', count(*) FROM nc_paths
+UNION ALL SELECT 'path_summary', count(*) FROM summary
+UNION ALL SELECT 'channel_counts', count(*) FROM (SELECT DISTINCT channel, campaign, source, medium FROM sessions)
+UNION ALL SELECT 'channel_spend', count(DISTINCT channel) FROM sessions
+UNION ALL SELECT 'roas_report', count(*) FROM roas"""
+
+STREAMING_HOURLY_CHANNEL_TOUCHES_SQL = f"""SELECT date_trunc('hour', timezone('UTC', derived_tstamp)) AS hour,
+       {_channel()} AS channel,
+       CAST(count(*) FILTER (WHERE epoch_us(collector_tstamp) - epoch_us(derived_tstamp) <= 21600000000) AS BIGINT) AS on_time,
+       CAST(count(*) FILTER (WHERE epoch_us(collector_tstamp) - epoch_us(derived_tstamp) > 21600000000) AS BIGINT) AS late
+FROM web_events WHERE event = 'page_view' AND derived_tstamp IS NOT NULL
+GROUP BY 1, 2"""
+
+# The continuous jobs end with exactly the batch tables.
+STREAMING_SESSIONS_SQL = SESSIONS_BY_CUSTOMER_ID_SQL
+STREAMING_CONVERSIONS_SQL = CONVERSIONS_BY_CUSTOMER_ID_SQL
+STREAMING_CHANNEL_COUNTS_SQL = CHANNEL_COUNTS_SQL
+STREAMING_PATHS_TO_CONVERSION_SQL = PATHS_TO_CONVERSION_SQL
+# The stream emits each event id at its first copy in stored (arrival) order.
+STREAMING_DEDUPE_EVENTS_SQL = """SELECT event_id, arg_min(collector_tstamp, rn) AS collector_tstamp
+FROM (SELECT event_id, collector_tstamp, row_number() OVER () AS rn FROM web_events)
+GROUP BY event_id"""
+INCREMENTAL_SESSIONS_MERGE_SQL = SESSIONS_BY_CUSTOMER_ID_SQL
+INCREMENTAL_PATH_SUMMARY_REFRESH_SQL = PATH_SUMMARY_SQL
