@@ -217,35 +217,42 @@ SELECT c.customerId, c.conversionTimestamp, c.revenue, coalesce(t.p, '') AS path
 FROM conv_paths c LEFT JOIN trimmed t
   ON t.customerId = c.customerId AND t.conversionTimestamp = c.conversionTimestamp AND t.revenue = c.revenue"""
 
-PATH_TRIM_SQL = _keyed(f"SELECT {_KEY}, string_agg(channel, ' > ' ORDER BY pos) AS p FROM numbered "
+_PATH_TRIM_SELECT = (f"SELECT {_KEY}, string_agg(channel, ' > ' ORDER BY pos) AS p FROM numbered "
                        "WHERE len <= 3 OR pos > len - 3 GROUP BY ALL")
+PATH_TRIM_SQL = _keyed(_PATH_TRIM_SELECT)
 
-PATH_UNIQUE_SQL = _keyed(f"SELECT {_KEY}, string_agg(channel, ' > ' ORDER BY pos) AS p FROM numbered GROUP BY ALL")
+_PATH_UNIQUE_SELECT = (f"SELECT {_KEY}, string_agg(channel, ' > ' ORDER BY pos) AS p FROM numbered GROUP BY ALL")
+PATH_UNIQUE_SQL = _keyed(_PATH_UNIQUE_SELECT)
 
 _FIRSTS = f"""SELECT {_KEY}, channel, min(pos) AS first_pos, count(*) AS n FROM numbered GROUP BY ALL"""
 
-PATH_FIRST_SQL = _keyed(f"SELECT {_KEY}, string_agg(channel, ' > ' ORDER BY first_pos) AS p FROM ({_FIRSTS}) GROUP BY ALL")
+_PATH_FIRST_SELECT = (f"SELECT {_KEY}, string_agg(channel, ' > ' ORDER BY first_pos) AS p FROM ({_FIRSTS}) GROUP BY ALL")
+PATH_FIRST_SQL = _keyed(_PATH_FIRST_SELECT)
 
-PATH_FREQUENCY_SQL = _keyed(f"SELECT {_KEY}, string_agg(channel || '(' || n || ')', ' > ' ORDER BY first_pos) AS p "
+_PATH_FREQUENCY_SELECT = (f"SELECT {_KEY}, string_agg(channel || '(' || n || ')', ' > ' ORDER BY first_pos) AS p "
                             f"FROM ({_FIRSTS}) GROUP BY ALL")
+PATH_FREQUENCY_SQL = _keyed(_PATH_FREQUENCY_SELECT)
 
-PATH_REMOVE_IF_NOT_ALL_SQL = _keyed(f"""SELECT {_KEY},
+_PATH_REMOVE_IF_NOT_ALL_SELECT = (f"""SELECT {_KEY},
     CASE WHEN bool_and(channel = 'Direct') THEN string_agg(channel, ' > ' ORDER BY pos)
          ELSE string_agg(channel, ' > ' ORDER BY pos) FILTER (WHERE channel <> 'Direct') END AS p
     FROM numbered GROUP BY ALL""")
+PATH_REMOVE_IF_NOT_ALL_SQL = _keyed(_PATH_REMOVE_IF_NOT_ALL_SELECT)
 
-PATH_REMOVE_IF_LAST_AND_NOT_ALL_SQL = _keyed(f"""SELECT n.customerId, n.conversionTimestamp, n.revenue,
+_PATH_REMOVE_IF_LAST_AND_NOT_ALL_SELECT = (f"""SELECT n.customerId, n.conversionTimestamp, n.revenue,
     string_agg(n.channel, ' > ' ORDER BY n.pos) FILTER (WHERE m.last_other IS NULL OR n.pos <= m.last_other) AS p
     FROM numbered n JOIN (SELECT {_KEY}, max(pos) FILTER (WHERE channel <> 'Direct') AS last_other
                           FROM numbered GROUP BY ALL) m
       ON m.customerId = n.customerId AND m.conversionTimestamp = n.conversionTimestamp AND m.revenue = n.revenue
     GROUP BY ALL""")
+PATH_REMOVE_IF_LAST_AND_NOT_ALL_SQL = _keyed(_PATH_REMOVE_IF_LAST_AND_NOT_ALL_SELECT)
 
-PATH_CHAIN_SQL = _keyed(f"""SELECT {_KEY}, string_agg(channel, ' > ' ORDER BY pos) AS p FROM (
+_PATH_CHAIN_SELECT = (f"""SELECT {_KEY}, string_agg(channel, ' > ' ORDER BY pos) AS p FROM (
         SELECT *, row_number() OVER (PARTITION BY {_KEY} ORDER BY pos DESC) AS from_end FROM (
             SELECT *, lag(channel) OVER (PARTITION BY {_KEY} ORDER BY pos) AS prev FROM numbered)
         WHERE prev IS DISTINCT FROM channel)
     WHERE from_end <= 4 GROUP BY ALL""")
+PATH_CHAIN_SQL = _keyed(_PATH_CHAIN_SELECT)
 
 RESOLVE_CUSTOMER_ID_SQL = f"SELECT event_id, {_customer()} AS customerId FROM web_events"
 
@@ -577,3 +584,49 @@ FROM (SELECT event_id, collector_tstamp, row_number() OVER () AS rn FROM web_eve
 GROUP BY event_id"""
 INCREMENTAL_SESSIONS_MERGE_SQL = SESSIONS_BY_CUSTOMER_ID_SQL
 INCREMENTAL_PATH_SUMMARY_REFRESH_SQL = PATH_SUMMARY_SQL
+
+
+def _joined(alias: str, select: str) -> str:
+    return (f"LEFT JOIN ({select}) {alias} ON {alias}.customerId = k.customerId "
+            f"AND {alias}.conversionTimestamp = k.conversionTimestamp AND {alias}.revenue = k.revenue")
+
+
+PATH_FUNCTIONS_IN_SQL_SQL = f"""WITH {_NUMBERED_TOUCHES}
+SELECT k.customerId, k.conversionTimestamp, k.revenue,
+       coalesce(t.p, '') AS p_trim, coalesce(u.p, '') AS p_unique, c.transformedPath AS p_exposure,
+       coalesce(f.p, '') AS p_first, coalesce(q.p, '') AS p_frequency,
+       coalesce(r.p, '') AS p_remove_if_not_all, coalesce(l.p, '') AS p_remove_if_last_and_not_all
+FROM conv_keys k
+JOIN conv_paths c ON c.customerId IS NOT DISTINCT FROM k.customerId AND c.conversionTimestamp = k.conversionTimestamp
+ AND c.revenue = k.revenue
+{_joined('t', _PATH_TRIM_SELECT)}
+{_joined('u', _PATH_UNIQUE_SELECT)}
+{_joined('f', _PATH_FIRST_SELECT)}
+{_joined('q', _PATH_FREQUENCY_SELECT)}
+{_joined('r', _PATH_REMOVE_IF_NOT_ALL_SELECT)}
+{_joined('l', _PATH_REMOVE_IF_LAST_AND_NOT_ALL_SELECT)}"""
+
+POSITION_BASED_ATTRIBUTION_SQL = f"""WITH {_NUMBERED_TOUCHES}
+SELECT channel,
+       sum(CASE WHEN len = 1 THEN 1.0 WHEN len = 2 THEN 0.5 WHEN pos = 1 OR pos = len THEN 0.4
+                ELSE 0.2 / (len - 2) END) AS conversions,
+       sum(revenue * CASE WHEN len = 1 THEN 1.0 WHEN len = 2 THEN 0.5 WHEN pos = 1 OR pos = len THEN 0.4
+                          ELSE 0.2 / (len - 2) END) AS revenue
+FROM numbered GROUP BY channel"""
+
+# Cookies reachable from each cookie through shared logins.
+IDENTITY_COMPONENTS_SQL = """WITH RECURSIVE edges AS (
+    SELECT DISTINCT domain_userid AS cookie, user_id AS login
+    FROM (SELECT domain_userid, user_id FROM web_events UNION ALL SELECT domain_userid, user_id FROM user_mapping)
+    WHERE domain_userid IS NOT NULL AND user_id IS NOT NULL AND user_id <> ''
+),
+reach(cookie, other) AS (
+    SELECT DISTINCT cookie, cookie FROM edges
+    UNION
+    SELECT r.cookie, e2.cookie FROM reach r JOIN edges e1 ON e1.cookie = r.other JOIN edges e2 ON e2.login = e1.login
+),
+comp AS (SELECT cookie, min(other) AS component_id, count(DISTINCT other) AS cookies FROM reach GROUP BY cookie),
+logins AS (SELECT c.component_id, count(DISTINCT e.login) AS logins
+           FROM comp c JOIN edges e ON e.cookie = c.cookie GROUP BY c.component_id)
+SELECT c.cookie AS domain_userid, c.component_id, CAST(c.cookies AS BIGINT) AS cookies, CAST(l.logins AS BIGINT) AS logins
+FROM comp c JOIN logins l ON l.component_id = c.component_id"""
