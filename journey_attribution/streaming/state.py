@@ -106,13 +106,28 @@ class AttributionState:
         rebuilt from stored files if an executor is lost.
         """
         self._held: list[DataFrame] = []
-        if chunk.isEmpty():
-            return
         try:
-            changed_touch_customers = self._merge_touches(chunk, tag, run_id)
+            views = ev.candidate_views(chunk, self.cfg).withColumn("chunk", F.lit(tag))
+            views = self._hold(views.withColumn("__b", self.touches.bucket_of(*[F.col(c) for c in SESSION_KEY])))
+            sides = [views.select(F.lit("touches").alias("side"), "__b")]
+            if self.with_paths:
+                conv = ev.conversions_by_customer_id(chunk, self.cfg).withColumn("chunk", F.lit(tag))
+                conv = self._hold(conv.withColumn("__b", self.conversions.bucket_of(F.col("customerId"))))
+                # Rows an earlier attempt of this chunk stored, to be replaced.
+                prior = self.conversions.read(before=run_id).where(F.col("chunk") == tag)
+                prior = prior.withColumn("__b", self.conversions.bucket_of(F.col("customerId")))
+                sides += [conv.select(F.lit("conversions").alias("side"), "__b"),
+                          prior.select(F.lit("conversions").alias("side"), "__b")]
+            touched = sides[0]
+            for side in sides[1:]:
+                touched = touched.unionByName(side)
+            # One small action: the bucket ids each table must rewrite.
+            found = touched.distinct().collect()
+            touch_buckets = sorted(r["__b"] for r in found if r["side"] == "touches")
+            conv_buckets = sorted(r["__b"] for r in found if r["side"] == "conversions")
+            changed = self._merge_touches(views, tag, run_id, touch_buckets)
             if self.with_paths:
-                changed_conv_customers = self._append_conversions(chunk, tag, run_id)
-                changed = changed_touch_customers.unionByName(changed_conv_customers)
+                changed = changed.unionByName(self._append_conversions(conv, prior, tag, run_id, conv_buckets))
                 self._refresh_paths(changed, run_id)
         finally:
             for df in self._held:
@@ -123,11 +138,7 @@ class AttributionState:
         self._held.append(df)
         return df
 
-    def _merge_touches(self, chunk: DataFrame, tag: str, run_id: str) -> DataFrame:
-        views = ev.candidate_views(chunk, self.cfg).withColumn("chunk", F.lit(tag))
-        views = views.withColumn("__b", self.touches.bucket_of(*[F.col(c) for c in SESSION_KEY]))
-        views = self._hold(views)
-        affected = _buckets(views)
+    def _merge_touches(self, views: DataFrame, tag: str, run_id: str, affected: list[int]) -> DataFrame:
         if not affected:
             empty = self.store.spark.createDataFrame([], VIEW_SCHEMA)
             self.last_touch_change = (empty, empty)
@@ -148,17 +159,13 @@ class AttributionState:
         return (before_rows.select(customer_id().alias("customerId"))
                 .unionByName(after_rows.select(customer_id().alias("customerId"))))
 
-    def _append_conversions(self, chunk: DataFrame, tag: str, run_id: str) -> DataFrame:
-        conv = ev.conversions_by_customer_id(chunk, self.cfg).withColumn("chunk", F.lit(tag))
-        conv = self._hold(conv.withColumn("__b", self.conversions.bucket_of(F.col("customerId"))))
-        prior_tagged = self.conversions.read(before=run_id).where(F.col("chunk") == tag)
-        prior_tagged = prior_tagged.withColumn("__b", self.conversions.bucket_of(F.col("customerId")))
-        affected = _buckets(conv.select("__b").unionByName(prior_tagged.select("__b")))
+    def _append_conversions(self, conv: DataFrame, prior: DataFrame, tag: str, run_id: str,
+                            affected: list[int]) -> DataFrame:
         if affected:
             base = (self.conversions.read(affected, before=run_id).where(F.col("chunk") != tag)
                     .withColumn("__b", self.conversions.bucket_of(F.col("customerId"))))
             self.conversions.write(run_id, base.unionByName(conv), "__b", affected)
-        return conv.select("customerId").unionByName(prior_tagged.select("customerId"))
+        return conv.select("customerId").unionByName(prior.select("customerId"))
 
     def _refresh_paths(self, changed: DataFrame, run_id: str) -> None:
         changed = self._hold(changed.distinct().withColumn("__b", self.paths.bucket_of(F.col("customerId"))))
