@@ -358,6 +358,38 @@ def position_based_attribution(spark: SparkSession, base_dir: str) -> DataFrame:
     return attribution.position_based(shop_tables(spark, base_dir).conversion_paths())
 
 
+def attribution_model_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Conversions and revenue per channel under each attribution model, side by side.
+
+    The conversion paths and the summary are checkpointed once and every
+    model reads them.  Markov credit has no revenue of its own and shows
+    NULL revenue.
+    """
+    t = shop_tables(spark, base_dir)
+    shared_dir(spark)
+    conv = t.conversion_paths().checkpoint(eager=True)
+    summary = reused_summary(t)
+    transitions = reports.transition_counts(paths.render_paths(conv, t.cfg, paths.CONVERSION_KEY),
+                                            t.paths_to_non_conversion())
+    results = {
+        "leave_one_out": t.channel_report(summary),
+        "shapley": shapley.exact_shapley(summary),
+        "markov": markov.markov_removal_attribution(transitions).select(
+            "channel", "conversions", F.lit(None).cast("double").alias("revenue")),
+        "first_touch": attribution.first_touch(conv),
+        "last_touch": attribution.last_touch(conv),
+        "linear": attribution.linear(conv),
+        "position_based": attribution.position_based(conv),
+    }
+    frames = [df.select(F.lit(model).alias("model"), "channel", F.col("conversions").cast("double").alias("conversions"),
+                        F.col("revenue").cast("double").alias("revenue"))
+              for model, df in results.items()]
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
 def channel_transition_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Moves between consecutive path states, with start and end states."""
     t = shop_tables(spark, base_dir)

@@ -179,3 +179,14 @@ def test_incremental_rerun_and_any_order(spark, small, tmp_path):
     assert rows(state.sessions()) == rows(jobs.sessions_by_customer_id(spark, small))
     assert rows(state.conversion_paths()) == rows(jobs.paths_to_conversion(spark, small))
     assert rows(state.summary()) == rows(jobs.path_summary(spark, small))
+
+
+def test_model_comparison_conserves(spark, small):
+    out = jobs.attribution_model_comparison(spark, small)
+    totals = {r["model"]: r["c"] for r in out.groupBy("model").agg(F.sum("conversions").alias("c")).collect()}
+    paths_df = jobs.shop_tables(spark, small).conversion_paths()
+    non_empty = paths_df.where(F.size("channels") > 0).count()
+    assert set(totals) == {"leave_one_out", "shapley", "markov", "first_touch", "last_touch", "linear",
+                           "position_based"}
+    for model, total in totals.items():
+        assert total == pytest.approx(non_empty), model
