@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from journey_attribution.functions.channels import DEFAULT_CHANNELS, check_labels
 from journey_attribution.functions.paths import path_exposure, path_parse, path_render
+from journey_attribution.functions.timeparts import utc_date
 
 SUMMARY_COLUMNS = ["transformedPath", "conversions", "nonConversions", "revenue"]
 
@@ -151,3 +152,23 @@ def position_based(paths: DataFrame, first_share: float = 0.4, last_share: float
     credited = rows.select("channel", "revenue", weight(F.col("i")).alias("w"))
     return credited.groupBy("channel").agg(F.sum("w").alias("conversions"),
                                            F.sum(F.col("w") * F.col("revenue")).alias("revenue"))
+
+
+def daily_roas(conversion_paths: DataFrame, fractions: DataFrame, daily_spend: DataFrame) -> DataFrame:
+    """Attributed conversions and revenue per conversion day and channel, against that day's spend.
+
+    ``conversion_paths`` has one row per conversion with its transformed
+    path; each is credited with its path's fractions (at most one row per
+    channel of the path).  ``daily_spend`` has day, channel and spend.
+    Days with spend but no attributed conversion appear with 0 credit.
+    """
+    credited = (conversion_paths.select(utc_date("conversionTimestamp").alias("day"), "transformedPath", "revenue")
+                .join(fractions, "transformedPath")
+                .groupBy("day", "channel")
+                .agg(F.sum("fraction").alias("conversions"),
+                     F.sum(F.col("fraction") * F.coalesce("revenue", F.lit(0.0))).alias("revenue")))
+    joined = credited.join(daily_spend.select("day", "channel", "spend"), ["day", "channel"], "full")
+    roas = F.when(F.col("spend").isNull() | (F.col("spend") == 0), F.lit(None).cast("double")).otherwise(
+        F.col("revenue") / F.col("spend"))
+    return joined.select("day", "channel", F.coalesce("conversions", F.lit(0.0)).alias("conversions"),
+                         F.coalesce("revenue", F.lit(0.0)).alias("revenue"), "spend", roas.alias("roas"))

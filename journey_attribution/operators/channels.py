@@ -42,6 +42,17 @@ def channel_spend_from_costs(costs: DataFrame, cfg: AttributionConfig, rules: Ru
     return labelled.groupBy("channel").agg(F.sum("spend").alias("spend"))
 
 
+def daily_spend_from_costs(costs: DataFrame, cfg: AttributionConfig, rules: RuleBuilder = default_rules,
+                           fallback: str = FALLBACK_CHANNEL) -> DataFrame:
+    """Spend per cost day and channel in the conversion window (cost lines counted once)."""
+    lines = (costs.where(F.col("cost_date").between(F.lit(cfg.window_start), F.lit(cfg.window_end)))
+             .dropDuplicates(["cost_id"]))
+    labelled = lines.select(F.col("cost_date").alias("day"),
+                            channel("mkt_medium", "mkt_source", "mkt_campaign", rules, fallback).alias("channel"),
+                            "spend")
+    return labelled.groupBy("day", "channel").agg(F.sum("spend").alias("spend"))
+
+
 def classify_tag_combinations(events: DataFrame) -> DataFrame:
     """Channel of every distinct (medium, source, campaign), with its event count.
 

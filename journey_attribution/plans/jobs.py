@@ -390,6 +390,14 @@ def attribution_model_comparison(spark: SparkSession, base_dir: str) -> DataFram
     return out
 
 
+def daily_channel_roas(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Attributed revenue per conversion day and channel against that day's classified ad cost."""
+    t = shop_tables(spark, base_dir)
+    summary = reused_summary(t)
+    spend = channels.daily_spend_from_costs(src.read_channel_costs(spark, base_dir), SHOP)
+    return attribution.daily_roas(t.paths_to_conversion(), t.fractions(summary), spend)
+
+
 def channel_transition_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Moves between consecutive path states, with start and end states."""
     t = shop_tables(spark, base_dir)

@@ -190,3 +190,14 @@ def test_model_comparison_conserves(spark, small):
                            "position_based"}
     for model, total in totals.items():
         assert total == pytest.approx(non_empty), model
+
+
+def test_daily_roas_adds_up(spark, small):
+    daily = jobs.daily_channel_roas(spark, small)
+    report = jobs.channel_report(spark, small)
+    spend = jobs.channel_spend_from_costs(spark, small)
+    got = daily.agg(F.sum("conversions"), F.sum("revenue"), F.sum("spend")).first()
+    want = report.agg(F.sum("conversions"), F.sum("revenue")).first()
+    assert got[0] == pytest.approx(want[0]) and got[1] == pytest.approx(want[1])
+    assert got[2] == pytest.approx(spend.agg(F.sum("spend")).first()[0])
+    assert daily.count() == daily.select("day", "channel").distinct().count()
