@@ -168,7 +168,9 @@ def daily_roas(conversion_paths: DataFrame, fractions: DataFrame, daily_spend: D
                 .agg(F.sum("fraction").alias("conversions"),
                      F.sum(F.col("fraction") * F.coalesce("revenue", F.lit(0.0))).alias("revenue")))
     joined = credited.join(daily_spend.select("day", "channel", "spend"), ["day", "channel"], "full")
+    filled = joined.select("day", "channel", F.coalesce("conversions", F.lit(0.0)).alias("conversions"),
+                           F.coalesce("revenue", F.lit(0.0)).alias("revenue"), "spend")
+    # Spend without credited conversions returns 0; unknown or zero spend has no ROAS.
     roas = F.when(F.col("spend").isNull() | (F.col("spend") == 0), F.lit(None).cast("double")).otherwise(
         F.col("revenue") / F.col("spend"))
-    return joined.select("day", "channel", F.coalesce("conversions", F.lit(0.0)).alias("conversions"),
-                         F.coalesce("revenue", F.lit(0.0)).alias("revenue"), "spend", roas.alias("roas"))
+    return filled.select("*", roas.alias("roas"))

@@ -630,3 +630,21 @@ logins AS (SELECT c.component_id, count(DISTINCT e.login) AS logins
            FROM comp c JOIN edges e ON e.cookie = c.cookie GROUP BY c.component_id)
 SELECT c.cookie AS domain_userid, c.component_id, CAST(c.cookies AS BIGINT) AS cookies, CAST(l.logins AS BIGINT) AS logins
 FROM comp c JOIN logins l ON l.component_id = c.component_id"""
+
+DAILY_CHANNEL_ROAS_SQL = f"""{_WITH_FRACTIONS},
+credit AS (
+    SELECT {_utc_date('c.conversionTimestamp')} AS day, f.channel, sum(f.fraction) AS conversions,
+           sum(f.fraction * coalesce(c.revenue, 0)) AS revenue
+    FROM conv_paths c JOIN fractions f ON f.transformedPath = c.transformedPath
+    WHERE f.fraction > 0 GROUP BY ALL
+),
+spend AS (
+    SELECT cost_date AS day, {_channel()} AS channel, sum(spend) AS spend
+    FROM (SELECT DISTINCT ON (cost_id) * FROM channel_costs
+          WHERE cost_date BETWEEN DATE '2017-07-03' AND DATE '2017-08-01')
+    GROUP BY ALL
+)
+SELECT coalesce(c.day, s.day) AS day, coalesce(c.channel, s.channel) AS channel,
+       coalesce(c.conversions, 0.0) AS conversions, coalesce(c.revenue, 0.0) AS revenue, s.spend,
+       CASE WHEN s.spend IS NULL OR s.spend = 0 THEN NULL ELSE coalesce(c.revenue, 0.0) / s.spend END AS roas
+FROM credit c FULL OUTER JOIN spend s ON s.day = c.day AND s.channel = c.channel"""
