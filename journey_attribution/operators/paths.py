@@ -12,7 +12,7 @@ residual condition on the join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from journey_attribution.config import AttributionConfig
@@ -120,6 +120,35 @@ def paths_to_non_conversion(conversions: DataFrame, sessions: DataFrame, cfg: At
     return render_paths(non_conversion_paths(conversions, sessions, cfg), cfg, ["customerId"])
 
 
+def collapsed_paths(pairs: DataFrame, keys: list[str]) -> DataFrame:
+    """Per anchor, its channels with runs of equal neighbours collapsed (``transformedPath``).
+
+    A window over each anchor's touches, in path order, marks where a new
+    run starts, and only run starts are collected.  An anchor's array then
+    grows with its channel switches, not its touches, so a customer with a
+    very long single-channel history costs one entry.  The window sort
+    spills to disk rather than holding the anchor in memory.
+    """
+    order = Window.partitionBy(*keys).orderBy("__touch_ts", "__channel")
+    marked = pairs.withColumn("__prev", F.lag("__channel").over(order))
+    start = F.col("__touch_ts").isNotNull() & ~F.col("__channel").eqNullSafe(F.col("__prev"))
+    step = F.when(start, F.struct(F.col("__touch_ts").alias("ts"), F.col("__channel").alias("channel")))
+    runs = marked.groupBy(*keys).agg(F.sort_array(F.collect_list(step)).getField("channel").alias("runs"))
+    return runs.select(*keys, path_render("runs").alias("transformedPath"))
+
+
+def collapsed_conversion_paths(conversions: DataFrame, sessions: DataFrame, cfg: AttributionConfig) -> DataFrame:
+    """paths_to_conversion's key and transformedPath when the chain only collapses repeats."""
+    pairs = lookback_join(conversions.select(*CONVERSION_KEY), "conversionTimestamp", sessions, cfg)
+    return collapsed_paths(pairs, CONVERSION_KEY)
+
+
+def collapsed_non_conversion_paths(conversions: DataFrame, sessions: DataFrame, cfg: AttributionConfig) -> DataFrame:
+    """paths_to_non_conversion's key and transformedPath when the chain only collapses repeats."""
+    pairs = lookback_join(non_conversion_anchors(conversions, sessions), "nonConversionTimestamp", sessions, cfg)
+    return collapsed_paths(pairs, ["customerId"])
+
+
 def path_summary(converting: DataFrame, non_converting: DataFrame) -> DataFrame:
     """Outcomes per transformed path.
 

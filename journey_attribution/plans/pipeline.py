@@ -40,6 +40,11 @@ class Tables:
         return paths.render_paths(self.non_conversion_paths(), self.cfg, ["customerId"])
 
     def path_summary(self) -> DataFrame:
+        if tuple(name for name, _ in self.cfg.path_transforms) == ("exposure",):
+            # Only the collapsed paths are needed: collect run starts only.
+            return paths.path_summary(
+                paths.collapsed_conversion_paths(self.conversions, self.sessions, self.cfg),
+                paths.collapsed_non_conversion_paths(self.conversions, self.sessions, self.cfg))
         return paths.path_summary(self.paths_to_conversion(), self.paths_to_non_conversion())
 
     def channel_counts(self) -> DataFrame:
