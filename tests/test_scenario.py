@@ -177,3 +177,33 @@ def test_config_validation():
     with pytest.raises(ValueError):
         CFG.with_(path_transforms=(("trim", None),))
     assert CFG.with_(path_transforms=(("Unique_Path", None),)).path_transforms == (("unique", None),)
+
+
+def test_run_start_collection_equals_full_paths(spark):
+    """Collecting run starts gives the same collapsed paths as collecting every touch.
+
+    The rows are made up: one heavy customer with long single-channel
+    stretches, time ties between channels, and two identical conversions.
+    """
+    base = [("7", "h", f"s{k}", f"2024-03-{10 + k // 40:02d} {k % 24:02d}:{k % 60:02d}", "page_view", "shop",
+             "email" if (k // 7) % 3 else "referral", "x", None, None) for k in range(200)]
+    ties = [("7", "h", "t1", "2024-03-14 05:00", "page_view", "shop", m, "x", None, None) for m in ("email", "organic")]
+    conv = [("7", "h", "c1", "2024-03-15 12:00", "transaction", "shop", None, None, None, 40.0)] * 2
+    other = [("8", "g", "g1", "2024-03-13 09:00", "page_view", "shop", "cpc", "x", "brand", None)]
+    cols = ["user_id", "domain_userid", "domain_sessionid", "derived_tstamp", "event", "page_urlhost",
+            "mkt_medium", "mkt_source", "mkt_campaign", "tr_total"]
+    rows = []
+    for r in base + ties + conv + other:
+        d = dict(zip(cols, r))
+        d["derived_tstamp"] = ts(d["derived_tstamp"])
+        rows.append(d)
+    t = build_tables(make_events(spark, rows), CFG)
+    full = {(r["customerId"], r["conversionTimestamp"], r["revenue"]): r["transformedPath"]
+            for r in t.paths_to_conversion().collect()}
+    runs = {(r["customerId"], r["conversionTimestamp"], r["revenue"]): r["transformedPath"]
+            for r in paths.collapsed_conversion_paths(t.conversions, t.sessions, CFG).collect()}
+    assert runs == full and len(full) == 1
+    full_non = {r["customerId"]: r["transformedPath"] for r in t.paths_to_non_conversion().collect()}
+    runs_non = {r["customerId"]: r["transformedPath"]
+                for r in paths.collapsed_non_conversion_paths(t.conversions, t.sessions, CFG).collect()}
+    assert runs_non == full_non and "u8" in full_non
