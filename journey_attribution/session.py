@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+import shutil
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -54,3 +56,20 @@ def shared_dir(spark: SparkSession) -> str:
     folder = tempfile.mkdtemp(prefix="journey-attribution-")
     sc.setCheckpointDir(folder)
     return folder
+
+
+_sent: set[str] = set()
+
+
+def send_package(spark: SparkSession) -> None:
+    """Make this package importable in the Python workers of all executors.
+
+    Jobs with Python functions call it first; it does nothing from the second
+    call in an application on.
+    """
+    context = spark.sparkContext
+    if context.applicationId not in _sent:
+        package = os.path.dirname(os.path.abspath(__file__))
+        archive = os.path.join(tempfile.mkdtemp(prefix="package-"), os.path.basename(package))
+        context.addPyFile(shutil.make_archive(archive, "zip", os.path.dirname(package), os.path.basename(package)))
+        _sent.add(context.applicationId)
