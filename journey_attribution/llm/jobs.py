@@ -9,8 +9,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from journey_attribution.llm import line_dedup, token_counts, url_filter
+from journey_attribution.llm import line_dedup, quality_model, token_counts, toxicity, url_filter
 from journey_attribution.session import send_package
 
 
@@ -39,3 +40,23 @@ def word_piece_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Number of word pieces of every document, to size a token budget."""
     docs = _table(spark, base_dir, "documents").select("doc_id", "text")
     return token_counts.with_token_counts(docs, _tokenizer("word_bpe_49k.json")).select("doc_id", "n_tokens")
+
+
+def toxic_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Expected severity of toxic language in every document."""
+    docs = _table(spark, base_dir, "documents").select("doc_id", "text")
+    model = toxicity.fit_toxicity(docs, _table(spark, base_dir, "labels"))
+    return toxicity.with_severity(docs, model).select("doc_id", "severity", "toxic")
+
+
+def quality_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quality score of every document.
+
+    A fifth of the ids, by their checksum, is held out: their labels serve to
+    measure the model and never to fit it.
+    """
+    docs = _table(spark, base_dir, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    model = quality_model.fit_quality(docs, _table(spark, base_dir, "labels"), ~held_out)
+    return (quality_model.with_quality(docs, model)
+            .select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted")))
