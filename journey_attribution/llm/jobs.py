@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from journey_attribution.llm import line_dedup, quality_model, token_counts, toxicity, url_filter
+from journey_attribution.llm import line_dedup, quality_model, quality_rules, token_counts, toxicity, url_filter
 from journey_attribution.session import send_package
 
 
@@ -60,3 +60,8 @@ def quality_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     model = quality_model.fit_quality(docs, _table(spark, base_dir, "labels"), ~held_out)
     return (quality_model.with_quality(docs, model)
             .select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted")))
+
+
+def rule_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Keep or reject every document by fixed limits and by its distance from documents of its kind."""
+    return quality_rules.judged_documents(_table(spark, base_dir, "documents"))
