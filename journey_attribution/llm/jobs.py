@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from journey_attribution.llm import line_dedup, quality_model, quality_rules, token_counts, toxicity, url_filter
+from journey_attribution.llm import line_dedup, packing, quality_model, quality_rules, token_counts, toxicity, url_filter
 from journey_attribution.session import send_package
 
 
@@ -65,3 +65,8 @@ def quality_scores(spark: SparkSession, base_dir: str) -> DataFrame:
 def rule_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Keep or reject every document by fixed limits and by its distance from documents of its kind."""
     return quality_rules.judged_documents(_table(spark, base_dir, "documents"))
+
+
+def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Place of every document's tokens in training sequences of 1,024 tokens."""
+    return packing.packed_documents(_table(spark, base_dir, "documents"), _tokenizer("byte_bpe_50k.json"))
