@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from journey_attribution.llm import line_dedup, packing, quality_model, quality_rules, token_counts, toxicity, url_filter
+from journey_attribution.llm import line_dedup, ngram_join, packing, quality_model, quality_rules, token_counts, toxicity, url_filter
 from journey_attribution.session import send_package
 
 
@@ -70,3 +70,8 @@ def rule_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
     """Place of every document's tokens in training sequences of 1,024 tokens."""
     return packing.packed_documents(_table(spark, base_dir, "documents"), _tokenizer("byte_bpe_50k.json"))
+
+
+def similar_document_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Groups of documents that share four fifths of their five-word runs."""
+    return ngram_join.similar_documents(_table(spark, base_dir, "documents"))
