@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from journey_attribution.llm import line_dedup, ngram_join, packing, quality_model, quality_rules, token_counts, toxicity, url_filter
+from journey_attribution.llm import decontamination, line_dedup, ngram_join, packing, quality_model, quality_rules, token_counts, toxicity, url_filter
 from journey_attribution.session import send_package
 
 
@@ -75,3 +75,8 @@ def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
 def similar_document_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     """Groups of documents that share four fifths of their five-word runs."""
     return ngram_join.similar_documents(_table(spark, base_dir, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Benchmark items that documents hold, whole or edited."""
+    return decontamination.benchmark_copies(_table(spark, base_dir, "documents"), _table(spark, base_dir, "benchmark"))
