@@ -171,8 +171,3 @@ def benchmark_copies(docs: DataFrame, benchmark: DataFrame, min_score: float = M
     if block or not blocks:
         blocks.append(_found(docs, block, min_score))
     return reduce(DataFrame.unionByName, blocks)
-
-
-def without_copies(docs: DataFrame, copies: DataFrame) -> DataFrame:
-    """The documents in which no benchmark item was found; rows without doc_id stay."""
-    return docs.join(copies.select("doc_id").distinct(), "doc_id", "left_anti")

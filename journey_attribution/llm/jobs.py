@@ -11,16 +11,19 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from journey_attribution.llm import decontamination, line_dedup, ngram_join, packing, quality_model, quality_rules, token_counts, toxicity, url_filter
+from journey_attribution.llm import (
+    decontamination, line_dedup, ngram_join, packing, quality_model, quality_rules, repeated_spans, token_counts,
+    toxicity, url_filter)
 from journey_attribution.session import send_package
 
 
-def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+def corpus_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    """A table of the folder. Its readers may use this package in Python workers."""
     send_package(spark)
     return spark.read.parquet(f"{base_dir}/{name}.parquet")
 
 
-def _tokenizer(file: str) -> str:
+def tokenizer_json(file: str) -> str:
     """Content of a tokenizer file in the folder that TOKENIZER_DIR names."""
     with open(os.path.join(os.environ["TOKENIZER_DIR"], file), encoding="utf-8") as f:
         return f.read()
@@ -28,24 +31,24 @@ def _tokenizer(file: str) -> str:
 
 def unwanted_urls(spark: SparkSession, base_dir: str) -> DataFrame:
     """Allow or block every page by its URL."""
-    return url_filter.judged_urls(_table(spark, base_dir, "pages"))
+    return url_filter.judged_urls(corpus_table(spark, base_dir, "pages"))
 
 
 def repeated_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document without the lines that earlier documents or lines hold."""
-    return line_dedup.without_repeated_lines(_table(spark, base_dir, "documents"))
+    return line_dedup.without_repeated_lines(corpus_table(spark, base_dir, "documents"))
 
 
 def word_piece_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Number of word pieces of every document, to size a token budget."""
-    docs = _table(spark, base_dir, "documents").select("doc_id", "text")
-    return token_counts.with_token_counts(docs, _tokenizer("word_bpe_49k.json")).select("doc_id", "n_tokens")
+    docs = corpus_table(spark, base_dir, "documents").select("doc_id", "text")
+    return token_counts.with_token_counts(docs, tokenizer_json("word_bpe_49k.json")).select("doc_id", "n_tokens")
 
 
 def toxic_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Expected severity of toxic language in every document."""
-    docs = _table(spark, base_dir, "documents").select("doc_id", "text")
-    model = toxicity.fit_toxicity(docs, _table(spark, base_dir, "labels"))
+    docs = corpus_table(spark, base_dir, "documents").select("doc_id", "text")
+    model = toxicity.fit_toxicity(docs, corpus_table(spark, base_dir, "labels"))
     return toxicity.with_severity(docs, model).select("doc_id", "severity", "toxic")
 
 
@@ -55,28 +58,36 @@ def quality_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     A fifth of the ids, by their checksum, is held out: their labels serve to
     measure the model and never to fit it.
     """
-    docs = _table(spark, base_dir, "documents").select("doc_id", "text")
+    docs = corpus_table(spark, base_dir, "documents").select("doc_id", "text")
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
-    model = quality_model.fit_quality(docs, _table(spark, base_dir, "labels"), ~held_out)
+    model = quality_model.fit_quality(docs, corpus_table(spark, base_dir, "labels"), ~held_out)
     return (quality_model.with_quality(docs, model)
             .select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted")))
 
 
 def rule_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Keep or reject every document by fixed limits and by its distance from documents of its kind."""
-    return quality_rules.judged_documents(_table(spark, base_dir, "documents"))
+    return quality_rules.judged_documents(corpus_table(spark, base_dir, "documents"))
 
 
 def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
     """Place of every document's tokens in training sequences of 1,024 tokens."""
-    return packing.packed_documents(_table(spark, base_dir, "documents"), _tokenizer("byte_bpe_50k.json"))
+    return packing.packed_documents(corpus_table(spark, base_dir, "documents"), tokenizer_json("byte_bpe_50k.json"))
 
 
 def similar_document_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     """Groups of documents that share four fifths of their five-word runs."""
-    return ngram_join.similar_documents(_table(spark, base_dir, "documents"))
+    return ngram_join.similar_documents(corpus_table(spark, base_dir, "documents"))
 
 
 def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
     """Benchmark items that documents hold, whole or edited."""
-    return decontamination.benchmark_copies(_table(spark, base_dir, "documents"), _table(spark, base_dir, "benchmark"))
+    return decontamination.benchmark_copies(corpus_table(spark, base_dir, "documents"), corpus_table(spark, base_dir, "benchmark"))
+
+
+def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What is left of every document without strings of 100 bytes that stood in the corpus before."""
+    found = repeated_spans.without_repeats(corpus_table(spark, base_dir, "documents").select("doc_id", "text"))
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, span: n + span["length"])
+    return found.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
+                        F.sha2("kept", 256).alias("kept_sha256"))

@@ -33,6 +33,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from journey_attribution.llm.documents import has_repeated_ids, one_text_per_id, with_ids
 from journey_attribution.llm.words import ascii_words, ngram_hashes, word_hashes
 from journey_attribution.operators.components import connected_components
 from journey_attribution.session import shared_dir
@@ -45,8 +46,6 @@ EXTRA = 10
 #: A block of sets at a leader has about so many sets and n-grams.
 BLOCK_SETS = 256
 BLOCK_NGRAMS = 200_000
-#: Ids up to this number are broadcast (8 bytes each); more are joined by a shuffle.
-BROADCAST_IDS = 2_000_000
 ROWS = 500_000
 
 
@@ -63,11 +62,6 @@ def _least_overlap(n: int, percent: int) -> int:
     return -(-n * percent // 100)
 
 
-def _only(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The documents with the given ids, which are broadcast while they are few."""
-    return docs.join(F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids, "doc_id")
-
-
 def _sets(docs: DataFrame, n: int) -> DataFrame:
     """doc_id, size of the set and a 128-bit digest of it."""
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -261,15 +255,14 @@ def similar_documents(docs: DataFrame, words: int = WORDS, similarity: int = SIM
     shared_dir(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     rows = docs.select("doc_id").dropna()
-    repeated = bool(rows.groupBy("doc_id").count().where("count > 1").head(1))
+    repeated = has_repeated_ids(docs)
     if repeated:
-        docs = docs.dropna(subset="doc_id").groupBy("doc_id").agg(F.min("text").alias("text")).unionByName(
-            docs.where("doc_id IS NULL"))
+        docs = one_text_per_id(docs)
     described = _sets(docs, words).checkpoint()
     classes = (described.where("n > 0 AND doc_id IS NOT NULL").groupBy("digest").agg(F.min("doc_id").alias("class")))
-    firsts = _only(docs, classes.select(F.col("class").alias("doc_id")))
+    firsts = with_ids(docs, classes.select(F.col("class").alias("doc_id")))
     candidates = _candidates(firsts, words, similarity).checkpoint()
-    sets = _ordered(_only(docs, candidates), words, similarity).checkpoint()
+    sets = _ordered(with_ids(docs, candidates), words, similarity).checkpoint()
     groups = connected_components(_links(_meetings(sets, similarity), sets, similarity))
     found = (described.join(classes, "digest", "left").join(groups, F.col("class") == F.col("node"), "left")
              .select("doc_id", F.col("n").alias("n_shingles"),
