@@ -9,8 +9,10 @@ little it would leave. Only lengths are shuffled, never texts or tokens.
 
 from __future__ import annotations
 
+import json
 import re
 import zlib
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -18,16 +20,20 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from journey_attribution.llm.token_counts import byte_letters
+
 #: Documents whose pieces are packed together, on average. More leave fewer
 #: gaps, which matter little at this size, and take longer.
 GROUP_DOCUMENTS = 20_000
-REMEMBERED = 400_000
-#: Chunks that are tokenised in one call.
-CALL_CHUNKS = 5_000
+#: Different chunks that a worker remembers before it starts afresh.
+REMEMBERED = 800_000
+#: Byte-level tokenizers first cut a text into contractions, words, numbers, other signs, and blanks.
+_PRE_TOKENS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _BLANK_AFTER_SPACE = re.compile(r" (?:\s|\Z)")
 
 
@@ -63,32 +69,40 @@ class ChunkTokenizer:
     non-blank character follows, whatever stands around it, so chunks that
     begin with such a space can be tokenised alone. Texts in which a space
     stands before another blank or at the end are tokenised as a whole.
+    Chunks go through an encoder with the same vocabulary that is faster on
+    short strings; it needs ids that follow the order of merges.
     """
 
     def __init__(self, tokenizer_json: str):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        model = json.loads(tokenizer_json)["model"]
+        byte_of = {letter: byte for byte, letter in enumerate(byte_letters())}
+        ranks = {bytes(map(byte_of.__getitem__, token)): i for token, i in model["vocab"].items()
+                 if all(letter in byte_of for letter in token)}
+        pairs = (m if isinstance(m, list) else m.split(" ") for m in model["merges"])
+        merged = [model["vocab"][a + b] for a, b in pairs]
+        if merged != sorted(merged):
+            raise ValueError("the vocabulary's ids don't follow its merges")
+        self.encoder = tiktoken.Encoding("chunks", pat_str=_PRE_TOKENS, mergeable_ranks={
+            t: i for t, i in ranks.items() if len(t) == 1 or i <= merged[-1]}, special_tokens={})
         self.known: dict[str, bytes] = {}
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def _whole(self, text: str) -> bytes:
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
     def ids(self, text: str) -> bytes:
         """Little-endian 32-bit ids."""
         if not text:
             return b""
         if _BLANK_AFTER_SPACE.search(text) or "<|" in text:
-            return self._encode([text])[0]
+            return self._whole(text)
         first, *rest = text.split(" ")
-        known = self.known
-        new = list({c for c in rest if c not in known})
-        if len(known) + len(new) > REMEMBERED:
+        known, encode = self.known, self.encoder.encode_ordinary
+        if len(known) > REMEMBERED:
             known.clear()
-            new = list(set(rest))
-        for k in range(0, len(new), CALL_CHUNKS):
-            part = new[k:k + CALL_CHUNKS]
-            known.update(zip(part, self._encode([" " + c for c in part])))
-        head = self._encode([first])[0] if first else b""
-        return head + b"".join(map(known.__getitem__, rest))
+        for chunk in set(rest).difference(known):
+            known[chunk] = array("I", encode(" " + chunk)).tobytes()
+        return array("I", encode(first)).tobytes() + b"".join(map(known.__getitem__, rest))
 
 
 @lru_cache(maxsize=2)
