@@ -86,7 +86,11 @@ def default_rules(medium: Column, source: Column, campaign: Column) -> list[Rule
 
 
 def fold_rules(rules: Sequence[Rule], fallback: str) -> Column:
-    """First matching rule wins; a NULL condition counts as not matching."""
+    """First matching rule wins; a NULL condition counts as not matching.
+
+    Labels become path steps and column names, so others than identifiers are refused.
+    """
+    check_labels([*(label for _, label in rules), fallback])
     if not rules:
         return F.lit(fallback)
     expr = F.when(rules[0][0], F.lit(rules[0][1]))

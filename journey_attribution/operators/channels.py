@@ -19,6 +19,11 @@ def channel_counts(sessions: DataFrame) -> DataFrame:
     over an output that is far smaller than its input.
     """
     counts = sessions.groupBy(*COUNT_KEYS).agg(F.count(F.lit(1)).alias("number_of_events"))
+    return in_order(counts)
+
+
+def in_order(counts: DataFrame) -> DataFrame:
+    """The traffic breakdown in its order; files read back have none of their own."""
     return counts.orderBy(F.col("channel").asc(), F.col("number_of_events").desc())
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from journey_attribution.functions.identity import has_login, stitched_customer_id
+from journey_attribution.operators.components import connected_components
 from journey_attribution.session import shared_dir
 
 
@@ -49,34 +50,20 @@ def identity_edges(events: DataFrame, user_mapping: DataFrame | None) -> DataFra
     return e.distinct()
 
 
-def identity_components(spark: SparkSession, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def identity_components(spark: SparkSession, edges: DataFrame) -> DataFrame:
     """Connected components of the cookie-login graph.
 
-    Label propagation on the bipartite graph: each login takes the smallest
-    label of its cookies, then each cookie the smallest label of its logins,
-    until no label changes.  Every round is two partial aggregations and
-    joins; lineage is cut with a reliable checkpoint each round so the plan
-    stays small and a lost executor recomputes only the last round.  The
-    number of rounds grows with the graph's diameter, not its size.
+    Each login links its cookies to the smallest of them, which turns the graph
+    into one of cookies alone.
 
     Returns one row per cookie: component_id (smallest cookie id in the
     component), cookies and logins (distinct counts in the component).
     """
     shared_dir(spark)
     edges = edges.checkpoint()
-    labels = edges.select("domain_userid").distinct().withColumn("label", F.col("domain_userid")).checkpoint()
-    for _ in range(max_rounds):
-        login_label = (edges.join(labels, "domain_userid")
-                       .groupBy("user_id").agg(F.min("label").alias("label")))
-        new_labels = (edges.join(login_label, "user_id")
-                      .groupBy("domain_userid").agg(F.min("label").alias("label"))).checkpoint()
-        changed = (new_labels.join(labels.withColumnRenamed("label", "old"), "domain_userid")
-                   .where(F.col("label") != F.col("old")).limit(1).count())
-        labels = new_labels
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"identity components did not settle in {max_rounds} rounds")
+    first = edges.groupBy("user_id").agg(F.min("domain_userid").alias("first"))
+    groups = connected_components(edges.join(first, "user_id").select("domain_userid", "first")).checkpoint()
+    labels = groups.select(F.col("node").alias("domain_userid"), F.col("component").alias("label"))
     cookie_counts = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cookies"))
     login_counts = (edges.join(labels, "domain_userid").select("label", "user_id").distinct()
                     .groupBy("label").agg(F.count(F.lit(1)).alias("logins")))

@@ -19,10 +19,6 @@ from pyspark.sql import types as T
 
 from journey_attribution.operators.reports import CONVERSION_STATE, NULL_STATE, START_STATE
 
-# The chain's size is bounded by the channel rules; refuse a transition
-# table that is clearly not a channel chain.
-MAX_STATES = 2_000
-
 REMOVAL_SCHEMA = T.StructType([
     T.StructField("channel", T.StringType()),
     T.StructField("removal_effect", T.DoubleType()),
@@ -31,24 +27,16 @@ REMOVAL_SCHEMA = T.StructType([
 ])
 
 
-def _conversion_probability(P: np.ndarray, transient: list[int], conv: int, start: int) -> float:
-    """Probability that a walk from ``start`` is absorbed at ``conv``."""
-    Q = P[np.ix_(transient, transient)]
-    r = P[transient, conv]
-    A = np.eye(len(transient)) - Q
-    try:
-        x = np.linalg.solve(A, r)
-    except np.linalg.LinAlgError:
-        x = np.linalg.lstsq(A, r, rcond=None)[0]
-    return float(x[transient.index(start)])
-
-
 def removal_effects(transitions: pd.DataFrame) -> pd.DataFrame:
-    """Removal effect, fraction and attributed conversions per channel state."""
+    """Removal effect, fraction and attributed conversions per channel state.
+
+    With N the expected visits between transient states, a walk reaches the
+    conversion without passing channel k with probability
+    p - N[start, k] / N[k, k] * p[k], where p holds the conversion
+    probabilities: one inverse gives every removal effect.
+    """
     states = sorted(set(transitions["from_state"]) | set(transitions["to_state"])
                     | {START_STATE, CONVERSION_STATE, NULL_STATE})
-    if len(states) > MAX_STATES:
-        raise ValueError(f"{len(states)} path states: too many for a channel chain")
     idx = {s: i for i, s in enumerate(states)}
     counts = np.zeros((len(states), len(states)))
     for a, b, n in transitions[["from_state", "to_state", "transitions"]].itertuples(index=False):
@@ -61,20 +49,21 @@ def removal_effects(transitions: pd.DataFrame) -> pd.DataFrame:
         P[s, :] = 0.0
         P[s, s] = 1.0
     transient = [i for i in range(len(states)) if i not in (conv, null)]
-    p0 = _conversion_probability(P, transient, conv, start)
+    leaving = np.eye(len(transient)) - P[np.ix_(transient, transient)]
+    try:
+        visits = np.linalg.inv(leaving)
+    except np.linalg.LinAlgError:  # states that lead only to each other
+        visits = np.linalg.pinv(leaving)
+    converts = visits @ P[transient, conv]
+    first = transient.index(start)
+    p0 = converts[first]
     channels = [s for s in states if s not in (START_STATE, CONVERSION_STATE, NULL_STATE)]
     if p0 <= 0 or not channels:
         return pd.DataFrame({c.name: pd.Series(dtype="object" if c.name == "channel" else "float64")
                              for c in REMOVAL_SCHEMA.fields})
     converted_paths = float(counts[[idx[c] for c in channels], conv].sum())
-    effects = []
-    for ch in channels:
-        k = idx[ch]
-        Pr = P.copy()
-        Pr[:, null] += Pr[:, k]
-        Pr[:, k] = 0.0
-        effects.append(1.0 - _conversion_probability(Pr, transient, conv, start) / p0)
-    effects = np.array(effects)
+    at = [transient.index(idx[c]) for c in channels]
+    effects = visits[first, at] / visits[at, at] * converts[at] / p0
     total = effects.sum()
     frac = effects / total if total != 0 else np.full(len(effects), np.nan)
     return pd.DataFrame({"channel": channels, "removal_effect": effects, "fraction": frac,
@@ -84,7 +73,7 @@ def removal_effects(transitions: pd.DataFrame) -> pd.DataFrame:
 def markov_removal_attribution(transitions: DataFrame) -> DataFrame:
     """One row per channel state: removal effect, fraction and conversions.
 
-    All transitions form one group of at most MAX_STATES squared rows.
+    All transitions form one group: at most one row per pair of channel labels.
     """
     return (transitions.groupBy(F.lit(1).alias("chain"))
             .applyInPandas(lambda key, pdf: removal_effects(pdf), REMOVAL_SCHEMA))

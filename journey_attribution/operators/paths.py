@@ -1,5 +1,12 @@
 """Lookback joins, ordered channel paths and the path summary.
 
+Under a calendar lookback, a match depends only on two dates. Touches are
+therefore gathered into one ordered channel list per customer and day, the
+lists of the lookback are put together once per customer and anchor day, and
+anchors then look up their day. Work grows with days, not with the product of
+a customer's anchors and touches. The other lookbacks compare times and use
+the join of single touches below.
+
 A conversion's path is every touch of the same customer inside the
 lookback, in time order.  The join is an equi-join on the customer plus a
 time bucket: each anchor (a conversion, or a non-converter's last touch)
@@ -16,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from journey_attribution.config import AttributionConfig
-from journey_attribution.functions.paths import apply_chain, path_parse, path_render, path_trim
+from journey_attribution.functions.paths import apply_chain, path_exposure, path_parse, path_render, path_trim
 from journey_attribution.functions.timeparts import MICROS_PER_DAY, utc_day
 
 CONVERSION_KEY = ["customerId", "conversionTimestamp", "revenue"]
@@ -74,12 +81,49 @@ def ordered_channels():
     return F.sort_array(F.collect_list(step)).getField("channel")
 
 
+def matches_by_day(cfg: AttributionConfig) -> bool:
+    """Whether the dates of anchor and touch decide if they match."""
+    return cfg.day_mode == "calendar" and not cfg.exclude_future_touches
+
+
+def day_paths(anchors: DataFrame, anchor_ts: str, touches: DataFrame, cfg: AttributionConfig,
+              collapse: bool = False) -> DataFrame:
+    """Add ``channels``, the ordered channels in the calendar lookback, to every anchor row.
+
+    ``collapse`` drops repeats of neighbouring channels, day by day first, so
+    that a long history of one channel never travels. An anchor without
+    touches, or without a customer, gets an empty list.
+    """
+    def shortened(channels):
+        return path_exposure(channels) if collapse else channels
+
+    step = F.struct(F.col("visitStartTimestamp").alias("ts"), "channel")
+    days = (touches.where("customerId IS NOT NULL AND visitStartTimestamp IS NOT NULL")
+            .groupBy("customerId", utc_day("visitStartTimestamp").alias("__touch_day"))
+            .agg(F.sort_array(F.collect_list(step)).getField("channel").alias("__list"))
+            .withColumn("__list", shortened(F.col("__list"))))
+    anchors = anchors.withColumn("__day", utc_day(anchor_ts))
+    wanted = anchors.select("customerId", "__day").distinct()
+    reached = F.col("__day") - F.col("__touch_day")
+    lists = (wanted.join(days, "customerId").where(reached.between(0, cfg.lookback_days))
+             .groupBy("customerId", "__day")
+             .agg(F.flatten(F.sort_array(F.collect_list(F.struct("__touch_day", "__list"))).getField("__list")).alias("channels"))
+             .withColumn("channels", shortened(F.col("channels"))))
+    return (anchors.join(lists, ["customerId", "__day"], "left").drop("__day")
+            .withColumn("channels", F.coalesce("channels", F.array().cast("array<string>"))))
+
+
 def conversion_paths(conversions: DataFrame, sessions: DataFrame, cfg: AttributionConfig) -> DataFrame:
     """One row per distinct (customer, time, revenue) with its untrimmed channel list.
 
     Conversions are not de-duplicated before the join, so n identical
     conversions list each touch n times.  Column ``channels`` is the path.
     """
+    if matches_by_day(cfg):
+        copies = conversions.groupBy(*CONVERSION_KEY).agg(F.count(F.lit(1)).cast("int").alias("__n"))
+        repeated = F.flatten(F.transform("channels", lambda c: F.array_repeat(c, F.col("__n"))))
+        return day_paths(copies, "conversionTimestamp", sessions, cfg).select(
+            *CONVERSION_KEY, F.when(F.col("__n") > 1, repeated).otherwise(F.col("channels")).alias("channels"))
     pairs = lookback_join(conversions.select(*CONVERSION_KEY), "conversionTimestamp", sessions, cfg)
     return pairs.groupBy(*CONVERSION_KEY).agg(ordered_channels().alias("channels"))
 
@@ -88,16 +132,19 @@ def non_conversion_anchors(conversions: DataFrame, sessions: DataFrame) -> DataF
     """Each non-converting customer with the time of its last touch.
 
     A customer converts when any conversion carries its key; the NULL
-    customer never matches one and is kept as one row.
+    customer never matches one and is kept as one row.  Touches are reduced to
+    one row per customer before converters are taken out.
     """
     converters = conversions.select("customerId").where(F.col("customerId").isNotNull()).distinct()
-    remaining = sessions.join(converters, "customerId", "left_anti")
-    return remaining.groupBy("customerId").agg(F.max("visitStartTimestamp").alias("nonConversionTimestamp"))
+    last = sessions.groupBy("customerId").agg(F.max("visitStartTimestamp").alias("nonConversionTimestamp"))
+    return last.join(converters, "customerId", "left_anti")
 
 
 def non_conversion_paths(conversions: DataFrame, sessions: DataFrame, cfg: AttributionConfig) -> DataFrame:
     """One row per non-converting customer with the channels before its last touch."""
     anchors = non_conversion_anchors(conversions, sessions)
+    if matches_by_day(cfg):
+        return day_paths(anchors, "nonConversionTimestamp", sessions, cfg).select("customerId", "channels")
     # Touches of converters can never match a non-converter's key, so the
     # join needs no second anti join.
     pairs = lookback_join(anchors, "nonConversionTimestamp", sessions, cfg)
@@ -139,12 +186,18 @@ def collapsed_paths(pairs: DataFrame, keys: list[str]) -> DataFrame:
 
 def collapsed_conversion_paths(conversions: DataFrame, sessions: DataFrame, cfg: AttributionConfig) -> DataFrame:
     """paths_to_conversion's key and transformedPath when the chain only collapses repeats."""
+    if matches_by_day(cfg):
+        found = day_paths(conversions.select(*CONVERSION_KEY).distinct(), "conversionTimestamp", sessions, cfg, collapse=True)
+        return found.select(*CONVERSION_KEY, path_render("channels").alias("transformedPath"))
     pairs = lookback_join(conversions.select(*CONVERSION_KEY), "conversionTimestamp", sessions, cfg)
     return collapsed_paths(pairs, CONVERSION_KEY)
 
 
 def collapsed_non_conversion_paths(conversions: DataFrame, sessions: DataFrame, cfg: AttributionConfig) -> DataFrame:
     """paths_to_non_conversion's key and transformedPath when the chain only collapses repeats."""
+    if matches_by_day(cfg):
+        found = day_paths(non_conversion_anchors(conversions, sessions), "nonConversionTimestamp", sessions, cfg, collapse=True)
+        return found.select("customerId", path_render("channels").alias("transformedPath"))
     pairs = lookback_join(non_conversion_anchors(conversions, sessions), "nonConversionTimestamp", sessions, cfg)
     return collapsed_paths(pairs, ["customerId"])
 

@@ -4,9 +4,8 @@ The value of a coalition S is the conversion rate of the paths whose set of
 distinct channels is exactly S (0 when no path has that set).  For each set
 T of channels that converted, every channel of T gets its Shapley value in
 the game restricted to T's subsets; the values sum to v(T), so they split
-T's conversions and revenue.  Subsets are enumerated with bit masks and the
-coalition values are joined in by key, so all work is distributed over
-(set, subset) rows.
+T's conversions and revenue.  Subsets that no path has are worth nothing, so
+only observed sets are looked up, in joins over (set, observed subset) rows.
 """
 
 from __future__ import annotations
@@ -16,11 +15,6 @@ from pyspark.sql import functions as F
 
 from journey_attribution.functions.paths import path_parse
 
-# 2 ** 20 subsets per channel set is the most this enumerates; the default
-# rules have sixteen labels.
-MAX_SET_SIZE = 20
-
-
 def coalition_values(summary: DataFrame) -> DataFrame:
     """Outcomes and rate per distinct channel set (key: sorted, comma-joined)."""
     sets = summary.where(F.col("transformedPath") != "").select(
@@ -33,13 +27,10 @@ def coalition_values(summary: DataFrame) -> DataFrame:
                       (F.col("conversions") / (F.col("conversions") + F.col("nonConversions"))).alias("v"))
 
 
-def _bit(mask, j):
-    """Bit ``j`` of an integer mask, as 0 or 1."""
-    return (F.floor(mask / F.pow(F.lit(2), j)) % 2).cast("int")
-
-
-def _subset(members, mask):
-    return F.filter(members, lambda x, j: _bit(mask, j) == 1)
+def _log_factorial(k):
+    """Natural logarithm of k!, 0 for k < 2."""
+    return F.when(k < 2, 0.0).otherwise(F.aggregate(
+        F.sequence(F.lit(1), F.greatest(k, F.lit(1))), F.lit(0.0), lambda total, i: total + F.log(i.cast("double"))))
 
 
 def _split_credit(phi: DataFrame, values: DataFrame) -> DataFrame:
@@ -56,28 +47,23 @@ def exact_shapley(summary: DataFrame) -> DataFrame:
     With s = |S| and n = |T|, channel i of T gets
     sum over S containing i of (s-1)!(n-s)!/n! v(S), minus
     sum over S without i of s!(n-s-1)!/n! v(S).
-    Only observed channel sets have a non-zero value, so each target's
-    subsets are generated inside its task and inner-joined with the
-    observed sets; only matching subsets go on to the aggregation.
+    Only observed channel sets have a non-zero value, so a target meets the
+    observed sets whose first channel it has, and keeps those it contains.
+    Its size is not limited.
     """
     values = coalition_values(summary)
-    observed = values.where(F.col("v") != 0).select(F.col("set_key").alias("sub_key"), F.col("v").alias("v_sub"))
-    targets = values.where(F.col("conversions") > 0).select(
-        "set_key", "members", F.size("members").alias("n"))
-    guard = F.when(F.col("n") <= MAX_SET_SIZE, F.col("n")).otherwise(
-        F.raise_error(F.lit(f"a path holds more than {MAX_SET_SIZE} distinct channels")))
-    subsets = targets.select("set_key", "members", guard.alias("n"),
-                             F.explode(F.sequence(F.lit(1), F.pow(F.lit(2), guard).cast("int") - 1)).alias("mask"))
-    subsets = subsets.withColumn("sub", _subset(F.col("members"), F.col("mask")))
-    valued = subsets.join(observed, F.array_join("sub", ",") == F.col("sub_key")).select(
-        "set_key", "members", "n", "mask", "v_sub", F.size("sub").alias("s"))
+    observed = values.where("v <> 0").select(
+        F.col("members")[0].alias("channel"), F.col("members").alias("sub"), F.size("members").alias("s"), F.col("v").alias("v_sub"))
+    targets = values.where("conversions > 0").select("set_key", "members", F.size("members").alias("n"))
+    valued = (targets.withColumn("channel", F.explode("members")).join(observed, "channel").drop("channel")
+              .where(F.size(F.array_except("sub", "members")) == 0))
+    # ln k! = ln gamma(k + 1), as a sum of logarithms; factorials of large sets would overflow.
     n, s_ = F.col("n"), F.col("s")
-    inside = F.factorial(s_ - 1) * F.factorial(n - s_) / F.factorial(n)
-    outside = F.when(s_ < n, F.factorial(s_) * F.factorial(n - s_ - 1) / F.factorial(n)).otherwise(F.lit(0.0))
-    contrib = valued.select(
-        "set_key", "v_sub", inside.alias("w_in"), outside.alias("w_out"), "mask",
-        F.posexplode("members").alias("j", "channel"))
-    signed = F.when(_bit(F.col("mask"), F.col("j")) == 1, F.col("w_in")).otherwise(-F.col("w_out")) * F.col("v_sub")
+    inside = F.exp(_log_factorial(s_ - 1) + _log_factorial(n - s_) - _log_factorial(n))
+    outside = F.when(s_ < n, F.exp(_log_factorial(s_) + _log_factorial(n - s_ - 1) - _log_factorial(n)))
+    contrib = valued.select("set_key", "v_sub", "sub", inside.alias("w_in"), outside.alias("w_out"),
+                            F.explode("members").alias("channel"))
+    signed = F.when(F.array_contains("sub", F.col("channel")), F.col("w_in")).otherwise(-F.col("w_out")) * F.col("v_sub")
     phi = contrib.groupBy("set_key", "channel").agg(F.sum(signed).alias("phi"))
     return _split_credit(phi, values)
 

@@ -8,7 +8,7 @@ running it again resumes where the last run stopped.
 from __future__ import annotations
 
 import hashlib
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +22,8 @@ from journey_attribution.streaming import feeds
 from journey_attribution.streaming.state import AttributionState
 
 BUCKETS = 16
+#: Arrival dates that one run merges at most.
+BACKLOG_DAYS = 14
 
 
 def job_folder(spark: SparkSession, job: str, base_dir: str) -> str:
@@ -36,8 +38,9 @@ def _feed(spark: SparkSession, base_dir: str) -> DataFrame:
 def streaming_dedupe_events(spark: SparkSession, base_dir: str) -> DataFrame:
     """Live feed with re-sends dropped: each event_id once, at its first copy."""
     root = job_folder(spark, "streaming_dedupe_events", base_dir)
-    feeds.start_dedupe(_feed(spark, base_dir), f"{root}/table", f"{root}/checkpoint")
-    return spark.read.parquet(f"{root}/table").select("event_id", "collector_tstamp")
+    store = TableStore(spark, f"{root}/tables")
+    feeds.start_dedupe(_feed(spark, base_dir), store, f"{root}/checkpoint")
+    return feeds.deduplicated_events(store)
 
 
 def streaming_conversions(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -89,34 +92,49 @@ def arrival_dates(events: DataFrame) -> list:
     return sorted(r[0] for r in events.select(utc_date("collector_tstamp").alias("d")).distinct().collect())
 
 
-def run_arrival_date(state: AttributionState, events: DataFrame, day) -> None:
-    """Merge the events that arrived on ``day`` into the stored tables.
+def run_arrival_dates(state: AttributionState, events: DataFrame, first: date, last: date | None = None,
+                      run_id: str | None = None) -> None:
+    """Merge the events that arrived from ``first`` to ``last`` (default: on ``first``) into the stored tables.
 
     Rows whose event time lies outside the scanned range can change no
-    table, so they are filtered out before the run.
+    table, so they are filtered out before the run. Both filters reach the scan.
     """
     cfg = state.cfg
-    first = cfg.window_start - timedelta(days=cfg.lookback_days + 1)
-    chunk = events.where((utc_date("collector_tstamp") == F.lit(day))
-                         & within_dates("derived_tstamp", first, cfg.window_end))
-    state.apply(chunk, day.isoformat(), new_run_id())
+    oldest = cfg.window_start - timedelta(days=cfg.lookback_days + 1)
+    chunk = events.where(within_dates("collector_tstamp", first, last or first)
+                         & within_dates("derived_tstamp", oldest, cfg.window_end))
+    state.apply(chunk, first.isoformat(), run_id or new_run_id())
+
+
+def merge_new_arrivals(state: AttributionState, events: DataFrame) -> None:
+    """Merge every arrival date that no finished run has covered.
+
+    A job that runs daily has one date to merge; a backlog is merged in spans of
+    BACKLOG_DAYS, since a run's fixed cost outweighs its rows. A run is marked as
+    finished after all its tables are written. One that stopped before is begun
+    again under its old name, and so reads the state from before its first attempt.
+    """
+    store = state.store
+    runs = f"{store.root}/finished_runs"
+    finished = store.committed_versions(runs)
+    pending = [d for d in arrival_dates(events) if not finished or d.isoformat() > finished[-1].split("_")[-1]]
+    while pending:
+        first = pending[0]
+        span = [d for d in pending if d < first + timedelta(days=BACKLOG_DAYS)]
+        run_arrival_dates(state, events, first, span[-1], run_id=first.isoformat())
+        store.commit(runs, f"{first.isoformat()}_{span[-1].isoformat()}")
+        pending = pending[len(span):]
 
 
 def incremental_sessions_merge(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Daily merges of newly arrived events into the stored touches, one per arrival date."""
-    root = job_folder(spark, "incremental_sessions_merge", base_dir)
-    state = _state(spark, root, with_paths=False)
-    events = src.read_web_events(spark, base_dir)
-    for day in arrival_dates(events):
-        run_arrival_date(state, events, day)
+    """Merges of newly arrived events into the stored touches."""
+    state = _state(spark, job_folder(spark, "incremental_sessions_merge", base_dir), with_paths=False)
+    merge_new_arrivals(state, src.read_web_events(spark, base_dir))
     return state.sessions()
 
 
 def incremental_path_summary_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Daily refresh of the path tables for changed customers only, then the summary."""
-    root = job_folder(spark, "incremental_path_summary_refresh", base_dir)
-    state = _state(spark, root, with_paths=True)
-    events = src.read_web_events(spark, base_dir)
-    for day in arrival_dates(events):
-        run_arrival_date(state, events, day)
+    """Refresh of the path tables for customers with new arrivals only, then the summary."""
+    state = _state(spark, job_folder(spark, "incremental_path_summary_refresh", base_dir), with_paths=True)
+    merge_new_arrivals(state, src.read_web_events(spark, base_dir))
     return state.summary()

@@ -45,6 +45,11 @@ def table_store(spark: SparkSession, area: str = "tables") -> TableStore:
     return TableStore(spark, f"{shared_dir(spark)}/journey_attribution/{area}")
 
 
+def stored(spark: SparkSession, name: str, table: DataFrame) -> DataFrame:
+    """Replace a stored table and read back the version just written."""
+    return spark.read.parquet(table_store(spark).write(name, table))
+
+
 def shop_tables(spark: SparkSession, base_dir: str, cfg: AttributionConfig = SHOP, mapping: bool = False,
                 **hooks) -> Tables:
     ev = src.read_web_events(spark, base_dir)
@@ -64,37 +69,37 @@ def reused_summary(t: Tables) -> DataFrame:
 
 def sessions_by_customer_id(spark: SparkSession, base_dir: str) -> DataFrame:
     """Channel-labelled touches: first page view of each session on the shop hosts."""
-    return shop_tables(spark, base_dir).sessions
+    return stored(spark, "sessions_by_customer_id", shop_tables(spark, base_dir).sessions)
 
 
 def conversions_by_customer_id(spark: SparkSession, base_dir: str) -> DataFrame:
     """Positive-total conversions in the window, with customer and revenue."""
-    return shop_tables(spark, base_dir).conversions
+    return stored(spark, "conversions_by_customer_id", shop_tables(spark, base_dir).conversions)
 
 
 def paths_to_conversion(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each conversion's ordered channels in the 30-day lookback, raw and collapsed."""
-    return shop_tables(spark, base_dir).paths_to_conversion()
+    return stored(spark, "paths_to_conversion", shop_tables(spark, base_dir).paths_to_conversion())
 
 
 def paths_to_non_conversion(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each non-converting customer's channels before its last touch."""
-    return shop_tables(spark, base_dir).paths_to_non_conversion()
+    return stored(spark, "paths_to_non_conversion", shop_tables(spark, base_dir).paths_to_non_conversion())
 
 
 def path_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Conversions, non-conversions and revenue per transformed path."""
-    return shop_tables(spark, base_dir).path_summary()
+    return stored(spark, "path_summary", shop_tables(spark, base_dir).path_summary())
 
 
 def channel_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Touches per channel, campaign, source and medium, sorted."""
-    return shop_tables(spark, base_dir).channel_counts()
+    return channels.in_order(stored(spark, "channel_counts", shop_tables(spark, base_dir).channel_counts()))
 
 
 def channel_spend(spark: SparkSession, base_dir: str) -> DataFrame:
     """Placeholder spend of 10000 for every observed channel."""
-    return shop_tables(spark, base_dir).channel_spend()
+    return stored(spark, "channel_spend", shop_tables(spark, base_dir).channel_spend())
 
 
 # --- identity -----------------------------------------------------------
@@ -310,9 +315,7 @@ def roas_report(spark: SparkSession, base_dir: str) -> DataFrame:
 def channel_spend_from_costs(spark: SparkSession, base_dir: str) -> DataFrame:
     """Window spend per channel from classified daily cost lines, stored as channel_spend."""
     spend = channels.channel_spend_from_costs(src.read_channel_costs(spark, base_dir), SHOP)
-    store = table_store(spark, "costs")
-    store.write("channel_spend", spend)
-    return store.read("channel_spend")
+    return stored(spark, "channel_spend", spend)
 
 
 def roas_from_costs(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -521,8 +524,24 @@ def path_summary_deduped_events(spark: SparkSession, base_dir: str) -> DataFrame
 
 def full_rebuild(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rebuild and store the seven derived tables and the ROAS report; row count per table."""
-    return pipeline.full_rebuild(spark, src.read_web_events(spark, base_dir), src.read_planned_spend(spark, base_dir), SHOP,
-                   table_store(spark))
+    store = table_store(spark)
+    written = pipeline.full_rebuild(spark, src.read_web_events(spark, base_dir), SHOP, store,
+                                    planned_spend=src.read_planned_spend(spark, base_dir))
+    return pipeline.row_counts(spark, written)
+
+
+def full_rebuild_own_rules(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Full rebuild with the user's own conversions, values, channels and ad costs; the resulting ROAS report.
+
+    Every transaction in the window converts, worth its cart value, and spend
+    comes from daily cost lines labelled with the same channel rules.
+    """
+    own = {"rules": trimmed_tag_rules, "fallback": "Other"}
+    spend = channels.channel_spend_from_costs(src.read_channel_costs(spark, base_dir), SHOP, **own)
+    written = pipeline.full_rebuild(
+        spark, src.read_web_events(spark, base_dir), SHOP, table_store(spark, "own_rules"), channel_spend=spend,
+        predicate="event = 'transaction'", value=events.first_cart_value(), **own)
+    return spark.read.parquet(written["roas_report"])
 
 
 def dated_report_write(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,9 +12,6 @@ from journey_attribution.config import AttributionConfig
 from journey_attribution.operators import attribution, channels, events, paths
 from journey_attribution.sources.store import TableStore, new_run_id
 
-TABLE_ORDER = ["sessions_by_customer_id", "conversions_by_customer_id", "paths_to_conversion",
-               "paths_to_non_conversion", "path_summary", "channel_counts", "channel_spend", "roas_report"]
-
 
 @dataclass
 class Tables:
@@ -79,34 +77,44 @@ def build_tables(events_df: DataFrame, cfg: AttributionConfig, user_mapping: Dat
     return Tables(sessions, conversions, cfg)
 
 
-def full_rebuild(spark: SparkSession, events_df: DataFrame, planned_spend: DataFrame, cfg: AttributionConfig,
-                 store: TableStore, user_mapping: DataFrame | None = None) -> DataFrame:
-    """Rebuild the seven derived tables and the ROAS report, then count them.
+def full_rebuild(spark: SparkSession, events_df: DataFrame, cfg: AttributionConfig, store: TableStore,
+                 planned_spend: DataFrame | None = None, channel_spend: DataFrame | None = None,
+                 user_mapping: DataFrame | None = None, **hooks) -> dict[str, str]:
+    """Rebuild the seven derived tables and the ROAS report; returns the path of each.
+
+    ``channel_spend`` takes the place of the placeholder spend. The report uses
+    ``planned_spend``, or else the stored channel_spend. ``hooks`` are those of
+    ``build_tables`` and hold for every table.
 
-    Touches and conversions are written first and read back, so the four
-    tables built from them start from stored files rather than from the raw
-    events, and a lost executor never recomputes the scan.  Each table is
+    Touches and conversions are written first and read back, so the tables
+    built from them start from stored files rather than from the raw events,
+    and a lost executor never recomputes the scan. Every step reads the
+    version that this run wrote, even while another run writes. Each table is
     a new version in ``store`` that becomes visible only once complete, so
     a rerun after a stop ends with the same tables and readers never see
     a mix of two runs.
     """
-    run_id = new_run_id()
-    first = build_tables(events_df, cfg, user_mapping)
-    store.write("sessions_by_customer_id", first.sessions, run_id)
-    store.write("conversions_by_customer_id", first.conversions, run_id)
-    tables = Tables(store.read("sessions_by_customer_id"), store.read("conversions_by_customer_id"), cfg)
-    store.write("paths_to_conversion", tables.paths_to_conversion(), run_id)
-    store.write("paths_to_non_conversion", tables.paths_to_non_conversion(), run_id)
-    summary_df = paths.path_summary(store.read("paths_to_conversion"), store.read("paths_to_non_conversion"))
-    store.write("path_summary", summary_df, run_id)
-    # One task writes the sorted counts so the stored file keeps the order.
-    store.write("channel_counts", tables.channel_counts().coalesce(1), run_id)
-    store.write("channel_spend", channels.channel_spend(store.read("channel_counts"), cfg), run_id)
-    summary = store.read("path_summary")
-    report = attribution.roas_report(tables.channel_report(summary), planned_spend)
-    store.write("roas_report", report, run_id)
-    frames = [store.read(name).select(F.lit(name).alias("table_name")) for name in TABLE_ORDER]
-    union = frames[0]
-    for f in frames[1:]:
-        union = union.unionByName(f)
-    return union.groupBy("table_name").agg(F.count(F.lit(1)).alias("rows"))
+    run_id, written = new_run_id(), {}
+
+    def write(name: str, table: DataFrame) -> DataFrame:
+        written[name] = store.write(name, table, run_id)
+        return spark.read.parquet(written[name])
+
+    first = build_tables(events_df, cfg, user_mapping, **hooks)
+    tables = Tables(write("sessions_by_customer_id", first.sessions),
+                    write("conversions_by_customer_id", first.conversions), cfg)
+    summary = write("path_summary", paths.path_summary(
+        write("paths_to_conversion", tables.paths_to_conversion()),
+        write("paths_to_non_conversion", tables.paths_to_non_conversion())))
+    counts = write("channel_counts", tables.channel_counts())
+    spend = write("channel_spend", channels.channel_spend(counts, cfg) if channel_spend is None else channel_spend)
+    write("roas_report", attribution.roas_report(
+        tables.channel_report(summary), spend if planned_spend is None else planned_spend))
+    return written
+
+
+def row_counts(spark: SparkSession, written: dict[str, str]) -> DataFrame:
+    """(table_name, rows) of stored tables, empty ones included."""
+    return reduce(DataFrame.unionByName, [
+        spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"), "rows")
+        for name, path in written.items()])

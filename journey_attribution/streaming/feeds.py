@@ -24,9 +24,6 @@ from journey_attribution.sources.tables import WEB_EVENTS_SCHEMA
 from journey_attribution.streaming.state import AttributionState
 from journey_attribution.operators.channels import COUNT_KEYS
 
-# How long after an event's first arrival a re-send may still come; copies
-# later than this are emitted again.
-RESEND_HORIZON = "7 days"
 LATE_AFTER_SECONDS = 6 * 3600
 
 
@@ -49,15 +46,30 @@ def batch_run_id(batch_id: int) -> str:
     return f"{batch_id:012d}"
 
 
-def dedupe_stream(events: DataFrame, horizon: str = RESEND_HORIZON) -> DataFrame:
-    """Each event_id once, at its first copy; state expires after the horizon."""
-    return (events.withWatermark("collector_tstamp", horizon)
-            .dropDuplicatesWithinWatermark(["event_id"]))
+def start_dedupe(events: DataFrame, store: TableStore, checkpoint: str) -> None:
+    """Emit each event_id once, at its first copy in the order of files and rows.
 
+    A re-send may come at any time, so emitted ids never expire: each
+    micro-batch reduces its own copies and leaves out the ids that earlier
+    batches have stored. A replayed batch replaces what it stored before.
+    """
+    def emit(batch: DataFrame, batch_id: int) -> None:
+        run_id = batch_run_id(batch_id)
+        first = batch.groupBy("event_id").agg(F.min_by("collector_tstamp", "position").alias("collector_tstamp"))
+        known = deduplicated_events(store, run_id).select("event_id")
+        store.write(f"events/{run_id}", first.join(known, "event_id", "left_anti"), run_id)
 
-def start_dedupe(events: DataFrame, table_path: str, checkpoint: str) -> None:
-    run_until_caught_up(dedupe_stream(events).writeStream.format("parquet")
-                        .option("path", table_path).option("checkpointLocation", checkpoint))
+    position = F.struct("_metadata.file_modification_time", "_metadata.file_path", "_metadata.row_index")
+    run_until_caught_up(events.select("event_id", "collector_tstamp", position.alias("position"))
+                        .writeStream.foreachBatch(emit).option("checkpointLocation", checkpoint))
+
+
+def deduplicated_events(store: TableStore, before: str | None = None) -> DataFrame:
+    """Events emitted by all micro-batches, or by those before one."""
+    paths = [store.current_path(name) for name in store.names("events")
+             if before is None or name.rsplit("/", 1)[-1] < before]
+    schema = "event_id string, collector_tstamp timestamp"
+    return store.spark.read.schema(schema).parquet(*paths) if paths else store.spark.createDataFrame([], schema)
 
 
 def start_conversions(events: DataFrame, cfg: AttributionConfig, table_path: str, checkpoint: str) -> None:

@@ -1,8 +1,9 @@
 """Stored, streaming and incremental jobs: their laws and agreement with batch results."""
 
+import math
 import os
 from collections import Counter
-from datetime import date
+from datetime import date, datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -129,7 +130,7 @@ def test_approximate_queries_within_bounds(spark):
     n = len(lengths)
     for r in jobs.approx_path_length_quantiles(spark, base).collect():
         rank = sum(1 for x in lengths if x <= r["path_length"])
-        assert abs(rank - r["q"] * n) <= 0.01 * n or rank >= r["q"] * n
+        assert abs(rank - r["q"] * n) <= 0.01 * n or lengths[max(0, math.ceil(r["q"] * n) - 1)] == r["path_length"]
 
 
 def test_lookback_sensitivity_conserves(spark, small):
@@ -174,8 +175,8 @@ def test_incremental_rerun_and_any_order(spark, small, tmp_path):
     days = continuous.arrival_dates(ev)
     order = days[::2] + days[1::2][::-1]
     for d in order:
-        continuous.run_arrival_date(state, ev, d)
-    continuous.run_arrival_date(state, ev, days[len(days) // 2])
+        continuous.run_arrival_dates(state, ev, d)
+    continuous.run_arrival_dates(state, ev, days[len(days) // 2])
     assert rows(state.sessions()) == rows(jobs.sessions_by_customer_id(spark, small))
     assert rows(state.conversion_paths()) == rows(jobs.paths_to_conversion(spark, small))
     assert rows(state.summary()) == rows(jobs.path_summary(spark, small))
@@ -201,3 +202,98 @@ def test_daily_roas_adds_up(spark, small):
     assert got[0] == pytest.approx(want[0]) and got[1] == pytest.approx(want[1])
     assert got[2] == pytest.approx(spend.agg(F.sum("spend")).first()[0])
     assert daily.count() == daily.select("day", "channel").distinct().count()
+
+
+# Events made up for the tests below; columns not named are NULL.
+def made_events(spark, rows):
+    from journey_attribution.sources.tables import WEB_EVENTS_SCHEMA
+    names = WEB_EVENTS_SCHEMA.fieldNames()
+    return spark.createDataFrame([tuple(r.get(n) for n in names) for r in rows], WEB_EVENTS_SCHEMA)
+
+
+def view(k, day, cookie, session, user=None, hour=12, **more):
+    at = datetime(2017, 7, day, hour)
+    return {"event_id": f"e{k}", "event": "page_view", "collector_tstamp": at, "derived_tstamp": at, "user_id": user,
+            "domain_userid": cookie, "domain_sessionid": session, "page_urlhost": "shop.example", "mkt_medium": "email", **more}
+
+
+def sale(k, day, cookie, user=None):
+    return {**view(k, day, cookie, "s", user, 13), "event": "transaction", "tr_total": 5.0, "page_urlhost": "shop.example"}
+
+
+def test_dedupe_keeps_first_copy_over_files_and_restarts(spark, tmp_path):
+    feed, day = tmp_path / "feed", datetime(2017, 7, 1)
+    files = [[("a", 0), ("b", 0), ("a", -1)], [("a", 30), ("c", 1)], [("late", -60), ("b", 90)]]
+    for k, rows_of_file in enumerate(files):
+        made_events(spark, [{"event_id": i, "event": "page_view", "collector_tstamp": day + timedelta(days=n)}
+                            for i, n in rows_of_file]).coalesce(1).write.mode("append").parquet(f"{feed}/{k}/web_events.parquet")
+        got = {r["event_id"]: (r["collector_tstamp"] - day).days
+               for r in feeds_after_restart(spark, tmp_path, feed).collect()}
+    assert got == {"a": 0, "b": 0, "c": 1, "late": -60}
+
+
+def feeds_after_restart(spark, tmp_path, feed):
+    from journey_attribution.streaming import feeds
+    store = TableStore(spark, f"{tmp_path}/out")
+    feeds.start_dedupe(feeds.event_stream(spark, f"{feed}/*/web_events.parquet", "*.parquet"), store, f"{tmp_path}/checkpoint")
+    return feeds.deduplicated_events(store)
+
+
+def test_stopped_incremental_run_ends_like_a_whole_one(spark, tmp_path, monkeypatch):
+    from journey_attribution.sources.store import BucketedTable
+    from journey_attribution.streaming.state import AttributionState
+    monkeypatch.setattr(continuous, "BACKLOG_DAYS", 5)
+    # A late anonymous view displaces the signed-in first view of session s1.
+    late = {**view(3, 10, "c1", "s1", None, 8), "collector_tstamp": datetime(2017, 7, 20)}
+    events = made_events(spark, [view(1, 10, "c1", "s1", "7"), view(2, 11, "c2", "s2", "7"), late, sale(4, 12, "c2", "7"),
+                                 view(5, 20, "c3", "s3"), sale(6, 20, "c3")])
+    want = jobs.build_tables(events, jobs.SHOP)
+    write, stops = BucketedTable.write, [0]
+
+    for stop in range(1, 7):
+        state = AttributionState(TableStore(spark, f"{tmp_path}/{stop}"), jobs.SHOP, 4)
+        stops[0] = stop
+
+        def stopping(self, *args):
+            write(self, *args)
+            stops[0] -= 1
+            if stops[0] == 0:
+                raise InterruptedError("stopped by the test")
+
+        monkeypatch.setattr(BucketedTable, "write", stopping)
+        with pytest.raises(InterruptedError):
+            continuous.merge_new_arrivals(state, events)
+        continuous.merge_new_arrivals(state, events)
+        assert rows(state.sessions()) == rows(want.sessions)
+        assert rows(state.conversion_paths()) == rows(want.paths_to_conversion())
+        assert rows(state.summary()) == rows(want.path_summary())
+
+
+def test_rebuild_counts_empty_tables(spark, tmp_path):
+    from journey_attribution.plans import pipeline
+    planned = spark.createDataFrame([("Email", 2.0)], "channel string, spend double")
+    written = pipeline.full_rebuild(spark, made_events(spark, [view(1, 10, "c", "s")]), jobs.SHOP,
+                                    TableStore(spark, str(tmp_path)), planned_spend=planned)
+    counts = {r["table_name"]: r["rows"] for r in pipeline.row_counts(spark, written).collect()}
+    assert len(counts) == 8 and counts["conversions_by_customer_id"] == 0 and counts["sessions_by_customer_id"] == 1
+
+
+def test_rebuild_with_own_rules(spark, small):
+    report = jobs.full_rebuild_own_rules(spark, small)
+    store = jobs.table_store(spark, "own_rules")
+    paths = store.read("path_summary").where("transformedPath <> ''")
+    assert report.agg(F.sum("conversions")).first()[0] == pytest.approx(paths.agg(F.sum("conversions")).first()[0])
+    labels = {"Search_Paid", "Social", "Email", "Direct", "Other"}
+    assert {r[0] for r in store.read("channel_spend").select("channel").collect()} <= labels
+    with pytest.raises(ValueError):
+        jobs.shop_tables(spark, small, rules=lambda m, s, c: [(m == "x", "A > B")], fallback="Other")
+
+
+def test_stored_tables_are_replaced(spark, small):
+    store = jobs.table_store(spark)
+    for name in ("sessions_by_customer_id", "conversions_by_customer_id", "paths_to_conversion", "paths_to_non_conversion",
+                 "path_summary", "channel_counts", "channel_spend"):
+        before = store.current_path(name)
+        assert rows(getattr(jobs, name)(spark, small)) == rows(store.read(name))
+        assert store.current_path(name) != before
+    assert rows(jobs.channel_spend_from_costs(spark, small)) == rows(store.read("channel_spend"))
