@@ -20,7 +20,7 @@ from journey_attribution.functions.paths import (path_exposure, path_first, path
                                                   path_remove_if_last_and_not_all, path_remove_if_not_all,
                                                   path_render, path_trim, path_unique, apply_chain)
 from journey_attribution.functions.paths import register_sql_functions
-from journey_attribution.operators import (attribution, channels, events, identity, markov, models, paths, reports,
+from journey_attribution.operators import (attribution, channels, events, identity, insights, markov, models, paths, reports,
                                            shapley)
 from journey_attribution.plans import pipeline
 from journey_attribution.plans.pipeline import Tables, build_tables
@@ -551,3 +551,26 @@ def dated_report_write(spark: SparkSession, base_dir: str) -> DataFrame:
     store = table_store(spark)
     write_dated(store, "roas_report_by_date", SHOP.window_end, report)
     return read_dated(store, "roas_report_by_date", SHOP.window_end)
+
+
+# --- campaigns, cohorts and revenue --------------------------------------
+
+def campaign_roas(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Credit, cost and return per campaign, those that earned nothing included."""
+    t = shop_tables(spark, base_dir)
+    return insights.campaign_roas(t.conversions, t.sessions, src.read_channel_costs(spark, base_dir), SHOP)
+
+
+def revenue_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Where each transaction row ends up between recorded sales and attributed revenue."""
+    return insights.revenue_reconciliation(src.read_web_events(spark, base_dir), shop_tables(spark, base_dir).sessions, SHOP)
+
+
+def acquisition_cohorts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What customers bought in the weeks after a channel first brought them."""
+    return insights.acquisition_cohorts(src.read_web_events(spark, base_dir), SHOP)
+
+
+def campaign_visits(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Tracker sessions cut where the marketing channel changes."""
+    return insights.campaign_visits(src.read_web_events(spark, base_dir), SHOP)

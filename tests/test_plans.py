@@ -19,7 +19,9 @@ def plan_text(df) -> str:
 
 @pytest.mark.parametrize("name", CORE)
 def test_plan_shape(spark, name):
-    df = getattr(jobs, name)(spark, compare.data_dir("sf0.001"))
+    tables = jobs.shop_tables(spark, compare.data_dir("sf0.001"))
+    lazy = {"sessions_by_customer_id": lambda: tables.sessions, "conversions_by_customer_id": lambda: tables.conversions}
+    df = (lazy.get(name) or getattr(tables, name, None) or (lambda: getattr(jobs, name)(spark, compare.data_dir("sf0.001"))))()
     text = plan_text(df)
     for banned in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"):
         assert banned not in text, banned
@@ -28,7 +30,7 @@ def test_plan_shape(spark, name):
 
 
 def test_touch_scan_filters_and_rank_limit(spark):
-    df = jobs.sessions_by_customer_id(spark, compare.data_dir("sf0.001"))
+    df = jobs.shop_tables(spark, compare.data_dir("sf0.001")).sessions
     df.collect()
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan
@@ -38,6 +40,6 @@ def test_touch_scan_filters_and_rank_limit(spark):
 
 
 def test_conversion_scan_filters(spark):
-    df = jobs.conversions_by_customer_id(spark, compare.data_dir("sf0.001"))
+    df = jobs.shop_tables(spark, compare.data_dir("sf0.001")).conversions
     pushed = [line for line in formatted(spark, df).splitlines() if "PushedFilters" in line]
     assert "GreaterThan(tr_total,0.0)" in pushed[0] and "LessThan(derived_tstamp" in pushed[0]
