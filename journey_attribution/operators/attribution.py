@@ -42,30 +42,30 @@ def leave_one_out_fractions(summary: DataFrame, collapse_runs: bool = True,
     last step's channel takes all the credit.  Paths without conversions
     and the empty path get no rows.
     """
+    def channel_of(step):
+        return F.regexp_replace(step, r"\(\d+\)$", "") if strip_counts else step
+
+    # Digests stand for paths from here on, so that a path's steps don't each carry its text.
     converting = (summary.where((F.col("conversions") > 0) & (F.col("transformedPath") != ""))
-                  .select("transformedPath", path_parse("transformedPath").alias("steps"),
+                  .select("transformedPath", F.md5("transformedPath").alias("path"), path_parse("transformedPath").alias("steps"),
                           (F.col("conversions") / (F.col("conversions") + F.col("nonConversions"))).alias("rate")))
-    steps = converting.select("transformedPath", "steps", "rate", F.posexplode("steps").alias("i", "step"))
+    steps = converting.select("path", "steps", "rate", F.posexplode("steps").alias("i", "step"))
     shortened = F.filter(F.col("steps"), lambda x, j: j != F.col("i"))
     if collapse_runs:
-        shortened = path_exposure(shortened)
-    steps = steps.withColumn("shortenedPath", path_render(shortened))
-    rates = path_rates(summary).select(F.col("transformedPath").alias("shortenedPath"), F.col("rate").alias("shortRate"))
-    marg = (steps.join(rates, "shortenedPath", "left")
-            .select("transformedPath", "steps", "step",
-                    F.greatest(F.col("rate") - F.coalesce("shortRate", F.lit(0.0)), F.lit(0.0)).alias("m")))
-    if strip_counts:
-        marg = marg.withColumn("step", F.regexp_replace("step", r"\(\d+\)$", ""))
-        last = F.regexp_replace(F.element_at("steps", -1), r"\(\d+\)$", "")
-    else:
-        last = F.element_at("steps", -1)
-    per_channel = marg.groupBy("transformedPath", "step").agg(F.sum("m").alias("m"), F.first(last).alias("last"))
+        # As the element of an array, the shortened path is made once and not for each of its steps.
+        shortened = F.element_at(F.transform(F.array(shortened), path_exposure), 1)
+    steps = steps.select("path", "rate", channel_of(F.col("step")).alias("step"),
+                         channel_of(F.element_at("steps", -1)).alias("last"), F.md5(path_render(shortened)).alias("shortened"))
+    rates = path_rates(summary).select(F.md5("transformedPath").alias("shortened"), F.col("rate").alias("shortRate"))
+    marginal = F.greatest(F.col("rate") - F.coalesce("shortRate", F.lit(0.0)), F.lit(0.0))
+    per_channel = (steps.join(rates, "shortened", "left").groupBy("path", "step")
+                   .agg(F.sum(marginal).alias("m"), F.first("last").alias("last")))
     # A path holds few distinct channels, so this window's groups are small.
-    total = F.sum("m").over(Window.partitionBy("transformedPath"))
+    total = F.sum("m").over(Window.partitionBy("path"))
     fraction = (F.when(total > 0, F.col("m") / total)
                 .otherwise(F.when(F.col("step") == F.col("last"), F.lit(1.0)).otherwise(F.lit(0.0))))
-    return (per_channel.select("transformedPath", F.col("step").alias("channel"), fraction.alias("fraction"))
-            .where(F.col("fraction") > 0))
+    credited = per_channel.select("path", F.col("step").alias("channel"), fraction.alias("fraction")).where("fraction > 0")
+    return credited.join(converting.select("path", "transformedPath"), "path").select("transformedPath", "channel", "fraction")
 
 
 def attributed_path_summary(summary: DataFrame, fractions: DataFrame,

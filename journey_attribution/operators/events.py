@@ -65,6 +65,16 @@ def candidate_views(events: DataFrame, cfg: AttributionConfig) -> DataFrame:
     return filter_page_views(filter_hosts(touch_window(events, cfg), cfg.touch_hosts)).select(*VIEW_COLUMNS)
 
 
+def attribution_events(events: DataFrame, cfg: AttributionConfig) -> DataFrame:
+    """The rows and columns that touches and default conversions are made of.
+
+    Store it when several runs with at most this lookback read the same events.
+    """
+    touch = (F.col("event") == "page_view") & F.col("page_urlhost").isin(*cfg.touch_hosts)
+    return (touch_window(events, cfg).where(touch | positive_total(events))
+            .select(*VIEW_COLUMNS, "event", "page_urlhost", "tr_total"))
+
+
 def touch_views(events: DataFrame, cfg: AttributionConfig) -> DataFrame:
     """The views that become touches, with raw event columns."""
     views = candidate_views(events, cfg)

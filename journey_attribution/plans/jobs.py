@@ -329,8 +329,10 @@ SUGGESTED_LOOKBACKS = (7, 14, 30)
 
 
 def lookback_sensitivity_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Channel reports under lookbacks of 7, 14 and 30 days, side by side."""
-    ev = src.read_web_events(spark, base_dir)
+    """Channel reports under lookbacks of 7, 14 and 30 days, side by side, from one scan of the events."""
+    shared_dir(spark)
+    ev = events.attribution_events(src.read_web_events(spark, base_dir),
+                                   SHOP.with_(lookback_days=max(SUGGESTED_LOOKBACKS))).checkpoint()
     reports = []
     for days in SUGGESTED_LOOKBACKS:
         t = build_tables(ev, SHOP.with_(lookback_days=days))

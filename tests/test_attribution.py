@@ -205,3 +205,20 @@ def test_propensity_model_reaches_optimum(spark):
     w = _newton_logistic(X, y, 0.005)
     for c, want in zip([*DEFAULT_CHANNELS, models.INTERCEPT], w):
         assert math.isclose(got[c], want, rel_tol=1e-3, abs_tol=1e-3), c
+
+
+def test_large_sets_and_long_paths(spark):
+    wide = " > ".join(f"C{k:02}" for k in range(25))
+    df = spark.createDataFrame([(wide, 3, 1, 12.0), ("C03", 1, 3, 1.0)], SCHEMA)
+    got = {r["channel"]: r["conversions"] for r in shapley.exact_shapley(df).collect()}
+    assert len(got) == 25 and sum(got.values()) == pytest.approx(4) and got["C03"] > got["C04"]
+    long = " > ".join("AB"[k % 2] for k in range(1000))
+    fractions = attribution.leave_one_out_fractions(spark.createDataFrame([(long, 1, 0, 1.0)], SCHEMA)).collect()
+    assert sum(r["fraction"] for r in fractions) == pytest.approx(1)
+
+
+def test_long_chains_form_one_component(spark):
+    from journey_attribution.operators.components import connected_components
+    links = [(k, k + 1) for k in range(300)] + [(1000, 1000), (2001, 2000), (None, 5)]
+    got = {r["node"]: r["component"] for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
+    assert got == {**dict.fromkeys(range(301), 0), 1000: 1000, 2000: 2000, 2001: 2000}

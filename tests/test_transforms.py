@@ -41,10 +41,10 @@ def py_remove_if_last_and_not_all(p, t):
 
 
 VECTORS = [
-    ("unique", None, "D,A,B,B,C,D,C,C", "D,A,B,B,C,D,C,C"),
-    ("exposure", None, "D,A,B,B,C,D,C,C", "D,A,B,C,D,C"),
-    ("first", None, "D,A,B,B,C,D,C,C", "D,A,B,C"),
-    ("frequency", None, "D,A,B,B,C,D,C,C", "D(2),A(1),B(2),C(3)"),
+    ("unique", None, "S,S,E,M,E,E", "S,S,E,M,E,E"),
+    ("exposure", None, "S,S,E,M,E,E", "S,E,M,E"),
+    ("first", None, "S,S,E,M,E,E", "S,E,M"),
+    ("frequency", None, "S,S,E,M,E,E", "S(2),E(3),M(1)"),
     ("trim", 2, "A,B,C", "B,C"),
     ("trim", 5, "A,B,C", "A,B,C"),
     ("trim", 0, "A,B,C", "A,B,C"),
