@@ -14,7 +14,7 @@ from itertools import chain
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from journey_attribution.llm.labelled import labelled_sample
@@ -31,7 +31,7 @@ MIN_RATIO = 8.0
 #: Distinct typical features from which a toxic example counts as grade 2, 3.
 GRADE_STEPS = (2, 5)
 #: Probability of any grade above 0 from which a text counts as toxic.
-REJECT_FROM = 0.3
+REJECT_FROM = 0.4
 #: Different words whose features a task remembers before it starts afresh.
 REMEMBERED = 500_000
 
@@ -100,43 +100,49 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LAB
 
     toxic = sample.where("label > 0").select("text").distinct()
     common = (toxic.select(F.explode(features("text")).alias("feature")).groupBy("feature").count()
-              .where(F.col("count") >= MIN_EXAMPLES).collect())
-    names = sorted(r["feature"] for r in common)
+              .where(F.col("count") >= MIN_EXAMPLES).select("feature").toArrow())
+    names = sorted(common["feature"].to_pylist())
     nothing = OrdinalModel({}, (30.0,))
     if not names:
         return nothing
-    index = {name: k for k, name in enumerate(names)}
 
-    @F.pandas_udf("array<int>")
-    def known(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: sorted(index[f] for f in text_features(t) & index.keys()))
-
-    table = sample.select("label", known("text").alias("known")).toArrow()
+    def numbered(index: dict[str, int]) -> Column:
+        """Numbers of the features in ``index`` that a text has."""
+        @F.pandas_udf("array<int>")
+        def known(texts: pd.Series) -> pd.Series:
+            return texts.map(lambda t: sorted(index[f] for f in text_features(t) & index.keys()))
+
+        return known("text")
+
+    # Only counts come to the driver for all of them, and examples for the typical ones.
+    counts = (sample.select("label", F.explode(numbered({name: k for k, name in enumerate(names)})).alias("k")).groupBy("k")
+              .agg(F.count_if(F.col("label") > 0).alias("toxic"), F.count_if(F.col("label") <= 0).alias("clean")).toArrow())
+    size = {r["toxic"]: r["count"] for r in sample.groupBy((F.col("label") > 0).alias("toxic")).count().collect()}
+    toxic_rate = (counts["toxic"].to_numpy() + 0.1) / (size.get(True, 0) + 1)
+    clean_rate = (counts["clean"].to_numpy() + 0.1) / (size.get(False, 0) + 1)
+    typical = counts["k"].to_numpy()[toxic_rate >= MIN_RATIO * clean_rate]
+    if not len(typical):
+        return nothing
+    index = {names[k]: place for place, k in enumerate(np.sort(typical).tolist())}
+    table = sample.select("label", numbered(index).alias("known")).toArrow()
     found = table["known"].combine_chunks()
     columns = found.flatten().to_numpy()
     rows = np.repeat(np.arange(len(found)), np.diff(found.offsets.to_numpy()))
     label = table["label"].to_numpy() > 0
-    in_toxic = np.bincount(columns[label[rows]], minlength=len(names))
-    in_clean = np.bincount(columns[~label[rows]], minlength=len(names))
-    ratio = (in_toxic + 0.1) / (label.sum() + 1) / ((in_clean + 0.1) / ((~label).sum() + 1))
-    typical = ratio >= MIN_RATIO
-    if not typical.any():
-        return nothing
-    keep = typical[columns]
-    rows, columns = rows[keep], (np.cumsum(typical) - 1)[columns[keep]]
     hits = np.bincount(rows, minlength=len(label))
     grades = np.where(label, 1 + np.searchsorted(GRADE_STEPS, hits, side="right"), 0)
-    weights, thresholds = fit_cumulative_link(rows, columns, grades, int(typical.sum()))
-    chosen = np.flatnonzero(typical)
-    return OrdinalModel({names[k]: float(w) for k, w in zip(chosen, weights)}, tuple(map(float, thresholds)))
+    weights, thresholds = fit_cumulative_link(rows, columns, grades, len(index))
+    return OrdinalModel(dict(zip(index, map(float, weights))), tuple(map(float, thresholds)))
 
 
 def with_severity(docs: DataFrame, model: OrdinalModel, text: str = "text",
                   reject_from: float = REJECT_FROM) -> DataFrame:
-    """Add ``severity`` (expected grade) and ``toxic`` (the
-    probability of a grade above 0 reaches ``reject_from``) to every row. Null and empty texts get the lowest
-    severity. Rows are judged one by one, so repeated rows get equal results;
-    columns of those two names are replaced, all others pass through.
+    """Add ``severity`` (expected grade) and ``toxic`` (the probability of a
+    grade above 0 reaches ``reject_from``) to every row.
+
+    Null and empty texts get the lowest severity. Rows are judged one by one, so
+    repeated rows get equal results; columns of those two names are replaced,
+    all others pass through.
     """
     weights = model.weights
 
