@@ -33,7 +33,7 @@ GRADE_STEPS = (2, 5)
 #: Probability of any grade above 0 from which a text counts as toxic.
 REJECT_FROM = 0.4
 #: Different words whose features a task remembers before it starts afresh.
-REMEMBERED = 500_000
+REMEMBERED = 200_000
 
 
 def features_of(word: str) -> list[str]:
