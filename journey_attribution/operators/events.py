@@ -60,9 +60,9 @@ def intrasession_touches(views: DataFrame) -> DataFrame:
     return views.where(F.col("mkt_medium").isNotNull() & (F.col("mkt_medium") != ""))
 
 
-def candidate_views(events: DataFrame, cfg: AttributionConfig) -> DataFrame:
-    """Page views on the touch hosts inside the scanned range."""
-    return filter_page_views(filter_hosts(touch_window(events, cfg), cfg.touch_hosts)).select(*VIEW_COLUMNS)
+def candidate_views(events: DataFrame, cfg: AttributionConfig, *more: str) -> DataFrame:
+    """Page views on the touch hosts inside the scanned range, with ``more`` columns if wanted."""
+    return filter_page_views(filter_hosts(touch_window(events, cfg), cfg.touch_hosts)).select(*VIEW_COLUMNS, *more)
 
 
 def attribution_events(events: DataFrame, cfg: AttributionConfig) -> DataFrame:

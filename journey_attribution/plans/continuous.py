@@ -20,10 +20,11 @@ from journey_attribution.sources import tables as src
 from journey_attribution.sources.store import TableStore, new_run_id
 from journey_attribution.streaming import feeds
 from journey_attribution.streaming.state import AttributionState
+from journey_attribution.streaming.stitching import StitchedHistory
 
 BUCKETS = 16
 #: Arrival dates that one run merges at most.
-BACKLOG_DAYS = 14
+BACKLOG_DAYS = 30
 
 
 def job_folder(spark: SparkSession, job: str, base_dir: str) -> str:
@@ -138,3 +139,17 @@ def incremental_path_summary_refresh(spark: SparkSession, base_dir: str) -> Data
     state = _state(spark, job_folder(spark, "incremental_path_summary_refresh", base_dir), with_paths=True)
     merge_new_arrivals(state, src.read_web_events(spark, base_dir))
     return state.summary()
+
+
+def stitched_history_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Path summary in which anonymous history counts for the login its cookie got later."""
+    root = job_folder(spark, "stitched_history_refresh", base_dir)
+    history = StitchedHistory(TableStore(spark, f"{root}/tables"), SHOP, BUCKETS)
+    events = src.read_web_events(spark, base_dir)
+    merged = history.merged_dates()
+    pending = [d for d in arrival_dates(events) if not any(first <= d <= last for first, last in merged)]
+    while pending:
+        span = [d for d in pending if d < pending[0] + timedelta(days=BACKLOG_DAYS)]
+        history.merge(events, span[0], span[-1])
+        pending = pending[len(span):]
+    return history.store_summary()

@@ -585,6 +585,22 @@ GROUP BY event_id"""
 INCREMENTAL_SESSIONS_MERGE_SQL = SESSIONS_BY_CUSTOMER_ID_SQL
 INCREMENTAL_PATH_SUMMARY_REFRESH_SQL = PATH_SUMMARY_SQL
 
+# Rows without a login of their own take the latest one of their cookie.
+_WITH_KNOWN_LOGINS_CTE = f"""logins AS ({BUILD_USER_MAPPING_SQL}),
+known AS (
+    SELECT e.* REPLACE (CASE WHEN e.user_id <> '' THEN e.user_id ELSE l.user_id END AS user_id)
+    FROM web_events e LEFT JOIN logins l ON l.domain_userid = e.domain_userid
+)"""
+
+STITCHED_HISTORY_REFRESH_SQL = f"""WITH {_WITH_KNOWN_LOGINS_CTE},
+{_views_cte(source='known')},
+{_sessions_cte()},
+{_conversions_cte(source='known')},
+{CONVERSION_PATHS_CTE},
+{NON_CONVERSION_PATHS_CTE},
+{SUMMARY_CTE}
+SELECT * FROM summary"""
+
 
 def _joined(alias: str, select: str) -> str:
     return (f"LEFT JOIN ({select}) {alias} ON {alias}.customerId = k.customerId "

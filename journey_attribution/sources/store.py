@@ -62,9 +62,10 @@ class TableStore:
     def _run_of(version: str) -> str:
         return version.split(ATTEMPT_SEPARATOR, 1)[0]
 
-    def current_version(self, folder: str, before: str | None = None) -> str | None:
-        """Newest committed version, or the newest from a run older than ``before``."""
-        versions = [v for v in self.committed_versions(folder) if before is None or self._run_of(v) < before]
+    def current_version(self, folder: str, before: str | None = None, runs: set[str] | None = None) -> str | None:
+        """Newest committed version, or the newest from a run older than ``before`` or among ``runs``."""
+        versions = [v for v in self.committed_versions(folder)
+                    if (before is None or self._run_of(v) < before) and (runs is None or self._run_of(v) in runs)]
         return versions[-1] if versions else None
 
     def committed_runs(self, name: str) -> list[str]:
@@ -159,11 +160,11 @@ class BucketedTable:
     def _data_path(self, version: str, b: int) -> str:
         return f"{self.store.root}/{self.name}/v-{version}/__bucket={b}"
 
-    def read(self, buckets=None, before: str | None = None) -> DataFrame:
-        """Current rows of some (default all) buckets, as of just before run ``before``."""
+    def read(self, buckets=None, before: str | None = None, runs: set[str] | None = None) -> DataFrame:
+        """Current rows of some (default all) buckets, as of just before run ``before`` or as ``runs`` left them."""
         paths = []
         for b in (range(self.buckets) if buckets is None else buckets):
-            version = self.store.current_version(self._bucket_folder(b), before)
+            version = self.store.current_version(self._bucket_folder(b), before, runs)
             if version is None:
                 continue
             path = self._data_path(version, b)

@@ -66,11 +66,21 @@ def _buckets(df: DataFrame, col: str = "__b") -> list[int]:
     return sorted(r[0] for r in df.select(col).distinct().collect())
 
 
-def _null_safe_semi(df: DataFrame, keys: DataFrame, col: str = "customerId") -> DataFrame:
+def null_safe_semi(df: DataFrame, keys: DataFrame, col: str = "customerId") -> DataFrame:
     k = keys.select(F.col(col).alias("__k")).distinct()
     return df.join(k, df[col].eqNullSafe(k["__k"]), "left_semi")
 
 
+def path_rows(conversions: DataFrame, sessions: DataFrame, cfg: AttributionConfig) -> DataFrame:
+    """Conversion and non-conversion paths in the shape of the stored path table."""
+    converting = paths.paths_to_conversion(conversions, sessions, cfg)
+    others = paths.paths_to_non_conversion(conversions, sessions, cfg)
+    return (converting.select(F.lit(CONVERSION).alias("kind"), *converting.columns)
+            .unionByName(others.select(F.lit(NON_CONVERSION).alias("kind"), "customerId",
+                                       F.lit(None).cast("timestamp").alias("conversionTimestamp"),
+                                       F.lit(None).cast("double").alias("revenue"), "path", "transformedPath")))
+
+
 class AttributionState:
     def __init__(self, store: TableStore, cfg: AttributionConfig, buckets: int = 64, with_paths: bool = True):
         self.store, self.cfg, self.with_paths = store, cfg, with_paths
@@ -172,14 +182,9 @@ class AttributionState:
         affected = _buckets(changed)
         if not affected:
             return
-        sessions = self._hold(_null_safe_semi(ev.label_touches(self.touches.read(), customer_id()), changed))
-        conversions = self._hold(_null_safe_semi(self.conversions.read().drop("chunk"), changed))
-        new_conv = paths.paths_to_conversion(conversions, sessions, self.cfg)
-        new_non = paths.paths_to_non_conversion(conversions, sessions, self.cfg)
-        fresh = (new_conv.select(F.lit(CONVERSION).alias("kind"), *new_conv.columns)
-                 .unionByName(new_non.select(F.lit(NON_CONVERSION).alias("kind"), "customerId",
-                                             F.lit(None).cast("timestamp").alias("conversionTimestamp"),
-                                             F.lit(None).cast("double").alias("revenue"), "path", "transformedPath")))
+        sessions = self._hold(null_safe_semi(ev.label_touches(self.touches.read(), customer_id()), changed))
+        conversions = self._hold(null_safe_semi(self.conversions.read().drop("chunk"), changed))
+        fresh = path_rows(conversions, sessions, self.cfg)
         base = self.paths.read(affected, before=run_id)
         kept = base.join(changed.select(F.col("customerId").alias("__k")),
                          base["customerId"].eqNullSafe(F.col("__k")), "left_anti")

@@ -71,6 +71,7 @@ JOBS = {
     "position_based_attribution": jobs.position_based_attribution,
     "identity_components": jobs.identity_components,
     "daily_channel_roas": jobs.daily_channel_roas,
+    "stitched_history_refresh": continuous.stitched_history_refresh,
 }
 
 

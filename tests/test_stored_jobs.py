@@ -269,6 +269,46 @@ def test_stopped_incremental_run_ends_like_a_whole_one(spark, tmp_path, monkeypa
         assert rows(state.summary()) == rows(want.path_summary())
 
 
+def test_history_follows_a_login_in_any_order_and_after_stops(spark, tmp_path, monkeypatch):
+    from journey_attribution.sources.store import BucketedTable
+    from journey_attribution.streaming.stitching import StitchedHistory
+    # Cookie a signs in as 7 after two anonymous visits and a sale, then as 8; b stays anonymous.
+    events = made_events(spark, [view(1, 5, "a", "s1"), {**view(2, 5, "a", "s2", hour=14), "mkt_medium": "organic"}, sale(3, 5, "a"),
+                                 view(4, 9, "a", "s3", "7"), view(5, 12, "a", "s4", "8"), view(6, 9, "b", "s5"),
+                                 view(7, 9, None, "s6"), sale(8, 12, "c", "8")])
+
+    def summary(history):
+        return {(r["transformedPath"], r["conversions"], r["nonConversions"]) for r in history.store_summary().collect()}
+
+    days = [datetime(2017, 7, d).date() for d in (12, 5, 9, 5)]
+    history = StitchedHistory(TableStore(spark, f"{tmp_path}/order"), jobs.SHOP, 2)
+    for day in days:
+        history.merge(events, day)
+    whole = StitchedHistory(TableStore(spark, f"{tmp_path}/whole"), jobs.SHOP, 2)
+    whole.merge(events, min(days), max(days))
+    assert summary(history) == summary(whole)
+    keys = {r["customerId"] for r in whole.touches.read().select("customerId").collect()}
+    assert keys == {"u7", "u8", "fb", None}
+
+    write, left = BucketedTable.write, [3]
+
+    def stopping(self, *args):
+        write(self, *args)
+        left[0] -= 1
+        if left[0] == 0:
+            raise InterruptedError("stopped by the test")
+
+    # Stopped with logins, touches and conversions written, but no paths yet.
+    history = StitchedHistory(TableStore(spark, f"{tmp_path}/stopped"), jobs.SHOP, 2)
+    history.merge(events, days[1])
+    monkeypatch.setattr(BucketedTable, "write", stopping)
+    with pytest.raises(InterruptedError):
+        history.merge(events, days[2], days[0])
+    monkeypatch.setattr(BucketedTable, "write", write)
+    history.merge(events, days[2], days[0])
+    assert summary(history) == summary(whole)
+
+
 def test_rebuild_counts_empty_tables(spark, tmp_path):
     from journey_attribution.plans import pipeline
     planned = spark.createDataFrame([("Email", 2.0)], "channel string, spend double")
