@@ -2,10 +2,9 @@
 
 Each text is cut into lines, each line is normalised and hashed, and the
 digests are grouped over the whole corpus. The earliest line of a group, by
-document id and place, stays; later ones are candidates for removal.
-Neighbouring candidates form a run, and a run goes if it has enough words, so
-that short lines which recur by nature (greetings, headings, licence notes)
-stay where they stand alone.
+document id and place, stays; all later ones are removed. Neighbouring removed
+lines form a run. On request, runs with few words stay, for corpora whose short
+lines recur by nature (greetings, headings, licence notes).
 """
 
 from __future__ import annotations
@@ -19,8 +18,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Words that a run of repeated lines needs to be removed.
-MIN_RUN_WORDS = 20
 _UNITS = {"line": re.compile(r"\n"), "paragraph": re.compile(r"\n[^\S\n]*\n\s*")}
 
 
@@ -61,7 +58,7 @@ def units(docs: DataFrame, unit: str = "line") -> DataFrame:
             .mapInArrow(split, "doc_id long, unit long, start long, length long, words long, digest binary"))
 
 
-def repeated_runs(all_units: DataFrame, min_run_words: int = MIN_RUN_WORDS) -> DataFrame:
+def repeated_runs(all_units: DataFrame, min_run_words: int = 0) -> DataFrame:
     """Per document, the runs of lines to remove: doc_id and ``removed``, an
     ordered array of (start, length) in characters of the original text."""
     place = F.struct("doc_id", "unit")
@@ -84,9 +81,10 @@ def repeated_runs(all_units: DataFrame, min_run_words: int = MIN_RUN_WORDS) -> D
     return lines.select("doc_id", spans.alias("removed")).where("size(removed) > 0")
 
 
-def without_repeated_lines(docs: DataFrame, unit: str = "line", min_run_words: int = MIN_RUN_WORDS) -> DataFrame:
-    """Documents without the lines that an earlier line repeats.
+def without_repeated_lines(docs: DataFrame, unit: str = "line", min_run_words: int = 0) -> DataFrame:
+    """Documents without the lines that repeat an earlier line.
 
+    With ``min_run_words``, neighbouring repeated lines stay if they have fewer words together.
     Returns doc_id, text (what is left), n_removed (characters) and removed
     (their places in the original text). A null or empty text stays as it is.
     Rows without a doc_id have no rank: they are returned untouched and no other

@@ -5,7 +5,7 @@ def test_later_runs_of_lines_go(documents, prose):
     a, b, c = prose(30, 1), prose(12, 2), prose(12, 3)
     texts = ["x\n" + a, "own\n" + a.upper() + "  \nmore", b + "\n" + c, "first\n" + b + "\n\n" + c + "\nlast", b + "\nalone",
              a + "\n" + prose(25, 4) + "\n" + a, None, "", "\n\n"]
-    found = {r.doc_id: r for r in line_dedup.without_repeated_lines(documents(texts)).collect()}
+    found = {r.doc_id: r for r in line_dedup.without_repeated_lines(documents(texts), min_run_words=20).collect()}
     assert len(found) == len(texts)
     assert found[0].text == texts[0] and found[2].text == texts[2]
     assert found[1].text == "own\n\nmore"
@@ -17,6 +17,12 @@ def test_later_runs_of_lines_go(documents, prose):
         assert r.n_removed == len(texts[k] or "") - len(r.text or "") == sum(s.length for s in r.removed)
 
 
+def test_every_later_copy_goes_however_short(documents):
+    texts = ["Hello\nown words", "hello\nmore\nHello", "more", "end\nown  words\nHELLO\nend"]
+    found = {r.doc_id: r.text for r in line_dedup.without_repeated_lines(documents(texts)).collect()}
+    assert found == {0: texts[0], 1: "\nmore\n", 2: "", 3: "end\n"}
+
+
 def test_paragraphs_ids_and_empty_table(documents, prose):
     a = prose(15, 1) + "\n" + prose(15, 2)
     rows = [(1, a), (2, "own words\n \n" + a), (None, a), (1, a)]
