@@ -10,11 +10,11 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterable
-from functools import lru_cache
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,11 +25,10 @@ UNWANTED = ("adult", "porn", "sex", "xxx", "escort", "casino", "poker", "bet", "
 #: (host, path beginning, verdict).
 RULES = (("com", "/", "allow"), ("example.com", "/en/", "block"), ("www.example.com", "/en/", "allow"),
          ("net", "/es/", "block"), ("net", "/fr/", "block"))
-#: Most frequent words kept by the unigram model; it bounds what tasks receive.
-VOCABULARY = 50_000
 #: Slots of the hashed word counts of the naive Bayes model.
 SLOTS = 1 << 16
 LONGEST_WORD = 24
+_LETTERS = re.compile(r"[^\W\d_]+")
 
 
 def url_parts(url: Column) -> tuple[Column, Column]:
@@ -58,10 +57,13 @@ def word_counts(pages: DataFrame) -> DataFrame:
 
 
 class Segmenter:
-    """Splits a run of letters into the most probable words of a unigram model."""
+    """Splits a run of letters into the most probable words of a unigram model.
 
-    def __init__(self, counts: dict[str, int]):
-        self.total = sum(counts.values()) + len(counts) + 1
+    ``total`` is needed where ``counts`` has only a part of the model's words.
+    """
+
+    def __init__(self, counts: dict[str, int], total: int | None = None):
+        self.total = total or sum(counts.values()) + len(counts) + 1
         self.cost = {w: math.log(self.total / (c + 1)) for w, c in counts.items()}
 
     def unknown(self, length: int) -> float:
@@ -81,23 +83,60 @@ class Segmenter:
         return words[::-1]
 
 
-@lru_cache(maxsize=2)
-def _segmenter(counts: tuple[tuple[str, int], ...]) -> Segmenter:
-    return Segmenter(dict(counts))
+def host_substrings(hosts: DataFrame) -> DataFrame:
+    """(host, word) for all strings of 2 to 24 letters inside every host."""
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            names: list[str] = []
+            words: list[str] = []
+            for host in batch["host"].to_pylist():
+                inside = {part[a:b] for part in _LETTERS.findall(host) for a in range(len(part))
+                          for b in range(a + 2, min(len(part), a + LONGEST_WORD) + 1)}
+                names += [host] * len(inside)
+                words += inside
+                if len(words) >= 50_000:
+                    yield pa.RecordBatch.from_arrays([pa.array(names), pa.array(words)], ["host", "word"])
+                    names, words = [], []
+            if words:
+                yield pa.RecordBatch.from_arrays([pa.array(names), pa.array(words)], ["host", "word"])
+
+    return hosts.select("host").mapInArrow(cut, "host string, word string")
 
 
-def with_url_words(pages: DataFrame, counts: Iterable[tuple[str, int]]) -> DataFrame:
-    """Add ``words``: the segmented words of ``host`` and the words of ``path``, with the part they come from."""
-    counts = tuple(counts)
+def split_hosts(hosts: DataFrame, counts: DataFrame, unwanted: Iterable[str] = UNWANTED) -> DataFrame:
+    """(host, host_words) for distinct hosts, split by a unigram model of all counted words.
+
+    Every host gets the counts of just those words that occur inside it, so no
+    task holds the whole model.
+    """
+    counts = counts.checkpoint()
+    seen, different = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
+    # The listed words count as fairly common, or they could be split into shorter ones.
+    listed = dict.fromkeys(unwanted, seen // 10_000 + 1)
+    total = seen + different + sum(listed.values()) + 1
 
     @F.pandas_udf("array<string>")
-    def words(hosts: pd.Series, paths: pd.Series) -> pd.Series:
-        split = lru_cache(maxsize=100_000)(_segmenter(counts).split)
-        letters = re.compile(r"[^\W\d_]+")
-        return pd.Series([[f"host:{w}" for part in letters.findall(h) for w in split(part)]
-                          + [f"path:{w}" for w in letters.findall(p.lower())] for h, p in zip(hosts, paths)])
+    def split(names: pd.Series, words: pd.Series, numbers: pd.Series) -> pd.Series:
+        found = []
+        for name, ws, ns in zip(names, words, numbers):
+            known = {} if ws is None else dict(zip(ws, ns))
+            model = Segmenter(known | {w: max(n, known.get(w, 0)) for w, n in listed.items()}, total)
+            found.append([w for part in _LETTERS.findall(name) for w in model.split(part)])
+        return pd.Series(found, dtype=object)
 
-    return pages.withColumn("words", words("host", "path"))
+    known = (host_substrings(hosts).join(counts, "word").groupBy("host")
+             .agg(F.collect_list(F.struct("word", "count")).alias("known")))
+    return hosts.join(known, "host", "left").select("host", split("host", "known.word", "known.count").alias("host_words"))
+
+
+def with_url_words(urls: DataFrame, hosts: DataFrame) -> DataFrame:
+    """Add ``words``: the words of the split ``host`` and those of ``path``, with the part they come from."""
+    @F.pandas_udf("array<string>")
+    def words(split: pd.Series, paths: pd.Series) -> pd.Series:
+        return pd.Series([[f"host:{w}" for w in ws] + [f"path:{w}" for w in _LETTERS.findall(p.lower())]
+                          for ws, p in zip(split, paths)], dtype=object)
+
+    return urls.join(hosts, "host").withColumn("words", words("host_words", "path")).drop("host_words")
 
 
 def slot_weights(pages: DataFrame, unwanted: Iterable[str] = UNWANTED) -> np.ndarray:
@@ -124,7 +163,7 @@ def slot_weights(pages: DataFrame, unwanted: Iterable[str] = UNWANTED) -> np.nda
 
 
 def judged_urls(pages: DataFrame, rules: Iterable[tuple[str, str, str]] = RULES,
-                unwanted: Iterable[str] = UNWANTED, vocabulary: int = VOCABULARY) -> DataFrame:
+                unwanted: Iterable[str] = UNWANTED) -> DataFrame:
     """Verdict on every page's URL: page_id, host, path, rule, verdict and score.
 
     The verdict is that of the longest fitting rule, else ``block`` where the
@@ -134,14 +173,10 @@ def judged_urls(pages: DataFrame, rules: Iterable[tuple[str, str, str]] = RULES,
     other than page_id, url and html are not used.
     """
     pages = pages.select("page_id", "url", "html")
-    top = word_counts(pages).orderBy(F.desc("count"), "word").limit(vocabulary).collect()
-    counts = {r["word"]: r["count"] for r in top}
-    # The listed words count as fairly common, or they could be split into shorter ones.
-    least = sum(counts.values()) // 10_000 + 1
-    counts |= {w: max(least, counts.get(w, 0)) for w in unwanted}
     host, path = url_parts(F.col("url"))
     known = pages.select("page_id", host.alias("host"), path.alias("path"))
-    split = with_url_words(known, counts.items())
+    hosts = split_hosts(known.select("host").distinct(), word_counts(pages), unwanted)
+    split = with_url_words(known, hosts.checkpoint())
     weights = slot_weights(split, unwanted)
 
     @F.pandas_udf("double")

@@ -1,3 +1,5 @@
+from itertools import islice, product
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -32,6 +34,15 @@ def test_parts_rules_and_verdicts(spark):
         assert (r.host, r.path, r.rule, r.verdict) == page[1:], page
 
 
+def test_rare_words_stay_whole(spark):
+    # Made-up words, all more frequent than the host's own.
+    common = " ".join(map("".join, islice(product("bcdfghklmnprstvw", repeat=4), 55_000)))
+    html = f"{common} {common} alphabets alpha alpha alpha alpha"
+    rows = [(0, "http://alphabets.org/", html), *((k, f"http://garden{k}.org/", "garden") for k in range(1, 40))]
+    found = url_filter.judged_urls(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    assert found.where("page_id = 0").first().verdict == "allow"
+
+
 def test_segmenter_takes_the_likeliest_words():
     split = url_filter.Segmenter({"cheap": 50, "pills": 20, "online": 80, "on": 300, "line": 100, "che": 1}).split
     assert split("cheappillsonline") == ["cheap", "pills", "online"]
