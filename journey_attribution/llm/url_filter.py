@@ -12,10 +12,8 @@ import math
 import re
 from collections.abc import Iterable, Iterator
 
-import numpy as np
 import pandas as pd
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,9 +23,9 @@ UNWANTED = ("adult", "porn", "sex", "xxx", "escort", "casino", "poker", "bet", "
 #: (host, path beginning, verdict).
 RULES = (("com", "/", "allow"), ("example.com", "/en/", "block"), ("www.example.com", "/en/", "allow"),
          ("net", "/es/", "block"), ("net", "/fr/", "block"))
-#: Slots of the hashed word counts of the naive Bayes model.
-SLOTS = 1 << 16
 LONGEST_WORD = 24
+#: Words that the naive Bayes model allows for at least, seen or not, so that few pages don't make it too sure.
+LEAST_VOCABULARY = 1 << 16
 _LETTERS = re.compile(r"[^\W\d_]+")
 
 
@@ -139,27 +137,36 @@ def with_url_words(urls: DataFrame, hosts: DataFrame) -> DataFrame:
     return urls.join(hosts, "host").withColumn("words", words("host_words", "path")).drop("host_words")
 
 
-def slot_weights(pages: DataFrame, unwanted: Iterable[str] = UNWANTED) -> np.ndarray:
-    """Naive Bayes log-odds of "unwanted" per hashed word, the prior last.
+def url_scores(urls: DataFrame, unwanted: Iterable[str] = UNWANTED) -> DataFrame:
+    """(host, path, score): naive Bayes log-odds of "unwanted" for distinct URLs with words.
 
-    URLs whose host has an unwanted word are the examples of one class, all
-    others those of the other. Every unwanted word itself starts with as many
-    sightings among unwanted URLs as there are words in the list.
+    ``urls`` has host, path, words and count, the URL's number of pages. URLs
+    whose host has an unwanted word are the examples of one class, all others
+    those of the other. Every unwanted word itself starts with as many sightings
+    among unwanted URLs as there are words in the list.
     """
     terms = [f"host:{w}" for w in unwanted]
-    bad = F.arrays_overlap("words", F.array(*map(F.lit, terms)))
-    labelled = pages.where(F.size("words") > 0).select("words", bad.alias("bad"))
-    slot = F.pmod(F.xxhash64("word"), F.lit(SLOTS)).alias("slot")
-    counts = (labelled.select("bad", F.explode("words").alias("word")).groupBy("bad", slot).count()).collect()
-    urls = {r["bad"]: r["count"] for r in labelled.groupBy("bad").count().collect()}
-    seen = np.full((2, SLOTS), 0.01)
-    for r in counts:
-        seen[int(r["bad"]), r["slot"]] += r["count"]
-    for w in terms:
-        slot_of = np.int64(np.uint64(xxhash.xxh64_intdigest(w.encode(), seed=42))) % SLOTS
-        seen[1, slot_of] += len(terms)
-    odds = np.log(seen[1] / seen[1].sum()) - np.log(seen[0] / seen[0].sum())
-    return np.append(odds, math.log((urls.get(True, 0) + 1) / (urls.get(False, 0) + 1)))
+    is_bad = F.arrays_overlap("words", F.array(*map(F.lit, terms)))
+    labelled = (urls.where(F.size("words") > 0)
+                .select("host", "path", "words", F.when(is_bad, F.col("count")).otherwise(0).alias("bad"), "count")
+                .withColumn("good", F.col("count") - F.col("bad")))
+    sums = [F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("bad", "good")]
+    bad, good = labelled.agg(*sums).first()
+    prior = math.log((bad + 1) / (good + 1))
+
+    listed = urls.sparkSession.createDataFrame([(t, len(terms), 0) for t in terms], "word string, bad long, good long")
+    counts = (labelled.select(F.explode("words").alias("word"), "bad", "good").unionByName(listed)
+              .groupBy("word").agg(*sums).checkpoint())
+    bad, good, different = counts.agg(*sums, F.count("*")).first()
+    # A hundredth of a sighting more for every word, so that none is impossible.
+    added = 0.01 * max(different, LEAST_VOCABULARY)
+    share = {c: (F.col(c) + 0.01) / (n + added) for c, n in (("bad", bad), ("good", good))}
+    odds = counts.select("word", (F.log(share["bad"]) - F.log(share["good"])).alias("odds"))
+
+    # Sorted, so that equal URLs get equal sums in every run.
+    return (labelled.select("host", "path", F.explode("words").alias("word")).join(odds, "word")
+            .groupBy("host", "path").agg(F.sort_array(F.collect_list("odds")).alias("odds"))
+            .select("host", "path", F.aggregate("odds", F.lit(prior), lambda total, x: total + x).alias("score")))
 
 
 def judged_urls(pages: DataFrame, rules: Iterable[tuple[str, str, str]] = RULES,
@@ -176,16 +183,10 @@ def judged_urls(pages: DataFrame, rules: Iterable[tuple[str, str, str]] = RULES,
     host, path = url_parts(F.col("url"))
     known = pages.select("page_id", host.alias("host"), path.alias("path"))
     hosts = split_hosts(known.select("host").distinct(), word_counts(pages), unwanted)
-    split = with_url_words(known, hosts.checkpoint())
-    weights = slot_weights(split, unwanted)
-
-    @F.pandas_udf("double")
-    def score(slots: pd.Series) -> pd.Series:
-        return pd.Series([weights[-1] + weights[s].sum() if len(s) else -np.inf for s in slots], dtype="float64")
-
-    slots = F.transform("words", lambda w: F.pmod(F.xxhash64(w), F.lit(SLOTS)))
-    judged = split.select("page_id", "host", "path", matching_rule(F.col("host"), F.col("path"), rules).alias("fit"),
-                          score(slots).alias("score"))
+    urls = with_url_words(known.groupBy("host", "path").count(), hosts).checkpoint()
+    judged = known.join(url_scores(urls, unwanted), ["host", "path"], "left").select(
+        "page_id", "host", "path", matching_rule(F.col("host"), F.col("path"), rules).alias("fit"),
+        F.coalesce("score", F.lit(float("-inf"))).alias("score"))
     model = F.when(F.col("score") > 0, "block").otherwise("allow")
     return judged.select("page_id", "host", "path", F.col("fit.rule").alias("rule"),
                          F.coalesce("fit.verdict", model).alias("verdict"), "score")

@@ -1,8 +1,5 @@
 from itertools import islice, product
 
-import pytest
-from pyspark.sql import functions as F
-
 from journey_attribution.llm import url_filter
 
 #: Made-up pages: url, expected host, path, rule, verdict.
@@ -56,8 +53,9 @@ def test_empty_table_and_missing_text(spark):
     assert url_filter.judged_urls(spark.createDataFrame([(1, None, None), (1, None, None)], schema)).count() == 2
 
 
-@pytest.mark.parametrize("word", ["casino", "é"])
-def test_hash_slots_agree_with_spark(spark, word):
-    import xxhash
-    slot = spark.range(1).select(F.pmod(F.xxhash64(F.lit(word)), F.lit(url_filter.SLOTS))).first()[0]
-    assert slot == xxhash.xxh64_intdigest(word.encode(), seed=42) % url_filter.SLOTS
+def test_words_with_like_hashes_have_weights_of_their_own(spark):
+    # Made-up words; the hash of path:defuna ends in the same 16 bits as that of host:casino.
+    urls = ["http://garden.org/defuna", "http://casino.org/win", *(f"http://garden{k}.org/work" for k in range(40))]
+    rows = [(k, u, "garden work win") for k, u in enumerate(urls)]
+    found = url_filter.judged_urls(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert [r.page_id for r in found if r.verdict == "block"] == [1]
