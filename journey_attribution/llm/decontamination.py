@@ -1,7 +1,6 @@
 """Detection of benchmark items in training documents, edited copies included.
 
-Every benchmark item gives its rarest word n-grams as seeds; rarity follows
-from how often their words occur in the corpus. Where a document holds a seed,
+All word n-grams of a benchmark item are seeds. Where a document holds a seed,
 the words around it are aligned with the item by the Smith-Waterman method, and
 the alignment's score, as a share of what a full copy would score, tells how
 much of the item is there in spite of changed, missing or added words.
@@ -9,9 +8,8 @@ much of the item is there in spite of changed, missing or added words.
 
 from __future__ import annotations
 
-import math
 import re
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import reduce
 
@@ -24,8 +22,6 @@ from journey_attribution.llm.words import ngram_hashes, word_hashes
 
 WORDS = re.compile(r"\w+")
 SEED_WORDS = 3
-#: Share of an item's n-grams, rarest first, that become seeds.
-SEED_SHARE = 0.5
 #: Least score of a reported copy.
 MIN_SCORE = 0.5
 #: A changed word costs as much as half a matching word gains; so does a missing or added one.
@@ -70,28 +66,27 @@ def aligned_span(item: np.ndarray, passage: np.ndarray) -> tuple[float, int, int
 class Seeds:
     """Benchmark items with a lookup of their seeds."""
 
-    def __init__(self, items: list[tuple[int, list[str]]], counts: Counter):
-        total = max(counts.total(), 1)
+    def __init__(self, items: list[tuple[int, list[str]]]):
         self.ids = [i for i, _ in items]
         self.words = [_hashes(words) for _, words in items]
-        places = defaultdict(list)
-        for k, (_, words) in enumerate(items):
-            chance = [math.log((counts[w] + 1) / total) for w in words]
-            expected = [sum(chance[p:p + SEED_WORDS]) for p in range(len(words) - SEED_WORDS + 1)]
-            rarest = sorted(range(len(expected)), key=lambda p: (expected[p], p))
-            hashes = ngram_hashes(self.words[k], SEED_WORDS)
-            for p in rarest[:math.ceil(len(rarest) * SEED_SHARE)]:
-                places[int(hashes[p])].append((k, p))
-        self.places = dict(places)
+        ngrams = [ngram_hashes(words, SEED_WORDS) for words in self.words]
+        seeds = np.concatenate([np.empty(0, np.uint64), *ngrams])
+        order = np.argsort(seeds, kind="stable")
+        self.seeds = seeds[order]
+        self.owners = np.repeat(np.arange(len(items)), [len(n) for n in ngrams])[order]
+        self.places = np.concatenate([np.empty(0, np.int64), *(np.arange(len(n)) for n in ngrams)])[order]
         self.filter = np.zeros(1 << _FILTER_BITS, bool)
-        self.filter[np.fromiter(places, np.uint64, len(places)) & np.uint64(len(self.filter) - 1)] = True
+        self.filter[seeds & np.uint64(len(self.filter) - 1)] = True
 
     def windows(self, hashes: np.ndarray) -> Iterator[tuple[int, int, int]]:
         """(item, from, to): stretches of a document's words in which an item may lie."""
         ngrams = ngram_hashes(hashes, SEED_WORDS)
         hits = defaultdict(list)
-        for at in np.flatnonzero(self.filter[ngrams & np.uint64(len(self.filter) - 1)]).tolist():
-            for k, p in self.places.get(int(ngrams[at]), ()):
+        likely = np.flatnonzero(self.filter[ngrams & np.uint64(len(self.filter) - 1)])
+        first, last = (np.searchsorted(self.seeds, ngrams[likely], side) for side in ("left", "right"))
+        found = first < last
+        for at, a, b in zip(likely[found].tolist(), first[found].tolist(), last[found].tolist()):
+            for k, p in zip(self.owners[a:b].tolist(), self.places[a:b].tolist()):
                 slack = len(self.words[k]) // 2 + 2
                 hits[k].append((max(0, at - p - slack), min(len(hashes), at - p + len(self.words[k]) + slack)))
         for k, spans in hits.items():
@@ -105,22 +100,8 @@ class Seeds:
             yield k, start, stop
 
 
-def _word_counts(docs: DataFrame, wanted: set[str]) -> Counter:
-    """How often the wanted words occur in all documents."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: Counter = Counter()
-        for batch in batches:
-            for text in batch["text"]:
-                seen.update(filter(wanted.__contains__, text_words(text.as_py())))
-        yield pa.RecordBatch.from_arrays([pa.array(seen.keys(), pa.string()), pa.array(seen.values(), pa.int64())],
-                                         ["word", "n"])
-
-    counts = docs.select("text").mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    return Counter({r["word"]: r["n"] for r in counts.collect()})
-
-
 def _found(docs: DataFrame, items: list[tuple[int, list[str]]], min_score: float) -> DataFrame:
-    seeds = docs.sparkSession.sparkContext.broadcast(Seeds(items, _word_counts(docs, {w for _, ws in items for w in ws})))
+    seeds = docs.sparkSession.sparkContext.broadcast(Seeds(items))
     schema = "doc_id long, item_id long, score double, start long, length long"
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -132,7 +113,11 @@ def _found(docs: DataFrame, items: list[tuple[int, list[str]]], min_score: float
                 hashes = _hashes(WORDS.findall(text))
                 best: dict[int, tuple[float, int, int]] = {}
                 for k, start, stop in known.windows(hashes):
-                    score, a, b = aligned_span(known.words[k], hashes[start:stop])
+                    item, passage = known.words[k], hashes[start:stop]
+                    # The score is at most the share of the item's words that the passage has.
+                    if np.isin(item, passage).sum() / len(item) < min_score:
+                        continue
+                    score, a, b = aligned_span(item, passage)
                     if score >= min_score and score > best.get(k, (0,))[0]:
                         best[k] = score, start + a, start + b
                 if best:

@@ -25,6 +25,17 @@ def test_whole_and_edited_items_are_found(spark, documents, prose):
     assert next(r for r in found if r.doc_id == 32).score == 1
 
 
+def test_copies_without_the_rare_words_are_found(spark, documents):
+    # Made-up words; every fourth one of the item is rare, and the copy has others in their place.
+    common = [f"common{k}" for k in range(30)]
+    item, copy = ([f"{kind}{k}" if k % 4 == 3 else common[k - k // 4] for k in range(40)] for kind in ("rare", "new"))
+    rng = random.Random(3)
+    texts = [" ".join(copy), *(" ".join(rng.sample(common, 30)) for _ in range(50))]
+    benchmark = spark.createDataFrame([(7, " ".join(item))], "item_id long, text string")
+    found = decontamination.benchmark_copies(documents(texts), benchmark).collect()
+    assert [(r.doc_id, r.item_id) for r in found] == [(0, 7)]
+
+
 def test_blocks_of_items_and_empty_tables(spark, documents, prose, monkeypatch):
     monkeypatch.setattr(decontamination, "BLOCK_ITEMS", 2)
     items = [(k, prose(20, k)) for k in range(5)]
