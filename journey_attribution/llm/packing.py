@@ -184,9 +184,11 @@ def best_fit(lengths: np.ndarray, capacity: Capacity) -> np.ndarray:
 def packed(cut: DataFrame, capacity: Capacity = Capacity(), groups: int = 1) -> DataFrame:
     """Add sequence_id and offset to pieces: their sequence and their place in it, without gaps from 0.
 
-    Pieces are dealt by their document's hash to ``groups`` groups of about
-    equal size, and every group fills its own sequences. A group's order is
-    fixed by its rows, so a repeated task gives the same sequences.
+    Pieces are dealt by hash to ``groups`` groups of about equal size, and every
+    group fills its own sequences. The hash includes a row number, so that rows
+    with equal or missing ids spread too; pieces are written first, which keeps
+    the numbers. A group's order is fixed by its rows, so a repeated task gives
+    the same sequences.
     """
     def pack(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values(["length", "doc_id", "piece", "ids_crc32"], ascending=[False, True, True, True],
@@ -196,8 +198,9 @@ def packed(cut: DataFrame, capacity: Capacity = Capacity(), groups: int = 1) ->
         rows["offset"] = rows.groupby("sequence_id")["length"].cumsum() - rows["length"]
         return rows.drop(columns="group")
 
-    group = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(groups)).alias("group")
-    return cut.select("*", group).groupBy("group").applyInPandas(
+    row = F.monotonically_increasing_id()
+    group = F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32", row), F.lit(groups)).alias("group")
+    return cut.checkpoint().select("*", group).groupBy("group").applyInPandas(
         pack, "doc_id long, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long")
 
 

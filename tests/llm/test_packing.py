@@ -66,3 +66,12 @@ def test_all_capacities_hold(rule):
 def test_repeated_rows_and_empty_table(documents, tokenizer_json):
     assert packing.packed_documents(documents([(1, "a"), (1, "a"), (None, "b")]), tokenizer_json).count() == 3
     assert packing.packed_documents(documents([]), tokenizer_json).count() == 0
+
+
+def test_rows_without_ids_spread_over_all_groups(spark):
+    rows = [(None, 0, 0, 100, 5)] * 400
+    cut = spark.createDataFrame(rows, "doc_id long, piece int, start long, length long, ids_crc32 long")
+    found = packing.packed(cut, groups=4).collect()
+    assert len(found) == 400
+    sizes = np.bincount([r.sequence_id >> 32 for r in found], minlength=4)
+    assert sizes.min() > 50
