@@ -6,15 +6,17 @@ production settings to the whole table.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from journey_attribution.llm import (
-    decontamination, line_dedup, ngram_join, packing, quality_model, quality_rules, repeated_spans, token_counts,
-    toxicity, url_filter)
-from journey_attribution.session import send_package
+    byte_pairs, decontamination, line_dedup, ngram_join, packing, quality_model, quality_rules, repeated_spans,
+    token_alignment, token_counts, toxicity, url_filter, vector_codes)
+from journey_attribution.session import send_package, shared_dir
+from journey_attribution.sources.store import TableStore
 
 
 def corpus_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -23,12 +25,16 @@ def corpus_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base_dir}/{name}.parquet")
 
 
-def tokenizer_json(file: str) -> str:
-    """Content of a tokenizer file in the folder that TOKENIZER_DIR names."""
-    with open(os.path.join(os.environ["TOKENIZER_DIR"], file), encoding="utf-8") as f:
+def tokenizer_file(file: str) -> bytes:
+    """Content of a file in the folder that TOKENIZER_DIR names."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], file), "rb") as f:
         return f.read()
 
 
+def tokenizer_json(file: str) -> str:
+    return tokenizer_file(file).decode()
+
+
 def unwanted_urls(spark: SparkSession, base_dir: str) -> DataFrame:
     """Allow or block every page by its URL."""
     return url_filter.judged_urls(corpus_table(spark, base_dir, "pages"))
@@ -91,3 +97,45 @@ def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
     removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, span: n + span["length"])
     return found.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
                         F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def token_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Token ids of every document and the text that they decode to, as digests."""
+    ranks = tokenizer_file("byte_bpe_50k.tiktoken")
+    docs = corpus_table(spark, base_dir, "documents").select("doc_id", byte_pairs.encoded(F.col("text"), ranks).alias("ids"))
+    return docs.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2(byte_pairs.decoded(F.col("ids"), ranks), 256).alias("decoded_sha256"))
+
+
+def token_translations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How two tokenizers' tokens line up in every document, and how common its pairs of linked tokens are."""
+    found = token_alignment.aligned(corpus_table(spark, base_dir, "documents"), tokenizer_json("byte_bpe_50k.json"),
+                                    tokenizer_file("piece_bpe_32k.model"))
+
+    def ids(side: Column) -> Column:
+        return F.array_join(side.cast("array<string>"), ",")
+
+    text = F.array_join(F.transform("groups", lambda g: F.concat(ids(g["a"]), F.lit("|"), ids(g["b"]))), ";")
+    counts = {f"n_{side}": F.size(F.flatten(F.col("groups")[side])) for side in "ab"}
+    counts |= {"n_groups": F.size("groups"), "n_links": F.size("link_a")}
+    digests = found.select("doc_id", *(n.cast("long").alias(name) for name, n in counts.items()),
+                           F.when(F.size("groups") > 0, F.sha2(text, 256)).otherwise("").alias("groups_sha256"),
+                           "link_a", "link_b", "block")
+    store = TableStore(spark, f"{shared_dir(spark)}/journey_attribution/corpus")
+    linked = token_alignment.with_pair_counts(spark.read.parquet(store.write("token_links", digests)))
+    return linked.select("doc_id", *counts, "n_best", "count_sum", "groups_sha256")
+
+
+def compressed_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Four-byte codes of all vectors, with what each vector and each label loses by them."""
+    vectors = corpus_table(spark, base_dir, "embeddings")
+    shared_dir(spark)
+    books = vector_codes.fit_codebooks(vectors)
+    coded = vector_codes.with_codes(vectors, books).checkpoint()
+    lost = coded.groupBy(F.col("label").alias("of_label")).agg(F.sum("error").alias("label_error"))
+    digits = F.array_join(F.transform("code", lambda c: F.lpad(F.lower(F.hex(c)), 2, "0")), "")
+    digest = hashlib.sha256(",".join(map(str, books.integers())).encode()).hexdigest()
+    return (coded.join(lost, F.col("label").eqNullSafe(F.col("of_label")))
+            .select("vec_id", digits.alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256")))
