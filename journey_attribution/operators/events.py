@@ -112,8 +112,8 @@ def positive_total(events: DataFrame) -> Column:
 
 def conversions_by_customer_id(events: DataFrame, cfg: AttributionConfig, user_mapping: DataFrame | None = None,
                                predicate: Column | str | None = None,
-                               value: Column | str | None = None) -> DataFrame:
-    """Conversions inside the window, with customer and revenue.
+                               value: Column | str | None = None, more: tuple[str, ...] = ()) -> DataFrame:
+    """Conversions inside the window, with customer and revenue, and ``more`` columns if wanted.
 
     ``predicate`` replaces the default test (``tr_total > 0``) and ``value``
     the default revenue (``tr_total``); both accept a Column or SQL text.
@@ -122,13 +122,13 @@ def conversions_by_customer_id(events: DataFrame, cfg: AttributionConfig, user_m
     cond = positive_total(events) if predicate is None else (F.expr(predicate) if isinstance(predicate, str) else predicate)
     val = F.col("tr_total") if value is None else (F.expr(value) if isinstance(value, str) else value)
     conv = (conversion_window(events, cfg).where(cond)
-            .select("user_id", "domain_userid", "derived_tstamp", val.cast("double").alias("revenue")))
+            .select("user_id", "domain_userid", "derived_tstamp", val.cast("double").alias("revenue"), *more))
     if user_mapping is None:
         cust = customer_id()
     else:
         conv = stitch_identity(conv, user_mapping)
         cust = F.col("customerId")
-    return conv.select(cust.alias("customerId"), F.col("derived_tstamp").alias("conversionTimestamp"), "revenue")
+    return conv.select(cust.alias("customerId"), F.col("derived_tstamp").alias("conversionTimestamp"), "revenue", *more)
 
 
 def first_cart_value() -> Column:

@@ -11,15 +11,13 @@ import hashlib
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from journey_attribution.functions.timeparts import utc_date, within_dates
 from journey_attribution.plans.jobs import SHOP
 from journey_attribution.session import shared_dir
 from journey_attribution.sources import tables as src
-from journey_attribution.sources.store import TableStore, new_run_id
+from journey_attribution.sources.store import TableStore
 from journey_attribution.streaming import feeds
-from journey_attribution.streaming.state import AttributionState
+from journey_attribution.streaming.state import AttributionState, arrivals
 from journey_attribution.streaming.stitching import StitchedHistory
 
 BUCKETS = 16
@@ -88,43 +86,33 @@ def streaming_paths_to_conversion(spark: SparkSession, base_dir: str) -> DataFra
     return state.conversion_paths()
 
 
-def arrival_dates(events: DataFrame) -> list:
-    """UTC dates on which events arrived: one entry per calendar day."""
-    return sorted(r[0] for r in events.select(utc_date("collector_tstamp").alias("d")).distinct().collect())
+def unmerged_spans(came: dict[date, int], taken: dict[date, int]) -> list[tuple[date, date]]:
+    """First and last date of the spans to merge: neighbouring arrival dates with more rows than were taken.
 
-
-def run_arrival_dates(state: AttributionState, events: DataFrame, first: date, last: date | None = None,
-                      run_id: str | None = None) -> None:
-    """Merge the events that arrived from ``first`` to ``last`` (default: on ``first``) into the stored tables.
-
-    Rows whose event time lies outside the scanned range can change no
-    table, so they are filtered out before the run. Both filters reach the scan.
+    A job that runs daily has one or two dates to merge; a backlog is merged in
+    spans of BACKLOG_DAYS, since a run's fixed cost outweighs its rows.
     """
-    cfg = state.cfg
-    oldest = cfg.window_start - timedelta(days=cfg.lookback_days + 1)
-    chunk = events.where(within_dates("collector_tstamp", first, last or first)
-                         & within_dates("derived_tstamp", oldest, cfg.window_end))
-    state.apply(chunk, first.isoformat(), run_id or new_run_id())
-
-
-def merge_new_arrivals(state: AttributionState, events: DataFrame) -> None:
-    """Merge every arrival date that no finished run has covered.
-
-    A job that runs daily has one date to merge; a backlog is merged in spans of
-    BACKLOG_DAYS, since a run's fixed cost outweighs its rows. A run is marked as
-    finished after all its tables are written. One that stopped before is begun
-    again under its old name, and so reads the state from before its first attempt.
+    spans: list[tuple[date, date]] = []
+    open_span = False
+    for day in sorted(came):
+        if came[day] <= taken.get(day, 0):
+            open_span = False
+        elif open_span and day < spans[-1][0] + timedelta(days=BACKLOG_DAYS):
+            spans[-1] = spans[-1][0], day
+        else:
+            spans.append((day, day))
+            open_span = True
+    return spans
+
+
+def merge_new_arrivals(state: AttributionState | StitchedHistory, events: DataFrame) -> None:
+    """Merge every arrival date with rows that no finished run has taken.
+
+    Dates that come after later ones, and rows that arrive after their date was
+    merged, as when a job runs at noon, are therefore merged by the next run.
     """
-    store = state.store
-    runs = f"{store.root}/finished_runs"
-    finished = store.committed_versions(runs)
-    pending = [d for d in arrival_dates(events) if not finished or d.isoformat() > finished[-1].split("_")[-1]]
-    while pending:
-        first = pending[0]
-        span = [d for d in pending if d < first + timedelta(days=BACKLOG_DAYS)]
-        run_arrival_dates(state, events, first, span[-1], run_id=first.isoformat())
-        store.commit(runs, f"{first.isoformat()}_{span[-1].isoformat()}")
-        pending = pending[len(span):]
+    for first, last in unmerged_spans(arrivals(events), state.manifest.taken()):
+        state.merge(events, first, last)
 
 
 def incremental_sessions_merge(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -145,11 +133,5 @@ def stitched_history_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     """Path summary in which anonymous history counts for the login its cookie got later."""
     root = job_folder(spark, "stitched_history_refresh", base_dir)
     history = StitchedHistory(TableStore(spark, f"{root}/tables"), SHOP, BUCKETS)
-    events = src.read_web_events(spark, base_dir)
-    merged = history.merged_dates()
-    pending = [d for d in arrival_dates(events) if not any(first <= d <= last for first, last in merged)]
-    while pending:
-        span = [d for d in pending if d < pending[0] + timedelta(days=BACKLOG_DAYS)]
-        history.merge(events, span[0], span[-1])
-        pending = pending[len(span):]
+    merge_new_arrivals(history, src.read_web_events(spark, base_dir))
     return history.store_summary()

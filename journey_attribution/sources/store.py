@@ -14,8 +14,10 @@ Old versions are kept; removing them is left to the store's owner.
 
 from __future__ import annotations
 
+import json
 import time
 import uuid
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -87,12 +89,20 @@ class TableStore:
         self.commit(self._table_dir(name), version)
         return path
 
-    def commit(self, folder: str, version: str) -> None:
+    def commit(self, folder: str, version: str, content: str = "") -> None:
         """Declare ``version`` committed in ``folder`` with a new marker file."""
         out = self._fs.create(self._Path(f"{folder}/{MARKER_PREFIX}{version}"), False)
-        out.write(bytearray(version.encode()))
+        out.write(bytearray((content or version).encode()))
         out.close()
 
+    def marker(self, folder: str, version: str) -> str:
+        """Content of the marker of a committed version."""
+        file = self._fs.open(self._Path(f"{folder}/{MARKER_PREFIX}{version}"))
+        try:
+            return bytes(file.readAllBytes()).decode()
+        finally:
+            file.close()
+
     def exists(self, name: str, before: str | None = None) -> bool:
         return self.current_path(name, before) is not None
 
@@ -137,6 +147,34 @@ def read_dated(store: TableStore, table: str, report_date=None) -> DataFrame:
     return store.spark.read.parquet(*paths)
 
 
+class Manifest:
+    """The finished runs of a group of tables, and how many rows they took from every arrival date.
+
+    A run that keeps several tables writes them all and then adds one file here.
+    Readers use the versions of finished runs only. They see all tables as one run
+    left them, and nothing of a run that stopped. Ids of later runs must sort after
+    those of earlier ones.
+    """
+
+    def __init__(self, store: TableStore):
+        self.store, self.folder = store, f"{store.root}/finished_runs"
+
+    def runs(self, before: str | None = None) -> set[str]:
+        return {run for run in self.store.committed_versions(self.folder) if before is None or run < before}
+
+    def taken(self) -> dict[date, int]:
+        """Rows taken from every arrival date so far."""
+        runs = self.store.committed_versions(self.folder)
+        rows = json.loads(self.store.marker(self.folder, runs[-1])) if runs else {}
+        return {date.fromisoformat(day): n for day, n in rows.items()}
+
+    def finish(self, run_id: str, taken: dict[date, int] | None = None) -> None:
+        """Make the tables of a run current. Finishing a run again changes nothing."""
+        if run_id not in self.runs():
+            rows = {day.isoformat(): n for day, n in sorted({**self.taken(), **(taken or {})}.items())}
+            self.store.commit(self.folder, run_id, json.dumps(rows))
+
+
 class BucketedTable:
     """A table split into hash buckets, each replaced on its own.
 

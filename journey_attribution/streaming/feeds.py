@@ -89,7 +89,8 @@ def start_touch_upkeep(events: DataFrame, state: AttributionState, checkpoint: s
     """
     def apply(batch: DataFrame, batch_id: int) -> None:
         run_id = batch_run_id(batch_id)
-        state.apply(batch, str(batch_id), run_id)
+        state.apply(batch, run_id, F.lit(str(batch_id)), [str(batch_id)])
+        state.manifest.finish(run_id)
         if counts is not None:
             update_channel_counts(counts, state, run_id)
 

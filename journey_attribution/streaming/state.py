@@ -10,25 +10,30 @@ micro-batch or one arrival date) to stored tables:
   or conversions changed are rebuilt from the stored tables and upserted;
   other customers' rows stay as they are.
 
-Each chunk carries a tag (its batch id or arrival date).  Rows a chunk
-stored earlier are removed before the chunk is applied again, and every
-bucketed table reads its state from before the chunk's version, so
-rerunning a chunk changes nothing.  All steps are joins and aggregations
-over the affected buckets only; the driver sees nothing but bucket ids.
+Each row carries a tag (its batch id or arrival date).  Rows stored under a
+tag are removed before rows with that tag are applied again, so rerunning a
+batch or date changes nothing, and a date of which more rows have come can be
+merged anew.  A run's tables become current together, once all are written; a
+stopped run leaves nothing that a later one would read.  All steps are joins
+and aggregations over the affected buckets only; the driver sees bucket ids
+and one row count per arrival date.
 """
 
 from __future__ import annotations
 
+from datetime import date, timedelta
+
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from journey_attribution.config import AttributionConfig
 from journey_attribution.functions.identity import customer_id
+from journey_attribution.functions.timeparts import utc_date, within_dates
 from journey_attribution.operators import events as ev
 from journey_attribution.operators import paths
-from journey_attribution.sources.store import BucketedTable, TableStore
+from journey_attribution.sources.store import BucketedTable, Manifest, TableStore, new_run_id
 
 VIEW_SCHEMA = T.StructType([
     T.StructField("user_id", T.StringType()),
@@ -66,6 +71,11 @@ def _buckets(df: DataFrame, col: str = "__b") -> list[int]:
     return sorted(r[0] for r in df.select(col).distinct().collect())
 
 
+def arrivals(events: DataFrame) -> dict[date, int]:
+    """Number of events that arrived on each UTC date."""
+    return {r["day"]: r["count"] for r in events.groupBy(utc_date("collector_tstamp").alias("day")).count().collect()}
+
+
 def null_safe_semi(df: DataFrame, keys: DataFrame, col: str = "customerId") -> DataFrame:
     k = keys.select(F.col(col).alias("__k")).distinct()
     return df.join(k, df[col].eqNullSafe(k["__k"]), "left_semi")
@@ -84,24 +94,25 @@ def path_rows(conversions: DataFrame, sessions: DataFrame, cfg: AttributionConfi
 class AttributionState:
     def __init__(self, store: TableStore, cfg: AttributionConfig, buckets: int = 64, with_paths: bool = True):
         self.store, self.cfg, self.with_paths = store, cfg, with_paths
+        self.manifest = Manifest(store)
         self.touches = BucketedTable(store, "touches", VIEW_SCHEMA, buckets)
         self.conversions = BucketedTable(store, "conversions", CONVERSION_SCHEMA, buckets)
         self.paths = BucketedTable(store, "paths", PATH_SCHEMA, buckets)
 
     # -- reading -------------------------------------------------------------
 
-    def sessions(self, before: str | None = None) -> DataFrame:
+    def sessions(self) -> DataFrame:
         """The touches table in the shape of sessions_by_customer_id."""
-        return ev.label_touches(self.touches.read(before=before), customer_id())
+        return ev.label_touches(self.touches.read(runs=self.manifest.runs()), customer_id())
 
     def conversion_paths(self) -> DataFrame:
         """The stored paths_to_conversion table."""
-        return (self.paths.read().where(F.col("kind") == CONVERSION)
+        return (self.paths.read(runs=self.manifest.runs()).where(F.col("kind") == CONVERSION)
                 .select("customerId", "conversionTimestamp", "revenue", "path", "transformedPath"))
 
     def non_conversion_paths(self) -> DataFrame:
         """The stored paths_to_non_conversion table."""
-        return (self.paths.read().where(F.col("kind") == NON_CONVERSION)
+        return (self.paths.read(runs=self.manifest.runs()).where(F.col("kind") == NON_CONVERSION)
                 .select("customerId", "path", "transformedPath"))
 
     def summary(self) -> DataFrame:
@@ -109,22 +120,42 @@ class AttributionState:
 
     # -- applying a chunk ----------------------------------------------------
 
-    def apply(self, chunk: DataFrame, tag: str, run_id: str) -> None:
-        """Apply newly arrived raw events ``chunk``, tagged ``tag``, as version ``run_id``.
+    def merge(self, events: DataFrame, first: date, last: date | None = None) -> None:
+        """Merge the events that arrived from ``first`` to ``last`` (default: on ``first``).
 
-        Intermediate frames of the run are persisted while it lasts; each is
-        rebuilt from stored files if an executor is lost.
+        Dates may come in any order, and again. Rows whose event time lies
+        outside the scanned range can change no table, so they are filtered out
+        before the run. Both filters reach the scan.
+        """
+        last = last or first
+        arrived = events.where(within_dates("collector_tstamp", first, last))
+        oldest = self.cfg.window_start - timedelta(days=self.cfg.lookback_days + 1)
+        days = [(first + timedelta(days=k)).isoformat() for k in range((last - first).days + 1)]
+        run_id = new_run_id()
+        self.apply(arrived.where(within_dates("derived_tstamp", oldest, self.cfg.window_end)), run_id,
+                   utc_date("collector_tstamp").cast("string"), days)
+        self.manifest.finish(run_id, arrivals(arrived))
+
+    def apply(self, chunk: DataFrame, run_id: str, tag: Column, tags: list[str]) -> None:
+        """Apply newly arrived raw events as run ``run_id``, in place of those stored under ``tags``.
+
+        ``tag`` gives the tag of each event. The run becomes current when its
+        manifest is written. Intermediate frames of the run are persisted while
+        it lasts; each is rebuilt from stored files if an executor is lost.
         """
         self._held: list[DataFrame] = []
+        self._done = self.manifest.runs(before=run_id)
+        self._now = self._done | {run_id}
+        chunk = chunk.withColumn("chunk", tag)
         try:
-            views = ev.candidate_views(chunk, self.cfg).withColumn("chunk", F.lit(tag))
+            views = ev.candidate_views(chunk, self.cfg, "chunk")
             views = self._hold(views.withColumn("__b", self.touches.bucket_of(*[F.col(c) for c in SESSION_KEY])))
             sides = [views.select(F.lit("touches").alias("side"), "__b")]
             if self.with_paths:
-                conv = ev.conversions_by_customer_id(chunk, self.cfg).withColumn("chunk", F.lit(tag))
+                conv = ev.conversions_by_customer_id(chunk, self.cfg, more=("chunk",))
                 conv = self._hold(conv.withColumn("__b", self.conversions.bucket_of(F.col("customerId"))))
-                # Rows an earlier attempt of this chunk stored, to be replaced.
-                prior = self.conversions.read(before=run_id).where(F.col("chunk") == tag)
+                # Rows stored under the same tags, to be replaced.
+                prior = self.conversions.read(runs=self._done).where(F.col("chunk").isin(tags))
                 prior = prior.withColumn("__b", self.conversions.bucket_of(F.col("customerId")))
                 sides += [conv.select(F.lit("conversions").alias("side"), "__b"),
                           prior.select(F.lit("conversions").alias("side"), "__b")]
@@ -135,9 +166,9 @@ class AttributionState:
             found = touched.distinct().collect()
             touch_buckets = sorted(r["__b"] for r in found if r["side"] == "touches")
             conv_buckets = sorted(r["__b"] for r in found if r["side"] == "conversions")
-            changed = self._merge_touches(views, tag, run_id, touch_buckets)
+            changed = self._merge_touches(views, tags, run_id, touch_buckets)
             if self.with_paths:
-                changed = changed.unionByName(self._append_conversions(conv, prior, tag, run_id, conv_buckets))
+                changed = changed.unionByName(self._append_conversions(conv, prior, tags, run_id, conv_buckets))
                 self._refresh_paths(changed, run_id)
         finally:
             for df in self._held:
@@ -148,12 +179,12 @@ class AttributionState:
         self._held.append(df)
         return df
 
-    def _merge_touches(self, views: DataFrame, tag: str, run_id: str, affected: list[int]) -> DataFrame:
+    def _merge_touches(self, views: DataFrame, tags: list[str], run_id: str, affected: list[int]) -> DataFrame:
         if not affected:
             empty = self.store.spark.createDataFrame([], VIEW_SCHEMA)
             self.last_touch_change = (empty, empty)
             return self.store.spark.createDataFrame([], "customerId string")
-        base = (self.touches.read(affected, before=run_id).where(F.col("chunk") != tag)
+        base = (self.touches.read(affected, runs=self._done).where(~F.col("chunk").isin(tags))
                 .withColumn("__b", self.touches.bucket_of(*[F.col(c) for c in SESSION_KEY])))
         w = Window.partitionBy(*SESSION_KEY).orderBy("derived_tstamp")
         merged = (base.unionByName(views).withColumn("__r", F.rank().over(w))
@@ -169,10 +200,10 @@ class AttributionState:
         return (before_rows.select(customer_id().alias("customerId"))
                 .unionByName(after_rows.select(customer_id().alias("customerId"))))
 
-    def _append_conversions(self, conv: DataFrame, prior: DataFrame, tag: str, run_id: str,
+    def _append_conversions(self, conv: DataFrame, prior: DataFrame, tags: list[str], run_id: str,
                             affected: list[int]) -> DataFrame:
         if affected:
-            base = (self.conversions.read(affected, before=run_id).where(F.col("chunk") != tag)
+            base = (self.conversions.read(affected, runs=self._done).where(~F.col("chunk").isin(tags))
                     .withColumn("__b", self.conversions.bucket_of(F.col("customerId"))))
             self.conversions.write(run_id, base.unionByName(conv), "__b", affected)
         return conv.select("customerId").unionByName(prior.select("customerId"))
@@ -182,10 +213,10 @@ class AttributionState:
         affected = _buckets(changed)
         if not affected:
             return
-        sessions = self._hold(null_safe_semi(ev.label_touches(self.touches.read(), customer_id()), changed))
-        conversions = self._hold(null_safe_semi(self.conversions.read().drop("chunk"), changed))
+        sessions = self._hold(null_safe_semi(ev.label_touches(self.touches.read(runs=self._now), customer_id()), changed))
+        conversions = self._hold(null_safe_semi(self.conversions.read(runs=self._now).drop("chunk"), changed))
         fresh = path_rows(conversions, sessions, self.cfg)
-        base = self.paths.read(affected, before=run_id)
+        base = self.paths.read(affected, runs=self._done)
         kept = base.join(changed.select(F.col("customerId").alias("__k")),
                          base["customerId"].eqNullSafe(F.col("__k")), "left_anti")
         rows = kept.unionByName(fresh).withColumn("__b", self.paths.bucket_of(F.col("customerId")))

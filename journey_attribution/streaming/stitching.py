@@ -24,8 +24,8 @@ from journey_attribution.functions.timeparts import utc_date, within_dates
 from journey_attribution.operators import events as ev
 from journey_attribution.operators import paths
 from journey_attribution.session import shared_dir
-from journey_attribution.sources.store import BucketedTable, TableStore, new_run_id
-from journey_attribution.streaming.state import CONVERSION, NON_CONVERSION, PATH_SCHEMA, null_safe_semi, path_rows
+from journey_attribution.sources.store import BucketedTable, Manifest, TableStore, new_run_id
+from journey_attribution.streaming.state import CONVERSION, NON_CONVERSION, PATH_SCHEMA, arrivals, null_safe_semi, path_rows
 
 LOGIN_SCHEMA = "domain_userid string, latest struct<derived_tstamp: timestamp, user_id: string>"
 TOUCH_SCHEMA = ("user_id string, domain_userid string, domain_sessionid string, derived_tstamp timestamp, refr_urlpath string, "
@@ -71,14 +71,7 @@ class StitchedHistory:
         self.touches = BucketedTable(store, "touches", TOUCH_SCHEMA, buckets)
         self.conversions = BucketedTable(store, "conversions", CONVERSION_SCHEMA, buckets)
         self.paths = BucketedTable(store, "paths", PATH_SCHEMA, buckets)
-        self._finished = f"{store.root}/finished_runs"
-
-    def _runs(self) -> list[list[str]]:
-        """Run id, first and last arrival date of every finished run."""
-        return [name.split("_") for name in self.store.committed_versions(self._finished)]
-
-    def merged_dates(self) -> list[tuple[date, date]]:
-        return [(date.fromisoformat(first), date.fromisoformat(last)) for _, first, last in self._runs()]
+        self.manifest = Manifest(store)
 
     def merge(self, events: DataFrame, first: date, last: date | None = None) -> None:
         """Merge the events that arrived from ``first`` to ``last`` (default: on ``first``).
@@ -88,7 +81,7 @@ class StitchedHistory:
         """
         shared_dir(self.store.spark)
         last = last or first
-        run_id, done = new_run_id(), {run for run, _, _ in self._runs()}
+        run_id, done = new_run_id(), self.manifest.runs()
         now = done | {run_id}
         bucket = self.touches.bucket_of(F.col("domain_userid"))
         arrived = events.where(within_dates("collector_tstamp", first, last))
@@ -115,7 +108,7 @@ class StitchedHistory:
             table.write(run_id, with_customer(merged, known).withColumn("__b", bucket), "__b", buckets)
             pairs.append((before, table.read(buckets, runs=now)))
         self._refresh_paths(changed_customers(pairs).checkpoint(), run_id, done)
-        self.store.commit(self._finished, f"{run_id}_{first.isoformat()}_{last.isoformat()}")
+        self.manifest.finish(run_id, arrivals(arrived))
 
     @staticmethod
     def _buckets(ids: DataFrame) -> list[int]:
@@ -142,6 +135,6 @@ class StitchedHistory:
 
     def store_summary(self) -> DataFrame:
         """Summarise the stored paths into table ``path_summary`` and return it."""
-        stored = self.paths.read(runs={run for run, _, _ in self._runs()})
+        stored = self.paths.read(runs=self.manifest.runs())
         summary = paths.path_summary(stored.where(F.col("kind") == CONVERSION), stored.where(F.col("kind") == NON_CONVERSION))
         return self.store.spark.read.parquet(self.store.write("path_summary", summary))

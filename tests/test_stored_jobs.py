@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 import compare
 from journey_attribution.plans import continuous, jobs
+from journey_attribution.plans.pipeline import build_tables
 from journey_attribution.sources.store import TableStore, read_dated, write_dated
 
 
@@ -169,19 +170,46 @@ def test_incremental_merge_equals_batch(spark, small):
 
 def test_incremental_rerun_and_any_order(spark, small, tmp_path):
     from journey_attribution.sources import tables as src
-    from journey_attribution.streaming.state import AttributionState
+    from journey_attribution.streaming.state import AttributionState, arrivals
     state = AttributionState(TableStore(spark, str(tmp_path)), jobs.SHOP, 4, with_paths=True)
     ev = src.read_web_events(spark, small)
-    days = continuous.arrival_dates(ev)
+    days = sorted(arrivals(ev))
     order = days[::2] + days[1::2][::-1]
     for d in order:
-        continuous.run_arrival_dates(state, ev, d)
-    continuous.run_arrival_dates(state, ev, days[len(days) // 2])
+        state.merge(ev, d)
+    state.merge(ev, days[len(days) // 2])
     assert rows(state.sessions()) == rows(jobs.sessions_by_customer_id(spark, small))
     assert rows(state.conversion_paths()) == rows(jobs.paths_to_conversion(spark, small))
     assert rows(state.summary()) == rows(jobs.path_summary(spark, small))
 
 
+def test_daily_jobs_take_late_dates_and_late_rows(spark, small, tmp_path):
+    """The feed grows between runs: by a date that comes after later ones, and by more rows of the last date."""
+    events = spark.read.parquet(os.path.join(small, "web_events.parquet"))
+    day = F.date_format("collector_tstamp", "yyyy-MM-dd")
+    # The busiest date of July is the last one that has come.
+    last = events.where("month(collector_tstamp) = 7").groupBy(day).count().orderBy(F.desc("count")).first()[0]
+    seen = events.where(day <= last)
+    earlier = seen.where(day < last).agg(F.max(day)).first()[0]
+    missing = (day == earlier) | ((day == last) & (F.pmod(F.xxhash64("event_id"), F.lit(2)) == 0))
+    assert seen.where(missing & (day == last)).count() and seen.where(missing & (day < last)).count()
+    daily = (continuous.incremental_sessions_merge, continuous.incremental_path_summary_refresh, continuous.stitched_history_refresh)
+    for part in (~missing, missing):
+        seen.where(part).write.mode("append").parquet(f"{tmp_path}/web_events.parquet")
+        found = [rows(job(spark, str(tmp_path))) for job in daily]
+    whole = jobs.shop_tables(spark, str(tmp_path))
+    assert found[0] == rows(whole.sessions)
+    assert found[1] == rows(whole.path_summary())
+    mapping = jobs.build_user_mapping(spark, str(tmp_path))
+    assert found[2] == rows(build_tables(seen, jobs.SHOP, mapping).path_summary())
+
+
+def test_spans_of_unmerged_dates():
+    d = [datetime(2017, 7, k).date() for k in range(1, 7)]
+    spans = continuous.unmerged_spans({x: 5 for x in d}, {d[1]: 5, d[2]: 4, d[5]: 9})
+    assert spans == [(d[0], d[0]), (d[2], d[4])]
+
+
 def test_model_comparison_conserves(spark, small):
     out = jobs.attribution_model_comparison(spark, small)
     totals = {r["model"]: r["c"] for r in out.groupBy("model").agg(F.sum("conversions").alias("c")).collect()}
