@@ -2,15 +2,18 @@
 
 Two tokens can stand side by side in an encoding just if merging their joined
 bytes gives the two again, and a sequence whose neighbours all can is the
-encoding. A non-deterministic transducer could therefore read a text once,
-guess where tokens end, and drop guesses that don't fit. ``Encoder`` follows all
-live guesses at once; each set of them is a state, made when a text first leads
-to it. A token leaves as soon as all guesses agree on it, which they do within
-the length of the longest token or two, so the work grows with the text alone,
-however long a word is.
-
-``StreamDecoder`` goes the other way: its states are the bytes of a character
-that has begun and not ended, so tokens can be decoded as they arrive.
+encoding. A transducer can therefore read a text once: it guesses at every byte
+that a token begins there and keeps the guesses that may still end as one. The
+set of live guesses is the state of the determinised transducer. It is named by
+the longest of them, since that one's bytes tell which others live, so there are no
+more states than beginnings of tokens; each is made when a text first leads to it.
+Of the tokens that may end at a byte, exactly one fits the token before it.
+Once all live guesses have the same tokens before them, these are emitted, which
+happens within the length of a few tokens. The work thus grows with the text
+alone, however long a word is.
+
+Decoding is the other way round: the bytes of the tokens drive an incremental
+UTF-8 decoder, which holds back a character until its last byte has come.
 """
 
 from __future__ import annotations
@@ -27,10 +30,12 @@ import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-#: States after which an encoder starts afresh, about 1 KB each.
-MOST_STATES = 200_000
-#: Different words whose ids a task remembers before it starts afresh.
-REMEMBERED = 100_000
+#: Pairs of neighbours that an encoder remembers before it starts afresh, about 100 bytes each.
+MOST_NEIGHBOURS = 500_000
+#: Bytes after which the tokens that are certain are emitted.
+LOOKAHEAD = 512
+#: Different words after which a task forgets those that it hasn't met since as many words before.
+REMEMBERED = 200_000
 #: Contractions, words, numbers, other signs, and blanks: the pattern that GPT-2's vocabulary goes with.
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _NEVER = 1 << 62
@@ -38,6 +43,35 @@ _UNEVEN = re.compile(r"\s \S|  |\A | \Z")
 _CUT = re.compile(r"(?<=\S)(?= [\s\S])")
 
 
+class Neighbours(dict[bytes, bool]):
+    """Whether a token may follow another one, found out when first asked."""
+
+    def __init__(self, encoder: Encoder, token: bytes):
+        super().__init__()
+        self.encoder, self.token = encoder, token
+
+    def __missing__(self, left: bytes) -> bool:
+        self.encoder.make_room()
+        fits = self[left] = not left or self.encoder.adjacent(left, self.token)
+        return fits
+
+
+class State(dict[int, tuple["State", list[tuple[int, bytes, Neighbours]]]]):
+    """Places where tokens may have begun, named by the bytes since the first of them.
+
+    Holds, for every byte seen in this state, the next state and the tokens that
+    may end with the byte, longest first, with their lengths.
+    """
+
+    def __init__(self, encoder: Encoder, name: bytes):
+        super().__init__()
+        self.encoder, self.name = encoder, name
+
+    def __missing__(self, byte: int) -> tuple[State, list[tuple[int, bytes, Neighbours]]]:
+        move = self[byte] = self.encoder.move(self.name + bytes((byte,)))
+        return move
+
+
 class Encoder:
     """Token ids of byte strings by the ranks of a byte-pair vocabulary.
 
@@ -47,24 +81,27 @@ class Encoder:
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
-        #: Beginnings of longer tokens: a guess stays live while its bytes are one.
-        self.beginnings = {token[:k] for token in ranks for k in range(1, len(token))}
+        self.beginnings = {token[:k] for token in ranks for k in range(1, len(token))} | {b""}
+        self.states = {b"": State(self, b"")}
+        self.neighbours: dict[bytes, Neighbours] = {}
         self.edges: dict[tuple[bytes, int], list[tuple[bytes, int]]] = {}
-        self.made: dict[bytes, bool] = {}
-        self._clear()
-
-    def _clear(self) -> None:
-        self.moves: dict[int, tuple[int, list[int]]] = {}
-        self.numbers: dict[tuple, int] = {}
-        self.states: list[tuple] = []
-        self.neighbours: dict[tuple[bytes, bytes], bool] = {}
-        self._number((b"", b"", ((0, ()),)))
-
-    def _number(self, state: tuple) -> int:
-        number = self.numbers.setdefault(state, len(self.states))
-        if number == len(self.states):
-            self.states.append(state)
-        return number
+        self.remembered = 0
+
+    def move(self, data: bytes) -> tuple[State, list[tuple[int, bytes, Neighbours]]]:
+        """What a state's name and one more byte lead to."""
+        endings = [data[k:] for k in range(len(data) + 1)]
+        name = next(e for e in endings if e in self.beginnings)
+        # A token that merging never makes ends nowhere.
+        tokens = [(len(e), e, self.neighbours.setdefault(e, Neighbours(self, e)))
+                  for e in endings if e in self.ranks and self.merged(e) == [e]]
+        return self.states.setdefault(name, State(self, name)), tokens
+
+    def make_room(self) -> None:
+        if self.remembered == MOST_NEIGHBOURS:
+            for known in self.neighbours.values():
+                known.clear()
+            self.remembered = 0
+        self.remembered += 1
 
     def merged(self, data: bytes, down_to: int = 1) -> list[bytes]:
         """``data`` merged pair by pair, until no pair merges or ``down_to`` parts are left."""
@@ -88,7 +125,7 @@ class Encoder:
             self.edges[token, end] = found
         return found
 
-    def _adjacent(self, left: bytes, right: bytes) -> bool:
+    def adjacent(self, left: bytes, right: bytes) -> bool:
         """Whether no merge reaches from one token into the other while both are made."""
         a, b, i, j = self._edge(left, -1), self._edge(right, 0), 0, 0
         while True:
@@ -105,54 +142,40 @@ class Encoder:
             else:
                 j += 1
 
-    def _fits(self, left: bytes, right: bytes) -> bool:
-        fits = self.neighbours.get((left, right))
-        if fits is None:
-            if right not in self.made:
-                self.made[right] = self.merged(right) == [right]
-            fits = self.neighbours[left, right] = self.made[right] and (not left or self._adjacent(left, right))
-        return fits
-
-    def _move(self, number: int, byte: int) -> tuple[int, list[int]]:
-        """Next state and tokens to emit.
-
-        A state holds the last token emitted, the bytes since the first place
-        where a live guess sees a token begin, and every guess: that place and
-        the tokens before it that are not emitted yet.
-        """
-        last, data, guesses = self.states[number]
-        data += bytes((byte,))
-        live = [guess for guess in guesses if data[guess[0]:] in self.beginnings]
-        # Of all guesses, one has a token that ends here.
-        live.append(next((len(data), (*waiting, data[place:])) for place, waiting in guesses
-                         if data[place:] in self.ranks and self._fits(waiting[-1] if waiting else last, data[place:])))
-        agreed = 0
-        for tokens in zip(*(waiting for _, waiting in live)):
-            if any(t != tokens[0] for t in tokens):
-                break
-            agreed += 1
-        emitted = live[0][1][:agreed]
-        last = emitted[-1] if emitted else last
-        first = live[0][0]
-        live = tuple((place - first, waiting[agreed:]) for place, waiting in live)
-        if all(waiting for _, waiting in live):
-            last = b""  # no guess looks at it any more
-        move = self._number((last, data[first:], live)), [self.ranks[t] for t in emitted]
-        self.moves[number << 8 | byte] = move
-        return move
-
     def encode(self, data: bytes) -> list[int]:
-        if len(self.states) > MOST_STATES:
-            self._clear()
         if data in self.ranks:
             return [self.ranks[data]]
-        state, ids, moves = 0, [], self.moves
-        for byte in data:
-            state, emitted = moves.get(state << 8 | byte) or self._move(state, byte)
-            if emitted:
-                ids += emitted
-        # The last guess is the one whose tokens end with the data.
-        return ids + [self.ranks[t] for t in self.states[state][2][-1][1]]
+        ids: list[int] = []
+        state, last = self.states[b""], [b""]  # the last token before every place that isn't certain yet
+        for start in range(0, len(data), LOOKAHEAD):
+            if start:
+                certain = self._certain(state, last)
+                ids += self._ids(last[:certain + 1])
+                last = last[certain:]
+            for byte in data[start:start + LOOKAHEAD]:
+                state, tokens = state[byte]
+                for size, token, follows in tokens:
+                    if follows[last[-size]]:
+                        last.append(token)
+                        break
+        return ids + self._ids(last)
+
+    def _certain(self, state: State, last: list[bytes]) -> int:
+        """The latest place where a token ends whatever the text goes on with."""
+        live = {len(last) - 1 - k for k in range(len(state.name) + 1) if state.name[len(state.name) - k:] in self.beginnings}
+        while len(live) > 1:
+            latest = max(live)
+            live.remove(latest)
+            live.add(latest - len(last[latest]))
+        return live.pop()
+
+    def _ids(self, last: list[bytes]) -> list[int]:
+        """Ids of the tokens that lead to the last place."""
+        ids, place = [], len(last) - 1
+        while place > 0:
+            ids.append(self.ranks[last[place]])
+            place -= len(last[place])
+        return ids[::-1]
 
 
 class StreamDecoder:
@@ -164,31 +187,14 @@ class StreamDecoder:
 
     def __init__(self, tokens: dict[int, bytes]):
         self.tokens = tokens
-        self.moves: dict[bytes, dict[int, tuple[str, bytes]]] = {b"": {}}
-        self.begun = b""
-
-    def _move(self, token: int) -> tuple[str, bytes]:
-        data = self.begun + self.tokens[token]
-        text, used = codecs.utf_8_decode(data, "replace", False)
-        move = self.moves[self.begun][token] = text, data[used:]
-        self.moves.setdefault(data[used:], {})
-        return move
+        self.characters = codecs.getincrementaldecoder("utf-8")("replace")
 
     def feed(self, ids: Iterable[int]) -> str:
-        texts = []
-        known = self.moves[self.begun]
-        for token in ids:
-            text, begun = known.get(token) or self._move(token)
-            texts.append(text)
-            if begun is not self.begun:
-                self.begun = begun
-                known = self.moves[begun]
-        return "".join(texts)
+        return self.characters.decode(b"".join(map(self.tokens.__getitem__, ids)))
 
     def end(self) -> str:
         """What is left of a text that stops inside a character; the next text may begin."""
-        text, self.begun = self.begun.decode("utf-8", "replace"), b""
-        return text
+        return self.characters.decode(b"", True)
 
 
 def word_chunks(text: str) -> list[str]:
@@ -222,29 +228,31 @@ def encoded(text: Column, ranks: bytes, pattern: str = WORDS) -> Column:
     file. Text that looks like a special token is encoded like any other.
     """
     @F.arrow_udf("array<int>")
-    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder, match = _encoder(ranks), regex.compile(pattern)
+    def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        match, encode = regex.compile(pattern), _encoder(ranks).encode
         known: dict[str, bytes] = {}
+        older: dict[str, bytes] = {}
         for batch in batches:
             found, sizes = [], [0]
             for value in batch:
                 chunks = word_chunks(value.as_py() or "")
                 if len(known) > REMEMBERED:
-                    known.clear()
+                    known, older = {}, known
                 for chunk in set(chunks).difference(known):
-                    known[chunk] = array("i", [i for part in match.findall(chunk) for i in encoder.encode(part.encode())]).tobytes()
+                    known[chunk] = older.get(chunk) or array(
+                        "i", [i for part in match.findall(chunk) for i in encode(part.encode())]).tobytes()
                 found.append(b"".join(map(known.__getitem__, chunks)))
                 sizes.append(len(found[-1]) // 4)
             yield pa.ListArray.from_arrays(pa.array(np.cumsum(sizes), pa.int32()), pa.array(np.frombuffer(b"".join(found), np.int32)))
 
-    return encode(text)
+    return ids(text)
 
 
 def decoded(ids: Column, ranks: bytes) -> Column:
     """Text of an array of token ids. A null array gives null, as does an id that the vocabulary lacks."""
     @F.arrow_udf("string")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        stream = StreamDecoder({i: token for token, i in _encoder(ranks).ranks.items()})
+        stream = StreamDecoder({i: token for token, i in parse_ranks(ranks).items()})
         for batch in batches:
             yield pa.array([_text(stream, row.values) for row in batch], pa.string())
 
@@ -255,7 +263,7 @@ def _text(stream: StreamDecoder, ids: pa.Array | None) -> str | None:
     if ids is None:
         return None
     try:
-        return stream.feed(ids.to_pylist()) + stream.end()
+        return stream.feed(ids.to_numpy().tolist()) + stream.end()
     except KeyError:
         stream.end()
         return None

@@ -16,6 +16,7 @@ needs the whole table of pairs.
 from __future__ import annotations
 
 import json
+from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import chain
@@ -29,8 +30,11 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
+from journey_attribution.llm.byte_pairs import word_chunks
 from journey_attribution.llm.token_counts import byte_letters
 
+#: Different words that a task remembers before it starts afresh, about 300 bytes each.
+REMEMBERED = 300_000
 #: Bytes of text in a block of documents.
 BLOCK_BYTES = 8_000_000
 _GROUPS = "array<struct<a: array<int>, b: array<int>>>"
@@ -55,14 +59,18 @@ def _pairs_of(spans: Iterable[tuple[int, int]], n: int) -> np.ndarray:
 
 
 class Alignment(NamedTuple):
-    """Token ids of a text by both tokenizers, number of tokens up to each group's end, and ids of linked tokens."""
+    """Token ids of a text by both tokenizers, each group's number of tokens, and the ids of linked tokens.
+
+    ``ends`` has the bytes at which the items of these arrays end, in the same order.
+    """
 
     a: np.ndarray
     b: np.ndarray
-    a_stops: np.ndarray
-    b_stops: np.ndarray
+    a_sizes: np.ndarray
+    b_sizes: np.ndarray
     link_a: np.ndarray
     link_b: np.ndarray
+    ends: tuple[np.ndarray, ...]
 
 
 class Aligner:
@@ -76,11 +84,14 @@ class Aligner:
             if all(letter in letters for letter in token):
                 self.a_bytes[i] = bytes(map(letters.__getitem__, token))
         self.b = SentencePieceProcessor(model_proto=piece_model)
+        pieces = list(map(self.b.id_to_piece, range(self.b.vocab_size())))
+        if any("\u2581" in piece.lstrip("\u2581") for piece in pieces):
+            raise ValueError("a piece reaches from one word into the next")
         self.b_bytes = [bytes([int(piece[3:5], 16)]) if self.b.is_byte(i) else piece.replace("\u2581", " ").encode()
-                        for i, piece in enumerate(map(self.b.id_to_piece, range(self.b.vocab_size())))]
+                        for i, piece in enumerate(pieces)]
         self.a_sizes, self.b_sizes = (np.array(list(map(len, tokens))) for tokens in (self.a_bytes, self.b_bytes))
         none = np.zeros(0, np.int32)
-        self.nothing = Alignment(*[none] * 6)
+        self.nothing = Alignment(*[none] * 6, (none,) * 6)
 
     def align(self, text: str | None) -> Alignment:
         """An empty alignment for a text that is null or empty, or that either side's tokens don't spell out."""
@@ -106,25 +117,95 @@ class Aligner:
         # Between two neighbouring ends lies one token of each side, and no other stretch has the same two.
         i, j = np.searchsorted(ends_a, ends), np.searchsorted(ends_b, ends)
         both = (ends_a[i] == ends) & (ends_b[j] == ends)
-        return Alignment(a, b, i[both] + 1, j[both] + 1, a[i], b[j])
+        return Alignment(a, b, np.diff(i[both] + 1, prepend=0), np.diff(j[both] + 1, prepend=0), a[i], b[j],
+                         (ends_a, ends_b, ends[both], ends[both], ends, ends))
 
 
-@lru_cache(maxsize=1)
-def _aligner(tokenizer_json: str, piece_model: bytes) -> Aligner:
-    return Aligner(tokenizer_json, piece_model)
+class Lists:
+    """Many short lists of integers, one after the other."""
+
+    def __init__(self) -> None:
+        self.values, self.stops = array("i"), array("q", [0])
+
+    def extend(self, values: np.ndarray, stops: np.ndarray) -> None:
+        """Add the lists that end at ``stops`` in ``values``."""
+        self.stops.frombytes((stops + len(self.values)).astype(np.int64).tobytes())
+        self.values.frombytes(values.astype(np.int32).tobytes())
 
+    def take(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Values of the given lists, and each list's length."""
+        values, stops = np.frombuffer(self.values, np.int32), np.frombuffer(self.stops, np.int64)
+        sizes = stops[rows + 1] - stops[rows]
+        place = np.arange(sizes.sum()) + np.repeat(stops[rows] - np.cumsum(sizes) + sizes, sizes)
+        return values[place], sizes
 
-def _lists(values: pa.Array, sizes: list[int]) -> pa.ListArray:
-    return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)), pa.int32()), values)
 
+class Words:
+    """Alignments of the words that a task has met.
 
-def _columns(found: list[Alignment]) -> list[pa.Array]:
-    """Groups and both sides of the links of several texts."""
-    sides = [_lists(pa.array(np.concatenate([x[k] for x in found]), pa.int32()),
-                    np.concatenate([np.diff(x[k + 2], prepend=0) for x in found])) for k in (0, 1)]
-    groups = pa.StructArray.from_arrays(sides, ["a", "b"])
-    return [_lists(groups, [len(x.a_stops) for x in found]),
-            *(_lists(pa.array(np.concatenate([x[k] for x in found]), pa.int32()), [len(x[k]) for x in found]) for k in (4, 5))]
+    No token of either side reaches from one word into the next, so unknown
+    words are put together into one text and aligned all at once.
+    """
+
+    def __init__(self, aligner: Aligner):
+        self.aligner = aligner
+        self._clear()
+
+    def _clear(self) -> None:
+        self.numbers: dict[str, int] = {}
+        self.spelled = array("b")
+        self.lists = [Lists() for _ in range(6)]
+
+    def _learn(self, words: list[str]) -> None:
+        found = self.aligner.align("".join(words)[1:])
+        if len(words) > 1 and not len(found.a):
+            # Look for the words that the tokens don't spell out.
+            self._learn(words[:len(words) // 2])
+            self._learn(words[len(words) // 2:])
+            return
+        ends = np.cumsum([len(word.encode()) for word in words])
+        for one, values, at in zip(self.lists, found, found.ends):
+            one.extend(values, np.searchsorted(at, ends, "right"))
+        for word in words:
+            self.numbers[word] = len(self.numbers)
+            self.spelled.append(len(found.a) > 0)
+
+    def columns(self, texts: list[str]) -> list[pa.Array]:
+        """Groups and both sides of the links of every text."""
+        if len(self.numbers) > REMEMBERED:
+            self._clear()
+        cut = []
+        for text in texts:
+            first, *rest = word_chunks(text)
+            cut.append([" " + first, *rest] if text else [])
+        new = {word for words in cut for word in words}.difference(self.numbers)
+        # A blank at a word's end would meet the space before the next one.
+        loose = [word for word in new if word[-1].isspace()]
+        if joined := list(new.difference(loose)):
+            self._learn(joined)
+        for word in loose:
+            self._learn([word])
+        found = [[self.numbers[word] for word in words] for words in cut]
+        found = [words if all(map(self.spelled.__getitem__, words)) else [] for words in found]
+        rows = np.fromiter(chain.from_iterable(found), np.int64)
+        text = np.repeat(np.arange(len(texts)), list(map(len, found)))
+        taken = [one.take(rows) for one in self.lists]
+
+        def per_text(values: pa.Array, sizes: np.ndarray) -> pa.ListArray:
+            return _lists(values, np.bincount(text, sizes, len(texts)))
+
+        sides = [_lists(pa.array(taken[k][0]), taken[k + 2][0]) for k in (0, 1)]
+        return [per_text(pa.StructArray.from_arrays(sides, ["a", "b"]), taken[2][1]),
+                *(per_text(pa.array(values), sizes) for values, sizes in taken[4:])]
+
+
+def _lists(values: pa.Array, sizes: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)).astype(np.int32)), values)
+
+
+@lru_cache(maxsize=1)
+def _aligner(tokenizer_json: str, piece_model: bytes) -> Aligner:
+    return Aligner(tokenizer_json, piece_model)
 
 
 def aligned(docs: DataFrame, tokenizer_json: str, piece_model: bytes) -> DataFrame:
@@ -143,18 +224,17 @@ def aligned(docs: DataFrame, tokenizer_json: str, piece_model: bytes) -> DataFra
     names = ["doc_id", "groups", "link_a", "link_b", "block"]
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner, task, size = _aligner(tokenizer_json, piece_model), TaskContext.get().partitionId() << 32, 0
+        words, task, size = Words(_aligner(tokenizer_json, piece_model)), TaskContext.get().partitionId() << 32, 0
         for batch in batches:
-            start, found, waiting = 0, [], 0
+            start, texts, waiting = 0, [], 0
             for k, value in enumerate(batch["text"]):
-                text = value.as_py()
-                found.append(aligner.align(text))
-                waiting += len(text or "")
+                texts.append(value.as_py() or "")
+                waiting += len(texts[-1])
                 if waiting > BLOCK_BYTES // 8 or k + 1 == len(batch):
                     yield pa.RecordBatch.from_arrays(
-                        [batch["doc_id"][start:k + 1], *_columns(found), pa.array([task + size // BLOCK_BYTES] * len(found))], names)
+                        [batch["doc_id"][start:k + 1], *words.columns(texts), pa.array([task + size // BLOCK_BYTES] * len(texts))], names)
                     size += waiting
-                    start, found, waiting = k + 1, [], 0
+                    start, texts, waiting = k + 1, [], 0
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
         align, f"doc_id long, groups {_GROUPS}, link_a array<int>, link_b array<int>, block long")

@@ -37,13 +37,14 @@ def test_encoder_equals_plain_merging():
             assert encoder.encode(data) == [ranks[t] for t in encoder.merged(data)], (ranks, data)
 
 
-def test_an_encoder_that_starts_afresh_gives_the_same_ids(monkeypatch):
+def test_long_texts_and_little_memory_change_nothing(monkeypatch):
     ranks = trained(random.Random(1), b"abc", 30)
-    texts = [bytes(random.Random(k).choices(b"abc", k=50)) for k in range(40)]
+    texts = [bytes(random.Random(k).choices(b"abc", k=300)) for k in range(20)]
     whole = [byte_pairs.Encoder(ranks).encode(t) for t in texts]
-    monkeypatch.setattr(byte_pairs, "MOST_STATES", 10)
+    monkeypatch.setattr(byte_pairs, "MOST_NEIGHBOURS", 10)
+    monkeypatch.setattr(byte_pairs, "LOOKAHEAD", 7)
     encoder = byte_pairs.Encoder(ranks)
-    assert [encoder.encode(t) for t in texts] == whole
+    assert [encoder.encode(t) for t in texts] == whole == [[ranks[t] for t in encoder.merged(text)] for text in texts]
 
 
 def test_tokens_decode_as_they_arrive():
