@@ -133,6 +133,7 @@ def pieces(docs: DataFrame, tokenizer_json: str, end_id: int, longest: int) -> D
                     rows.append((doc_id, k, start, stop - start, zlib.crc32(ids[4 * start:4 * stop])))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c, t) for c, t in zip(zip(*rows) if rows else [[]] * 5, schema.types)], schema=schema)
+        tokens.known.clear()  # the worker lives on after its task
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
         cut, "doc_id long, piece int, start long, length long, ids_crc32 long")

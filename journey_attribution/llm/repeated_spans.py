@@ -34,7 +34,7 @@ CROWDED = 20_000
 #: fills it, it lets single keys through too, which costs time but changes no result.
 MOST_BITS = 28
 #: Bytes of text that a task compares at a time; a single key's stretches are never separated.
-CHUNK = 4_000_000
+CHUNK = 1_000_000
 SPAN = "doc_id long, start long, stop long"
 
 
