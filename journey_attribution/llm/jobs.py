@@ -9,7 +9,7 @@ from __future__ import annotations
 import hashlib
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from journey_attribution.llm import (
@@ -113,19 +113,12 @@ def token_translations(spark: SparkSession, base_dir: str) -> DataFrame:
     """How two tokenizers' tokens line up in every document, and how common its pairs of linked tokens are."""
     found = token_alignment.aligned(corpus_table(spark, base_dir, "documents"), tokenizer_json("byte_bpe_50k.json"),
                                     tokenizer_file("piece_bpe_32k.model"))
-
-    def ids(side: Column) -> Column:
-        return F.array_join(side.cast("array<string>"), ",")
-
-    text = F.array_join(F.transform("groups", lambda g: F.concat(ids(g["a"]), F.lit("|"), ids(g["b"]))), ";")
-    counts = {f"n_{side}": F.size(F.flatten(F.col("groups")[side])) for side in "ab"}
-    counts |= {"n_groups": F.size("groups"), "n_links": F.size("link_a")}
-    digests = found.select("doc_id", *(n.cast("long").alias(name) for name, n in counts.items()),
-                           F.when(F.size("groups") > 0, F.sha2(text, 256)).otherwise("").alias("groups_sha256"),
+    digests = found.select("doc_id", "n_a", "n_b", "n_groups", F.size("link_a").cast("long").alias("n_links"),
+                           F.when(F.col("groups") != "", F.sha2("groups", 256)).otherwise("").alias("groups_sha256"),
                            "link_a", "link_b", "block")
     store = TableStore(spark, f"{shared_dir(spark)}/journey_attribution/corpus")
     linked = token_alignment.with_pair_counts(spark.read.parquet(store.write("token_links", digests)))
-    return linked.select("doc_id", *counts, "n_best", "count_sum", "groups_sha256")
+    return linked.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
 
 
 def compressed_vectors(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ sides end cut a text into groups, the smallest parts that both tokenizers spell
 out; tokens whose bytes overlap are linked.
 
 Links also tell which tokens of the two vocabularies correspond: a pair that many
-documents hold linked is a translation. Documents are kept in blocks of a few
+documents hold linked is a translation. Documents are kept in blocks of some
 megabytes, and a block asks only for the pairs that occur in it, so no worker
 needs the whole table of pairs.
 """
@@ -33,11 +33,10 @@ from tokenizers import Tokenizer
 from journey_attribution.llm.byte_pairs import word_chunks
 from journey_attribution.llm.token_counts import byte_letters
 
-#: Different words that a task remembers before it starts afresh, about 300 bytes each.
-REMEMBERED = 300_000
+#: Different words that a task remembers before it starts afresh, about 400 bytes each.
+REMEMBERED = 200_000
 #: Bytes of text in a block of documents.
-BLOCK_BYTES = 8_000_000
-_GROUPS = "array<struct<a: array<int>, b: array<int>>>"
+BLOCK_BYTES = 2_000_000
 
 
 def byte_stops(spans: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -153,8 +152,11 @@ class Words:
 
     def _clear(self) -> None:
         self.numbers: dict[str, int] = {}
-        self.spelled = array("b")
-        self.lists = [Lists() for _ in range(6)]
+        #: Groups of every word as text; none where the tokens don't spell it out.
+        self.groups: list[str | None] = []
+        #: Tokens of both sides and groups of every word.
+        self.sizes = array("q")
+        self.links = Lists(), Lists()
 
     def _learn(self, words: list[str]) -> None:
         found = self.aligner.align("".join(words)[1:])
@@ -164,14 +166,24 @@ class Words:
             self._learn(words[len(words) // 2:])
             return
         ends = np.cumsum([len(word.encode()) for word in words])
-        for one, values, at in zip(self.lists, found, found.ends):
-            one.extend(values, np.searchsorted(at, ends, "right"))
-        for word in words:
+        stops = [np.searchsorted(at, ends, "right") for at in found.ends]
+        self.sizes.frombytes(np.diff(np.stack(stops[:3], axis=1), axis=0, prepend=0).astype(np.int64).tobytes())
+        for one, k in zip(self.links, (4, 5)):
+            one.extend(found[k], stops[k])
+        a, b = list(map(str, found.a.tolist())), list(map(str, found.b.tolist()))
+        edges = zip(np.cumsum(found.a_sizes).tolist(), np.cumsum(found.b_sizes).tolist())
+        groups, i, j = [], 0, 0
+        for after_a, after_b in edges:
+            groups.append(",".join(a[i:after_a]) + "|" + ",".join(b[j:after_b]))
+            i, j = after_a, after_b
+        start = 0
+        for word, stop in zip(words, stops[2].tolist()):
             self.numbers[word] = len(self.numbers)
-            self.spelled.append(len(found.a) > 0)
+            self.groups.append(";".join(groups[start:stop]) if groups else None)
+            start = stop
 
     def columns(self, texts: list[str]) -> list[pa.Array]:
-        """Groups and both sides of the links of every text."""
+        """Tokens of both sides, groups, groups as text, and both sides of the links of every text."""
         if len(self.numbers) > REMEMBERED:
             self._clear()
         cut = []
@@ -185,22 +197,27 @@ class Words:
             self._learn(joined)
         for word in loose:
             self._learn([word])
-        found = [[self.numbers[word] for word in words] for words in cut]
-        found = [words if all(map(self.spelled.__getitem__, words)) else [] for words in found]
+        found, groups = [], []
+        for words in cut:
+            numbers = list(map(self.numbers.__getitem__, words))
+            parts = list(map(self.groups.__getitem__, numbers))
+            spelled = None not in parts
+            found.append(numbers if spelled else [])
+            groups.append(";".join(parts) if spelled else "")
         rows = np.fromiter(chain.from_iterable(found), np.int64)
         text = np.repeat(np.arange(len(texts)), list(map(len, found)))
-        taken = [one.take(rows) for one in self.lists]
 
-        def per_text(values: pa.Array, sizes: np.ndarray) -> pa.ListArray:
-            return _lists(values, np.bincount(text, sizes, len(texts)))
+        def per_text(sizes: np.ndarray) -> np.ndarray:
+            return np.bincount(text, sizes, len(texts)).astype(np.int64)
 
-        sides = [_lists(pa.array(taken[k][0]), taken[k + 2][0]) for k in (0, 1)]
-        return [per_text(pa.StructArray.from_arrays(sides, ["a", "b"]), taken[2][1]),
-                *(per_text(pa.array(values), sizes) for values, sizes in taken[4:])]
+        sizes = np.frombuffer(self.sizes, np.int64).reshape(-1, 3)[rows]
+        links = (one.take(rows) for one in self.links)
+        return [*(pa.array(per_text(column)) for column in sizes.T), pa.array(groups, pa.string()),
+                *(_lists(pa.array(values), per_text(n)) for values, n in links)]
 
 
 def _lists(values: pa.Array, sizes: np.ndarray) -> pa.ListArray:
-    return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)).astype(np.int32)), values)
+    return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)), pa.int32()), values)
 
 
 @lru_cache(maxsize=1)
@@ -214,14 +231,15 @@ def aligned(docs: DataFrame, tokenizer_json: str, piece_model: bytes) -> DataFra
     ``tokenizer_json`` is the content of a byte-level tokenizer's file, and
     ``piece_model`` that of a sentence-piece model with byte fallback. Both
     tokenize the text with a space before it, and take strings of special tokens
-    for plain text. Returns doc_id, ``groups`` (ids of both sides), ``link_a`` and
-    ``link_b`` (ids of the tokens that overlap, in parallel) and ``block``, which
-    numbers neighbouring documents of some BLOCK_BYTES together. A text that is
+    for plain text. Returns doc_id, the numbers n_a and n_b of tokens, n_groups,
+    ``groups`` as text (``a1,a2|b1;a3|b2,b3``: ids of both sides in order),
+    ``link_a`` and ``link_b`` (ids of the tokens that overlap, in parallel) and
+    ``block``, which numbers neighbouring documents of some BLOCK_BYTES together. A text that is
     null or empty, or that the tokens of one side don't spell out, has no groups
     and no links. Repeated and missing ids stay as they are; other columns are
     not used.
     """
-    names = ["doc_id", "groups", "link_a", "link_b", "block"]
+    names = ["doc_id", "n_a", "n_b", "n_groups", "groups", "link_a", "link_b", "block"]
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, task, size = Words(_aligner(tokenizer_json, piece_model)), TaskContext.get().partitionId() << 32, 0
@@ -230,14 +248,14 @@ def aligned(docs: DataFrame, tokenizer_json: str, piece_model: bytes) -> DataFra
             for k, value in enumerate(batch["text"]):
                 texts.append(value.as_py() or "")
                 waiting += len(texts[-1])
-                if waiting > BLOCK_BYTES // 8 or k + 1 == len(batch):
+                if waiting > BLOCK_BYTES // 4 or k + 1 == len(batch):
                     yield pa.RecordBatch.from_arrays(
                         [batch["doc_id"][start:k + 1], *words.columns(texts), pa.array([task + size // BLOCK_BYTES] * len(texts))], names)
                     size += waiting
                     start, texts, waiting = k + 1, [], 0
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-        align, f"doc_id long, groups {_GROUPS}, link_a array<int>, link_b array<int>, block long")
+        align, "doc_id long, n_a long, n_b long, n_groups long, groups string, link_a array<int>, link_b array<int>, block long")
 
 
 def _pairs(rows: pa.RecordBatch | pa.Table) -> tuple[np.ndarray, np.ndarray]:

@@ -41,7 +41,9 @@ def test_alignment_and_counts(spark, documents, prose, tokenizers):
     rows = found.collect()
     assert len(rows) == len(texts) + 1
     for row in rows:
-        assert ([(g.a, g.b) for g in row.groups], sorted(zip(row.link_a, row.link_b))) == want[row.doc_id], texts[row.doc_id]
+        groups = [tuple([int(i) for i in side.split(",")] for side in g.split("|")) for g in row.groups.split(";") if g]
+        assert (groups, sorted(zip(row.link_a, row.link_b))) == want[row.doc_id], texts[row.doc_id]
+        assert (row.n_a, row.n_b, row.n_groups) == (sum(len(a) for a, _ in groups), sum(len(b) for _, b in groups), len(groups))
 
     holders = Counter(pair for row in rows for pair in set(zip(row.link_a, row.link_b)))
     most = {}
