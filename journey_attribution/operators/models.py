@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from journey_attribution.functions.channels import DEFAULT_CHANNELS
@@ -57,20 +57,23 @@ def learned_attribution(conversion_paths: DataFrame, weights: DataFrame,
 
     A channel's share of a path is weight x touch count over the path's
     total; when no channel of the path has a positive weight the shares
-    follow the touch counts.  The weights table (one row per label) is
-    joined in; it cannot grow with the data.
+    follow the touch counts.  The weights (one row per label, so they cannot
+    grow with the data) become a constant of the plan, and shares are computed
+    inside the path's row.
     """
-    w = weights.where(F.col("feature") != INTERCEPT).select(
-        F.col("feature").alias("channel"), F.greatest("weight", F.lit(0.0)).alias("w"))
-    per = conversion_paths.where(F.size("channels") > 0).select(
-        F.monotonically_increasing_id().alias("path_id"), "revenue",
-        F.explode(F.transform(F.array_distinct("channels"), lambda x: F.struct(
-            x.alias("channel"), F.size(F.filter("channels", lambda y: y == x)).alias("k")))).alias("c"))
-    per = per.select("path_id", "revenue", F.col("c.channel").alias("channel"), F.col("c.k").alias("k"))
-    scored = per.join(F.broadcast(w), "channel", "left").withColumn("score", F.coalesce("w", F.lit(0.0)) * F.col("k"))
-    by_path = Window.partitionBy("path_id")
-    total, touches = F.sum("score").over(by_path), F.sum("k").over(by_path)
-    share = F.when(total > 0, F.col("score") / total).otherwise(F.col("k") / touches)
-    credited = scored.select("channel", "revenue", share.alias("share"))
+    entries = [F.lit(v) for r in weights.where(F.col("feature") != INTERCEPT).collect() for v in (r["feature"], max(r["weight"], 0.0))]
+    known = F.create_map(*entries)
+    counted = F.transform(F.array_distinct("channels"), lambda x: F.struct(
+        x.alias("channel"), F.size(F.filter("channels", lambda y: y == x)).cast("double").alias("k"),
+        F.coalesce(F.try_element_at(known, x), F.lit(0.0)).alias("w")))
+
+    def total(value):
+        return F.aggregate("steps", F.lit(0.0), lambda acc, s: acc + value(s))
+
+    per = (conversion_paths.where(F.size("channels") > 0).select("revenue", counted.alias("steps"))
+           .select("revenue", total(lambda s: s["k"] * s["w"]).alias("score"), total(lambda s: s["k"]).alias("touches"),
+                   F.explode("steps").alias("s")))
+    share = F.when(F.col("score") > 0, F.col("s.k") * F.col("s.w") / F.col("score")).otherwise(F.col("s.k") / F.col("touches"))
+    credited = per.select(F.col("s.channel").alias("channel"), "revenue", share.alias("share"))
     return credited.groupBy("channel").agg(F.sum("share").alias("conversions"),
                                            F.sum(F.col("share") * F.coalesce("revenue", F.lit(0.0))).alias("revenue"))

@@ -45,9 +45,9 @@ def table_store(spark: SparkSession, area: str = "tables") -> TableStore:
     return TableStore(spark, f"{shared_dir(spark)}/journey_attribution/{area}")
 
 
-def stored(spark: SparkSession, name: str, table: DataFrame) -> DataFrame:
-    """Replace a stored table and read back the version just written."""
-    return spark.read.parquet(table_store(spark).write(name, table))
+def stored(spark: SparkSession, name: str, table: DataFrame, area: str = "tables") -> DataFrame:
+    """Replace a stored table and read back the version just written, whatever other runs write meanwhile."""
+    return spark.read.parquet(table_store(spark, area).write(name, table))
 
 
 def shop_tables(spark: SparkSession, base_dir: str, cfg: AttributionConfig = SHOP, mapping: bool = False,
@@ -111,10 +111,7 @@ def resolve_customer_id(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def build_user_mapping(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each cookie's latest non-empty login, stored as a table."""
-    mapping = identity.build_user_mapping(src.read_web_events(spark, base_dir))
-    store = table_store(spark)
-    store.write("user_mapping", mapping)
-    return store.read("user_mapping")
+    return stored(spark, "user_mapping", identity.build_user_mapping(src.read_web_events(spark, base_dir)))
 
 
 def sessions_with_user_mapping(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -130,15 +127,11 @@ def conversions_with_user_mapping(spark: SparkSession, base_dir: str) -> DataFra
 def attribution_with_stitching(spark: SparkSession, base_dir: str) -> DataFrame:
     """Path summary from identity-stitched touches and conversions; all five tables stored."""
     t = shop_tables(spark, base_dir, mapping=True)
-    store = table_store(spark, "stitched")
-    store.write("sessions_by_customer_id", t.sessions)
-    store.write("conversions_by_customer_id", t.conversions)
-    stored = Tables(store.read("sessions_by_customer_id"), store.read("conversions_by_customer_id"), t.cfg)
-    store.write("paths_to_conversion", stored.paths_to_conversion())
-    store.write("paths_to_non_conversion", stored.paths_to_non_conversion())
-    store.write("path_summary", paths.path_summary(store.read("paths_to_conversion"),
-                                                   store.read("paths_to_non_conversion")))
-    return store.read("path_summary")
+    t = Tables(stored(spark, "sessions_by_customer_id", t.sessions, "stitched"),
+               stored(spark, "conversions_by_customer_id", t.conversions, "stitched"), t.cfg)
+    summary = paths.path_summary(stored(spark, "paths_to_conversion", t.paths_to_conversion(), "stitched"),
+                                 stored(spark, "paths_to_non_conversion", t.paths_to_non_conversion(), "stitched"))
+    return stored(spark, "path_summary", summary, "stitched")
 
 
 def identity_components(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -292,9 +285,7 @@ def attributed_path_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     t = shop_tables(spark, base_dir)
     summary = reused_summary(t)
     wide = attribution.attributed_path_summary(summary, t.fractions(summary))
-    store = table_store(spark)
-    store.write("attributed_path_summary", wide)
-    return store.read("attributed_path_summary")
+    return stored(spark, "attributed_path_summary", wide)
 
 
 def channel_report(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -307,9 +298,7 @@ def roas_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Channel report with planned spend and return on ad spend, stored."""
     t = shop_tables(spark, base_dir)
     report = attribution.roas_report(t.channel_report(reused_summary(t)), src.read_planned_spend(spark, base_dir))
-    store = table_store(spark)
-    store.write("roas_report", report)
-    return store.read("roas_report")
+    return stored(spark, "roas_report", report)
 
 
 def channel_spend_from_costs(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -428,9 +417,7 @@ def conversion_propensity_model(spark: SparkSession, base_dir: str) -> DataFrame
     """Logistic model of conversion on per-channel touch counts; weights stored."""
     t = shop_tables(spark, base_dir)
     weights = models.fit_propensity(models.training_rows(t.conversion_paths(), t.non_conversion_paths()))
-    store = table_store(spark)
-    store.write("conversion_propensity_weights", weights)
-    return store.read("conversion_propensity_weights")
+    return stored(spark, "conversion_propensity_weights", weights)
 
 
 def learned_channel_attribution(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -502,26 +489,22 @@ def validate_events(spark: SparkSession, base_dir: str) -> DataFrame:
     """Check raw events; store usable rows and a quarantine with reasons; count each status."""
     ev = src.read_web_events(spark, base_dir)
     labelled = ev.withColumn("status", events.event_status(ev))
-    store = table_store(spark, "validated")
-    store.write("web_events_quarantine", labelled.where(F.col("status") != "valid"))
-    store.write("web_events_valid", labelled.where(F.col("status") == "valid").drop("status"))
-    valid = store.read("web_events_valid").select(F.lit("valid").alias("status"))
-    quarantined = store.read("web_events_quarantine").select("status")
+    quarantined = stored(spark, "web_events_quarantine", labelled.where(F.col("status") != "valid"), "validated").select("status")
+    valid = (stored(spark, "web_events_valid", labelled.where(F.col("status") == "valid").drop("status"), "validated")
+             .select(F.lit("valid").alias("status")))
     return valid.unionByName(quarantined).groupBy("status").agg(F.count(F.lit(1)).alias("rows"))
 
 
 def dedupe_events(spark: SparkSession, base_dir: str) -> DataFrame:
     """Tracker re-sends removed: one stored row per event_id, its first arrival."""
-    store = table_store(spark, "deduped")
-    store.write("web_events", events.dedupe_events(src.read_web_events(spark, base_dir)))
-    return store.read("web_events").select("event_id", "collector_tstamp", "copies")
+    unique = events.dedupe_events(src.read_web_events(spark, base_dir))
+    return stored(spark, "web_events", unique, "deduped").select("event_id", "collector_tstamp", "copies")
 
 
 def path_summary_deduped_events(spark: SparkSession, base_dir: str) -> DataFrame:
     """Path summary built from events with re-sends removed (deduplicated events stored first)."""
-    store = table_store(spark, "deduped")
-    store.write("web_events", events.dedupe_events(src.read_web_events(spark, base_dir)))
-    return build_tables(store.read("web_events"), SHOP).path_summary()
+    unique = events.dedupe_events(src.read_web_events(spark, base_dir))
+    return build_tables(stored(spark, "web_events", unique, "deduped"), SHOP).path_summary()
 
 
 def full_rebuild(spark: SparkSession, base_dir: str) -> DataFrame:
