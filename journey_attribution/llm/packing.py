@@ -15,7 +15,6 @@ import zlib
 from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -105,11 +104,6 @@ class ChunkTokenizer:
         return array("I", encode(first)).tobytes() + b"".join(map(known.__getitem__, rest))
 
 
-@lru_cache(maxsize=2)
-def _tokenizer(tokenizer_json: str) -> ChunkTokenizer:
-    return ChunkTokenizer(tokenizer_json)
-
-
 def pieces(docs: DataFrame, tokenizer_json: str, end_id: int, longest: int) -> DataFrame:
     """Cut every document's ids, with ``end_id`` after them, into pieces of at most ``longest``.
 
@@ -121,7 +115,7 @@ def pieces(docs: DataFrame, tokenizer_json: str, end_id: int, longest: int) -> D
     end = np.array([end_id], "<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = _tokenizer(tokenizer_json)
+        tokens = ChunkTokenizer(tokenizer_json)  # for this task alone: workers live on and serve other stages
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
@@ -133,7 +127,6 @@ def pieces(docs: DataFrame, tokenizer_json: str, end_id: int, longest: int) -> D
                     rows.append((doc_id, k, start, stop - start, zlib.crc32(ids[4 * start:4 * stop])))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c, t) for c, t in zip(zip(*rows) if rows else [[]] * 5, schema.types)], schema=schema)
-        tokens.known.clear()  # the worker lives on after its task
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
         cut, "doc_id long, piece int, start long, length long, ids_crc32 long")
