@@ -35,7 +35,7 @@ MOST_NEIGHBOURS = 500_000
 #: Bytes after which the tokens that are certain are emitted.
 LOOKAHEAD = 512
 #: Different words after which a task forgets those that it hasn't met since as many words before.
-REMEMBERED = 200_000
+REMEMBERED = 150_000
 #: Contractions, words, numbers, other signs, and blanks: the pattern that GPT-2's vocabulary goes with.
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _NEVER = 1 << 62
@@ -220,6 +220,41 @@ def _encoder(ranks: bytes) -> Encoder:
     return Encoder(parse_ranks(ranks))
 
 
+def _encoded(batches: Iterator[pa.Array], ranks: bytes, pattern: str) -> Iterator[pa.ListArray]:
+    match, encode = regex.compile(pattern), _encoder(ranks).encode
+    known: dict[str, bytes] = {}
+    older: dict[str, bytes] = {}
+    for batch in batches:
+        found, sizes = [], [0]
+        for value in batch:
+            chunks = word_chunks(value.as_py() or "")
+            if len(known) > REMEMBERED:
+                known, older = {}, known
+            for chunk in set(chunks).difference(known):
+                known[chunk] = older.get(chunk) or array(
+                    "i", [i for part in match.findall(chunk) for i in encode(part.encode())]).tobytes()
+            found.append(b"".join(map(known.__getitem__, chunks)))
+            sizes.append(len(found[-1]) // 4)
+        yield pa.ListArray.from_arrays(pa.array(np.cumsum(sizes), pa.int32()), pa.array(np.frombuffer(b"".join(found), np.int32)))
+
+
+def _decoded(batches: Iterator[pa.Array], ranks: bytes) -> Iterator[tuple[pa.Array, pa.Array]]:
+    """Every batch of ids with its texts."""
+    stream = StreamDecoder({i: token for token, i in parse_ranks(ranks).items()})
+    for batch in batches:
+        yield batch, pa.array([_text(stream, row.values) for row in batch], pa.string())
+
+
+def _text(stream: StreamDecoder, ids: pa.Array | None) -> str | None:
+    if ids is None:
+        return None
+    try:
+        return stream.feed(ids.to_numpy().tolist()) + stream.end()
+    except KeyError:
+        stream.end()
+        return None
+
+
 def encoded(text: Column, ranks: bytes, pattern: str = WORDS) -> Column:
     """Token ids of a text as an array; a null or empty text has none.
 
@@ -228,42 +263,27 @@ def encoded(text: Column, ranks: bytes, pattern: str = WORDS) -> Column:
     file. Text that looks like a special token is encoded like any other.
     """
     @F.arrow_udf("array<int>")
-    def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        match, encode = regex.compile(pattern), _encoder(ranks).encode
-        known: dict[str, bytes] = {}
-        older: dict[str, bytes] = {}
-        for batch in batches:
-            found, sizes = [], [0]
-            for value in batch:
-                chunks = word_chunks(value.as_py() or "")
-                if len(known) > REMEMBERED:
-                    known, older = {}, known
-                for chunk in set(chunks).difference(known):
-                    known[chunk] = older.get(chunk) or array(
-                        "i", [i for part in match.findall(chunk) for i in encode(part.encode())]).tobytes()
-                found.append(b"".join(map(known.__getitem__, chunks)))
-                sizes.append(len(found[-1]) // 4)
-            yield pa.ListArray.from_arrays(pa.array(np.cumsum(sizes), pa.int32()), pa.array(np.frombuffer(b"".join(found), np.int32)))
-
-    return ids(text)
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return _encoded(batches, ranks, pattern)
+
+    return encode(text)
 
 
 def decoded(ids: Column, ranks: bytes) -> Column:
     """Text of an array of token ids. A null array gives null, as does an id that the vocabulary lacks."""
     @F.arrow_udf("string")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        stream = StreamDecoder({i: token for token, i in parse_ranks(ranks).items()})
-        for batch in batches:
-            yield pa.array([_text(stream, row.values) for row in batch], pa.string())
+        for _, texts in _decoded(batches, ranks):
+            yield texts
 
     return decode(ids)
 
 
-def _text(stream: StreamDecoder, ids: pa.Array | None) -> str | None:
-    if ids is None:
-        return None
-    try:
-        return stream.feed(ids.to_numpy().tolist()) + stream.end()
-    except KeyError:
-        stream.end()
-        return None
+def round_trip(text: Column, ranks: bytes, pattern: str = WORDS) -> Column:
+    """``ids`` of a text and the ``text`` that they decode to, by one set of Python workers."""
+    @F.arrow_udf("struct<ids: array<int>, text: string>")
+    def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for pair in _decoded(_encoded(batches, ranks, pattern), ranks):
+            yield pa.StructArray.from_arrays(pair, ["ids", "text"])
+
+    return both(text)

@@ -102,11 +102,11 @@ def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
     """Token ids of every document and the text that they decode to, as digests."""
     ranks = tokenizer_file("byte_bpe_50k.tiktoken")
-    docs = corpus_table(spark, base_dir, "documents").select("doc_id", byte_pairs.encoded(F.col("text"), ranks).alias("ids"))
+    docs = corpus_table(spark, base_dir, "documents").select("doc_id", byte_pairs.round_trip(F.col("text"), ranks).alias("found"))
     return docs.select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2(byte_pairs.decoded(F.col("ids"), ranks), 256).alias("decoded_sha256"))
+        "doc_id", F.size("found.ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("found.ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("found.text", 256).alias("decoded_sha256"))
 
 
 def token_translations(spark: SparkSession, base_dir: str) -> DataFrame:

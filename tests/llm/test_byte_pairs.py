@@ -61,11 +61,13 @@ def test_round_trip_of_texts(spark, documents, prose):
     texts = [prose(300, 1), "It's  12\n o'clock!! \t", "ÉTÉ 日本 🎉🎉", "", None, "x" * 100_000, " ", "<|endoftext|> a", "\x1c a\x85 b\xa0 c"]
     library = tiktoken.Encoding("test", pat_str=byte_pairs.WORDS, mergeable_ranks=byte_pairs.parse_ranks(ranks), special_tokens={})
     rows = (documents([*enumerate(texts), (0, texts[0])]).withColumn("ids", byte_pairs.encoded(F.col("text"), ranks))
-            .withColumn("again", byte_pairs.decoded(F.col("ids"), ranks)).collect())
+            .withColumn("again", byte_pairs.decoded(F.col("ids"), ranks))
+            .withColumn("both", byte_pairs.round_trip(F.col("text"), ranks)).collect())
     assert len(rows) == len(texts) + 1
     for row in rows:
         assert row.ids == library.encode_ordinary(row.text or "")
         assert row.again == (row.text or "")
+        assert tuple(row.both) == (row.ids, row.again)
     assert documents([]).select(byte_pairs.encoded(F.col("text"), ranks)).count() == 0
     unknown = spark.createDataFrame([([5_000_000],), (None,)], "ids array<int>")
     assert [r[0] for r in unknown.select(byte_pairs.decoded(F.col("ids"), ranks)).collect()] == [None, None]
