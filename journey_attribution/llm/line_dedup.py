@@ -13,9 +13,10 @@ import hashlib
 import re
 import unicodedata
 from collections.abc import Iterator
+from itertools import chain
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 _UNITS = {"line": re.compile(r"\n"), "paragraph": re.compile(r"\n[^\S\n]*\n\s*")}
@@ -27,11 +28,11 @@ def normalised(unit: str) -> str:
 
 
 def units(docs: DataFrame, unit: str = "line") -> DataFrame:
-    """One row per line or paragraph with a word: doc_id, its number, the place
-    and length in characters in the original text, words, and a 128-bit digest."""
+    """One row per line or paragraph with a word: doc_id, a hash of the whole text, the unit's number, the
+    place and length in characters in the original text, words, and a 128-bit digest."""
     cut = _UNITS[unit]
-    schema = pa.schema([("doc_id", pa.int64()), ("unit", pa.int64()), ("start", pa.int64()), ("length", pa.int64()),
-                        ("words", pa.int64()), ("digest", pa.binary())])
+    schema = pa.schema([("doc_id", pa.int64()), ("version", pa.int64()), ("unit", pa.int64()), ("start", pa.int64()),
+                        ("length", pa.int64()), ("words", pa.int64()), ("digest", pa.binary())])
 
     def as_batch(rows: list[tuple]) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), schema.types)], schema=schema)
@@ -39,46 +40,56 @@ def units(docs: DataFrame, unit: str = "line") -> DataFrame:
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows: list[tuple] = []
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
-                ends = [(m.start(), m.end()) for m in cut.finditer(text)]
+            for doc_id, version, text in zip(*(batch[c].to_pylist() for c in ("doc_id", "version", "text"))):
                 start = k = 0
-                for end, after in [*ends, (len(text), len(text))]:
+                for end, after in chain(((m.start(), m.end()) for m in cut.finditer(text)), [(len(text), len(text))]):
                     if plain := normalised(text[start:end]):
                         digest = hashlib.blake2b(plain.encode("utf-8", "surrogatepass"), digest_size=16).digest()
-                        rows.append((doc_id, k, start, end - start, plain.count(" ") + 1, digest))
+                        rows.append((doc_id, version, k, start, end - start, plain.count(" ") + 1, digest))
                         k += 1
                     start = after
-                if len(rows) >= 50_000:
-                    yield as_batch(rows)
-                    rows = []
+                    if len(rows) >= 50_000:
+                        yield as_batch(rows)
+                        rows = []
             if rows:
                 yield as_batch(rows)
 
-    return (docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select(F.col("doc_id").cast("long"), "text")
-            .mapInArrow(split, "doc_id long, unit long, start long, length long, words long, digest binary"))
+    return (docs.where("doc_id IS NOT NULL AND text IS NOT NULL")
+            .select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("version"), "text")
+            .mapInArrow(split, "doc_id long, version long, unit long, start long, length long, words long, digest binary"))
 
 
 def repeated_runs(all_units: DataFrame, min_run_words: int = 0) -> DataFrame:
-    """Per document, the runs of lines to remove: doc_id and ``removed``, an
+    """Per text, the runs of lines to remove: doc_id, version and ``removed``, an
     ordered array of (start, length) in characters of the original text."""
     place = F.struct("doc_id", "unit")
     first = (all_units.groupBy("digest").agg(F.min(place).alias("first"), F.count("*").alias("copies"))
              .where("copies > 1").select("digest", "first"))
     later = all_units.join(first, "digest").where(place > F.col("first"))
-    lines = (later.groupBy("doc_id")
-             .agg(F.array_sort(F.collect_set(F.struct("unit", "start", "length", "words"))).alias("lines")))
-    # A run is extended by a line whose number follows the last one.
-    runs = F.expr("""
-        aggregate(lines, cast(array() as array<struct<last: bigint, start: bigint, stop: bigint, words: bigint>>),
-          (runs, x) -> CASE WHEN size(runs) > 0 AND element_at(runs, -1).last = x.unit - 1
-            THEN concat(slice(runs, 1, size(runs) - 1), array(named_struct('last', x.unit,
-                 'start', element_at(runs, -1).start, 'stop', x.start + x.length,
-                 'words', element_at(runs, -1).words + x.words)))
-            ELSE concat(runs, array(named_struct('last', x.unit, 'start', x.start,
-                 'stop', x.start + x.length, 'words', x.words))) END)""")
-    kept = F.filter(runs, lambda r: r["words"] >= min_run_words)
-    spans = F.transform(kept, lambda r: F.struct(r["start"].alias("start"), (r["stop"] - r["start"]).alias("length")))
-    return lines.select("doc_id", spans.alias("removed")).where("size(removed) > 0")
+    # Rows that repeat a whole document bring every line again. Each line counts once, and
+    # neighbouring lines share the difference between their number and their rank.
+    order = Window.partitionBy("doc_id", "version").orderBy("unit")
+    runs = (later.select("*", F.lag("unit").over(order).alias("previous"), (F.col("unit") - F.dense_rank().over(order)).alias("run"))
+            .where("previous IS NULL OR previous < unit")
+            .groupBy("doc_id", "version", "run")
+            .agg(F.min("start").alias("start"), F.max(F.col("start") + F.col("length")).alias("stop"), F.sum("words").alias("words"))
+            .where(F.col("words") >= min_run_words))
+    span = F.struct("start", (F.col("stop") - F.col("start")).alias("length"))
+    return runs.groupBy("doc_id", "version").agg(F.array_sort(F.collect_list(span)).alias("removed"))
+
+
+def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Take the removed spans out of each text in one pass."""
+    for batch in batches:
+        texts, counts = [], []
+        for text, removed in zip(batch["text"].to_pylist(), batch["removed"].to_pylist()):
+            if removed:
+                starts = [0, *(r["start"] + r["length"] for r in removed)]
+                text = "".join(text[a:b] for a, b in zip(starts, [*(r["start"] for r in removed), len(text)]))
+            texts.append(text)
+            counts.append(sum(r["length"] for r in removed))
+        yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(texts, pa.string()), pa.array(counts, pa.int64()),
+                                          batch["removed"]], names=["doc_id", "text", "n_removed", "removed"])
 
 
 def without_repeated_lines(docs: DataFrame, unit: str = "line", min_run_words: int = 0) -> DataFrame:
@@ -89,18 +100,11 @@ def without_repeated_lines(docs: DataFrame, unit: str = "line", min_run_words: i
     (their places in the original text). A null or empty text stays as it is.
     Rows without a doc_id have no rank: they are returned untouched and no other
     row is compared with them. Rows that share a doc_id count as one document
-    for ranking. Other columns of ``docs`` are not used.
+    for ranking, and each loses lines of its own text only. Other columns of
+    ``docs`` are not used.
     """
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("text").alias("version"))
     spans = repeated_runs(units(docs, unit), min_run_words)
     none = F.array().cast("array<struct<start: bigint, length: bigint>>")
-    joined = docs.join(spans, "doc_id", "left").withColumn("removed", F.coalesce("removed", none))
-    # The text between the removed spans, in order.
-    left = F.expr("""
-        concat(array_join(transform(removed, (r, k) -> substring(text,
-                   CAST(CASE WHEN k = 0 THEN 1 ELSE removed[k - 1].start + removed[k - 1].length + 1 END AS INT),
-                   CAST(r.start - CASE WHEN k = 0 THEN 0 ELSE removed[k - 1].start + removed[k - 1].length END AS INT))), ''),
-               substring(text, CAST(element_at(removed, -1).start + element_at(removed, -1).length + 1 AS INT)))""")
-    return joined.select(
-        "doc_id", F.when(F.size("removed") == 0, F.col("text")).otherwise(left).alias("text"),
-        F.aggregate("removed", F.lit(0).cast("long"), lambda n, r: n + r["length"]).alias("n_removed"), "removed")
+    return (docs.join(spans, ["doc_id", "version"], "left").select("doc_id", "text", F.coalesce("removed", none).alias("removed"))
+            .mapInArrow(_cut, "doc_id long, text string, n_removed long, removed array<struct<start: bigint, length: bigint>>"))

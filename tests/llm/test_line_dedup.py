@@ -1,3 +1,5 @@
+import random
+
 from journey_attribution.llm import line_dedup
 
 
@@ -29,3 +31,35 @@ def test_paragraphs_ids_and_empty_table(documents, prose):
     found = line_dedup.without_repeated_lines(documents(rows), unit="paragraph").collect()
     assert sorted((r.doc_id or 0, r.text) for r in found) == [(0, a), (1, a), (1, a), (2, "own words\n \n")]
     assert line_dedup.without_repeated_lines(documents([])).count() == 0
+
+
+def test_equals_a_plain_search(documents, prose):
+    rng = random.Random(5)
+    pool = [prose(rng.randint(0, 4), k) for k in range(60)]
+    texts = ["\n".join(rng.choices(pool, k=rng.randint(0, 12))) for _ in range(80)]
+    seen, want = set(), {}
+    for doc_id, text in enumerate(texts):
+        gone = []
+        for line in text.split("\n"):
+            gone.append(line in seen if line else None)
+            seen.add(line)
+        want[doc_id] = [line for line, repeated in zip(text.split("\n"), gone) if line and not repeated]
+    found = {r.doc_id: r for r in line_dedup.without_repeated_lines(documents(texts)).collect()}
+    assert {k: [line for line in r.text.split("\n") if line] for k, r in found.items()} == want
+    for k, r in found.items():
+        left, end = "", 0
+        for span in r.removed:
+            left, end = left + texts[k][end:span.start], span.start + span.length
+        assert r.text == left + texts[k][end:]
+
+
+def test_rows_with_one_id_and_different_texts(documents):
+    rows = [(1, "shared line\nfirst own"), (2, "x\nshared line\ny"), (2, "a longer start\nshared line")]
+    found = sorted(r.text for r in line_dedup.without_repeated_lines(documents(rows)).collect())
+    assert found == ["a longer start\n", "shared line\nfirst own", "x\n\ny"]
+
+
+def test_a_text_of_many_lines(documents):
+    lines = [f"line {k // 2 if k % 4 else k}" for k in range(200_000)]
+    found = line_dedup.without_repeated_lines(documents(["\n".join(lines)])).first()
+    assert [line for line in found.text.split("\n") if line] == list(dict.fromkeys(lines))
