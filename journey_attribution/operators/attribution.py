@@ -17,16 +17,21 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from journey_attribution.functions.channels import DEFAULT_CHANNELS, check_labels
-from journey_attribution.functions.paths import path_exposure, path_parse, path_render
+from journey_attribution.functions.paths import path_parse
 from journey_attribution.functions.timeparts import utc_date
 
 SUMMARY_COLUMNS = ["transformedPath", "conversions", "nonConversions", "revenue"]
 
 
-def path_rates(summary: DataFrame) -> DataFrame:
-    """rate = conversions / (conversions + nonConversions) per transformed path."""
-    total = F.col("conversions") + F.col("nonConversions")
-    return summary.select("transformedPath", (F.col("conversions") / total).alias("rate"))
+def _place_hashes(step, place):
+    """Two 40-bit hashes of a channel at a place in a path. Their sums over all places stand for the path."""
+    return [F.shiftright(F.xxhash64(step, place.cast("int"), F.lit(salt)), 24) for salt in (1, 2)]
+
+
+def _path_hashes(steps: str, shift: int = 0) -> list:
+    """The sums of a path whose steps all stand ``shift`` places earlier."""
+    return [F.aggregate(F.transform(steps, lambda c, j: _place_hashes(c, j - shift)[k]), F.lit(0).cast("long"),
+                        lambda total, h: total + h) for k in (0, 1)]
 
 
 def leave_one_out_fractions(summary: DataFrame, collapse_runs: bool = True,
@@ -34,31 +39,47 @@ def leave_one_out_fractions(summary: DataFrame, collapse_runs: bool = True,
     """Credit fractions per (converting path, channel); each path's sum is 1.
 
     For step i of path P, m(i) = max(rate(P) - rate(P without i), 0), with
-    an unobserved shortened path at rate 0.  ``collapse_runs`` re-collapses
-    repeats after removing a step (needed when paths were made with the
-    exposure transform, or the shortened path could never be observed).
+    an unobserved shortened path at rate 0.  ``collapse_runs`` is for paths
+    made with the exposure transform, which have no equal neighbours: if those
+    of a removed step are equal, they become one step.
     ``strip_counts`` removes a '(n)' suffix from steps made by the frequency
     transform before crediting.  When no step has a positive marginal, the
     last step's channel takes all the credit.  Paths without conversions
     and the empty path get no rows.
+
+    A shortened path is known by its hash alone. It is the sum over the steps
+    before the removed one and over those after it, moved up by one place, or
+    by two when neighbours merge. Running sums give both, so that a path costs
+    one row per step, however long it is.
     """
     def channel_of(step):
         return F.regexp_replace(step, r"\(\d+\)$", "") if strip_counts else step
 
-    # Digests stand for paths from here on, so that a path's steps don't each carry its text.
     converting = (summary.where((F.col("conversions") > 0) & (F.col("transformedPath") != ""))
                   .select("transformedPath", F.md5("transformedPath").alias("path"), path_parse("transformedPath").alias("steps"),
                           (F.col("conversions") / (F.col("conversions") + F.col("nonConversions"))).alias("rate")))
-    steps = converting.select("path", "steps", "rate", F.posexplode("steps").alias("i", "step"))
-    shortened = F.filter(F.col("steps"), lambda x, j: j != F.col("i"))
-    if collapse_runs:
-        # As the element of an array, the shortened path is made once and not for each of its steps.
-        shortened = F.element_at(F.transform(F.array(shortened), path_exposure), 1)
-    steps = steps.select("path", "rate", channel_of(F.col("step")).alias("step"),
-                         channel_of(F.element_at("steps", -1)).alias("last"), F.md5(path_render(shortened)).alias("shortened"))
-    rates = path_rates(summary).select(F.md5("transformedPath").alias("shortened"), F.col("rate").alias("shortRate"))
+    moved = {f"all{shift}_{k}": h for shift in (1, 2) for k, h in enumerate(_path_hashes("steps", shift))}
+    steps = (converting.repartition("path").withColumns(moved)
+             .select("path", "rate", *moved, F.element_at("steps", -1).alias("last"), F.posexplode("steps").alias("i", "step")))
+    order = Window.partitionBy("path").orderBy("i")
+    until = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    here = {f"at{shift}_{k}": h for shift in (0, 1, 2) for k, h in enumerate(_place_hashes(F.col("step"), F.col("i") - shift))}
+    steps = steps.withColumns(here).select(
+        "*", F.lag("step").over(order).alias("previous"), F.lead("step").over(order).alias("next"),
+        *[F.sum(name).over(until).alias(f"sum_{name}") for name in here])
+    merged = (F.col("previous") == F.col("next")) if collapse_runs else F.lit(False)
+    shortened = []
+    for k, next_hash in enumerate(_place_hashes(F.col("next"), F.col("i") - 1)):
+        before = F.col(f"sum_at0_{k}") - F.col(f"at0_{k}")
+        after = F.when(merged, F.col(f"all2_{k}") - F.col(f"sum_at2_{k}") - next_hash).otherwise(
+            F.col(f"all1_{k}") - F.col(f"sum_at1_{k}"))
+        shortened.append((before + after).alias(f"hash_{k}"))
+    steps = steps.select("path", "rate", channel_of(F.col("step")).alias("step"), channel_of(F.col("last")).alias("last"), *shortened)
+    total = F.col("conversions") + F.col("nonConversions")
+    rates = (summary.select(path_parse("transformedPath").alias("steps"), (F.col("conversions") / total).alias("shortRate"))
+             .select("shortRate", *[h.alias(f"hash_{k}") for k, h in enumerate(_path_hashes("steps"))]))
     marginal = F.greatest(F.col("rate") - F.coalesce("shortRate", F.lit(0.0)), F.lit(0.0))
-    per_channel = (steps.join(rates, "shortened", "left").groupBy("path", "step")
+    per_channel = (steps.join(rates, ["hash_0", "hash_1"], "left").groupBy("path", "step")
                    .agg(F.sum(marginal).alias("m"), F.first("last").alias("last")))
     # A path holds few distinct channels, so this window's groups are small.
     total = F.sum("m").over(Window.partitionBy("path"))
@@ -103,55 +124,43 @@ def roas_report(report: DataFrame, spend: DataFrame) -> DataFrame:
     return joined.select("channel", "conversions", "revenue", "spend", roas.alias("roas"))
 
 
-def first_touch(paths: DataFrame) -> DataFrame:
-    """All credit to the first channel of each non-empty path."""
-    rows = paths.where(F.size("channels") > 0).select(F.element_at("channels", 1).alias("channel"), "revenue")
-    return rows.groupBy("channel").agg(F.count(F.lit(1)).alias("conversions"), F.sum("revenue").alias("revenue"))
+def _shared(totals: DataFrame, share) -> DataFrame:
+    """Conversions and revenue per channel, where ``share`` gives each channel's part of a path."""
+    rows = totals.where("touches > 0").select("revenue", "touches", "first_channel", "last_channel", F.explode("counts").alias("c"))
+    return (rows.select(F.col("c.channel").alias("channel"), "revenue", share.alias("share")).groupBy("channel")
+            .agg(F.sum("share").alias("conversions"), F.sum(F.col("share") * F.col("revenue")).alias("revenue")))
+
 
+def first_touch(totals: DataFrame) -> DataFrame:
+    """All credit to the first channel of each non-empty path.
 
-def last_touch(paths: DataFrame) -> DataFrame:
+    This and the next three models take path totals (``paths.conversion_totals``).
+    """
+    return (totals.where("touches > 0").groupBy(F.col("first_channel").alias("channel"))
+            .agg(F.count(F.lit(1)).alias("conversions"), F.sum("revenue").alias("revenue")))
+
+
+def last_touch(totals: DataFrame) -> DataFrame:
     """All credit to the last channel (latest touch, ties to the greatest name)."""
-    rows = paths.where(F.size("channels") > 0).select(F.element_at("channels", -1).alias("channel"), "revenue")
-    return rows.groupBy("channel").agg(F.count(F.lit(1)).alias("conversions"), F.sum("revenue").alias("revenue"))
+    return (totals.where("touches > 0").groupBy(F.col("last_channel").alias("channel"))
+            .agg(F.count(F.lit(1)).alias("conversions"), F.sum("revenue").alias("revenue")))
 
 
-def linear(paths: DataFrame) -> DataFrame:
-    """Equal shares per touch; a channel touched twice gets two shares.
+def linear(totals: DataFrame) -> DataFrame:
+    """Equal shares per touch; a channel touched twice gets two shares."""
+    return _shared(totals, F.col("c.touches") / F.col("touches"))
 
-    Each path contributes one row per distinct channel, weighted by its
-    count, before the shuffle.
-    """
-    n = F.size("channels")
-    per_path = paths.where(n > 0).select(
-        "revenue", n.alias("n"),
-        F.explode(F.transform(F.array_distinct("channels"),
-                              lambda x: F.struct(x.alias("channel"),
-                                                 F.size(F.filter("channels", lambda y: y == x)).alias("k")))).alias("c"))
-    share = F.col("c.k") / F.col("n")
-    return per_path.groupBy(F.col("c.channel").alias("channel")).agg(
-        F.sum(share).alias("conversions"), F.sum(share * F.col("revenue")).alias("revenue"))
-
-
-def position_based(paths: DataFrame, first_share: float = 0.4, last_share: float = 0.4) -> DataFrame:
+
+def position_based(totals: DataFrame, first_share: float = 0.4, last_share: float = 0.4) -> DataFrame:
     """40% to the first touch, 40% to the last, the rest split over the touches between.
 
-    A one-touch path gives all credit to it and a two-touch path splits it
-    equally.  Each entry's weight is computed from its position alone, so
-    the explode stays inside one task per path.
+    A one-touch path gives all credit to it and a two-touch path splits it equally.
     """
-    n = F.size("channels")
-    middle = (1.0 - first_share - last_share)
-
-    def weight(i):
-        return (F.when(n == 1, F.lit(1.0))
-                .when(n == 2, F.lit(0.5))
-                .when(i == 0, F.lit(first_share))
-                .when(i == n - 1, F.lit(last_share))
-                .otherwise(F.lit(middle) / (n - 2)))
-    rows = paths.where(n > 0).select("revenue", "channels", F.posexplode("channels").alias("i", "channel"))
-    credited = rows.select("channel", "revenue", weight(F.col("i")).alias("w"))
-    return credited.groupBy("channel").agg(F.sum("w").alias("conversions"),
-                                           F.sum(F.col("w") * F.col("revenue")).alias("revenue"))
+    n, k = F.col("touches"), F.col("c.touches")
+    first = (F.col("c.channel") == F.col("first_channel")).cast("int")
+    last = (F.col("c.channel") == F.col("last_channel")).cast("int")
+    between = (1.0 - first_share - last_share) * (k - first - last) / (n - 2)
+    return _shared(totals, F.when(n <= 2, k / n).otherwise(first * first_share + last * last_share + between))
 
 
 def daily_roas(conversion_paths: DataFrame, fractions: DataFrame, daily_spend: DataFrame) -> DataFrame:

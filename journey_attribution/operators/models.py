@@ -14,21 +14,22 @@ from journey_attribution.functions.channels import DEFAULT_CHANNELS
 INTERCEPT = "(intercept)"
 
 
-def touch_count_features(paths_df: DataFrame, channels: Sequence[str] = DEFAULT_CHANNELS) -> DataFrame:
-    """One count column per channel label from the ``channels`` array column."""
-    return paths_df.select("*", *[_count_of(c).alias(c) for c in channels])
+def touch_count_features(totals: DataFrame, channels: Sequence[str] = DEFAULT_CHANNELS) -> DataFrame:
+    """One count column per channel label from the ``counts`` of path totals."""
+    return totals.select("*", *[_count_of(c).alias(c) for c in channels])
 
 
 def _count_of(label: str):
-    """Number of entries of ``label`` in the ``channels`` array, as a double."""
-    return F.size(F.filter("channels", lambda x: x == F.lit(label))).cast("double")
+    """Number of touches of ``label``, as a double."""
+    entry = F.get(F.filter("counts", lambda x: x["channel"] == F.lit(label)), F.lit(0))
+    return F.coalesce(entry["touches"], F.lit(0)).cast("double")
 
 
-def training_rows(conversion_paths: DataFrame, non_conversion_paths: DataFrame,
+def training_rows(converting: DataFrame, non_converting: DataFrame,
                   channels: Sequence[str] = DEFAULT_CHANNELS) -> DataFrame:
-    """Label 1 for each conversion path, 0 for each non-conversion path."""
-    pos = conversion_paths.select("channels", F.lit(1.0).alias("label"))
-    neg = non_conversion_paths.select("channels", F.lit(0.0).alias("label"))
+    """Label 1 for the totals of each conversion path, 0 for those of each non-conversion path."""
+    pos = converting.select("counts", F.lit(1.0).alias("label"))
+    neg = non_converting.select("counts", F.lit(0.0).alias("label"))
     return touch_count_features(pos.unionByName(neg), channels)
 
 
@@ -51,7 +52,7 @@ def fit_propensity(rows: DataFrame, channels: Sequence[str] = DEFAULT_CHANNELS,
     return spark.createDataFrame(weights, "feature string, weight double")
 
 
-def learned_attribution(conversion_paths: DataFrame, weights: DataFrame,
+def learned_attribution(totals: DataFrame, weights: DataFrame,
                         channels: Sequence[str] = DEFAULT_CHANNELS) -> DataFrame:
     """Share each conversion among its channels by their positive model weight.
 
@@ -63,14 +64,14 @@ def learned_attribution(conversion_paths: DataFrame, weights: DataFrame,
     """
     entries = [F.lit(v) for r in weights.where(F.col("feature") != INTERCEPT).collect() for v in (r["feature"], max(r["weight"], 0.0))]
     known = F.create_map(*entries)
-    counted = F.transform(F.array_distinct("channels"), lambda x: F.struct(
-        x.alias("channel"), F.size(F.filter("channels", lambda y: y == x)).cast("double").alias("k"),
-        F.coalesce(F.try_element_at(known, x), F.lit(0.0)).alias("w")))
+    counted = F.transform("counts", lambda x: F.struct(
+        x["channel"].alias("channel"), x["touches"].cast("double").alias("k"),
+        F.coalesce(F.try_element_at(known, x["channel"]), F.lit(0.0)).alias("w")))
 
     def total(value):
         return F.aggregate("steps", F.lit(0.0), lambda acc, s: acc + value(s))
 
-    per = (conversion_paths.where(F.size("channels") > 0).select("revenue", counted.alias("steps"))
+    per = (totals.where("touches > 0").select("revenue", counted.alias("steps"))
            .select("revenue", total(lambda s: s["k"] * s["w"]).alias("score"), total(lambda s: s["k"]).alias("touches"),
                    F.explode("steps").alias("s")))
     share = F.when(F.col("score") > 0, F.col("s.k") * F.col("s.w") / F.col("score")).otherwise(F.col("s.k") / F.col("touches"))

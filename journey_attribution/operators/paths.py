@@ -1,25 +1,27 @@
 """Lookback joins, ordered channel paths and the path summary.
 
-Under a calendar lookback, a match depends only on two dates. Touches are
-therefore gathered into one ordered channel list per customer and day, the
-lists of the lookback are put together once per customer and anchor day, and
-anchors then look up their day. Work grows with days, not with the product of
-a customer's anchors and touches. The other lookbacks compare times and use
-the join of single touches below.
-
 A conversion's path is every touch of the same customer inside the
-lookback, in time order.  The join is an equi-join on the customer plus a
-time bucket: each anchor (a conversion, or a non-converter's last touch)
-falls in one bucket of ``B`` days, and each touch is copied to the one or two
-buckets its reachable anchors can fall in, with ``B`` the width of that
-reach.  A customer with years of history is thereby split into many join
-keys, and no touch is copied more than twice.  The exact day test is a
-residual condition on the join.
+lookback, in time order. Dates alone decide about nearly all of these
+touches. They are therefore gathered into one ordered channel list per
+customer and day, the lists of the lookback are put together once per
+customer and anchor day, and anchors then look up their day. Only on the days
+at the ends of a lookback in elapsed time are single touches compared with the
+anchor. Work grows with days, not with the product of a customer's anchors and
+touches.
+
+Reports that need no order within a path use totals instead of lists: the
+number of touches per channel, the first and the last channel. Totals of days
+add up, and a row never grows beyond the set of channel labels.
+
+``lookback_join`` pairs single touches with anchors, for reports that want the
+pairs themselves. It is an equi-join on the customer plus a time bucket: each
+anchor falls in one bucket as wide as the lookback's reach, and each touch is
+copied to the one or two buckets its reachable anchors can fall in.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from journey_attribution.config import AttributionConfig
@@ -75,20 +77,29 @@ def lookback_join(anchors: DataFrame, anchor_ts: str, touches: DataFrame, cfg: A
     return a.join(t, cond, how).drop("__anchor_bucket", "__bucket", "__touch_customer", "__touch_day")
 
 
-def ordered_channels():
-    """Aggregate: matched channels ordered by touch time, ties by channel name."""
-    step = F.when(F.col("__touch_ts").isNotNull(), F.struct(F.col("__touch_ts").alias("ts"), F.col("__channel").alias("channel")))
-    return F.sort_array(F.collect_list(step)).getField("channel")
-
-
 def matches_by_day(cfg: AttributionConfig) -> bool:
     """Whether the dates of anchor and touch decide if they match."""
     return cfg.day_mode == "calendar" and not cfg.exclude_future_touches
 
 
+def _day_parts(cfg: AttributionConfig) -> tuple[int, list[int], list[int]]:
+    """How many days a touch may lie before its anchor: the fewest at which all
+    of a day's touches match (the most is the lookback), then the distances, on
+    the far and the near side, at which the time of day decides."""
+    far = [] if cfg.day_mode == "calendar" else [cfg.lookback_days + 1]
+    if cfg.exclude_future_touches:
+        return 1, far, [0]
+    return 0, far, [] if cfg.day_mode == "calendar" else [-1]
+
+
+def _touches_by_day(touches: DataFrame) -> DataFrame:
+    return (touches.where("customerId IS NOT NULL AND visitStartTimestamp IS NOT NULL")
+            .select("customerId", utc_day("visitStartTimestamp").alias("__touch_day"), "visitStartTimestamp", "channel"))
+
+
 def day_paths(anchors: DataFrame, anchor_ts: str, touches: DataFrame, cfg: AttributionConfig,
               collapse: bool = False) -> DataFrame:
-    """Add ``channels``, the ordered channels in the calendar lookback, to every anchor row.
+    """Add ``channels``, the ordered channels in the lookback, to every anchor row.
 
     ``collapse`` drops repeats of neighbouring channels, day by day first, so
     that a long history of one channel never travels. An anchor without
@@ -97,20 +108,72 @@ def day_paths(anchors: DataFrame, anchor_ts: str, touches: DataFrame, cfg: Attri
     def shortened(channels):
         return path_exposure(channels) if collapse else channels
 
+    nearest, far, near = _day_parts(cfg)
     step = F.struct(F.col("visitStartTimestamp").alias("ts"), "channel")
-    days = (touches.where("customerId IS NOT NULL AND visitStartTimestamp IS NOT NULL")
-            .groupBy("customerId", utc_day("visitStartTimestamp").alias("__touch_day"))
-            .agg(F.sort_array(F.collect_list(step)).getField("channel").alias("__list"))
+    timed = (_touches_by_day(touches).groupBy("customerId", "__touch_day")
+             .agg(F.sort_array(F.collect_list(step)).alias("__timed")))
+    # Lists get a column of their own before they are collapsed, which looks at every neighbour.
+    days = (timed.select("customerId", "__touch_day", F.transform("__timed", lambda x: x["channel"]).alias("__list"))
             .withColumn("__list", shortened(F.col("__list"))))
-    anchors = anchors.withColumn("__day", utc_day(anchor_ts))
-    wanted = anchors.select("customerId", "__day").distinct()
+    found = anchors.withColumn("__day", utc_day(anchor_ts))
+    wanted = found.select("customerId", "__day").distinct()
     reached = F.col("__day") - F.col("__touch_day")
-    lists = (wanted.join(days, "customerId").where(reached.between(0, cfg.lookback_days))
+    lists = (wanted.join(days, "customerId").where(reached.between(nearest, cfg.lookback_days))
              .groupBy("customerId", "__day")
-             .agg(F.flatten(F.sort_array(F.collect_list(F.struct("__touch_day", "__list"))).getField("__list")).alias("channels"))
-             .withColumn("channels", shortened(F.col("channels"))))
-    return (anchors.join(lists, ["customerId", "__day"], "left").drop("__day")
-            .withColumn("channels", F.coalesce("channels", F.array().cast("array<string>"))))
+             .agg(F.flatten(F.sort_array(F.collect_list(F.struct("__touch_day", "__list"))).getField("__list")).alias("__whole")))
+    found = found.join(lists, ["customerId", "__day"], "left")
+
+    def in_time(x):
+        past = F.unix_micros(anchor_ts) - F.unix_micros(x["ts"])
+        inside = F.lit(True) if cfg.day_mode == "calendar" else (
+            (past > -MICROS_PER_DAY) & (past < (cfg.lookback_days + 1) * MICROS_PER_DAY))
+        return inside & (past >= 0) if cfg.exclude_future_touches else inside
+
+    for days_before in far + near:
+        part = f"__part_{days_before + 1}"
+        edge = timed.select("customerId", (F.col("__touch_day") + days_before).alias("__day"), F.col("__timed").alias(part))
+        found = (found.join(edge, ["customerId", "__day"], "left")
+                 .withColumn(part, F.transform(F.filter(part, in_time), lambda x: x["channel"]))
+                 .withColumn(part, shortened(F.col(part))))
+    none = F.array().cast("array<string>")
+    parts = [*(f"__part_{d + 1}" for d in far), "__whole", *(f"__part_{d + 1}" for d in near)]
+    return (found.withColumn("channels", F.concat(*[F.coalesce(p, none) for p in parts]))
+            .withColumn("channels", shortened(F.col("channels"))).drop("__day", *parts))
+
+
+def list_totals(paths: DataFrame) -> DataFrame:
+    """Replace ``channels`` by its totals: ``touches``, ``first_channel``, ``last_channel``
+    and ``counts``, an array of (channel, touches)."""
+    counts = F.transform(F.array_distinct("channels"), lambda x: F.struct(
+        x.alias("channel"), F.size(F.filter("channels", lambda y: y.eqNullSafe(x))).cast("long").alias("touches")))
+    return paths.select(
+        *[c for c in paths.columns if c != "channels"], F.size("channels").cast("long").alias("touches"),
+        F.get("channels", F.lit(0)).alias("first_channel"), F.get("channels", F.size("channels") - 1).alias("last_channel"),
+        counts.alias("counts"))
+
+
+def day_totals(anchors: DataFrame, anchor_ts: str, touches: DataFrame, cfg: AttributionConfig) -> DataFrame:
+    """The totals of every anchor's path, as ``list_totals`` gives them, added up from days.
+
+    Needs a lookback that goes by dates. An anchor without touches has 0 and an empty array.
+    """
+    days = (_touches_by_day(touches).groupBy("customerId", "__touch_day", "channel")
+            .agg(F.count(F.lit(1)).alias("touches"), F.min("visitStartTimestamp").alias("first"),
+                 F.max("visitStartTimestamp").alias("last")))
+    anchors = anchors.withColumn("__day", utc_day(anchor_ts))
+    wanted = anchors.select("customerId", "__day").distinct()
+    per_channel = (wanted.join(days, "customerId")
+                   .where((F.col("__day") - F.col("__touch_day")).between(0, cfg.lookback_days))
+                   .groupBy("customerId", "__day", "channel")
+                   .agg(F.sum("touches").alias("touches"), F.min("first").alias("first"), F.max("last").alias("last")))
+    # One entry per channel label, however many touches there are.
+    totals = per_channel.groupBy("customerId", "__day").agg(
+        F.sum("touches").alias("touches"), F.min(F.struct("first", "channel"))["channel"].alias("first_channel"),
+        F.max(F.struct("last", "channel"))["channel"].alias("last_channel"),
+        F.collect_list(F.struct("channel", "touches")).alias("counts"))
+    none = F.array().cast("array<struct<channel: string, touches: bigint>>")
+    return (anchors.join(totals, ["customerId", "__day"], "left").drop("__day")
+            .withColumns({"touches": F.coalesce("touches", F.lit(0)), "counts": F.coalesce("counts", none)}))
 
 
 def conversion_paths(conversions: DataFrame, sessions: DataFrame, cfg: AttributionConfig) -> DataFrame:
@@ -119,13 +182,21 @@ def conversion_paths(conversions: DataFrame, sessions: DataFrame, cfg: Attributi
     Conversions are not de-duplicated before the join, so n identical
     conversions list each touch n times.  Column ``channels`` is the path.
     """
-    if matches_by_day(cfg):
-        copies = conversions.groupBy(*CONVERSION_KEY).agg(F.count(F.lit(1)).cast("int").alias("__n"))
-        repeated = F.flatten(F.transform("channels", lambda c: F.array_repeat(c, F.col("__n"))))
-        return day_paths(copies, "conversionTimestamp", sessions, cfg).select(
-            *CONVERSION_KEY, F.when(F.col("__n") > 1, repeated).otherwise(F.col("channels")).alias("channels"))
-    pairs = lookback_join(conversions.select(*CONVERSION_KEY), "conversionTimestamp", sessions, cfg)
-    return pairs.groupBy(*CONVERSION_KEY).agg(ordered_channels().alias("channels"))
+    copies = conversions.groupBy(*CONVERSION_KEY).agg(F.count(F.lit(1)).cast("int").alias("__n"))
+    repeated = F.flatten(F.transform("channels", lambda c: F.array_repeat(c, F.col("__n"))))
+    return day_paths(copies, "conversionTimestamp", sessions, cfg).select(
+        *CONVERSION_KEY, F.when(F.col("__n") > 1, repeated).otherwise(F.col("channels")).alias("channels"))
+
+
+def conversion_totals(conversions: DataFrame, sessions: DataFrame, cfg: AttributionConfig) -> DataFrame:
+    """The totals of every path of ``conversion_paths``; only lookbacks by time of day build the lists."""
+    if not matches_by_day(cfg):
+        return list_totals(conversion_paths(conversions, sessions, cfg))
+    copies = conversions.groupBy(*CONVERSION_KEY).agg(F.count(F.lit(1)).alias("__n"))
+    n = F.col("__n")
+    counts = F.transform("counts", lambda c: F.struct(c["channel"].alias("channel"), (c["touches"] * n).alias("touches")))
+    return day_totals(copies, "conversionTimestamp", sessions, cfg).select(
+        *CONVERSION_KEY, (F.col("touches") * n).alias("touches"), "first_channel", "last_channel", counts.alias("counts"))
 
 
 def non_conversion_anchors(conversions: DataFrame, sessions: DataFrame) -> DataFrame:
@@ -143,12 +214,14 @@ def non_conversion_anchors(conversions: DataFrame, sessions: DataFrame) -> DataF
 def non_conversion_paths(conversions: DataFrame, sessions: DataFrame, cfg: AttributionConfig) -> DataFrame:
     """One row per non-converting customer with the channels before its last touch."""
     anchors = non_conversion_anchors(conversions, sessions)
-    if matches_by_day(cfg):
-        return day_paths(anchors, "nonConversionTimestamp", sessions, cfg).select("customerId", "channels")
-    # Touches of converters can never match a non-converter's key, so the
-    # join needs no second anti join.
-    pairs = lookback_join(anchors, "nonConversionTimestamp", sessions, cfg)
-    return pairs.groupBy("customerId").agg(ordered_channels().alias("channels"))
+    return day_paths(anchors, "nonConversionTimestamp", sessions, cfg).select("customerId", "channels")
+
+
+def non_conversion_totals(conversions: DataFrame, sessions: DataFrame, cfg: AttributionConfig) -> DataFrame:
+    """The totals of every path of ``non_conversion_paths``."""
+    if not matches_by_day(cfg):
+        return list_totals(non_conversion_paths(conversions, sessions, cfg))
+    return day_totals(non_conversion_anchors(conversions, sessions), "nonConversionTimestamp", sessions, cfg).drop("nonConversionTimestamp")
 
 
 def render_paths(paths: DataFrame, cfg: AttributionConfig, keys: list[str]) -> DataFrame:
@@ -167,39 +240,16 @@ def paths_to_non_conversion(conversions: DataFrame, sessions: DataFrame, cfg: At
     return render_paths(non_conversion_paths(conversions, sessions, cfg), cfg, ["customerId"])
 
 
-def collapsed_paths(pairs: DataFrame, keys: list[str]) -> DataFrame:
-    """Per anchor, its channels with runs of equal neighbours collapsed (``transformedPath``).
-
-    A window over each anchor's touches, in path order, marks where a new
-    run starts, and only run starts are collected.  An anchor's array then
-    grows with its channel switches, not its touches, so a customer with a
-    very long single-channel history costs one entry.  The window sort
-    spills to disk rather than holding the anchor in memory.
-    """
-    order = Window.partitionBy(*keys).orderBy("__touch_ts", "__channel")
-    marked = pairs.withColumn("__prev", F.lag("__channel").over(order))
-    start = F.col("__touch_ts").isNotNull() & ~F.col("__channel").eqNullSafe(F.col("__prev"))
-    step = F.when(start, F.struct(F.col("__touch_ts").alias("ts"), F.col("__channel").alias("channel")))
-    runs = marked.groupBy(*keys).agg(F.sort_array(F.collect_list(step)).getField("channel").alias("runs"))
-    return runs.select(*keys, path_render("runs").alias("transformedPath"))
-
-
 def collapsed_conversion_paths(conversions: DataFrame, sessions: DataFrame, cfg: AttributionConfig) -> DataFrame:
     """paths_to_conversion's key and transformedPath when the chain only collapses repeats."""
-    if matches_by_day(cfg):
-        found = day_paths(conversions.select(*CONVERSION_KEY).distinct(), "conversionTimestamp", sessions, cfg, collapse=True)
-        return found.select(*CONVERSION_KEY, path_render("channels").alias("transformedPath"))
-    pairs = lookback_join(conversions.select(*CONVERSION_KEY), "conversionTimestamp", sessions, cfg)
-    return collapsed_paths(pairs, CONVERSION_KEY)
+    found = day_paths(conversions.select(*CONVERSION_KEY).distinct(), "conversionTimestamp", sessions, cfg, collapse=True)
+    return found.select(*CONVERSION_KEY, path_render("channels").alias("transformedPath"))
 
 
 def collapsed_non_conversion_paths(conversions: DataFrame, sessions: DataFrame, cfg: AttributionConfig) -> DataFrame:
     """paths_to_non_conversion's key and transformedPath when the chain only collapses repeats."""
-    if matches_by_day(cfg):
-        found = day_paths(non_conversion_anchors(conversions, sessions), "nonConversionTimestamp", sessions, cfg, collapse=True)
-        return found.select("customerId", path_render("channels").alias("transformedPath"))
-    pairs = lookback_join(non_conversion_anchors(conversions, sessions), "nonConversionTimestamp", sessions, cfg)
-    return collapsed_paths(pairs, ["customerId"])
+    found = day_paths(non_conversion_anchors(conversions, sessions), "nonConversionTimestamp", sessions, cfg, collapse=True)
+    return found.select("customerId", path_render("channels").alias("transformedPath"))
 
 
 def path_summary(converting: DataFrame, non_converting: DataFrame) -> DataFrame:

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from journey_attribution.config import AttributionConfig
 from journey_attribution.functions.paths import path_parse
-from journey_attribution.operators.paths import CONVERSION_KEY, lookback_join
+from journey_attribution.functions.timeparts import utc_day
+from journey_attribution.operators.paths import CONVERSION_KEY, lookback_join, matches_by_day
 
 START_STATE, CONVERSION_STATE, NULL_STATE = "(start)", "(conversion)", "(null)"
 
@@ -21,6 +22,10 @@ def lookback_touch_pairs(conversions: DataFrame, sessions: DataFrame, cfg: Attri
 
 def time_to_conversion(conversions: DataFrame, sessions: DataFrame, cfg: AttributionConfig) -> DataFrame:
     """Earliest matching touch of each conversion with touches, and the seconds since."""
+    if matches_by_day(cfg):
+        # The earliest touch of each day stands for all of them.
+        sessions = (sessions.groupBy("customerId", utc_day("visitStartTimestamp").alias("day"))
+                    .agg(F.min("visitStartTimestamp").alias("visitStartTimestamp"), F.first("channel").alias("channel")))
     pairs = lookback_join(conversions.select(*CONVERSION_KEY).distinct(), "conversionTimestamp", sessions, cfg,
                           how="inner")
     first = pairs.groupBy(*CONVERSION_KEY).agg(F.min("__touch_ts").alias("first_touch_tstamp"))
@@ -46,10 +51,10 @@ def transition_counts(conversion_paths: DataFrame, non_conversion_paths: DataFra
             .agg(F.count(F.lit(1)).alias("transitions")))
 
 
-def path_length_distribution(conversion_paths: DataFrame, non_conversion_paths: DataFrame) -> DataFrame:
-    """Number of paths per (outcome, untrimmed length)."""
-    conv = conversion_paths.select(F.lit("conversion").alias("outcome"), F.size("channels").alias("path_length"))
-    non = non_conversion_paths.select(F.lit("non_conversion").alias("outcome"), F.size("channels").alias("path_length"))
+def path_length_distribution(converting: DataFrame, non_converting: DataFrame) -> DataFrame:
+    """Number of paths per (outcome, untrimmed length), from path totals."""
+    conv = converting.select(F.lit("conversion").alias("outcome"), F.col("touches").alias("path_length"))
+    non = non_converting.select(F.lit("non_conversion").alias("outcome"), F.col("touches").alias("path_length"))
     return (conv.unionByName(non).groupBy("outcome", F.col("path_length").cast("int").alias("path_length"))
             .agg(F.count(F.lit(1)).alias("paths")))
 
@@ -104,13 +109,13 @@ def channel_conversion_rates(summary: DataFrame) -> DataFrame:
     return agg.withColumn("rate", F.col("conversions") / (F.col("conversions") + F.col("nonConversions")))
 
 
-def approx_path_length_quantiles(conversion_paths: DataFrame, quantiles=(0.5, 0.9, 0.99),
+def approx_path_length_quantiles(totals: DataFrame, quantiles=(0.5, 0.9, 0.99),
                                  accuracy: int = 10_000) -> DataFrame:
     """Approximate quantiles of path length (rank error at most N / accuracy).
 
     The sketch merges across tasks, so no task sees every length.
     """
     qs = F.array(*[F.lit(float(q)) for q in quantiles])
-    est = conversion_paths.select(F.percentile_approx(F.size("channels"), qs, accuracy).alias("v"))
+    est = totals.select(F.percentile_approx(F.col("touches"), qs, accuracy).alias("v"))
     return est.select(F.explode(F.arrays_zip(qs.alias("q"), F.col("v").alias("path_length"))).alias("r")).select(
         F.col("r.q").alias("q"), F.col("r.path_length").cast("int").alias("path_length"))

@@ -334,37 +334,36 @@ def lookback_sensitivity_report(spark: SparkSession, base_dir: str) -> DataFrame
 
 def first_touch_attribution(spark: SparkSession, base_dir: str) -> DataFrame:
     """All credit to the first channel of each conversion path."""
-    return attribution.first_touch(shop_tables(spark, base_dir).conversion_paths())
+    return attribution.first_touch(shop_tables(spark, base_dir).conversion_totals())
 
 
 def last_touch_attribution(spark: SparkSession, base_dir: str) -> DataFrame:
     """All credit to the last channel of each conversion path."""
-    return attribution.last_touch(shop_tables(spark, base_dir).conversion_paths())
+    return attribution.last_touch(shop_tables(spark, base_dir).conversion_totals())
 
 
 def linear_attribution(spark: SparkSession, base_dir: str) -> DataFrame:
     """Equal credit to every touch of each conversion path."""
-    return attribution.linear(shop_tables(spark, base_dir).conversion_paths())
+    return attribution.linear(shop_tables(spark, base_dir).conversion_totals())
 
 
 def position_based_attribution(spark: SparkSession, base_dir: str) -> DataFrame:
     """40% of each conversion to its first touch, 40% to its last, 20% over the rest."""
-    return attribution.position_based(shop_tables(spark, base_dir).conversion_paths())
+    return attribution.position_based(shop_tables(spark, base_dir).conversion_totals())
 
 
 def attribution_model_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
     """Conversions and revenue per channel under each attribution model, side by side.
 
-    The conversion paths and the summary are checkpointed once and every
+    The totals of conversion paths and the summary are checkpointed once and every
     model reads them.  Markov credit has no revenue of its own and shows
     NULL revenue.
     """
     t = shop_tables(spark, base_dir)
     shared_dir(spark)
-    conv = t.conversion_paths().checkpoint(eager=True)
+    conv = t.conversion_totals().checkpoint(eager=True)
     summary = reused_summary(t)
-    transitions = reports.transition_counts(paths.render_paths(conv, t.cfg, paths.CONVERSION_KEY),
-                                            t.paths_to_non_conversion())
+    transitions = reports.transition_counts(*t.transformed_paths())
     results = {
         "leave_one_out": t.channel_report(summary),
         "shapley": shapley.exact_shapley(summary),
@@ -389,13 +388,13 @@ def daily_channel_roas(spark: SparkSession, base_dir: str) -> DataFrame:
     t = shop_tables(spark, base_dir)
     summary = reused_summary(t)
     spend = channels.daily_spend_from_costs(src.read_channel_costs(spark, base_dir), SHOP)
-    return attribution.daily_roas(t.paths_to_conversion(), t.fractions(summary), spend)
+    return attribution.daily_roas(t.transformed_paths()[0], t.fractions(summary), spend)
 
 
 def channel_transition_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Moves between consecutive path states, with start and end states."""
     t = shop_tables(spark, base_dir)
-    return reports.transition_counts(t.paths_to_conversion(), t.paths_to_non_conversion())
+    return reports.transition_counts(*t.transformed_paths())
 
 
 def markov_removal_attribution(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -416,15 +415,15 @@ def sampled_shapley_attribution(spark: SparkSession, base_dir: str) -> DataFrame
 def conversion_propensity_model(spark: SparkSession, base_dir: str) -> DataFrame:
     """Logistic model of conversion on per-channel touch counts; weights stored."""
     t = shop_tables(spark, base_dir)
-    weights = models.fit_propensity(models.training_rows(t.conversion_paths(), t.non_conversion_paths()))
+    weights = models.fit_propensity(models.training_rows(t.conversion_totals(), t.non_conversion_totals()))
     return stored(spark, "conversion_propensity_weights", weights)
 
 
 def learned_channel_attribution(spark: SparkSession, base_dir: str) -> DataFrame:
     """Channel credit shared by the weights of the conversion propensity model."""
     t = shop_tables(spark, base_dir)
-    conv = t.conversion_paths()
-    weights = models.fit_propensity(models.training_rows(conv, t.non_conversion_paths()))
+    conv = t.conversion_totals()
+    weights = models.fit_propensity(models.training_rows(conv, t.non_conversion_totals()))
     return models.learned_attribution(conv, weights)
 
 
@@ -433,7 +432,7 @@ def learned_channel_attribution(spark: SparkSession, base_dir: str) -> DataFrame
 def path_length_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
     """How many converting and non-converting paths have each length."""
     t = shop_tables(spark, base_dir)
-    return reports.path_length_distribution(t.conversion_paths(), t.non_conversion_paths())
+    return reports.path_length_distribution(t.conversion_totals(), t.non_conversion_totals())
 
 
 def top_paths_by_conversions(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -480,7 +479,7 @@ def approx_customers_per_channel(spark: SparkSession, base_dir: str) -> DataFram
 
 def approx_path_length_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile of conversion path length."""
-    return reports.approx_path_length_quantiles(shop_tables(spark, base_dir).conversion_paths())
+    return reports.approx_path_length_quantiles(shop_tables(spark, base_dir).conversion_totals())
 
 
 # --- stored tables ------------------------------------------------------------

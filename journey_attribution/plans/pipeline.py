@@ -31,19 +31,28 @@ class Tables:
     def non_conversion_paths(self) -> DataFrame:
         return paths.non_conversion_paths(self.conversions, self.sessions, self.cfg)
 
+    def conversion_totals(self) -> DataFrame:
+        return paths.conversion_totals(self.conversions, self.sessions, self.cfg)
+
+    def non_conversion_totals(self) -> DataFrame:
+        return paths.non_conversion_totals(self.conversions, self.sessions, self.cfg)
+
     def paths_to_conversion(self) -> DataFrame:
         return paths.render_paths(self.conversion_paths(), self.cfg, paths.CONVERSION_KEY)
 
     def paths_to_non_conversion(self) -> DataFrame:
         return paths.render_paths(self.non_conversion_paths(), self.cfg, ["customerId"])
 
-    def path_summary(self) -> DataFrame:
+    def transformed_paths(self) -> tuple[DataFrame, DataFrame]:
+        """``transformedPath`` of every converting and every non-converting path, with their keys."""
         if tuple(name for name, _ in self.cfg.path_transforms) == ("exposure",):
-            # Only the collapsed paths are needed: collect run starts only.
-            return paths.path_summary(
-                paths.collapsed_conversion_paths(self.conversions, self.sessions, self.cfg),
-                paths.collapsed_non_conversion_paths(self.conversions, self.sessions, self.cfg))
-        return paths.path_summary(self.paths_to_conversion(), self.paths_to_non_conversion())
+            # The days' lists are collapsed before they are put together.
+            return (paths.collapsed_conversion_paths(self.conversions, self.sessions, self.cfg),
+                    paths.collapsed_non_conversion_paths(self.conversions, self.sessions, self.cfg))
+        return self.paths_to_conversion(), self.paths_to_non_conversion()
+
+    def path_summary(self) -> DataFrame:
+        return paths.path_summary(*self.transformed_paths())
 
     def channel_counts(self) -> DataFrame:
         return channels.channel_counts(self.sessions)

@@ -2,13 +2,14 @@
 
 import itertools
 import math
+import random
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from journey_attribution.functions.channels import DEFAULT_CHANNELS
-from journey_attribution.operators import attribution, markov, models, reports, shapley
+from journey_attribution.operators import attribution, markov, models, paths, reports, shapley
 
 # Summary rows made up for the tests.
 SUMMARY = [("A", 1, 9, 10.0), ("B", 2, 8, 40.0), ("A > B", 7, 7, 140.0), ("B > A", 1, 19, 30.0),
@@ -58,7 +59,7 @@ def test_attributed_path_summary(summary):
 
 def test_heuristic_models(spark):
     paths_df = spark.createDataFrame([(["A", "B", "A"], 30.0), (["B"], 10.0), ([], 5.0)],
-                                     "channels array<string>, revenue double")
+                                     "channels array<string>, revenue double").transform(paths.list_totals)
     first = {r["channel"]: (r["conversions"], r["revenue"]) for r in attribution.first_touch(paths_df).collect()}
     last = {r["channel"]: (r["conversions"], r["revenue"]) for r in attribution.last_touch(paths_df).collect()}
     lin = {r["channel"]: (r["conversions"], r["revenue"]) for r in attribution.linear(paths_df).collect()}
@@ -70,7 +71,7 @@ def test_heuristic_models(spark):
 
 def test_position_based(spark):
     paths_df = spark.createDataFrame([(["A", "B", "C", "B"], 100.0), (["A"], 10.0), (["B", "A"], 20.0), ([], 5.0)],
-                                     "channels array<string>, revenue double")
+                                     "channels array<string>, revenue double").transform(paths.list_totals)
     got = {r["channel"]: (r["conversions"], r["revenue"]) for r in attribution.position_based(paths_df).collect()}
     assert got["A"][0] == pytest.approx(0.4 + 1 + 0.5) and got["A"][1] == pytest.approx(40 + 10 + 10)
     assert got["B"][0] == pytest.approx(0.1 + 0.4 + 0.5) and got["C"][0] == pytest.approx(0.1)
@@ -198,7 +199,7 @@ def test_propensity_model_reaches_optimum(spark):
         y = float(rng.random() < 0.2 + 0.15 * path.count("Email"))
         rows.append((path, y))
     df = spark.createDataFrame(rows, "channels array<string>, label double")
-    feats = models.touch_count_features(df, DEFAULT_CHANNELS)
+    feats = models.touch_count_features(paths.list_totals(df), DEFAULT_CHANNELS)
     got = {r["feature"]: r["weight"] for r in models.fit_propensity(feats).collect()}
     X = np.array([[p.count(c) for c in DEFAULT_CHANNELS] for p, _ in rows], dtype=float)
     y = np.array([lab for _, lab in rows])
@@ -212,7 +213,7 @@ def test_large_sets_and_long_paths(spark):
     df = spark.createDataFrame([(wide, 3, 1, 12.0), ("C03", 1, 3, 1.0)], SCHEMA)
     got = {r["channel"]: r["conversions"] for r in shapley.exact_shapley(df).collect()}
     assert len(got) == 25 and sum(got.values()) == pytest.approx(4) and got["C03"] > got["C04"]
-    long = " > ".join("AB"[k % 2] for k in range(1000))
+    long = " > ".join("AB"[k % 2] for k in range(100_000))
     fractions = attribution.leave_one_out_fractions(spark.createDataFrame([(long, 1, 0, 1.0)], SCHEMA)).collect()
     assert sum(r["fraction"] for r in fractions) == pytest.approx(1)
 
@@ -222,3 +223,27 @@ def test_long_chains_form_one_component(spark):
     links = [(k, k + 1) for k in range(300)] + [(1000, 1000), (2001, 2000), (None, 5)]
     got = {r["node"]: r["component"] for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
     assert got == {**dict.fromkeys(range(301), 0), 1000: 1000, 2000: 2000, 2001: 2000}
+
+
+def _plain_leave_one_out(rows):
+    rate = {path: conv / (conv + non) for path, conv, non, _ in rows}
+    want = {}
+    for path, conv, _, _ in rows:
+        steps = path.split(" > ") if path else []
+        gain = {}
+        for i, step in enumerate(steps):
+            short = [s for s, _ in itertools.groupby(steps[:i] + steps[i + 1:])]
+            gain[step] = gain.get(step, 0) + max(rate[path] - rate.get(" > ".join(short), 0), 0)
+        total = sum(gain.values())
+        if conv and steps:
+            want |= {(path, c): g / total for c, g in gain.items() if g} if total else {(path, steps[-1]): 1.0}
+    return want
+
+
+def test_leave_one_out_equals_shortening_every_path(spark):
+    rng = random.Random(3)
+    texts = {" > ".join(c for c, _ in itertools.groupby(rng.choices("ABC", k=rng.randint(0, 7)))) for _ in range(400)}
+    rows = [(text, rng.randint(0, 5), rng.randint(1, 9), 1.0) for text in sorted(texts)]
+    got = {(r["transformedPath"], r["channel"]): r["fraction"]
+           for r in attribution.leave_one_out_fractions(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert got == pytest.approx(_plain_leave_one_out(rows))
