@@ -31,7 +31,7 @@ def job_folder(spark: SparkSession, job: str, base_dir: str) -> str:
 
 
 def _feed(spark: SparkSession, base_dir: str) -> DataFrame:
-    return feeds.event_stream(spark, base_dir, "web_events.parquet")
+    return feeds.event_stream(spark, *src.table_files(spark, base_dir, "web_events"))
 
 
 def streaming_dedupe_events(spark: SparkSession, base_dir: str) -> DataFrame:

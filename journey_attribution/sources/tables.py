@@ -99,6 +99,20 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
+def table_files(spark: SparkSession, base_dir: str, name: str) -> tuple[str, str]:
+    """Where a stream finds a raw table's files: a path and a pattern of their names.
+
+    A table is one Parquet file or a folder of them. The folder's files are
+    matched one by one, since matches are sorted: files of the same time arrive
+    in the order of their names.
+    """
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path(base_dir, name))
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(path) and fs.getFileStatus(path).isDirectory():
+        return f"{table_path(base_dir, name)}/*", "*"
+    return base_dir, f"{name}.parquet"
+
+
 def read_web_events(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, table_path(base_dir, "web_events"), "web_events")
 

@@ -27,12 +27,14 @@ from journey_attribution.operators.channels import COUNT_KEYS
 LATE_AFTER_SECONDS = 6 * 3600
 
 
-def event_stream(spark: SparkSession, folder: str, file_glob: str = "*", files_per_batch: int = 1) -> DataFrame:
+def event_stream(spark: SparkSession, folder: str, file_glob: str = "*", bytes_per_batch: int = 1 << 30) -> DataFrame:
     """The tracker feed as a stream: Parquet files arriving in ``folder``.
 
     ``file_glob`` picks the feed's files when the folder holds other tables.
+    A micro-batch takes files up to ``bytes_per_batch``, one at least: jobs that
+    keep tables rewrite parts of them in every batch, however few rows came.
     """
-    return (spark.readStream.schema(WEB_EVENTS_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
+    return (spark.readStream.schema(WEB_EVENTS_SCHEMA).option("maxBytesPerTrigger", bytes_per_batch)
             .option("pathGlobFilter", file_glob).parquet(folder))
 
 

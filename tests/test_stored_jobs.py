@@ -267,6 +267,19 @@ def feeds_after_restart(spark, tmp_path, feed):
     return feeds.deduplicated_events(store)
 
 
+def folder_of_events(spark, tmp_path):
+    """A web_events table that is a folder of two files, as Spark writes tables."""
+    made_events(spark, [view(1, 10, "c1", "s1"), view(2, 11, "c2", "s2"), sale(3, 12, "c1"), sale(4, 12, "c2")]
+                ).repartition(2).write.parquet(f"{tmp_path}/web_events.parquet")
+    return str(tmp_path)
+
+
+def test_feed_counts_channels_of_a_table_in_several_files(spark, tmp_path):
+    base = folder_of_events(spark, tmp_path)
+    assert rows(continuous.streaming_channel_counts(spark, base)) == rows(jobs.channel_counts(spark, base))
+    assert rows(continuous.streaming_sessions(spark, base)) == rows(jobs.sessions_by_customer_id(spark, base))
+
+
 def test_stopped_incremental_run_ends_like_a_whole_one(spark, tmp_path, monkeypatch):
     from journey_attribution.sources.store import BucketedTable
     from journey_attribution.streaming.state import AttributionState
