@@ -280,6 +280,11 @@ def test_feed_counts_channels_of_a_table_in_several_files(spark, tmp_path):
     assert rows(continuous.streaming_sessions(spark, base)) == rows(jobs.sessions_by_customer_id(spark, base))
 
 
+def test_feed_appends_conversions_of_a_table_in_several_files(spark, tmp_path):
+    base = folder_of_events(spark, tmp_path)
+    assert rows(continuous.streaming_conversions(spark, base)) == rows(jobs.conversions_by_customer_id(spark, base))
+
+
 def test_stopped_incremental_run_ends_like_a_whole_one(spark, tmp_path, monkeypatch):
     from journey_attribution.sources.store import BucketedTable
     from journey_attribution.streaming.state import AttributionState
