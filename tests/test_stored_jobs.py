@@ -285,6 +285,11 @@ def test_feed_appends_conversions_of_a_table_in_several_files(spark, tmp_path):
     assert rows(continuous.streaming_conversions(spark, base)) == rows(jobs.conversions_by_customer_id(spark, base))
 
 
+def test_feed_counts_hourly_views_of_a_table_in_several_files(spark, tmp_path):
+    got = continuous.streaming_hourly_channel_touches(spark, folder_of_events(spark, tmp_path))
+    assert sorted((r["hour"].day, r["on_time"], r["late"]) for r in got.collect()) == [(10, 1, 0), (11, 1, 0)]
+
+
 def test_stopped_incremental_run_ends_like_a_whole_one(spark, tmp_path, monkeypatch):
     from journey_attribution.sources.store import BucketedTable
     from journey_attribution.streaming.state import AttributionState
