@@ -155,16 +155,20 @@ def first_view_summary(events: DataFrame) -> DataFrame:
                         F.col("m.n").alias("first_views"))
 
 
-def dedupe_events(events: DataFrame) -> DataFrame:
+def dedupe_events(events: DataFrame, partitions: int | None = None) -> DataFrame:
     """One full row per event_id: a copy with the earliest collector time.
 
     The minimum of a struct led by ``collector_tstamp`` picks the earliest
     copy, breaking ties on the remaining columns, so a rerun keeps the same
-    row.  It aggregates partially on each map task, so copies meet only
-    after local reduction.  Adds ``copies``, the number of rows seen.
+    row.  Whole rows are sorted for it, so they are dealt out by id first and
+    sorted only there: a task needs memory for its share of the ids, not for
+    its part of the input as well.  ``partitions`` sets the number of shares
+    (default: Spark's shuffle partitions).  Adds ``copies``, the number of rows
+    seen.
     """
     cols = [c for c in events.columns if c not in ("event_id", "collector_tstamp")]
-    agg = events.groupBy("event_id").agg(
+    dealt = events.repartition(partitions, "event_id") if partitions else events.repartition("event_id")
+    agg = dealt.groupBy("event_id").agg(
         F.min(F.struct("collector_tstamp", *cols)).alias("row"),
         F.count(F.lit(1)).alias("copies"))
     return agg.select("event_id", *[F.col(f"row.{c}").alias(c) for c in ["collector_tstamp", *cols]], "copies")

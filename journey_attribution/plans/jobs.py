@@ -494,16 +494,25 @@ def validate_events(spark: SparkSession, base_dir: str) -> DataFrame:
     return valid.unionByName(quarantined).groupBy("status").agg(F.count(F.lit(1)).alias("rows"))
 
 
+#: Bytes of event files whose rows one task sorts to find re-sends: some 150 MB in memory.
+DEDUPE_BYTES = 16 << 20
+
+
+def _stored_unique_events(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Store the events without re-sends. Large tables get more partitions than Spark's setting."""
+    wanted = src.table_bytes(spark, base_dir, "web_events") // DEDUPE_BYTES
+    more = wanted if wanted > int(spark.conf.get("spark.sql.shuffle.partitions")) else None
+    return stored(spark, "web_events", events.dedupe_events(src.read_web_events(spark, base_dir), more), "deduped")
+
+
 def dedupe_events(spark: SparkSession, base_dir: str) -> DataFrame:
     """Tracker re-sends removed: one stored row per event_id, its first arrival."""
-    unique = events.dedupe_events(src.read_web_events(spark, base_dir))
-    return stored(spark, "web_events", unique, "deduped").select("event_id", "collector_tstamp", "copies")
+    return _stored_unique_events(spark, base_dir).select("event_id", "collector_tstamp", "copies")
 
 
 def path_summary_deduped_events(spark: SparkSession, base_dir: str) -> DataFrame:
     """Path summary built from events with re-sends removed (deduplicated events stored first)."""
-    unique = events.dedupe_events(src.read_web_events(spark, base_dir))
-    return build_tables(stored(spark, "web_events", unique, "deduped"), SHOP).path_summary()
+    return build_tables(_stored_unique_events(spark, base_dir), SHOP).path_summary()
 
 
 def full_rebuild(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -99,6 +99,18 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
+def _file_system(spark: SparkSession, location: str):
+    """The Hadoop file system that holds a location, and its path there."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path
+
+
+def table_bytes(spark: SparkSession, base_dir: str, name: str) -> int:
+    """Size of a raw table's files."""
+    fs, path = _file_system(spark, table_path(base_dir, name))
+    return fs.getContentSummary(path).getLength()
+
+
 def table_files(spark: SparkSession, base_dir: str, name: str) -> tuple[str, str]:
     """Where a stream finds a raw table's files: a path and a pattern of their names.
 
@@ -106,8 +118,7 @@ def table_files(spark: SparkSession, base_dir: str, name: str) -> tuple[str, str
     matched one by one, since matches are sorted: files of the same time arrive
     in the order of their names.
     """
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path(base_dir, name))
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, path = _file_system(spark, table_path(base_dir, name))
     if fs.exists(path) and fs.getFileStatus(path).isDirectory():
         return f"{table_path(base_dir, name)}/*", "*"
     return base_dir, f"{name}.parquet"

@@ -267,6 +267,18 @@ def feeds_after_restart(spark, tmp_path, feed):
     return feeds.deduplicated_events(store)
 
 
+def test_dedupe_sorts_rows_only_after_they_are_dealt_out(spark, small, capsys):
+    from journey_attribution.operators import events as ev
+    from journey_attribution.sources import tables as src
+    unique = ev.dedupe_events(src.read_web_events(spark, small), 5)
+    unique.explain()
+    plan = capsys.readouterr().out
+    # The plan lists a step above its input: nothing below the exchange sorts.
+    above, below = plan.split("Exchange hashpartitioning(event_id")
+    assert "Sort" in above and "Sort" not in below and ", 5)" in below
+    assert rows(unique.select("event_id", "copies")) == rows(jobs.dedupe_events(spark, small).select("event_id", "copies"))
+
+
 def folder_of_events(spark, tmp_path):
     """A web_events table that is a folder of two files, as Spark writes tables."""
     made_events(spark, [view(1, 10, "c1", "s1"), view(2, 11, "c2", "s2"), sale(3, 12, "c1"), sale(4, 12, "c2")]
