@@ -279,6 +279,14 @@ def test_dedupe_sorts_rows_only_after_they_are_dealt_out(spark, small, capsys):
     assert rows(unique.select("event_id", "copies")) == rows(jobs.dedupe_events(spark, small).select("event_id", "copies"))
 
 
+def test_large_tables_are_deduplicated_in_more_parts(spark, small, monkeypatch):
+    want = rows(jobs.path_summary_deduped_events(spark, small))
+    size = os.path.getsize(os.path.join(small, "web_events.parquet"))
+    monkeypatch.setattr(jobs, "DEDUPE_BYTES", size // 20)
+    assert rows(jobs.path_summary_deduped_events(spark, small)) == want
+    assert len(jobs.table_store(spark, "deduped").read("web_events").inputFiles()) >= 20
+
+
 def folder_of_events(spark, tmp_path):
     """A web_events table that is a folder of two files, as Spark writes tables."""
     made_events(spark, [view(1, 10, "c1", "s1"), view(2, 11, "c2", "s2"), sale(3, 12, "c1"), sale(4, 12, "c2")]
