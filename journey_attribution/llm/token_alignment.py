@@ -1,11 +1,11 @@
 """Alignment of the tokens that two tokenizers make of the same text.
 
-A byte-level tokenizer gives the characters that each token stands for, a
-sentence-piece model the bytes of the text. Both are exact only where a token
-ends with a character. Where several tokens share a character, the bytes of the
-tokens themselves tell how far each one reaches. Places where tokens of both
-sides end cut a text into groups, the smallest parts that both tokenizers spell
-out; tokens whose bytes overlap are linked.
+Every token of a byte-level tokenizer and of a sentence-piece model with byte
+fallback stands for certain bytes. Where the tokens of a side joined together
+give the text, their sizes tell which bytes of it each one covers, also where
+several tokens share a character. Places where tokens of both sides end cut a
+text into groups, the smallest parts that both tokenizers spell out; tokens
+whose bytes overlap are linked.
 
 Links also tell which tokens of the two vocabularies correspond: a pair that many
 documents hold linked is a translation. Documents are kept in blocks of some
@@ -16,45 +16,31 @@ needs the whole table of pairs.
 from __future__ import annotations
 
 import json
+import re
 from array import array
-from collections.abc import Iterable, Iterator
-from functools import lru_cache
+from collections.abc import Iterator
 from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from journey_attribution.llm.byte_pairs import word_chunks
+from journey_attribution.llm.byte_pairs import WORDS, word_chunks
 from journey_attribution.llm.token_counts import byte_letters
 
 #: Different words that a task remembers before it starts afresh, about 400 bytes each.
 REMEMBERED = 200_000
 #: Bytes of text in a block of documents.
 BLOCK_BYTES = 2_000_000
-
-
-def byte_stops(spans: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """Where every token ends, from the (first, last) bytes of the characters it belongs to.
-
-    A span is exact unless the next token begins in the same character, or the
-    span is empty. Such a token ends as many bytes after the last exact place as
-    it and its neighbours have themselves (``sizes``).
-    """
-    starts, stops = spans.T
-    exact = np.append(starts[1:] >= stops[:-1], True)[:len(stops)] & (starts < stops)
-    before = np.maximum.accumulate(np.where(exact, np.arange(1, len(stops) + 1), 0))
-    own = np.append(0, np.cumsum(sizes))
-    return np.append(0, stops)[before] + own[1:] - own[before]
-
-
-def _pairs_of(spans: Iterable[tuple[int, int]], n: int) -> np.ndarray:
-    return np.fromiter(chain.from_iterable(spans), np.int64, 2 * n).reshape(n, 2)
+#: Words and blanks for which the encoder of short strings takes too long: its time grows with their length squared.
+_LONG = re.compile(r"\S{1000}|\s{1000}")
 
 
 class Alignment(NamedTuple):
@@ -77,11 +63,17 @@ class Aligner:
         self.a = Tokenizer.from_str(tokenizer_json)
         self.a.encode_special_tokens = True
         letters = {letter: byte for byte, letter in enumerate(byte_letters())}
-        vocabulary = json.loads(tokenizer_json)["model"]["vocab"]
+        model = json.loads(tokenizer_json)["model"]
+        vocabulary = model["vocab"]
         self.a_bytes = [b""] * (max(vocabulary.values()) + 1)
         for token, i in vocabulary.items():
             if all(letter in letters for letter in token):
                 self.a_bytes[i] = bytes(map(letters.__getitem__, token))
+        merged = [vocabulary["".join(m) if isinstance(m, list) else m.replace(" ", "")] for m in model["merges"]]
+        #: The same vocabulary in an encoder that is faster on short strings, if ids follow the order of merges.
+        self.short = tiktoken.Encoding("short", pat_str=WORDS, special_tokens={}, mergeable_ranks={
+            token: i for i, token in enumerate(self.a_bytes) if len(token) == 1 or token and i <= merged[-1]
+        }) if merged and merged == sorted(merged) else None
         self.b = SentencePieceProcessor(model_proto=piece_model)
         pieces = list(map(self.b.id_to_piece, range(self.b.vocab_size())))
         if any("\u2581" in piece.lstrip("\u2581") for piece in pieces):
@@ -89,28 +81,28 @@ class Aligner:
         self.b_bytes = [bytes([int(piece[3:5], 16)]) if self.b.is_byte(i) else piece.replace("\u2581", " ").encode()
                         for i, piece in enumerate(pieces)]
         self.a_sizes, self.b_sizes = (np.array(list(map(len, tokens))) for tokens in (self.a_bytes, self.b_bytes))
+        #: Every id as text, followed by each of the signs that may stand after it.
+        self.ids = max(len(self.a_bytes), len(self.b_bytes))
+        self.signed = pa.array([f"{i}{sign}" for sign in (",", "|", ";", "") for i in range(self.ids)])
         none = np.zeros(0, np.int32)
         self.nothing = Alignment(*[none] * 6, (none,) * 6)
 
-    def align(self, text: str | None) -> Alignment:
-        """An empty alignment for a text that is null or empty, or that either side's tokens don't spell out."""
-        if not text:
-            return self.nothing
-        data = (" " + text).encode()
-        ours = self.a.encode(" " + text, add_special_tokens=False)
-        found = self.b.encode(text, return_type="proto").pieces
-        theirs = [piece.id for piece in found]
-        if not (data == b"".join(map(self.a_bytes.__getitem__, ours.ids)) == b"".join(map(self.b_bytes.__getitem__, theirs))):
+    def align(self, words: list[str]) -> Alignment:
+        """Alignment of words that begin with a space each, put together.
+
+        It is empty if either side's tokens don't spell them out.
+        """
+        text = "".join(words)
+        if self.short is None or _LONG.search(text):
+            ours = self.a.encode(text, add_special_tokens=False).ids
+        else:
+            ours = self.short.encode_ordinary(text)
+        # The model puts a space before every text itself.
+        theirs = list(chain.from_iterable(self.b.encode([word[1:] for word in words], num_threads=1)))
+        if not (text.encode() == b"".join(map(self.a_bytes.__getitem__, ours)) == b"".join(map(self.b_bytes.__getitem__, theirs))):
             return self.nothing
-        a, b = np.array(ours.ids, np.int32), np.array(theirs, np.int32)
-        characters = _pairs_of(ours.offsets, len(a))
-        if len(data) > len(text) + 1:
-            # Every byte but those that continue a character begins one.
-            begins = np.flatnonzero(np.frombuffer(data, np.uint8) & 0xC0 != 0x80)
-            characters = np.append(begins, len(data))[characters]
-        # The space before the text has no place in the model's spans.
-        spans = _pairs_of(((piece.begin, piece.end) for piece in found), len(b)) + 1
-        ends_a, ends_b = byte_stops(characters, self.a_sizes[a]), byte_stops(spans, self.b_sizes[b])
+        a, b = np.array(ours, np.int32), np.array(theirs, np.int32)
+        ends_a, ends_b = np.cumsum(self.a_sizes[a]), np.cumsum(self.b_sizes[b])
         ends = np.sort(np.concatenate([ends_a, ends_b]), kind="stable")
         ends = ends[np.append(True, ends[1:] != ends[:-1])]
         # Between two neighbouring ends lies one token of each side, and no other stretch has the same two.
@@ -119,6 +111,18 @@ class Aligner:
         return Alignment(a, b, np.diff(i[both] + 1, prepend=0), np.diff(j[both] + 1, prepend=0), a[i], b[j],
                          (ends_a, ends_b, ends[both], ends[both], ends, ends))
 
+    def spelled(self, found: Alignment, stops: np.ndarray) -> pa.Array:
+        """Groups as text, for words whose tokens of both sides together end at ``stops``."""
+        after_a, after_b = np.cumsum(found.a_sizes), np.cumsum(found.b_sizes)
+        # A group's tokens of side a come after all of b's before it, and those of b after its own of a.
+        place_a = np.arange(len(found.a)) + np.repeat(after_b - found.b_sizes, found.a_sizes)
+        place_b = np.arange(len(found.b)) + np.repeat(after_a, found.b_sizes)
+        tokens, signs = np.zeros((2, len(found.a) + len(found.b)), np.int64)
+        tokens[place_a], tokens[place_b] = found.a, found.b
+        signs[place_a[after_a - 1]], signs[place_b[after_b - 1]] = 1, 2
+        signs[stops[stops > 0] - 1] = 3
+        return pc.binary_join(_lists(self.signed.take(pa.array(tokens + signs * self.ids)), np.diff(stops, prepend=0)), "")
+
 
 class Lists:
     """Many short lists of integers, one after the other."""
@@ -152,14 +156,14 @@ class Words:
 
     def _clear(self) -> None:
         self.numbers: dict[str, int] = {}
-        #: Groups of every word as text; none where the tokens don't spell it out.
-        self.groups: list[str | None] = []
+        #: Groups of every word as text; empty where the tokens don't spell it out.
+        self.groups = [pa.array([], pa.string())]
         #: Tokens of both sides and groups of every word.
         self.sizes = array("q")
         self.links = Lists(), Lists()
 
     def _learn(self, words: list[str]) -> None:
-        found = self.aligner.align("".join(words)[1:])
+        found = self.aligner.align(words)
         if len(words) > 1 and not len(found.a):
             # Look for the words that the tokens don't spell out.
             self._learn(words[:len(words) // 2])
@@ -170,17 +174,8 @@ class Words:
         self.sizes.frombytes(np.diff(np.stack(stops[:3], axis=1), axis=0, prepend=0).astype(np.int64).tobytes())
         for one, k in zip(self.links, (4, 5)):
             one.extend(found[k], stops[k])
-        a, b = list(map(str, found.a.tolist())), list(map(str, found.b.tolist()))
-        edges = zip(np.cumsum(found.a_sizes).tolist(), np.cumsum(found.b_sizes).tolist())
-        groups, i, j = [], 0, 0
-        for after_a, after_b in edges:
-            groups.append(",".join(a[i:after_a]) + "|" + ",".join(b[j:after_b]))
-            i, j = after_a, after_b
-        start = 0
-        for word, stop in zip(words, stops[2].tolist()):
-            self.numbers[word] = len(self.numbers)
-            self.groups.append(";".join(groups[start:stop]) if groups else None)
-            start = stop
+        self.groups.append(self.aligner.spelled(found, stops[0] + stops[1]))
+        self.numbers.update(zip(words, range(len(self.numbers), len(self.numbers) + len(words))))
 
     def columns(self, texts: list[str]) -> list[pa.Array]:
         """Tokens of both sides, groups, groups as text, and both sides of the links of every text."""
@@ -190,29 +185,27 @@ class Words:
         for text in texts:
             first, *rest = word_chunks(text)
             cut.append([" " + first, *rest] if text else [])
-        new = {word for words in cut for word in words}.difference(self.numbers)
+        new = set(chain.from_iterable(cut)).difference(self.numbers)
         # A blank at a word's end would meet the space before the next one.
         loose = [word for word in new if word[-1].isspace()]
         if joined := list(new.difference(loose)):
             self._learn(joined)
         for word in loose:
             self._learn([word])
-        found, groups = [], []
-        for words in cut:
-            numbers = list(map(self.numbers.__getitem__, words))
-            parts = list(map(self.groups.__getitem__, numbers))
-            spelled = None not in parts
-            found.append(numbers if spelled else [])
-            groups.append(";".join(parts) if spelled else "")
-        rows = np.fromiter(chain.from_iterable(found), np.int64)
-        text = np.repeat(np.arange(len(texts)), list(map(len, found)))
+        self.groups = [pa.concat_arrays(self.groups)]
+        rows = np.fromiter(map(self.numbers.__getitem__, chain.from_iterable(cut)), np.int64)
+        text = np.repeat(np.arange(len(texts)), list(map(len, cut)))
+        all_sizes = np.frombuffer(self.sizes, np.int64).reshape(-1, 3)
+        # One word without tokens leaves its whole text without any.
+        spelled = np.bincount(text, all_sizes[rows, 0] == 0, len(texts))[text] == 0
+        rows, text = rows[spelled], text[spelled]
 
         def per_text(sizes: np.ndarray) -> np.ndarray:
             return np.bincount(text, sizes, len(texts)).astype(np.int64)
 
-        sizes = np.frombuffer(self.sizes, np.int64).reshape(-1, 3)[rows]
+        groups = pc.binary_join(_lists(self.groups[0].take(pa.array(rows)), np.bincount(text, minlength=len(texts))), ";")
         links = (one.take(rows) for one in self.links)
-        return [*(pa.array(per_text(column)) for column in sizes.T), pa.array(groups, pa.string()),
+        return [*(pa.array(per_text(column)) for column in all_sizes[rows].T), groups,
                 *(_lists(pa.array(values), per_text(n)) for values, n in links)]
 
 
@@ -220,11 +213,6 @@ def _lists(values: pa.Array, sizes: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)), pa.int32()), values)
 
 
-@lru_cache(maxsize=1)
-def _aligner(tokenizer_json: str, piece_model: bytes) -> Aligner:
-    return Aligner(tokenizer_json, piece_model)
-
-
 def aligned(docs: DataFrame, tokenizer_json: str, piece_model: bytes) -> DataFrame:
     """Groups and links of both tokenizers' tokens in every document.
 
@@ -242,7 +230,7 @@ def aligned(docs: DataFrame, tokenizer_json: str, piece_model: bytes) -> DataFra
     names = ["doc_id", "n_a", "n_b", "n_groups", "groups", "link_a", "link_b", "block"]
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, task, size = Words(_aligner(tokenizer_json, piece_model)), TaskContext.get().partitionId() << 32, 0
+        words, task, size = Words(Aligner(tokenizer_json, piece_model)), TaskContext.get().partitionId() << 32, 0
         for batch in batches:
             start, texts, waiting = 0, [], 0
             for k, value in enumerate(batch["text"]):
@@ -253,6 +241,8 @@ def aligned(docs: DataFrame, tokenizer_json: str, piece_model: bytes) -> DataFra
                         [batch["doc_id"][start:k + 1], *words.columns(texts), pa.array([task + size // BLOCK_BYTES] * len(texts))], names)
                     size += waiting
                     start, texts, waiting = k + 1, [], 0
+            # Workers live on and serve other stages.
+            pa.default_memory_pool().release_unused()
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
         align, "doc_id long, n_a long, n_b long, n_groups long, groups string, link_a array<int>, link_b array<int>, block long")
@@ -272,7 +262,8 @@ def with_pair_counts(links: DataFrame) -> DataFrame:
     returns. The count of a pair is the number of rows that hold it linked.
     ``count_sum`` adds up the counts of a row's links, and ``n_best`` is the number
     of links whose count is the highest that their token of side a has anywhere.
-    The columns link_a, link_b and block go.
+    The columns link_a, link_b and block go. The session needs a checkpoint folder,
+    which keeps the pairs of every block.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -288,8 +279,10 @@ def with_pair_counts(links: DataFrame) -> DataFrame:
                 pairs, rows = np.unique(pairs[new], return_counts=True)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.full(len(pairs), blocks[start])), pa.array(pairs), pa.array(rows)], ["block", "pair", "n"])
+            pa.default_memory_pool().release_unused()
 
-    of_block = links.select("block", "link_a", "link_b").mapInArrow(count, "block long, pair long, n long")
+    # Read three times below, and far smaller than the links.
+    of_block = links.select("block", "link_a", "link_b").mapInArrow(count, "block long, pair long, n long").checkpoint()
     total = of_block.groupBy("pair").agg(F.sum("n").alias("n")).withColumn("a", F.shiftright("pair", 32))
     best = total.groupBy("a").agg(F.max("n").alias("most"))
     total = total.join(best, "a").select("pair", "n", (F.col("n") == F.col("most")).alias("best"))

@@ -1,4 +1,5 @@
 import os
+import tracemalloc
 from collections import Counter
 
 import pytest
@@ -66,6 +67,19 @@ def test_blocks_change_nothing(spark, documents, prose, tokenizers):
     assert sorted(whole.collect()) == sorted(split.collect())
 
 
+def test_new_words_take_little_memory(tokenizers):
+    words = token_alignment.Words(token_alignment.Aligner(*tokenizers))
+    text = " ".join(f"w{k * 7919:x}é" for k in range(20_000))
+    tracemalloc.start()
+    try:
+        n_a = words.columns([text])[0].to_pylist()
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert n_a[0] > 20_000
+    assert peak < 170 * len(text.encode())
+
+
 def test_empty_table(documents, tokenizers):
     found = token_alignment.aligned(documents([]), *tokenizers)
     assert found.count() == 0
