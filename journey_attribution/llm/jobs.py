@@ -112,10 +112,10 @@ def token_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
 def token_translations(spark: SparkSession, base_dir: str) -> DataFrame:
     """How two tokenizers' tokens line up in every document, and how common its pairs of linked tokens are."""
     found = token_alignment.aligned(corpus_table(spark, base_dir, "documents"), tokenizer_json("byte_bpe_50k.json"),
-                                    tokenizer_file("piece_bpe_32k.model"))
-    digests = found.select("doc_id", "n_a", "n_b", "n_groups", F.size("link_a").cast("long").alias("n_links"),
+                                    tokenizer_file("piece_bpe_32k.model"), packed=True)
+    digests = found.select("doc_id", "n_a", "n_b", "n_groups",
                            F.when(F.col("groups") != "", F.sha2("groups", 256)).otherwise("").alias("groups_sha256"),
-                           "link_a", "link_b", "block")
+                           "links", "pairs", "block")
     store = TableStore(spark, f"{shared_dir(spark)}/journey_attribution/corpus")
     linked = token_alignment.with_pair_counts(spark.read.parquet(store.write("token_links", digests)))
     return linked.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")

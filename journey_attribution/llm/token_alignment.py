@@ -8,9 +8,10 @@ text into groups, the smallest parts that both tokenizers spell out; tokens
 whose bytes overlap are linked.
 
 Links also tell which tokens of the two vocabularies correspond: a pair that many
-documents hold linked is a translation. Documents are kept in blocks of some
-megabytes, and a block asks only for the pairs that occur in it, so no worker
-needs the whole table of pairs.
+documents hold linked is a translation. Documents are kept in blocks of about a
+megabyte, and a block asks only for the pairs that occur in it, so no worker
+needs the whole table of pairs. A block lists its different pairs once, the most
+frequent first, and its documents hold small numbers in place of their links.
 """
 
 from __future__ import annotations
@@ -19,7 +20,8 @@ import json
 import re
 from array import array
 from collections.abc import Iterator
-from itertools import chain
+from functools import cached_property
+from itertools import chain, count
 from typing import NamedTuple
 
 import numpy as np
@@ -37,8 +39,8 @@ from journey_attribution.llm.token_counts import byte_letters
 
 #: Different words that a task remembers before it starts afresh, about 400 bytes each.
 REMEMBERED = 200_000
-#: Bytes of text in a block of documents.
-BLOCK_BYTES = 2_000_000
+#: Characters of text after which a block of documents ends.
+BLOCK_CHARS = 1_000_000
 #: Words and blanks for which the encoder of short strings takes too long: its time grows with their length squared.
 _LONG = re.compile(r"\S{1000}|\s{1000}")
 
@@ -60,8 +62,7 @@ class Alignment(NamedTuple):
 
 class Aligner:
     def __init__(self, tokenizer_json: str, piece_model: bytes):
-        self.a = Tokenizer.from_str(tokenizer_json)
-        self.a.encode_special_tokens = True
+        self._json = tokenizer_json
         letters = {letter: byte for byte, letter in enumerate(byte_letters())}
         model = json.loads(tokenizer_json)["model"]
         vocabulary = model["vocab"]
@@ -87,6 +88,13 @@ class Aligner:
         none = np.zeros(0, np.int32)
         self.nothing = Alignment(*[none] * 6, (none,) * 6)
 
+    @cached_property
+    def a(self) -> Tokenizer:
+        """The byte-level tokenizer itself, which few texts need and which takes some 30 MB."""
+        tokenizer = Tokenizer.from_str(self._json)
+        tokenizer.encode_special_tokens = True
+        return tokenizer
+
     def align(self, words: list[str]) -> Alignment:
         """Alignment of words that begin with a space each, put together.
 
@@ -213,7 +221,7 @@ def _lists(values: pa.Array, sizes: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)), pa.int32()), values)
 
 
-def aligned(docs: DataFrame, tokenizer_json: str, piece_model: bytes) -> DataFrame:
+def aligned(docs: DataFrame, tokenizer_json: str, piece_model: bytes, packed: bool = False) -> DataFrame:
     """Groups and links of both tokenizers' tokens in every document.
 
     ``tokenizer_json`` is the content of a byte-level tokenizer's file, and
@@ -222,86 +230,119 @@ def aligned(docs: DataFrame, tokenizer_json: str, piece_model: bytes) -> DataFra
     for plain text. Returns doc_id, the numbers n_a and n_b of tokens, n_groups,
     ``groups`` as text (``a1,a2|b1;a3|b2,b3``: ids of both sides in order),
     ``link_a`` and ``link_b`` (ids of the tokens that overlap, in parallel) and
-    ``block``, which numbers neighbouring documents of some BLOCK_BYTES together. A text that is
+    ``block``, which numbers neighbouring documents of some BLOCK_CHARS together. A text that is
     null or empty, or that the tokens of one side don't spell out, has no groups
     and no links. Repeated and missing ids stay as they are; other columns are
     not used.
+
+    With ``packed``, columns ``links`` and ``pairs`` stand in place of link_a and
+    link_b. They hold the same links without their order in far less space, for
+    tables that are stored before ``with_pair_counts`` reads them.
     """
     names = ["doc_id", "n_a", "n_b", "n_groups", "groups", "link_a", "link_b", "block"]
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, task, size = Words(Aligner(tokenizer_json, piece_model)), TaskContext.get().partitionId() << 32, 0
+        words, blocks = Words(Aligner(tokenizer_json, piece_model)), count(TaskContext.get().partitionId() << 32)
         for batch in batches:
             start, texts, waiting = 0, [], 0
             for k, value in enumerate(batch["text"]):
                 texts.append(value.as_py() or "")
                 waiting += len(texts[-1])
-                if waiting > BLOCK_BYTES // 4 or k + 1 == len(batch):
+                if waiting > BLOCK_CHARS or k + 1 == len(batch):
                     yield pa.RecordBatch.from_arrays(
-                        [batch["doc_id"][start:k + 1], *words.columns(texts), pa.array([task + size // BLOCK_BYTES] * len(texts))], names)
-                    size += waiting
+                        [batch["doc_id"][start:k + 1], *words.columns(texts), pa.array([next(blocks)] * len(texts))], names)
                     start, texts, waiting = k + 1, [], 0
             # Workers live on and serve other stages.
             pa.default_memory_pool().release_unused()
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-        align, "doc_id long, n_a long, n_b long, n_groups long, groups string, link_a array<int>, link_b array<int>, block long")
+    found = "doc_id long, n_a long, n_b long, n_groups long, groups string"
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    if packed:
+        return docs.mapInArrow(lambda batches: _pack(align(batches)), f"{found}, {_PACKED}")
+    return docs.mapInArrow(align, f"{found}, link_a array<int>, link_b array<int>, block long")
+
 
+_PACKED = "block long, links binary, pairs array<struct<pair: bigint, n: bigint>>"
+_PAIRS = pa.list_(pa.struct([("pair", pa.int64()), ("n", pa.int64())]))
 
-def _pairs(rows: pa.RecordBatch | pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """All links of a batch as one number each, and their rows."""
-    a, b = (pa.concat_arrays(c.chunks) if isinstance(c, pa.ChunkedArray) else c for c in (rows["link_a"], rows["link_b"]))
-    row = np.repeat(np.arange(len(a)), np.diff(a.offsets.to_numpy()))
-    return a.flatten().to_numpy().astype(np.int64) << 32 | b.flatten().to_numpy(), row
+
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Put ``links`` and ``pairs`` in place of link_a and link_b, and number blocks anew.
+
+    The first row of a block has its different pairs, the most frequent first, each with the
+    number of rows that hold it. ``links`` has the places of a row's links in that list, in
+    ascending order, each as a 32-bit difference from the one before.
+    """
+    blocks = count(TaskContext.get().partitionId() << 32)
+    for batch in batches:
+        of_row = batch["block"].to_numpy()
+        edges = [0, *(np.flatnonzero(np.diff(of_row)) + 1).tolist(), len(batch)]
+        for start, stop in zip(edges, edges[1:]):
+            if start == stop:
+                continue
+            rows = batch.slice(start, stop - start)
+            a, b = rows["link_a"], rows["link_b"]
+            row = np.repeat(np.arange(len(a)), np.diff(a.offsets.to_numpy()))
+            pairs, place = np.unique(a.flatten().to_numpy().astype(np.int64) << 32 | b.flatten().to_numpy(), return_inverse=True)
+            order = np.argsort(-np.bincount(place, minlength=len(pairs)), kind="stable")
+            rank = np.empty_like(order)
+            rank[order] = np.arange(len(order))
+            links = np.sort(row * len(pairs) + rank[place])
+            new = np.append(True, links[1:] != links[:-1])[:len(links)]
+            # Rows keep their number of links, so ``row`` fits the sorted links too.
+            links -= row * len(pairs)
+            holders = np.bincount(links[new], minlength=len(pairs))
+            stops = np.searchsorted(row, np.arange(len(rows) + 1))
+            steps = np.diff(links, prepend=0)
+            first = stops[:-1][stops[:-1] < stops[1:]]
+            steps[first] = links[first]
+            listed = pa.StructArray.from_arrays([pa.array(pairs[order]), pa.array(holders)], ["pair", "n"])
+            kept = [name for name in batch.schema.names if name not in ("link_a", "link_b", "block")]
+            yield pa.RecordBatch.from_arrays([
+                *(rows[name] for name in kept), pa.array(np.full(len(rows), next(blocks))),
+                pa.Array.from_buffers(pa.binary(), len(rows), [
+                    None, pa.py_buffer((stops * 4).astype(np.int32)), pa.py_buffer(steps.astype(np.int32))]),
+                pa.concat_arrays([pa.ListArray.from_arrays(pa.array([0, len(pairs)], pa.int32()), listed).cast(_PAIRS),
+                                  pa.nulls(len(rows) - 1, _PAIRS)]),
+            ], [*kept, "block", "links", "pairs"])
+        pa.default_memory_pool().release_unused()
 
 
 def with_pair_counts(links: DataFrame) -> DataFrame:
     """Add to every row what the corpus says about its links.
 
-    ``links`` is a stored table with link_a, link_b and block, such as ``aligned``
-    returns. The count of a pair is the number of rows that hold it linked.
-    ``count_sum`` adds up the counts of a row's links, and ``n_best`` is the number
-    of links whose count is the highest that their token of side a has anywhere.
-    The columns link_a, link_b and block go. The session needs a checkpoint folder,
-    which keeps the pairs of every block.
+    ``links`` is a stored table with the links and blocks that ``aligned`` returns,
+    packed or not. The count of a pair is the number of rows that hold it linked.
+    ``n_links`` is the number of a row's links, ``count_sum`` adds up their counts,
+    and ``n_best`` is the number of links whose count is the highest that their token
+    of side a has anywhere. The columns of the links and blocks go. Links that aren't
+    packed are packed first, for which the session needs a checkpoint folder.
     """
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            blocks = batch["block"].to_numpy()
-            edges = [0, *(np.flatnonzero(np.diff(blocks)) + 1).tolist(), len(batch)]
-            for start, stop in zip(edges, edges[1:]):
-                if start == stop:
-                    continue
-                pairs, row = _pairs(batch.slice(start, stop - start))
-                order = np.lexsort((row, pairs))
-                pairs, row = pairs[order], row[order]
-                new = np.append(True, (pairs[1:] != pairs[:-1]) | (row[1:] != row[:-1]))[:len(pairs)]
-                pairs, rows = np.unique(pairs[new], return_counts=True)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(pairs), blocks[start])), pa.array(pairs), pa.array(rows)], ["block", "pair", "n"])
-            pa.default_memory_pool().release_unused()
-
-    # Read three times below, and far smaller than the links.
-    of_block = links.select("block", "link_a", "link_b").mapInArrow(count, "block long, pair long, n long").checkpoint()
+    kept = [f for f in links.schema.fields if f.name not in ("link_a", "link_b", "block", "links", "pairs", "n_links")]
+    columns = [f"`{f.name}` {f.dataType.simpleString()}" for f in kept]
+    if "links" not in links.columns:
+        links = (links.select(*(f"`{f.name}`" for f in kept), "link_a", "link_b", "block")
+                 .mapInArrow(_pack, ", ".join([*columns, _PACKED])).checkpoint())
+
+    of_block = (links.select(F.col("block").alias("asker"), F.posexplode("pairs").alias("place", "found"))
+                .select("asker", "place", "found.pair", "found.n"))
     total = of_block.groupBy("pair").agg(F.sum("n").alias("n")).withColumn("a", F.shiftright("pair", 32))
     best = total.groupBy("a").agg(F.max("n").alias("most"))
     total = total.join(best, "a").select("pair", "n", (F.col("n") == F.col("most")).alias("best"))
-    asked = of_block.select("block", "pair").join(total, "pair")
-
-    kept = [f for f in links.schema.fields if f.name not in ("link_a", "link_b", "block")]
-    schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in kept), "n_best long", "count_sum long"])
+    asked = of_block.select("asker", "place", "pair").join(total, "pair").select("asker", "place", "n", "best")
 
     def look_up(rows: pa.Table, known: pa.Table) -> pa.Table:
-        pairs, row = _pairs(rows)
-        names = known["pair"].to_numpy()
-        order = np.argsort(names)
-        found = order[np.searchsorted(names, pairs, sorter=order)] if len(pairs) else np.zeros(0, np.int64)
+        known = known.sort_by("place")
+        stops = np.append(0, np.cumsum(pc.binary_length(rows["links"]).to_numpy() // 4))
+        places = np.cumsum(np.frombuffer(b"".join(rows["links"].to_pylist()), np.int32), dtype=np.int64)
+        places -= np.repeat(np.append(0, places)[stops[:-1]], np.diff(stops))
         sums = []
         for column in ("best", "n"):
             # Counts added up as integers, row by row.
-            total = np.append(0, np.cumsum(known[column].to_numpy()[found].astype(np.int64)))
-            stops = np.searchsorted(row, np.arange(len(rows) + 1))
-            sums.append(total[stops[1:]] - total[stops[:-1]])
-        return pa.table([*(rows[f.name] for f in kept), *map(pa.array, sums)], [*(f.name for f in kept), "n_best", "count_sum"])
+            so_far = np.append(0, np.cumsum(known[column].to_numpy().astype(np.int64)[places]))
+            sums.append(so_far[stops[1:]] - so_far[stops[:-1]])
+        return pa.table([*(rows[f.name] for f in kept), *map(pa.array, (np.diff(stops), *sums))],
+                        [*(f.name for f in kept), "n_links", "n_best", "count_sum"])
 
-    return links.groupBy("block").cogroup(asked.groupBy("block")).applyInArrow(look_up, schema)
+    return (links.drop("pairs").groupBy("block").cogroup(asked.groupBy("asker"))
+            .applyInArrow(look_up, ", ".join([*columns, "n_links long, n_best long, count_sum long"])))

@@ -67,6 +67,19 @@ def test_blocks_change_nothing(spark, documents, prose, tokenizers):
     assert sorted(whole.collect()) == sorted(split.collect())
 
 
+def test_packed_links_give_the_same_in_less_space(spark, documents, prose, tokenizers):
+    docs = documents([*(prose(400, k % 30) for k in range(60)), "", None, "a▁b"]).coalesce(2).checkpoint()
+    store = TableStore(spark, f"{spark.sparkContext.getConf().get('spark.checkpoint.dir')}/packed")
+    rows, sizes = [], []
+    for packed in (False, True):
+        folder = store.write(f"links_{packed}", token_alignment.aligned(docs, *tokenizers, packed=packed).drop("groups"))
+        stored = spark.read.parquet(folder)
+        sizes.append(sum(os.path.getsize(name.removeprefix("file://")) for name in stored.inputFiles()))
+        rows.append(sorted(token_alignment.with_pair_counts(stored).collect()))
+    assert rows[0] == rows[1] and len(rows[0]) == 63
+    assert sizes[1] < sizes[0] / 2
+
+
 def test_new_words_take_little_memory(tokenizers):
     words = token_alignment.Words(token_alignment.Aligner(*tokenizers))
     text = " ".join(f"w{k * 7919:x}é" for k in range(20_000))
