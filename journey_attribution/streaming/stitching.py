@@ -13,6 +13,7 @@ a later one would read.
 
 from __future__ import annotations
 
+from collections import Counter
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -25,7 +26,7 @@ from journey_attribution.operators import events as ev
 from journey_attribution.operators import paths
 from journey_attribution.session import shared_dir
 from journey_attribution.sources.store import BucketedTable, Manifest, TableStore, new_run_id
-from journey_attribution.streaming.state import CONVERSION, NON_CONVERSION, PATH_SCHEMA, arrivals, null_safe_semi, path_rows
+from journey_attribution.streaming.state import CONVERSION, NON_CONVERSION, PATH_SCHEMA, null_safe_semi, path_rows
 
 LOGIN_SCHEMA = "domain_userid string, latest struct<derived_tstamp: timestamp, user_id: string>"
 TOUCH_SCHEMA = ("user_id string, domain_userid string, domain_sessionid string, derived_tstamp timestamp, refr_urlpath string, "
@@ -52,16 +53,19 @@ def changed_customers(pairs: list[tuple[DataFrame, DataFrame]]) -> DataFrame:
     """Customers whose rows differ between the two sides of any pair of tables.
 
     Row hashes are added on one side and taken away on the other, so that only
-    differences remain. Each task sends one row per customer.
+    differences remain. Their halves are added apart, which whole numbers of 64 bits
+    hold for two billion rows of a customer. Each task sends one row per customer.
     """
     signed = [side.select("customerId", F.xxhash64(F.lit(k), *[c for c in side.columns if c not in ("customerId", "arrived")])
-                          .cast("decimal(20,0)").alias("h"), F.lit(sign).alias("sign"))
+                          .alias("h"), F.lit(sign).cast("long").alias("sign"))
               for k, pair in enumerate(pairs) for side, sign in zip(pair, (-1, 1))]
     rows = signed[0]
     for more in signed[1:]:
         rows = rows.unionByName(more)
-    total = rows.groupBy("customerId").agg(F.sum("sign").alias("n"), F.sum(F.col("h") * F.col("sign")).alias("h"))
-    return total.where("n <> 0 OR h <> 0").select("customerId")
+    low, high = F.col("h").bitwiseAND(F.lit(0xFFFFFFFF)), F.shiftright("h", 32)
+    total = rows.groupBy("customerId").agg(F.sum("sign").alias("n"), F.sum(low * F.col("sign")).alias("low"),
+                                           F.sum(high * F.col("sign")).alias("high"))
+    return total.where("n <> 0 OR low <> 0 OR high <> 0").select("customerId")
 
 
 class StitchedHistory:
@@ -86,6 +90,8 @@ class StitchedHistory:
         bucket = self.touches.bucket_of(F.col("domain_userid"))
         arrived = events.where(within_dates("collector_tstamp", first, last))
         day = utc_date("collector_tstamp").alias("arrived")
+        # One pass over two columns gives every date's rows and the buckets they fall in.
+        came = arrived.groupBy(day, bucket.alias("b")).count().collect()
 
         # Logins of every arriving row count, whatever its event time.
         seen = latest_logins(arrived).checkpoint()
@@ -98,7 +104,7 @@ class StitchedHistory:
         sales = (ev.conversion_window(arrived, self.cfg).where(ev.positive_total(arrived))
                  .select("user_id", "domain_userid", F.col("derived_tstamp").alias("conversionTimestamp"),
                          F.col("tr_total").cast("double").alias("revenue"), day))
-        buckets = self._buckets(seen.select(bucket).union(views.select(bucket)).union(sales.select(bucket)))
+        buckets = sorted({r["b"] for r in came})
         known = self.logins.read(buckets, runs=now)
         others = ~F.col("arrived").between(first, last)
         pairs = []
@@ -108,7 +114,10 @@ class StitchedHistory:
             table.write(run_id, with_customer(merged, known).withColumn("__b", bucket), "__b", buckets)
             pairs.append((before, table.read(buckets, runs=now)))
         self._refresh_paths(changed_customers(pairs).checkpoint(), run_id, done)
-        self.manifest.finish(run_id, arrivals(arrived))
+        taken: Counter[date] = Counter()
+        for r in came:
+            taken[r["arrived"]] += r["count"]
+        self.manifest.finish(run_id, taken)
 
     @staticmethod
     def _buckets(ids: DataFrame) -> list[int]:

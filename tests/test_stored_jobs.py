@@ -380,6 +380,22 @@ def test_history_follows_a_login_in_any_order_and_after_stops(spark, tmp_path, m
     assert summary(history) == summary(whole)
 
 
+def test_history_reads_events_four_times_a_run(spark, tmp_path):
+    from journey_attribution.streaming.stitching import StitchedHistory
+    events = made_events(spark, [view(1, 5, "a", "s1"), view(2, 9, "a", "s2", user="7"), sale(3, 9, "b"), view(4, 12, "b", "s3")])
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    history = StitchedHistory(TableStore(spark, str(tmp_path)), jobs.SHOP, 2)
+    history.merge(events.mapInArrow(counted, events.schema), date(2017, 7, 5), date(2017, 7, 12))
+    assert read.value <= 4 * 4
+    assert sum(history.manifest.taken().values()) == 4 and len(history.manifest.taken()) == 3
+
+
 def test_rebuild_counts_empty_tables(spark, tmp_path):
     from journey_attribution.plans import pipeline
     planned = spark.createDataFrame([("Email", 2.0)], "channel string, spend double")
