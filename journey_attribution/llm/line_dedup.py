@@ -5,6 +5,11 @@ digests are grouped over the whole corpus. The earliest line of a group, by
 document id and place, stays; all later ones are removed. Neighbouring removed
 lines form a run. On request, runs with few words stay, for corpora whose short
 lines recur by nature (greetings, headings, licence notes).
+
+A copied passage often begins or ends inside a line, whose hash then differs.
+Sentences are therefore compared in the same way, and neighbouring repeated
+ones are removed too if they have enough words together. Single short sentences
+recur by chance, and a line would lose its sense without them.
 """
 
 from __future__ import annotations
@@ -13,13 +18,16 @@ import hashlib
 import re
 import unicodedata
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, product
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-_UNITS = {"line": re.compile(r"\n"), "paragraph": re.compile(r"\n[^\S\n]*\n\s*")}
+#: Words of neighbouring repeated sentences from which they are removed from within lines.
+PASSAGE_WORDS = 20
+_UNITS = {"line": re.compile(r"\n"), "paragraph": re.compile(r"\n[^\S\n]*\n\s*"),
+          "sentence": re.compile(r"\n|(?<=[.!?…])[^\S\n]+|(?<=[。！？])")}
 
 
 def normalised(unit: str) -> str:
@@ -27,12 +35,13 @@ def normalised(unit: str) -> str:
     return " ".join(unicodedata.normalize("NFKC", unit).casefold().split())
 
 
-def units(docs: DataFrame, unit: str = "line") -> DataFrame:
-    """One row per line or paragraph with a word: doc_id, a hash of the whole text, the unit's number, the
-    place and length in characters in the original text, words, and a 128-bit digest."""
-    cut = _UNITS[unit]
-    schema = pa.schema([("doc_id", pa.int64()), ("version", pa.int64()), ("unit", pa.int64()), ("start", pa.int64()),
-                        ("length", pa.int64()), ("words", pa.int64()), ("digest", pa.binary())])
+def units(docs: DataFrame, *kinds: str) -> DataFrame:
+    """One row per line, paragraph or sentence with a word, for each of ``kinds``: doc_id, a hash of the whole
+    text, the kind's place in ``kinds``, the unit's number, the place and length in characters in the original
+    text, words, and a 128-bit digest."""
+    cuts = [_UNITS[kind] for kind in kinds]
+    schema = pa.schema([("doc_id", pa.int64()), ("version", pa.int64()), ("kind", pa.int32()), ("unit", pa.int64()),
+                        ("start", pa.int64()), ("length", pa.int64()), ("words", pa.int64()), ("digest", pa.binary())])
 
     def as_batch(rows: list[tuple]) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), schema.types)], schema=schema)
@@ -40,12 +49,13 @@ def units(docs: DataFrame, unit: str = "line") -> DataFrame:
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows: list[tuple] = []
-            for doc_id, version, text in zip(*(batch[c].to_pylist() for c in ("doc_id", "version", "text"))):
+            texts = zip(*(batch[c].to_pylist() for c in ("doc_id", "version", "text")))
+            for (doc_id, version, text), (kind, cut) in product(texts, enumerate(cuts)):
                 start = k = 0
                 for end, after in chain(((m.start(), m.end()) for m in cut.finditer(text)), [(len(text), len(text))]):
                     if plain := normalised(text[start:end]):
                         digest = hashlib.blake2b(plain.encode("utf-8", "surrogatepass"), digest_size=16).digest()
-                        rows.append((doc_id, version, k, start, end - start, plain.count(" ") + 1, digest))
+                        rows.append((doc_id, version, kind, k, start, end - start, plain.count(" ") + 1, digest))
                         k += 1
                     start = after
                     if len(rows) >= 50_000:
@@ -56,46 +66,61 @@ def units(docs: DataFrame, unit: str = "line") -> DataFrame:
 
     return (docs.where("doc_id IS NOT NULL AND text IS NOT NULL")
             .select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("version"), "text")
-            .mapInArrow(split, "doc_id long, version long, unit long, start long, length long, words long, digest binary"))
+            .mapInArrow(split, "doc_id long, version long, kind int, unit long, start long, length long, words long, digest binary"))
 
 
-def repeated_runs(all_units: DataFrame, min_run_words: int = 0) -> DataFrame:
-    """Per text, the runs of lines to remove: doc_id, version and ``removed``, an
-    ordered array of (start, length) in characters of the original text."""
+def repeated_runs(all_units: DataFrame, *min_words: int) -> DataFrame:
+    """Per text, the runs of units to remove: doc_id, version and ``removed``, an
+    ordered array of (start, length) in characters of the original text. Runs of
+    different kinds may overlap. ``min_words`` has the fewest words of a run for each kind."""
     place = F.struct("doc_id", "unit")
-    first = (all_units.groupBy("digest").agg(F.min(place).alias("first"), F.count("*").alias("copies"))
-             .where("copies > 1").select("digest", "first"))
-    later = all_units.join(first, "digest").where(place > F.col("first"))
+    first = (all_units.groupBy("kind", "digest").agg(F.min(place).alias("first"), F.count("*").alias("copies"))
+             .where("copies > 1").select("kind", "digest", "first"))
+    later = all_units.join(first, ["kind", "digest"]).where(place > F.col("first"))
     # Rows that repeat a whole document bring every line again. Each line counts once, and
     # neighbouring lines share the difference between their number and their rank.
-    order = Window.partitionBy("doc_id", "version").orderBy("unit")
+    order = Window.partitionBy("doc_id", "version", "kind").orderBy("unit")
     runs = (later.select("*", F.lag("unit").over(order).alias("previous"), (F.col("unit") - F.dense_rank().over(order)).alias("run"))
             .where("previous IS NULL OR previous < unit")
-            .groupBy("doc_id", "version", "run")
+            .groupBy("doc_id", "version", "kind", "run")
             .agg(F.min("start").alias("start"), F.max(F.col("start") + F.col("length")).alias("stop"), F.sum("words").alias("words"))
-            .where(F.col("words") >= min_run_words))
+            .where(F.col("words") >= F.get(F.array(*map(F.lit, min_words)), "kind")))
     span = F.struct("start", (F.col("stop") - F.col("start")).alias("length"))
     return runs.groupBy("doc_id", "version").agg(F.array_sort(F.collect_list(span)).alias("removed"))
 
 
+def _joined(spans: list[dict]) -> list[dict]:
+    """Ordered spans, with those that overlap made one."""
+    out: list[dict] = []
+    for span in spans:
+        if out and span["start"] <= (end := out[-1]["start"] + out[-1]["length"]):
+            out[-1]["length"] += max(0, span["start"] + span["length"] - end)
+        else:
+            out.append(span)
+    return out
+
+
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Take the removed spans out of each text in one pass."""
     for batch in batches:
-        texts, counts = [], []
-        for text, removed in zip(batch["text"].to_pylist(), batch["removed"].to_pylist()):
+        texts, counts, spans = [], [], []
+        for text, removed in zip(batch["text"].to_pylist(), map(_joined, batch["removed"].to_pylist())):
             if removed:
                 starts = [0, *(r["start"] + r["length"] for r in removed)]
                 text = "".join(text[a:b] for a, b in zip(starts, [*(r["start"] for r in removed), len(text)]))
             texts.append(text)
             counts.append(sum(r["length"] for r in removed))
+            spans.append(removed)
         yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(texts, pa.string()), pa.array(counts, pa.int64()),
-                                          batch["removed"]], names=["doc_id", "text", "n_removed", "removed"])
+                                          pa.array(spans, batch["removed"].type)], names=["doc_id", "text", "n_removed", "removed"])
 
 
-def without_repeated_lines(docs: DataFrame, unit: str = "line", min_run_words: int = 0) -> DataFrame:
-    """Documents without the lines that repeat an earlier line.
+def without_repeated_lines(docs: DataFrame, unit: str = "line", min_run_words: int = 0,
+                           min_passage_words: int = PASSAGE_WORDS) -> DataFrame:
+    """Documents without the lines that repeat an earlier line, and without repeated passages inside lines.
 
     With ``min_run_words``, neighbouring repeated lines stay if they have fewer words together.
+    Neighbouring repeated sentences go wherever they have ``min_passage_words`` together.
     Returns doc_id, text (what is left), n_removed (characters) and removed
     (their places in the original text). A null or empty text stays as it is.
     Rows without a doc_id have no rank: they are returned untouched and no other
@@ -104,7 +129,7 @@ def without_repeated_lines(docs: DataFrame, unit: str = "line", min_run_words: i
     ``docs`` are not used.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("text").alias("version"))
-    spans = repeated_runs(units(docs, unit), min_run_words)
+    spans = repeated_runs(units(docs, unit, "sentence"), min_run_words, min_passage_words)
     none = F.array().cast("array<struct<start: bigint, length: bigint>>")
     return (docs.join(spans, ["doc_id", "version"], "left").select("doc_id", "text", F.coalesce("removed", none).alias("removed"))
             .mapInArrow(_cut, "doc_id long, text string, n_removed long, removed array<struct<start: bigint, length: bigint>>"))

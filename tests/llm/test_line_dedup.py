@@ -63,3 +63,19 @@ def test_a_text_of_many_lines(documents):
     lines = [f"line {k // 2 if k % 4 else k}" for k in range(200_000)]
     found = line_dedup.without_repeated_lines(documents(["\n".join(lines)])).first()
     assert [line for line in found.text.split("\n") if line] == list(dict.fromkeys(lines))
+
+
+def test_passages_that_begin_inside_a_line(documents, prose):
+    a, b, c = (prose(12, k) + "." for k in (1, 2, 3))
+    texts = [f"Own start. {a} {b}\n{c} Own end.", f"Another line. {a} {b}\n{c} And more.", f"Just one. {a} It stays."]
+    found = {r.doc_id: r for r in line_dedup.without_repeated_lines(documents(texts)).collect()}
+    assert [found[k].text for k in range(3)] == [texts[0], "Another line.  And more.", texts[2]]
+    assert found[1].n_removed == len(f"{a} {b}\n{c}") == sum(s.length for s in found[1].removed)
+
+
+def test_lines_and_passages_that_overlap(documents, prose):
+    a, b = prose(12, 1) + ".", prose(12, 2) + "."
+    texts = [f"{a}\n{b} Own end.", f"Start. {b}", f"x\n{a}\n{b} More."]
+    found = {r.doc_id: r for r in line_dedup.without_repeated_lines(documents(texts)).collect()}
+    assert found[2].text == "x\n More."
+    assert [(s.start, s.length) for s in found[2].removed] == [(2, len(a) + 1 + len(b))]
