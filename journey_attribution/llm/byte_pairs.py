@@ -10,7 +10,8 @@ more states than beginnings of tokens; each is made when a text first leads to i
 Of the tokens that may end at a byte, exactly one fits the token before it.
 Once all live guesses have the same tokens before them, these are emitted, which
 happens within the length of a few tokens. The work thus grows with the text
-alone, however long a word is.
+alone, however long a word is. Words new to a task are mostly short, so many of
+them go through the transducer side by side, one byte of each at a time.
 
 Decoding is the other way round: the bytes of the tokens drive an incremental
 UTF-8 decoder, which holds back a character until its last byte has come.
@@ -36,6 +37,8 @@ MOST_NEIGHBOURS = 500_000
 LOOKAHEAD = 512
 #: Different words after which a task forgets those that it hasn't met since as many words before.
 REMEMBERED = 150_000
+#: Characters of text whose new words are encoded together, and those of the longest word among them.
+TOGETHER, SHORT = 2_000_000, 64
 #: Contractions, words, numbers, other signs, and blanks: the pattern that GPT-2's vocabulary goes with.
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _NEVER = 1 << 62
@@ -178,6 +181,100 @@ class Encoder:
         return ids[::-1]
 
 
+class Lanes:
+    """An encoder's transducer for many short words at once.
+
+    States and moves that words have met are numbered and kept in arrays.
+    Answers about neighbours lie in a table with one place for several pairs;
+    a pair that lost its place is asked for again.
+    """
+
+    def __init__(self, encoder: Encoder):
+        self.encoder = encoder
+        self.tokens = {i: token for token, i in encoder.ranks.items()} | {-1: b""}
+        self.states, self.numbers = [encoder.states[b""]], {b"": 0}
+        self.moves = np.zeros((len(encoder.beginnings), 256), np.int32)  # 0: not met yet
+        self.targets, self.firsts = np.zeros(1, np.int32), np.zeros(1, np.int32)
+        self.endings, self.sizes = np.zeros(0, np.int32), np.zeros(0, np.int32)
+        self.pairs, self.fitting = np.full(1 << 20, -1, np.int64), np.zeros(1 << 20, bool)
+
+    def meet(self, moves: list[int]) -> None:
+        """Number new moves, each given as 256 times its state plus its byte."""
+        targets, firsts, endings, sizes = [], [], [], []
+        for number, move in enumerate(moves, len(self.targets)):
+            state, tokens = self.states[move >> 8][move & 255]
+            if state.name not in self.numbers:
+                self.numbers[state.name] = len(self.states)
+                self.states.append(state)
+            self.moves[move >> 8, move & 255] = number
+            targets.append(self.numbers[state.name])
+            firsts.append(len(self.endings) + len(endings))
+            endings += [self.encoder.ranks[token] for _, token, _ in tokens]
+            sizes += [size for size, _, _ in tokens]
+        self.targets, self.firsts, self.endings, self.sizes = (
+            np.concatenate([old, np.array(new, np.int32)]) for old, new in
+            ((self.targets, targets), (self.firsts, firsts), (self.endings, endings), (self.sizes, sizes)))
+
+    def fit(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Whether each token of ``right`` may follow the one of ``left``; -1 is the start of a word."""
+        pairs = (left.astype(np.int64) + 1 << 32) + right
+        places = (pairs ^ pairs >> 32) * 0x9E3779B1 >> 12 & len(self.pairs) - 1
+        fits = self.fitting[places]
+        new = np.flatnonzero(self.pairs[places] != pairs)
+        if len(new):
+            asked, first, back = np.unique(pairs[new], return_index=True, return_inverse=True)
+            follows = self.encoder.neighbours
+            answers = np.array([follows[self.tokens[b]][self.tokens[a]] for a, b in zip(
+                left[new[first]].tolist(), right[new[first]].tolist())], bool)
+            fits[new] = answers[back]
+            # One after the other, so that a place never has the answer of another pair.
+            for place, pair, answer in zip(places[new[first]].tolist(), asked.tolist(), answers.tolist()):
+                self.pairs[place], self.fitting[place] = pair, answer
+        return fits
+
+    def encode(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words in a row, and where each word's ids end."""
+        lengths = np.fromiter(map(len, words), np.int64, len(words))
+        order = np.argsort(-lengths, kind="stable")
+        data, starts = np.frombuffer(b"".join(words), np.uint8), (np.cumsum(lengths) - lengths)[order]
+        longest = int(lengths.max(initial=0))
+        live = len(words) - np.cumsum(np.bincount(lengths, minlength=longest + 1))  # words longer than so many bytes
+        last = np.empty((longest + 1, len(words)), np.int32)  # the token that ends at a place, and its size
+        size = np.empty((longest + 1, len(words)), np.int32)
+        last[0], state = -1, np.zeros(len(words), np.int32)
+        for place in range(1, longest + 1):
+            n = live[place - 1]
+            state, byte = state[:n], data[starts[:n] + place - 1]
+            move = self.moves[state, byte]
+            if not move.all():
+                new = move == 0
+                self.meet(np.unique(state[new].astype(np.int64) * 256 + byte[new]).tolist())
+                move = self.moves[state, byte]
+            state, ending, undecided = self.targets[move], self.firsts[move], np.arange(n)
+            while len(undecided):
+                token, width = self.endings[ending], self.sizes[ending]
+                fits = self.fit(last[place - width, undecided], token)
+                decided = undecided[fits]
+                last[place, decided], size[place, decided] = token[fits], width[fits]
+                undecided, ending = undecided[~fits], ending[~fits] + 1
+        # A word that is a token stays whole, even if merging doesn't make it.
+        whole = np.fromiter((self.encoder.ranks.get(word, -1) for word in words), np.int32, len(words))[order]
+        place, lane = lengths[order], np.arange(len(words))
+        known = np.flatnonzero(whole >= 0)
+        last[place[known], known], size[place[known], known] = whole[known], place[known]
+        counts, steps = np.zeros(len(words), np.int64), []
+        while len(lane := lane[place > 0]):
+            place = place[place > 0]
+            steps.append((order[lane], last[place, lane]))
+            counts[order[lane]] += 1
+            place = place - size[place, lane]
+        ends = np.cumsum(counts)
+        ids = np.empty(counts.sum(), np.int32)
+        for back, (word, token) in enumerate(steps, 1):
+            ids[ends[word] - back] = token
+        return ids, ends
+
+
 class StreamDecoder:
     """Text of token ids that arrive bit by bit.
 
@@ -216,25 +313,55 @@ def parse_ranks(lines: bytes) -> dict[bytes, int]:
 
 
 @lru_cache(maxsize=1)
-def _encoder(ranks: bytes) -> Encoder:
-    return Encoder(parse_ranks(ranks))
+def _lanes(ranks: bytes) -> Lanes:
+    return Lanes(Encoder(parse_ranks(ranks)))
+
+
+def _portions(texts: pa.Array) -> Iterator[list[list[str]]]:
+    """The texts' chunks, in portions of some ``TOGETHER`` characters."""
+    portion, size = [], 0
+    for value in texts:
+        text = value.as_py() or ""
+        portion.append(word_chunks(text))
+        size += len(text)
+        if size >= TOGETHER:
+            yield portion
+            portion, size = [], 0
+    yield portion
+
+
+def _chunk_ids(chunks: list[str], lanes: Lanes, match: regex.Pattern) -> Iterator[tuple[str, bytes]]:
+    """Every chunk with its ids, as the bytes of 32-bit integers."""
+    short, words, ends = [], [], [0]
+    for chunk in chunks:
+        if len(chunk) > SHORT:
+            yield chunk, array("i", [i for part in match.findall(chunk) for i in lanes.encoder.encode(part.encode())]).tobytes()
+        else:
+            short.append(chunk)
+            words += match.findall(chunk)
+            ends.append(len(words))
+    ids, stops = lanes.encode([word.encode() for word in words])
+    data, cuts = ids.tobytes(), (4 * np.concatenate([[0], stops])[ends]).tolist()
+    for chunk, start, stop in zip(short, cuts, cuts[1:]):
+        yield chunk, data[start:stop]
 
 
 def _encoded(batches: Iterator[pa.Array], ranks: bytes, pattern: str) -> Iterator[pa.ListArray]:
-    match, encode = regex.compile(pattern), _encoder(ranks).encode
+    match, lanes = regex.compile(pattern), _lanes(ranks)
     known: dict[str, bytes] = {}
     older: dict[str, bytes] = {}
     for batch in batches:
         found, sizes = [], [0]
-        for value in batch:
-            chunks = word_chunks(value.as_py() or "")
+        for portion in _portions(batch):
             if len(known) > REMEMBERED:
                 known, older = {}, known
-            for chunk in set(chunks).difference(known):
-                known[chunk] = older.get(chunk) or array(
-                    "i", [i for part in match.findall(chunk) for i in encode(part.encode())]).tobytes()
-            found.append(b"".join(map(known.__getitem__, chunks)))
-            sizes.append(len(found[-1]) // 4)
+            new = set().union(*portion).difference(known)
+            again = new.intersection(older)
+            known.update((chunk, older[chunk]) for chunk in again)
+            known.update(_chunk_ids(list(new - again), lanes, match))
+            for chunks in portion:
+                found.append(b"".join(map(known.__getitem__, chunks)))
+                sizes.append(len(found[-1]) // 4)
         yield pa.ListArray.from_arrays(pa.array(np.cumsum(sizes), pa.int32()), pa.array(np.frombuffer(b"".join(found), np.int32)))
 
 

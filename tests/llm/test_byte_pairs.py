@@ -37,6 +37,20 @@ def test_encoder_equals_plain_merging():
             assert encoder.encode(data) == [ranks[t] for t in encoder.merged(data)], (ranks, data)
 
 
+def test_words_side_by_side_equal_single_ones():
+    rng = random.Random(12)
+    for letters in (b"ab", b"abc", b"abcde") * 10:
+        # The last token is one that merging never makes.
+        ranks = trained(rng, letters, rng.randint(2, 30))
+        ranks[b"fafbfc"] = len(ranks)
+        lanes = byte_pairs.Lanes(byte_pairs.Encoder(ranks))
+        lanes.pairs, lanes.fitting = lanes.pairs[:4], lanes.fitting[:4]
+        for count in (0, 1, 200):
+            words = [bytes(rng.choices(b"abcdef", k=rng.randint(0, 40))) for _ in range(count)] + [b"fafbfc", b"", b"fafbfca"]
+            ids, ends = lanes.encode(words)
+            assert [ids[a:b].tolist() for a, b in zip([0, *ends], ends)] == [lanes.encoder.encode(w) for w in words]
+
+
 def test_long_texts_and_little_memory_change_nothing(monkeypatch):
     ranks = trained(random.Random(1), b"abc", 30)
     texts = [bytes(random.Random(k).choices(b"abc", k=300)) for k in range(20)]
