@@ -79,3 +79,10 @@ def test_lines_and_passages_that_overlap(documents, prose):
     found = {r.doc_id: r for r in line_dedup.without_repeated_lines(documents(texts)).collect()}
     assert found[2].text == "x\n More."
     assert [(s.start, s.length) for s in found[2].removed] == [(2, len(a) + 1 + len(b))]
+
+
+def test_short_sentences_that_recur_in_another_order_stay(documents):
+    words = [f"word{k}!!" for k in range(40)]
+    texts = [" ".join(words), " ".join(words[::-1]), "Start. " + " ".join(words[5:35])]
+    found = {r.doc_id: r.text for r in line_dedup.without_repeated_lines(documents(texts)).collect()}
+    assert found == {0: texts[0], 1: texts[1], 2: "Start. "}
